@@ -50,14 +50,14 @@ def build_daily_gold(silver: Source, stations: DataFrame, gold: Table) -> None:
     _write_days(_dated(silver.read()), stations, gold, refreshed=False)
 
 
-def refresh_daily_gold(silver: Source, bronze: Source, stations: DataFrame, gold: Table) -> None:
-    """Recompute the days on which ``bronze`` has events, from both sources. Other days stay.
+def refresh_daily_gold(silver: Source, topic: Source, stations: DataFrame, gold: Table) -> None:
+    """Recompute the days on which ``topic`` has events, from both sources. Other days stay.
 
-    ``bronze`` holds all the records that ``silver`` has not taken in yet. Days are recomputed
+    ``topic`` holds all the records that ``silver`` has not taken in yet. Days are recomputed
     rather than added to, so a repeated refresh changes nothing. Only those days of ``silver`` are
     read if it is partitioned by ``event_date``; otherwise its files are skipped by time.
     """
-    counted = at_stations(valid_events(bronze.read()), stations)
+    counted = at_stations(valid_events(topic.read()), stations)
     arrived = materialize(_dated(counted).select(*_READING))
     first, last = time_range(arrived, "event_ts")
     history = _dated(silver.read()).where(

@@ -59,7 +59,8 @@ def cluster_styles(traits: DataFrame, styles: int = STYLES) -> DataFrame:
         .sortWithinPartitions("driver_id")
         .withColumn("features", _standardised(traits))
     )
-    model = KMeans(k=styles, seed=_SEED, maxIter=300, tol=1e-4).fit(points)
+    # Unlike the block solver, the row solver copes with fewer distinct drivers than styles.
+    model = KMeans(k=styles, seed=_SEED, maxIter=300, solver="row").fit(points)
     centres, sizes = model.clusterCenters(), model.summary.clusterSizes
     slowest_first = sorted(
         (cluster for cluster in range(len(centres)) if sizes[cluster]),

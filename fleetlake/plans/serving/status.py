@@ -47,12 +47,12 @@ def last_written(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, STATUS_KEY, [F.desc(name) for name in ARRIVAL_ORDER])
 
 
-def seed_status(rows: DataFrame, target: Table) -> None:
+def seed_status(snapshot: Source, target: Table) -> None:
     """Load ``schemas.STATUS`` rows from the store that served them so far into a new table."""
     table = open_status(target)
     if not table.read().isEmpty():
         raise ValueError(f"{target.name} is not empty")
-    table.append(status_rows(rows))
+    table.append(status_rows(snapshot.read()))
 
 
 def backfill_status(silver: Source, stations: DataFrame, target: Table) -> None:
@@ -92,6 +92,6 @@ def recent_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored status table after its holes have been filled from the history."""
     data, status = Dataset(spark, data_dir), Warehouse.temporary(spark).table(names.STATUS)
-    seed_status(data.status, status)
+    seed_status(data.status_snapshot, status)
     backfill_status(data.silver, data.stations, status)
     return status.read().select(*STATUS_COLUMNS, "backfilled")

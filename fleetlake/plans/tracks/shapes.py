@@ -11,7 +11,7 @@ from fleetlake.functions.clock import period_no, seconds_between
 from fleetlake.functions.geo import great_circle_m, map_cell, position_key
 from fleetlake.functions.rules import is_moving
 from fleetlake.operators.chains import links, with_chain_start
-from fleetlake.operators.stations import at_stations, route_keys
+from fleetlake.operators.stations import all_points, at_stations, route_keys
 from fleetlake.scratch import materialize
 from fleetlake.sources.dataset import Dataset
 
@@ -28,6 +28,9 @@ KEEP_SHARE = 0.05
 POOL_SIZE_E6 = 100
 POOL_RADIUS_M = 12
 
+# A pool whose centre is this near a listed point confirms that point rather than moving it.
+CONFIRMING_M = 5
+
 
 def propose_stations(events: DataFrame, stations: DataFrame) -> DataFrame:
     """The station list with learnt approach points in driving order, and what changed.
@@ -39,11 +42,8 @@ def propose_stations(events: DataFrame, stations: DataFrame) -> DataFrame:
     trips = sightings.groupBy("station_no").agg(F.count_distinct("trip").alias("trip_count"))
     assessed = materialize(stations.join(trips, "station_no", "left").fillna(0, "trip_count"))
 
-    def keys(points: Column) -> Column:
-        return F.transform(points, lambda point: position_key(point["lat"], point["lon"]))
-
     def missing_from(points: Column, others: Column) -> Column:
-        return F.array_size(F.array_except(keys(points), keys(others)))
+        return F.array_size(F.array_except(F.transform(points, _key), F.transform(others, _key)))
 
     listed = F.coalesce("previous", F.array())
     proposed = F.coalesce(F.when(F.array_size("learnt") > 0, F.col("learnt")), listed)
@@ -62,8 +62,11 @@ def propose_stations(events: DataFrame, stations: DataFrame) -> DataFrame:
         "points_removed": removed,
         "verdict": verdict,
     }
-    learnt = _learn_points(sightings, assessed)
-    return assessed.join(learnt, "station_no", "left").withColumns(corrections).drop("learnt", "stop")
+    return (
+        assessed.join(_learn_points(sightings, assessed), "station_no", "left")
+        .withColumns(corrections)
+        .drop("learnt", "stop")
+    )
 
 
 def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,60 +96,66 @@ def _sightings(events: DataFrame) -> DataFrame:
     )
 
 
-def _learn_points(sightings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each station's well-attested approach points as ``learnt``, and its usual ``stop``."""
+def _sites(sightings: DataFrame, is_exact: bool) -> DataFrame:
+    """The trips through each exact position or each pool, and where and when they pass."""
+    place = ["position"] if is_exact else ["cell_y", "cell_x"]
+    centre = [
+        (F.rint(F.sum(f"position.{axis}_e6") / F.count("*")) / 1e6).alias(axis)
+        for axis in ("lat", "lon")
+    ]
+    sites = sightings.groupBy("station_no", "moving", *place).agg(
+        F.count_distinct("trip").alias("trips"),
+        F.struct(*centre).alias("point"),
+        F.avg("seconds_left").alias("seconds_left"),
+    )
+    return sites.drop(*place).withColumn("is_exact", F.lit(is_exact))
 
-    def sites(is_exact: bool, *site: str) -> DataFrame:
-        means = [
-            (F.rint(F.sum(f"position.{axis}_e6") / F.count("*")) / 1e6).alias(f"site_{axis}")
-            for axis in ("lat", "lon")
-        ]
-        return (
-            sightings.groupBy("station_no", "moving", *site)
-            .agg(F.count_distinct("trip").alias("trips"), F.avg("seconds_left").alias("left"), *means)
-            .drop(*site)
-            .withColumn("is_exact", F.lit(is_exact))
-        )
 
-    site_key = position_key("site_lat", "site_lon")
-    share = F.col("trips") / F.col("trip_count")
-    is_listed = F.col("is_exact") & F.array_contains("route_keys", site_key)
-    is_far = great_circle_m("lat", "lon", "site_lat", "site_lon") > LONGEST_APPROACH_M
-    is_new = (F.col("trips") >= LEAST_POINT_TRIPS) & ~is_far.eqNullSafe(True)
-    # Compares greater the stronger it is: an exact position before any pool, then by trips.
-    site = F.struct(
-        "is_exact", "trips", F.col("site_lat").alias("lat"), F.col("site_lon").alias("lon"), "left"
-    )
+def _learn_points(sightings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each station's well-attested approach points as ``learnt``, and its usual ``stop``."""
+    point, is_exact, share = F.col("point"), F.col("is_exact"), F.col("trips") / F.col("trip_count")
+    is_listed = is_exact & F.array_contains("route_keys", _key(point))
+    is_far = _distance(F.struct("lat", "lon"), point) > LONGEST_APPROACH_M
+    is_credible = (F.col("trips") >= LEAST_POINT_TRIPS) & ~is_far.eqNullSafe(True)
+    confirmed = F.filter(all_points(), lambda listed: _distance(listed, point) <= CONFIRMING_M)
+    # The greater of two sites is the stronger: an exact position before any pool, then by trips.
+    site = F.struct("is_exact", "trips", "point", "seconds_left")
     attested = (
-        sites(True, "position")
-        .unionByName(sites(False, "cell_y", "cell_x"))
+        _sites(sightings, is_exact=True)
+        .unionByName(_sites(sightings, is_exact=False))
         .join(stations.withColumn("route_keys", route_keys()), "station_no")
         .where(F.col("trip_count") >= LEAST_STATION_TRIPS)
-        .where((is_listed & (share >= KEEP_SHARE)) | (is_new & (share >= ADD_SHARE)))
+        .where((is_listed & (share >= KEEP_SHARE)) | (is_credible & (share >= ADD_SHARE)))
+        .withColumn("point", F.coalesce(F.when(~is_exact, F.get(confirmed, 0)), point))
         .groupBy("station_no", position_key().alias("own_key"))
         .agg(
             # Each of these recurs on a good share of all trips, so a station has only dozens.
             F.collect_list(F.when(F.col("moving"), site)).alias("sites"),
-            F.max(F.when(~F.col("moving"), site)).alias("stop"),
+            F.max(F.when(~F.col("moving"), site))["point"].alias("stop"),
         )
     )
     return attested.select("station_no", "stop", _approach_points().alias("learnt"))
 
 
 def _approach_points() -> Column:
-    """``sites`` in driving order, without the station's own point or pools beside a stronger site."""
+    """``sites`` in driving order, less the station's own point and pools beside a stronger site."""
 
     def stands_alone(site: Column) -> Column:
         def absorbs(other: Column) -> Column:
-            distance = great_circle_m(site["lat"], site["lon"], other["lat"], other["lon"])
-            return (other > site) & (distance <= POOL_RADIUS_M)
+            return (other > site) & (_distance(site["point"], other["point"]) <= POOL_RADIUS_M)
 
-        is_own = position_key(site["lat"], site["lon"]) == F.col("own_key")
+        is_own = _key(site["point"]) == F.col("own_key")
         return ~is_own & (site["is_exact"] | ~F.exists("sites", absorbs))
 
-    def timed_point(site: Column) -> Column:
-        point = F.struct(site["lat"].alias("lat"), site["lon"].alias("lon"))
-        return F.struct(site["left"].alias("left"), point.alias("point"))
+    def timed(site: Column) -> Column:
+        return F.struct(site["seconds_left"], site["point"].alias("point"))
+
+    return F.sort_array(F.transform(F.filter("sites", stands_alone), timed), asc=False)["point"]
+
+
+def _key(point: Column) -> Column:
+    return position_key(point["lat"], point["lon"])
+
 
-    timed = F.transform(F.filter("sites", stands_alone), timed_point)
-    return F.sort_array(timed, asc=False)["point"]
+def _distance(a: Column, b: Column) -> Column:
+    return great_circle_m(a["lat"], a["lon"], b["lat"], b["lon"])

@@ -25,6 +25,11 @@ class Dataset:
         """``bus_events``: the typed history, in which a retry repeats a whole row."""
         return self._source("bus_events", schemas.SILVER_EVENT)
 
+    @property
+    def status_snapshot(self) -> ParquetSource:
+        """``bus_realtime_status``: the serving table as earlier runs left it."""
+        return self._source("bus_realtime_status", schemas.STATUS)
+
     @property
     def records(self) -> DataFrame:
         return self.topic.read()
@@ -35,8 +40,7 @@ class Dataset:
 
     @property
     def status(self) -> DataFrame:
-        """``bus_realtime_status``: the serving table as earlier runs left it."""
-        return self._source("bus_realtime_status", schemas.STATUS).read()
+        return self.status_snapshot.read()
 
     @property
     def stations(self) -> DataFrame:

@@ -2,14 +2,44 @@
 
 A definition says what a job returns with no regard for scale, which makes it both the shortest
 description of the job and an independent test of it. Its ``-- uses:`` line names the other
-definitions that it reads as if they were tables.
+definitions that it reads as if they were tables, and it may call the ``FORMULAS`` below.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
+FORMULAS = {
+    "great_circle_m": """CASE WHEN {0} + {1} + {2} + {3} IS NOT NULL THEN
+        2 * 6371000 * asin(least(1, sqrt(
+            sin(radians({2} - {0}) / 2) ^ 2
+            + cos(radians({0})) * cos(radians({2})) * sin(radians({3} - {1}) / 2) ^ 2
+        )))
+    END""",
+    "event_label": """CASE
+        WHEN NOT EXISTS (
+            SELECT 1 FROM station_points AS p
+            WHERE p.station_no = {1}.station_no
+                AND p.lat_e6 = round({0}.lat * 1e6) AND p.lon_e6 = round({0}.lon * 1e6)
+        ) THEN 'OFF_ROUTE'
+        WHEN NOT isnan({0}.speed_kmh) AND {0}.speed_kmh > {1}.max_speed THEN 'OVERSPEED'
+        WHEN {0}.acceleration_ms2 < -3 THEN 'HARSH_BRAKE'
+        ELSE 'NORMAL'
+    END""",
+    "risk_of": """CASE
+        WHEN isnan({0}) OR {1} IS NULL THEN NULL
+        WHEN 5 * {0} <= 4 * {1} THEN 'LOW'
+        WHEN {0} <= {1} THEN 'MEDIUM'
+        ELSE 'HIGH'
+    END""",
+    "mean_in_hundredths": """CASE
+        WHEN bool_or(isnan({0})) THEN 'NaN'::DOUBLE
+        ELSE floor((200 * sum(try_cast({0} AS DECIMAL(18, 9))) + count(*)) / (2 * count(*))) / 100
+    END""",
+}
+
 _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
+_CALL = re.compile(rf"\b({'|'.join(FORMULAS)})\(([^()]*)\)")
 
 
 def statement_names() -> list[str]:
@@ -19,7 +49,8 @@ def statement_names() -> list[str]:
 def statement(name: str) -> str:
     """One self-contained query over the tables of a ``Dataset``."""
     steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in _in_order(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    query = f"WITH {steps}\nSELECT * FROM {name}"
+    return _CALL.sub(lambda call: FORMULAS[call[1]].format(*call[2].split(", ")), query)
 
 
 @cache

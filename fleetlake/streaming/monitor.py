@@ -65,7 +65,7 @@ def realtime_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored status table after every usable live event has been upserted into it."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     status = warehouse.table(names.STATUS)
-    seed_status(data.status, status)
+    seed_status(data.status_snapshot, status)
     run = StreamRun(warehouse.checkpoint("monitor"))
     wait_for(start_monitor(data.topic, data.stations, run, status=status))
     return status.read().select(*STATUS_COLUMNS)
