@@ -15,7 +15,7 @@ from fleetlake.reports import REPORTS
 from fleetlake.session import build_session
 from fleetlake.sinks.tables import Warehouse
 from fleetlake.sources.kafka import KafkaTopic
-from fleetlake.sources.parquet import ParquetSource
+from fleetlake.sources.parquet import ParquetSource, TopicArchive
 from fleetlake.sources.route_documents import read_station_file
 from fleetlake.streaming import (
     brake_pattern,
@@ -207,9 +207,9 @@ def _run_report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _open_topic(
     spark: SparkSession, address: str, options: Mapping[str, str]
-) -> KafkaTopic | ParquetSource:
+) -> KafkaTopic | TopicArchive:
     if not address.startswith(KAFKA_SCHEME):
-        return ParquetSource(spark, address, schemas.TOPIC_RECORD)
+        return TopicArchive(spark, address)
     servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
     return KafkaTopic(spark, servers, name or schemas.TOPIC_NAME, options)
 

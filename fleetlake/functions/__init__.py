@@ -1,5 +1,7 @@
 """Column expressions. All of them run in the JVM, in any session time zone and ANSI mode."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,3 +10,8 @@ ColumnOrName = Column | str
 
 def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, evaluating ``value`` once however often ``body`` refers to it."""
+    return F.get(F.transform(F.array(value), body), 0)

@@ -25,6 +25,11 @@ def position_key(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column
     return F.struct(micro_degrees(lat).alias("lat_e6"), micro_degrees(lon).alias("lon_e6"))
 
 
+def rounded_position() -> dict[str, Column]:
+    """``lat`` and ``lon`` to the 6 decimals that the serving tables show."""
+    return {axis: F.round(axis, 6) for axis in ("lat", "lon")}
+
+
 def map_cell(size_e6: int) -> dict[str, Column]:
     """``cell_y`` and ``cell_x`` of the row's position, on a grid sized in micro-degrees."""
     return {

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlake.functions import ColumnOrName, column
+from fleetlake.functions import ColumnOrName, column, let
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
 _INTEGER_TEXT = r"^[+-]?\d+\z"
@@ -30,7 +30,7 @@ def parse_whole(text: ColumnOrName, schema: str) -> Column:
         intact = result["error"].isNull() & (F.size(result["items"]) == 2)
         return F.when(intact, F.get(result["items"], 0))
 
-    return F.get(F.transform(F.array(parsed), first_item), 0)
+    return let(parsed, first_item)
 
 
 def array_items(text: ColumnOrName) -> Column:
@@ -71,7 +71,7 @@ def object_members(text: ColumnOrName) -> Column:
         repeats = F.size(F.array_distinct(names)) < F.size(names)
         return F.transform(F.when(repeats, last_ones).otherwise(entries), describe)
 
-    return F.get(F.transform(F.array(members), last_of_each_name), 0)
+    return let(members, last_of_each_name)
 
 
 def string_value(variant: Column) -> Column:
@@ -94,11 +94,11 @@ def integer_digits(variant: Column) -> Column:
     return F.when(is_integer, variant.try_cast("string"))
 
 
-def quoted_int32(variant: Column) -> Column:
-    text = string_value(variant)
+def spelt_int32(text: Column) -> Column:
+    """The 32-bit integer that a string spells in plain digits."""
     return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("int"))
 
 
-def quoted_number(variant: Column) -> Column:
-    text = string_value(variant)
+def spelt_number(text: Column) -> Column:
+    """The number that a string spells the way JSON would."""
     return F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double"))

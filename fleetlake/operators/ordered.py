@@ -7,15 +7,18 @@ exactly those of a plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import period_no
+from fleetlake.functions.clock import period_no, plus_seconds, seconds_between
 
 SLICE_SECONDS = 300
 
+# Slices that overlap are this many times as long as the overlap.
+_SLICE_PER_OVERLAP = 10
+
 Aggregate = Callable[[Column | str], Column]
 
 
@@ -45,20 +48,25 @@ class Ordering:
     def within_slice(self, *leading: Column | str) -> WindowSpec:
         return Window.partitionBy(*self.keys, "_slice").orderBy(*leading, *self._sort(self.order))
 
-    def across_slices(self, *order: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(*self._sort(["_slice", *order]))
+    def across_slices(self, *then: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self._sort(["_slice"]), *then)
+
+    def ties_with(self, other: Column) -> Column:
+        """Whether the row has the same place in the order as the row in the struct ``other``."""
+        same = F.lit(True)
+        for name in self.order:
+            same &= other[name].eqNullSafe(F.col(name))
+        return same
 
     def _sort(self, names: Sequence[str]) -> list[Column]:
         return [F.desc(name) if self.descending else F.asc(name) for name in names]
 
 
-def bus_order() -> Ordering:
-    """Each bus's events by time; the id decides between events of one instant."""
-    return Ordering.by_time(["bus_id"], ["event_ts", "event_id"])
-
-
 def with_previous(frame: DataFrame, ordering: Ordering, *columns: str) -> DataFrame:
-    """Add ``previous``: a struct of the preceding row's order columns and ``columns``, or null."""
+    """Add ``previous``: a struct of the preceding row's order columns and ``columns``, or null.
+
+    Rows that tie in the order are taken to be copies, and one of them is kept.
+    """
     row = F.struct(*ordering.order, *columns)
     local = ordering.within_slice()
     linked = ordering.sliced(frame).withColumns(
@@ -67,11 +75,34 @@ def with_previous(frame: DataFrame, ordering: Ordering, *columns: str) -> DataFr
     opens = F.col("previous").isNull()
     openers = (
         linked.where(opens | F.col("_closes"))
-        .withColumn("_across", F.lag(row).over(ordering.across_slices(*ordering.order)))
+        .withColumn("_across", F.lag(row).over(ordering.across_slices("_closes")))
         .where(opens)
         .select(*frame.columns, F.col("_across").alias("previous"))
     )
-    return linked.where(~opens).select(*frame.columns, "previous").unionByName(openers)
+    others = linked.where(~opens & ~ordering.ties_with(F.col("previous")))
+    return others.select(*frame.columns, "previous").unionByName(openers)
+
+
+def with_recent_previous(
+    frame: DataFrame, ordering: Ordering, seconds: int, *columns: str
+) -> DataFrame:
+    """As ``with_previous`` for an order by time, but null if it is over ``seconds`` earlier.
+
+    That allows a single sort: each slice begins with a copy of the end of the one before.
+    """
+    time, width = ordering.order[0], seconds * _SLICE_PER_OVERLAP
+    own_slice = period_no(time, width)
+    slices = F.sequence(own_slice, period_no(plus_seconds(time, seconds), width))
+    overlapping = replace(ordering, slice_no=F.explode(slices))
+    previous = F.col("previous")
+    is_recent = seconds_between(previous[time], time) <= seconds
+    preceding = F.lag(F.struct(*ordering.order, *columns)).over(overlapping.within_slice())
+    return (
+        overlapping.sliced(frame)
+        .withColumn("previous", preceding)
+        .where((F.col("_slice") == own_slice) & ~ordering.ties_with(previous))
+        .select(*frame.columns, F.when(is_recent, previous).alias("previous"))
+    )
 
 
 def with_running(
@@ -113,55 +144,80 @@ def runs(
     frame: DataFrame,
     ordering: Ordering,
     continues: Callable[[Column, Column], Column],
-    keep: Column,
+    wanted: Callable[[Column], Column],
+    least_rows: int = 1,
     measures: Mapping[str, Aggregate] | None = None,
 ) -> DataFrame:
     """Collapse maximal sequences of rows in which ``continues(earlier, later)`` always holds.
 
     Gives the keys, the ``first`` and ``last`` rows as structs, ``row_count``, and each column in
-    ``measures`` under its aggregate. ``keep`` is a condition on those columns. It is applied as
-    soon as a run is known to be complete, so unwanted runs are not shuffled again.
+    ``measures`` under its aggregate, for the runs of ``least_rows`` or more whose rows are
+    ``wanted``. That must hold for all rows of a run or for none. Rows that tie in the order are
+    taken to be copies and count once.
     """
-    others = [name for name in frame.columns if name not in (*ordering.keys, *ordering.order)]
-    row = F.struct(*ordering.order, *others)
+    measures = measures or {}
     earliest, latest = (F.max, F.min) if ordering.descending else (F.min, F.max)
-    totals = [aggregate(name).alias(name) for name, aggregate in (measures or {}).items()]
 
-    def run_no(joins_previous: Column, window: WindowSpec) -> Column:
-        starts = ~F.coalesce(joins_previous, F.lit(False))
-        return F.count_if(starts).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
-    local = ordering.within_slice()
-    pieces = (
-        ordering.sliced(frame)
-        .withColumns({"_previous": F.lag(row).over(local), "_next": F.lead("_slice").over(local)})
-        .withColumn("_piece", run_no(continues(F.col("_previous"), row), local))
-        .groupBy(*ordering.keys, "_slice", "_piece")
-        .agg(
-            earliest(row).alias("first"),
-            latest(row).alias("last"),
-            F.count("*").alias("row_count"),
-            F.bool_or(F.col("_previous").isNull() | F.col("_next").isNull()).alias("_at_cut"),
-            *totals,
+    def collapse(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return parts.groupBy(*keys).agg(
+            earliest("first").alias("first"),
+            latest("last").alias("last"),
+            F.sum("row_count").alias("row_count"),
+            F.bool_or("_at_cut").alias("_at_cut"),
+            *(aggregate(name).alias(name) for name, aggregate in measures.items()),
         )
-        .where(F.col("_at_cut") | keep)
-    )
+
+    keep = wanted(F.col("first")) & (F.col("row_count") >= least_rows)
+    rows = _rows_in_pieces(frame, ordering, continues, wanted, least_rows, list(measures))
+    pieces = collapse(rows, [*ordering.keys, "_slice", "_piece"]).where(F.col("_at_cut") | keep)
 
     # Pieces at a cut meet in their key's common lane. Complete ones stay in their slice's lane.
-    lane = Ordering([*ordering.keys, "_lane"], ["first"], ordering.slice_no, ordering.descending)
-    along_lane = lane.across_slices("first")
+    lane = replace(ordering, keys=[*ordering.keys, "_lane"])
+    along_lane = lane.across_slices("_piece")
     rejoins = (F.col("_piece") == 1) & continues(F.col("_previous"), F.col("first"))
-    return (
+    rejoined = (
         pieces.withColumn("_lane", F.when(~F.col("_at_cut"), F.col("_slice")))
         .withColumn("_previous", F.lag("last").over(along_lane))
-        .withColumn("_run", run_no(rejoins, along_lane))
-        .groupBy(*lane.keys, "_run")
-        .agg(
-            earliest("first").alias("first"),
-            latest("last").alias("last"),
-            F.sum("row_count").alias("row_count"),
-            *totals,
+        .withColumn("_run", _run_no(rejoins, along_lane))
+    )
+    return collapse(rejoined, [*lane.keys, "_run"]).where(keep).drop("_lane", "_run", "_at_cut")
+
+
+def _rows_in_pieces(
+    frame: DataFrame,
+    ordering: Ordering,
+    continues: Callable[[Column, Column], Column],
+    wanted: Callable[[Column], Column],
+    least_rows: int,
+    measures: Sequence[str],
+) -> DataFrame:
+    """The rows that can matter to ``runs``, numbered by the ``_piece`` of a run in their slice."""
+    others = [name for name in frame.columns if name not in (*ordering.keys, *ordering.order)]
+    row, previous, following = F.struct(*ordering.order, *others), F.col("_previous"), F.col("_next")
+    is_copy = ordering.ties_with(previous)
+    joins_previous = (is_copy | continues(previous, row)).eqNullSafe(True)
+    joins_next = (ordering.ties_with(following) | continues(row, following)).eqNullSafe(True)
+    at_cut = previous.isNull() | following.isNull()
+    may_be_kept = wanted(row) & (joins_previous | joins_next | F.lit(least_rows <= 1))
+    local = ordering.within_slice()
+    return (
+        ordering.sliced(frame)
+        .withColumns({"_previous": F.lag(row).over(local), "_next": F.lead(row).over(local)})
+        .where(at_cut | may_be_kept)
+        .select(
+            *ordering.keys,
+            "_slice",
+            # An unwanted row is only here to hold a cut open, and its own run is gone.
+            _run_no(joins_previous & wanted(row), local).alias("_piece"),
+            row.alias("first"),
+            row.alias("last"),
+            (~is_copy).cast("int").alias("row_count"),
+            at_cut.alias("_at_cut"),
+            *(F.when(~is_copy, F.col(name)).alias(name) for name in measures),
         )
-        .where(keep)
-        .drop("_lane", "_run")
     )
+
+
+def _run_no(joins_previous: Column, window: WindowSpec) -> Column:
+    starts = ~joins_previous.eqNullSafe(True)
+    return F.count_if(starts).over(window.rowsBetween(Window.unboundedPreceding, 0))

@@ -6,56 +6,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions import jsontext
+from fleetlake.functions import jsontext, let
 from fleetlake.functions.clock import format_instant, parse_instant
 from fleetlake.functions.rules import lake_reject_reason
-from fleetlake.operators.rows import computed_once
 from fleetlake.schemas import EVENT_COLUMNS, MEASUREMENTS, PAYLOAD_FIELDS
 
 # The timestamp columns, and the payload fields that carry them as text.
 _TIME_FIELDS = {"event_ts": "timestamp", "ingestion_ts": "ingestion_ts"}
+
+# The fields in which the live jobs put up with a value of the wrong JSON type.
 _COERCIBLE = ("bus_id", "driver_id", "speed_kmh", "acceleration_ms2")
 
 
 def decode(records: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
-    """Add the event columns held in ``msg_value``, and ``is_object``. No record is dropped.
+    """Add the event ``columns`` held in ``msg_value``, and ``is_object``. No record is dropped.
 
     A missing or mistyped field is null and leaves the others intact; unless the payload is one
     complete object, all are null. Works on batches and streams, and on bytes or text.
 
     Nearly every payload fits the declared types and is parsed once. Only the rest are read a
-    second time, as variants, which keep each value's JSON type but cost twice as much.
+    second time, field by field. The result passes through a generator because Catalyst would copy
+    a plain projection, and with it the parse, into every filter that it pushes down.
     """
     text = jsontext.utf8_text("msg_value")
     fields = [_TIME_FIELDS.get(name, name) for name in columns]
-    # A string field would accept any JSON value as its text, so the id is always a variant.
-    types = {**PAYLOAD_FIELDS, "event_id": "variant"}
-    typed_schema = ", ".join(f"`{field}`: {types[field]}" for field in fields)
-    loose_schema = ", ".join(f"`{field}`: variant" for field in fields)
-    typed, loose = F.col("_typed"), F.col("_loose")
-
-    doubtful = typed.isNull()
-    for name in MEASUREMENTS:
-        if name in columns:
-            # The typed reader also takes the string "Infinity" for a number.
-            doubtful |= F.abs(typed[name]) == math.inf
-
-    values = {"is_object": typed.isNotNull() | loose.isNotNull()}
-    for name in columns:
-        values[name] = _strict_value(name, typed, loose)
-        if name in _COERCIBLE:
-            values[f"_coerced_{name}"] = F.when(loose.isNotNull(), _coerced_value(name, loose))
-
-    parsed = computed_once(records, _typed=jsontext.parse_whole(text, f"struct<{typed_schema}>"))
-    parsed = computed_once(
-        parsed, _loose=F.when(doubtful, jsontext.parse_whole(text, f"struct<{loose_schema}>"))
-    )
-    return computed_once(parsed, **values).drop("_typed", "_loose")
+
+    def event(payload: Column) -> Column:
+        values = [_column_value(name, payload).alias(name) for name in columns]
+        is_object = payload.isNotNull().alias("is_object")
+        return F.struct(is_object, *values, payload["coerced"].alias("_coerced"))
+
+    parsed = F.coalesce(_read_as_declared(text, fields), _read_field_by_field(text, fields))
+    return records.select("*", F.inline(F.transform(F.array(parsed), event)))
 
 
 def with_coercions(decoded: DataFrame) -> DataFrame:
     """Also accept quoted speeds and accelerations, and quoted or fractional bus and driver ids."""
-    return decoded.withColumns({name: F.coalesce(name, f"_coerced_{name}") for name in _COERCIBLE})
+    return decoded.withColumns({name: F.coalesce(name, f"_coerced.{name}") for name in _COERCIBLE})
 
 
 def valid_events(records: DataFrame) -> DataFrame:
@@ -70,26 +57,60 @@ def encoded_message() -> Column:
     return F.to_json(message, {"ignoreNullFields": "false"})
 
 
-def _strict_value(name: str, typed: Column, loose: Column) -> Column:
-    field = _TIME_FIELDS.get(name, name)
-    variant = loose[field]
+def _read_as_declared(text: Column, fields: Sequence[str]) -> Column:
+    """The ``fields`` of an object in which each has its declared type or is absent; else null."""
 
-    def typed_or(reread: Column) -> Column:
-        return F.when(loose.isNull(), typed[field]).otherwise(reread)
+    def accepted(payload: Column) -> Column:
+        fits = payload.isNotNull()
+        for name in MEASUREMENTS:
+            if name in fields:
+                # Spark's reader also takes the string "Infinity" for a number.
+                fits &= ~F.abs(payload[name]).eqNullSafe(math.inf)
+        return F.when(fits, payload.withField("coerced", F.lit(None)))
 
-    if name == "event_id":
-        variant = typed_or(variant)
-        return F.coalesce(jsontext.string_value(variant), jsontext.integer_digits(variant))
+    # A string field would accept any JSON value as its text, so the id stays a variant.
+    types = {**PAYLOAD_FIELDS, "event_id": "variant"}
+    schema = ", ".join(f"`{field}`: {types[field]}" for field in fields)
+    return let(jsontext.parse_whole(text, f"struct<{schema}>"), accepted)
+
+
+def _read_field_by_field(text: Column, fields: Sequence[str]) -> Column:
+    """As ``_read_as_declared`` for any object; ``coerced`` has what mistyped fields could mean."""
+
+    def assemble(readings: Column) -> Column:
+        strict, coerced = [], []
+        for index, field in enumerate(fields):
+            reading, declared = readings[index], PAYLOAD_FIELDS[field]
+            strict.append(reading["variant" if field == "event_id" else declared].alias(field))
+            if field in _COERCIBLE:
+                coerced.append(reading[f"coerced_{declared}"].alias(field))
+        return F.struct(*strict, F.struct(*coerced).alias("coerced"))
+
+    def read(payload: Column) -> Column:
+        readings = F.transform(F.array(*(payload[field] for field in fields)), _readings)
+        return F.when(payload.isNotNull(), let(readings, assemble))
+
+    schema = ", ".join(f"`{field}`: variant" for field in fields)
+    return let(jsontext.parse_whole(text, f"struct<{schema}>"), read)
+
+
+def _readings(variant: Column) -> Column:
+    """What one JSON value amounts to under each type that a field can be declared as."""
+    string, number = jsontext.string_value(variant), jsontext.number_value(variant)
+    return F.struct(
+        variant.alias("variant"),
+        string.alias("string"),
+        jsontext.int32_value(variant).alias("int"),
+        F.coalesce(number, F.when(string == "NaN", math.nan)).alias("double"),
+        F.coalesce(number.try_cast("int"), jsontext.spelt_int32(string)).alias("coerced_int"),
+        jsontext.spelt_number(string).alias("coerced_double"),
+    )
+
+
+def _column_value(name: str, payload: Column) -> Column:
     if name in _TIME_FIELDS:
-        return parse_instant(typed_or(jsontext.string_value(variant)))
-    if name in MEASUREMENTS:
-        quoted_nan = F.when(jsontext.string_value(variant) == "NaN", math.nan)
-        return typed_or(F.coalesce(jsontext.number_value(variant), quoted_nan))
-    return typed_or(jsontext.int32_value(variant)).cast("bigint")
-
-
-def _coerced_value(name: str, loose: Column) -> Column:
-    if name in MEASUREMENTS:
-        return jsontext.quoted_number(loose[name])
-    truncated = jsontext.number_value(loose[name]).try_cast("int")
-    return F.coalesce(jsontext.quoted_int32(loose[name]), truncated).cast("bigint")
+        return parse_instant(payload[_TIME_FIELDS[name]])
+    value = payload[name]
+    if name == "event_id":
+        return F.coalesce(jsontext.string_value(value), jsontext.integer_digits(value))
+    return value if name in MEASUREMENTS else value.cast("bigint")

@@ -10,7 +10,7 @@ import itertools
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions import ColumnOrName
+from fleetlake.functions import ColumnOrName, let
 from fleetlake.functions.geo import earth_centred_m
 from fleetlake.operators.rows import first_per_key
 
@@ -35,7 +35,7 @@ def cells_around(lat: ColumnOrName, lon: ColumnOrName, radius_m: float, cell_m:
         ]
         return F.array_distinct(F.array(*(F.xxhash64(*c) for c in itertools.product(*spans))))
 
-    return F.flatten(F.transform(F.array(F.array(*earth_centred_m(lat, lon))), corners))
+    return let(F.array(*earth_centred_m(lat, lon)), corners)
 
 
 def nearest(candidates: DataFrame, key: str, tie_break: str) -> DataFrame:

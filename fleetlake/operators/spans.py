@@ -20,9 +20,9 @@ def surroundings(
     time: str,
     seconds: int,
     is_anchor: Column,
-    carry: Sequence[str],
     is_sample: Column,
     measures: Mapping[str, tuple[Aggregate, str]],
+    carry: Sequence[str] = (),
     sides: Sequence[str] = (BEFORE, AFTER),
 ) -> DataFrame:
     """Summarise a key's sample rows up to ``seconds`` before and after each of its anchor rows.

@@ -1,20 +1,48 @@
-"""Each event beside the one before it on the same bus."""
+"""Each bus's events in order, and each event beside the one before it."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import seconds_between
 from fleetlake.functions.geo import great_circle_m
-from fleetlake.operators.ordered import bus_order, with_previous
+from fleetlake.operators.ordered import Ordering, with_previous, with_recent_previous
 from fleetlake.operators.rows import distinct_events
 
+# A slice of one bus is crowded once it has both this many rows and this share of all rows.
+CROWDED_ROWS = 100_000
+CROWDED_SHARE = 0.001
 
-def bus_steps(events: DataFrame, *columns: str) -> DataFrame:
+
+def bus_order() -> Ordering:
+    """Each bus's events by time; the id decides between events of one instant."""
+    return Ordering.by_time(["bus_id"], ["event_ts", "event_id"])
+
+
+def ready_to_order(events: DataFrame, *columns: Column | str) -> DataFrame:
+    """The columns of ``bus_order`` and the given ones, with no slice swollen by retries.
+
+    Sorting brings an event's copies together, so the ordered operators drop them without a shuffle
+    of their own. A storm of retries would land in one task that way. Slices are therefore counted
+    first, from two narrow columns, and if one is crowded, copies are collapsed beforehand.
+    """
+    columns = ("bus_id", "event_ts", *columns)
+    slices = events.groupBy("bus_id", bus_order().slice_no).count()
+    fullest, total = slices.agg(F.max("count"), F.sum("count")).first()
+    if total and fullest >= max(CROWDED_ROWS, total * CROWDED_SHARE):
+        return distinct_events(events, *columns)
+    return events.select("event_id", *columns)
+
+
+def bus_steps(events: DataFrame, *columns: str, within_seconds: int | None = None) -> DataFrame:
     """Each event once, with ``columns``, the same columns of its ``previous``, and ``elapsed_s``.
 
-    The last two are null for a bus's first event.
+    The last two are null for a bus's first event, and after a pause of over ``within_seconds``.
     """
-    unique = distinct_events(events, "bus_id", "event_ts", *columns)
-    steps = with_previous(unique, bus_order(), *columns)
+    rows = ready_to_order(events, *columns)
+    if within_seconds is None:
+        steps = with_previous(rows, bus_order(), *columns)
+    else:
+        steps = with_recent_previous(rows, bus_order(), within_seconds, *columns)
     return steps.withColumn("elapsed_s", seconds_between("previous.event_ts", "event_ts"))
 
 

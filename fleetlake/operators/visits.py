@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import HOUR, seconds_between
+from fleetlake.functions.clock import seconds_between
 from fleetlake.functions.geo import micro_degrees
 from fleetlake.operators.chains import chains
-from fleetlake.operators.ordered import Ordering, with_previous
+from fleetlake.operators.ordered import Ordering, with_recent_previous
 from fleetlake.operators.rows import distinct_events
 from fleetlake.operators.stations import at_stations, route_stops
 
@@ -43,12 +43,11 @@ def hops(events: DataFrame, stations: DataFrame) -> DataFrame:
 
     ``passed`` counts the stops that lie between the two, going forward along the loop.
     """
-    by_arrival = Ordering.by_time(["bus_id"], ["arrival_ts", "station_no"], HOUR)
-    paired = with_previous(route_visits(events, stations), by_arrival, "route_id", "stop_no")
-    travel_s = seconds_between("previous.arrival_ts", "arrival_ts")
-    return paired.where(
-        (F.col("route_id") == F.col("previous.route_id")) & (travel_s <= LONGEST_HOP_SECONDS)
-    ).select(
+    by_arrival = Ordering.by_time(["bus_id"], ["arrival_ts", "station_no"])
+    paired = with_recent_previous(
+        route_visits(events, stations), by_arrival, LONGEST_HOP_SECONDS, "route_id", "stop_no"
+    )
+    return paired.where(F.col("route_id") == F.col("previous.route_id")).select(
         "bus_id",
         "route_id",
         "stop_count",
@@ -58,7 +57,7 @@ def hops(events: DataFrame, stations: DataFrame) -> DataFrame:
         F.col("station_no").alias("to_station"),
         F.col("arrival_ts").alias("to_ts"),
         F.pmod(F.col("stop_no") - F.col("previous.stop_no") - 1, "stop_count").alias("passed"),
-        travel_s.alias("travel_s"),
+        seconds_between("previous.arrival_ts", "arrival_ts").alias("travel_s"),
     )
 
 

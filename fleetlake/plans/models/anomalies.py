@@ -9,6 +9,7 @@ from fleetlake.functions.rules import is_moving
 from fleetlake.operators.distribution import percentile, ranked_values
 from fleetlake.operators.stations import at_stations
 from fleetlake.operators.steps import bus_steps, step_length_m
+from fleetlake.schemas import MEASUREMENTS
 from fleetlake.scratch import materialize
 from fleetlake.sources.dataset import Dataset
 
@@ -80,14 +81,14 @@ def _signals() -> dict[str, Column]:
     speed, last_speed = if_finite("speed_kmh"), if_finite("previous.speed_kmh")
     acceleration = if_finite("acceleration_ms2")
     latency = seconds_between("event_ts", "ingestion_ts")
-    steady = (elapsed > 0) & (elapsed <= STEADY_STEP_SECONDS) & (step <= STEADY_STEP_M)
+    steady = (elapsed > 0) & (step <= STEADY_STEP_M)
     speedometer_error = (speed + last_speed) / 2 - F.try_divide(step * 3.6, elapsed)
     accelerometer_error = F.abs(acceleration - F.try_divide(speed - last_speed, elapsed))
     incomplete = F.col("driver_id").isNull() | F.col("station_no").isNull()
     return {
         "log_report_interval": F.when(steady, F.log(elapsed + 0.1)),
-        "silence_share": elapsed > STEADY_STEP_SECONDS,
-        "position_jump_share": F.when(elapsed <= STEADY_STEP_SECONDS, step > STEADY_STEP_M),
+        "silence_share": elapsed.isNull(),
+        "position_jump_share": step > STEADY_STEP_M,
         "stuck_reading_share": F.when(is_moving(), (step == 0) & (speed == last_speed)),
         "standing_share": speed == 0,
         "share_of_limit": F.when(is_moving(), clamp(F.try_divide(speed, "max_speed"), 0, 2)),
@@ -101,8 +102,8 @@ def _signals() -> dict[str, Column]:
 
 def _daily_signals(events: DataFrame, stations: DataFrame) -> DataFrame:
     """The mean, variance and number of samples of each signal, for each bus and day."""
-    carried = ("driver_id", "next_station", "acceleration_ms2", "ingestion_ts")
-    steps = bus_steps(events, "lat", "lon", "speed_kmh", *carried)
+    carried = ("driver_id", "next_station", *MEASUREMENTS, "ingestion_ts")
+    steps = bus_steps(events, *carried, within_seconds=STEADY_STEP_SECONDS)
     signals = {name: value.cast("double") for name, value in _signals().items()}
     summaries = [
         F.struct(

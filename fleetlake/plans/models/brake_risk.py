@@ -14,6 +14,7 @@ from fleetlake.functions.rules import brakes_harshly
 from fleetlake.operators.stations import at_stations, route_keys
 from fleetlake.operators.steps import bus_steps
 from fleetlake.plans.models import CUTOFF
+from fleetlake.schemas import MEASUREMENTS
 from fleetlake.scratch import materialize
 from fleetlake.sources.dataset import Dataset
 
@@ -66,10 +67,9 @@ def harsh_brake_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _examples(events: DataFrame, stations: DataFrame) -> DataFrame:
     """Each reading with a prompt successor, described by nothing but itself and its station."""
-    steps = bus_steps(
-        events, "driver_id", "next_station", "lat", "lon", "speed_kmh", "acceleration_ms2"
-    )
-    readings = steps.where((F.col("elapsed_s") > 0) & (F.col("elapsed_s") <= HORIZON_SECONDS)).select(
+    carried = ("driver_id", "next_station", *MEASUREMENTS)
+    steps = bus_steps(events, *carried, within_seconds=HORIZON_SECONDS)
+    readings = steps.where(F.col("elapsed_s") > 0).select(
         "bus_id",
         "previous.*",
         F.col("event_ts").alias("next_ts"),

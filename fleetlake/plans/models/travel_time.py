@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import HOUR, utc_hour
+from fleetlake.functions.clock import utc_hour
 from fleetlake.functions.geo import great_circle_m
-from fleetlake.operators.ordered import Ordering, with_previous
+from fleetlake.operators.ordered import Ordering, with_recent_previous
 from fleetlake.operators.visits import LONGEST_HOP_SECONDS, legs
 from fleetlake.plans.models import CUTOFF
 from fleetlake.plans.models.effects import EffectsModel, residual
@@ -36,10 +36,10 @@ def predict_travel_times(
     model = EffectsModel.fit(examples.where(is_past), "log_ratio", PRIORS)
 
     estimated = model.estimate(examples).withColumn("surprise", residual("log_ratio"))
-    in_order = Ordering.by_time(["bus_id"], ["from_ts", "from_station"], HOUR)
+    in_order = Ordering.by_time(["bus_id"], ["from_ts", "from_station"])
     just_before = F.col("previous.to_ts") == F.col("from_ts")
     chained = materialize(
-        with_previous(estimated, in_order, "to_ts", "surprise")
+        with_recent_previous(estimated, in_order, LONGEST_HOP_SECONDS, "to_ts", "surprise")
         .withColumn("last_surprise", F.when(just_before, F.col("previous.surprise")).otherwise(0.0))
         .drop("previous")
     )

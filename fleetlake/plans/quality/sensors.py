@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from fleetlake.functions.clock import HOUR, period_start, seconds_between
 from fleetlake.functions.numeric import is_finite
 from fleetlake.operators.distribution import count_where, percentile, ranked_values
-from fleetlake.operators.ordered import bus_order, runs
+from fleetlake.operators.ordered import runs
 from fleetlake.operators.rows import distinct_events
-from fleetlake.operators.steps import bus_steps, step_length_m
+from fleetlake.operators.steps import bus_order, bus_steps, ready_to_order, step_length_m
 from fleetlake.sources.dataset import Dataset
 
 SILENCE_FROM_SECONDS = 30
@@ -83,10 +83,11 @@ def find_frozen_runs(events: DataFrame) -> DataFrame:
         lat, lon, speed = (earlier[name] == later[name] for name in ("lat", "lon", "speed_kmh"))
         return lat & lon & speed
 
-    speed = F.col("first.speed_kmh")
-    frozen = (F.col("row_count") >= FROZEN_FROM_EVENTS) & is_finite(speed) & (speed > 0)
-    readings = distinct_events(events, "bus_id", "event_ts", "lat", "lon", "speed_kmh")
-    return runs(readings, bus_order(), same_reading, keep=frozen).select(
+    def is_moving(reading: Column) -> Column:
+        return is_finite(reading["speed_kmh"]) & (reading["speed_kmh"] > 0)
+
+    readings = ready_to_order(events, "lat", "lon", "speed_kmh")
+    return runs(readings, bus_order(), same_reading, is_moving, FROZEN_FROM_EVENTS).select(
         F.col("first.event_id").alias("first_event_id"),
         "bus_id",
         F.col("first.event_ts").alias("start_ts"),

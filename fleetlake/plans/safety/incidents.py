@@ -7,9 +7,10 @@ from fleetlake.functions import rules
 from fleetlake.functions.clock import seconds_between
 from fleetlake.functions.geo import map_cell
 from fleetlake.functions.numeric import floor_div, if_finite
-from fleetlake.operators.ordered import bus_order, runs
+from fleetlake.operators.ordered import runs
 from fleetlake.operators.rows import distinct_events, top_per_key
 from fleetlake.operators.stations import label_events
+from fleetlake.operators.steps import bus_order, ready_to_order
 from fleetlake.sources.dataset import Dataset
 
 EPISODE_GAP_SECONDS = 30
@@ -27,12 +28,13 @@ def find_episodes(events: DataFrame, stations: DataFrame) -> DataFrame:
         gap = seconds_between(earlier["event_ts"], later["event_ts"])
         return (earlier["event_type"] == later["event_type"]) & (gap <= EPISODE_GAP_SECONDS)
 
+    def is_incident(event: Column) -> Column:
+        return event["event_type"] != rules.NORMAL
+
     speed = if_finite("speed_kmh").alias("top_speed")
-    labelled = distinct_events(
-        label_events(events, stations), "bus_id", "event_ts", "event_type", speed
-    )
-    is_incident = F.col("first.event_type") != rules.NORMAL
-    return runs(labelled, bus_order(), same_episode, is_incident, {"top_speed": F.max}).select(
+    labelled = ready_to_order(label_events(events, stations), "event_type", speed)
+    episodes = runs(labelled, bus_order(), same_episode, is_incident, measures={"top_speed": F.max})
+    return episodes.select(
         F.col("first.event_id").alias("first_event_id"),
         "bus_id",
         "first.event_type",

@@ -24,15 +24,16 @@ def summarize_days(events: DataFrame) -> DataFrame:
 
     Only plausible steps count, so neither a silence nor a stray position inflates the totals.
     """
-    plausible = (F.col("elapsed_s") <= LONGEST_STEP_SECONDS) & (F.col("step_m") <= LONGEST_STEP_M)
+    plausible = F.col("step_m") <= LONGEST_STEP_M
     standing = (F.col("speed_kmh") == 0) & (F.col("previous.speed_kmh") == 0)
     micros = clock.micros_between("previous.event_ts", "event_ts")
 
     def total(value: Column, counts: Column) -> Column:
         return F.sum(F.when(counts, value).otherwise(0))
 
+    carried = ("driver_id", "lat", "lon", "speed_kmh")
     return (
-        bus_steps(events, "driver_id", "lat", "lon", "speed_kmh")
+        bus_steps(events, *carried, within_seconds=LONGEST_STEP_SECONDS)
         .withColumn("step_m", step_length_m())
         .groupBy("bus_id", clock.utc_date("event_ts").alias("service_date"))
         .agg(

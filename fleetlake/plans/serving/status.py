@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from fleetlake import names
 from fleetlake.functions.clock import seconds_between, to_millisecond, utc_date
+from fleetlake.functions.geo import rounded_position
 from fleetlake.operators.rows import first_per_key, top_per_key
 from fleetlake.operators.stations import label_events
 from fleetlake.schemas import ARRIVAL_ORDER, MEASUREMENTS, STATUS, STATUS_COLUMNS
-from fleetlake.scratch import materialize
 from fleetlake.sinks.keyed import KeyedTable
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources import Source
@@ -56,14 +56,17 @@ def seed_status(snapshot: Source, target: Table) -> None:
 
 
 def backfill_status(silver: Source, stations: DataFrame, target: Table) -> None:
-    """Insert from the history the status rows that ``target`` lacks. Stored rows stay."""
+    """Insert from the history the status rows that ``target`` lacks. Stored rows stay.
+
+    Picking each key's event and finding the key missing share one shuffle.
+    """
+    table = open_status(target)
     complete = F.col("driver_id").isNotNull() & F.col("acceleration_ms2").isNotNull()
-    labelled = label_events(silver.read().where(complete), stations).withColumns(
-        {axis: F.round(axis, 6) for axis in ("lat", "lon")}
-    )
+    events = silver.read().where(complete)
+    labelled = label_events(events, stations).withColumns(rounded_position())
     last_ingested = [F.desc("ingestion_ts"), F.desc("event_id")]
-    rows = first_per_key(status_rows(labelled), STATUS_KEY, last_ingested).select(*STATUS_COLUMNS)
-    open_status(target).insert_missing(status_rows(materialize(rows), backfilled=True))
+    rows = first_per_key(status_rows(labelled, backfilled=True), STATUS_KEY, last_ingested)
+    table.append(rows.join(table.stored_beside(events), list(STATUS_KEY), "left_anti"))
 
 
 def newest_rows(status: DataFrame, count: int) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import period_no, plus_seconds, seconds_between
 from fleetlake.functions.geo import great_circle_m
-from fleetlake.operators.rows import distinct_events
 from fleetlake.operators.sequences import first_true, map_sequences, ragged_ranges
+from fleetlake.operators.steps import ready_to_order
 from fleetlake.plans.tracks.roads import nearby_roads
+from fleetlake.scratch import materialize
 from fleetlake.sources.dataset import Dataset
 
 REACH_M = 100
@@ -48,9 +49,9 @@ def match_tracks(events: DataFrame, stations: DataFrame) -> DataFrame:
     and JUMP if it is far away and at odds with the reports around it. On a DETOUR the bus really
     was somewhere else, and the matched columns are null.
     """
-    unique = distinct_events(events, *_EVENT[1:], "next_station")
-    observed = unique.join(nearby_roads(events, stations, REACH_M), ["lat", "lon"], "left")
-    sequences = _sequences(observed)
+    readings = ready_to_order(events, "lat", "lon", "next_station")
+    roads = materialize(nearby_roads(events, stations, REACH_M))
+    sequences = _sequences(readings.join(roads, ["lat", "lon"], "left"))
     schema = sequences.select(*_EVENT, "is_jump", F.get("roads", 0).alias("road")).schema
     offset = great_circle_m("lat", "lon", "road.lat", "road.lon")
     match_type = (
@@ -111,6 +112,8 @@ def _sequences(observed: DataFrame) -> DataFrame:
     position = F.struct("trusted.lat", "trusted.lon")
     return (
         observed.withColumn("slice", F.explode(F.sequence(first, last)))
+        .withColumn("is_copy", F.lag("event_id").over(in_order).eqNullSafe(F.col("event_id")))
+        .where(~F.col("is_copy"))
         .withColumns({"before": F.lag(fix).over(in_order), "after": F.lead(fix).over(in_order)})
         .withColumn("is_jump", is_jump)
         .withColumn("trusted", trusted)

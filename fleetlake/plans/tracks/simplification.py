@@ -7,7 +7,7 @@ finished in NumPy. The result is the same wherever that hand-over happens.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import period_no
@@ -30,19 +30,21 @@ _RESULT = ["event_id", "bus_id", "track_start_ts", "event_ts", "lat", "lon"]
 def simplify_tracks(events: DataFrame, piece_limit: int = EVENTS_PER_PIECE) -> DataFrame:
     """The events needed to draw each track within the tolerance. A long pause ends a track.
 
-    No task holds a piece of more than ``piece_limit`` events.
+    No task holds a piece of more than ``piece_limit`` rows. While every track is that short, the
+    events are shuffled only once, and their retries are dropped on arrival.
     """
-    points = distinct_events(events, "bus_id", "event_ts", "lat", "lon")
+    points = events.select("bus_id", *_POINT)
     pieces = materialize(_tracks(events))
     oversize = F.col("row_count") > piece_limit
     if not pieces.where(oversize).isEmpty():
-        points = materialize(points)
+        points = materialize(distinct_events(points, "bus_id", "event_ts", "lat", "lon"))
         while not pieces.where(oversize).isEmpty():
             halves = _split(pieces.where(oversize), points, piece_limit)
             pieces = materialize(pieces.where(~oversize).unionByName(halves))
 
     opens = F.col("event_id") == F.col("first.event_id")
     closes = F.col("event_id") == F.col("last.event_id")
+    in_order = Window.partitionBy("piece").orderBy("event_ts", "event_id")
     x, y = _planar(F.col("lat"), F.col("lon"))
     sequences = (
         _members(pieces, points)
@@ -56,9 +58,10 @@ def simplify_tracks(events: DataFrame, piece_limit: int = EVENTS_PER_PIECE) -> D
             # The event at a split belongs to both halves, and the earlier one reports it.
             (~opens | F.col("opens_track")).alias("reported"),
         )
-        .repartition("piece")
+        .withColumn("is_copy", F.lag("event_id").over(in_order).eqNullSafe(F.col("event_id")))
+        .where(~F.col("is_copy"))
         .sortWithinPartitions("piece", "event_ts", "event_id")
-        .drop("piece")
+        .drop("piece", "is_copy")
     )
     return map_sequences(sequences, _thin, sequences.select(_RESULT).schema)
 

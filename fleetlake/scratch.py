@@ -22,8 +22,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._files.isFile(self._path)
+    def file_size(self) -> int:
+        """The length in bytes if the path is a file, else 0."""
+        is_file = self._files.isFile(self._path)
+        return self._files.getFileStatus(self._path).getLen() if is_file else 0
 
     def matches(self) -> list[str]:
         """The existing paths that this one matches when read as a glob pattern."""

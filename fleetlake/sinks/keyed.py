@@ -9,16 +9,16 @@ from fleetlake.operators.rows import having_keys, lacking_keys, not_yet_stored
 from fleetlake.sinks.stage import Stage
 from fleetlake.sinks.tables import Table, conformed, in_partitions, laid_out, partition_values
 
-_DELETED = "_deleted"
+Combine = Callable[[DataFrame], DataFrame]
 
 
 class KeyedTable:
     """A partitioned table, created if missing, whose rows are identified by ``keys``.
 
-    The column ``partition`` is filled from ``partition_value``, which must be the same for all
-    versions of a row. Every write reads only the partitions that its rows lie in. A transactional
-    table takes changes through ``MERGE``. In a table of plain files, partitions that only gain
-    rows are appended to, and those in which a stored row changes are rewritten.
+    The column ``partition`` is filled from ``partition_value``, which must follow from the keys.
+    Every write reads only the partitions that its rows lie in. A transactional table takes changes
+    through ``MERGE``. In a table of plain files, partitions that only gain rows are appended to,
+    and those in which a stored row changes are rewritten.
 
     All writes are synchronous and can be repeated after a failure. One job writes at a time.
     """
@@ -39,7 +39,7 @@ class KeyedTable:
         self._partition_value = partition_value
         self._file_order = list(file_order or keys)
         self._fields = table.read().schema
-        self._columns = self._fields.names
+        self._may_be_empty = True
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -47,90 +47,101 @@ class KeyedTable:
     def stored_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` lie in."""
         placed = rows.withColumn(self._partition, self._partition_value)
-        return self._within(self.read(), partition_values(placed, self._partition))
+        return self._stored_in(partition_values(placed, self._partition))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are known to be new."""
-        self.table.append(laid_out(self._conformed(rows), self._partition, *self._file_order))
+    def append(self, rows: DataFrame, stage: Stage | None = None) -> None:
+        """Add rows whose keys are new, unless an earlier attempt at ``stage`` has added them."""
+        rows = self._conformed(rows)
+        if stage and stage.resumed:
+            rows = not_yet_stored(rows, self.stored_beside(rows), self._keys)
+        self.table.append(laid_out(rows, self._partition, *self._file_order))
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Add the rows whose keys are not stored yet. Reads ``rows`` several times."""
-        self.append(not_yet_stored(rows, self.stored_beside(rows), self._keys))
+    def upsert(self, rows: DataFrame, stage: Stage, combine: Combine | None = None) -> None:
+        """Store ``rows``, one for each key, in place of any stored under the same keys.
 
-    def upsert(self, rows: DataFrame, stage: Stage) -> None:
-        """Store ``rows``, one for each key, in place of any stored under the same keys."""
-        self._apply(self._conformed(rows).withColumn(_DELETED, F.lit(False)), stage)
-
-    def accumulate(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], stage: Stage
-    ) -> DataFrame:
-        """Fold ``rows``, one for each key, into the stored rows; return the rows now stored.
-
-        ``combine`` reduces a stored and a new row of each key to one, and keeps a lone row as it is.
+        With ``combine``, they are folded into the stored rows instead. It reduces the stored and
+        the new row of each key to one, and keeps a lone row as it is.
         """
-        rows = stage.once(f"{self.table.name}.rows", self._conformed(rows))
-        stored = having_keys(self.stored_beside(rows), rows, self._keys)
-        combined = self._conformed(combine(stored.unionByName(rows)))
-        return self._apply(combined.withColumn(_DELETED, F.lit(False)), stage).drop(_DELETED)
+        is_first_load = self._is_first_load(stage)
+        if stage.resumed or not is_first_load:
+            rows = stage.once(self._step("rows"), self._conformed(rows))
+        if is_first_load:
+            self.append(rows, stage)
+        elif touched := partition_values(rows, self._partition):
+            replaced = having_keys(self._stored_in(touched), rows, self._keys)
+            self._swap(stage.once(self._step("replaced"), replaced), rows, stage, combine)
 
     def exchange(self, old: DataFrame, new: DataFrame, stage: Stage) -> None:
-        """Take the stored rows ``old`` out and put ``new`` in. Rows in both are left alone."""
+        """Take the stored rows ``old`` out and put ``new`` in. Rows in both are left alone.
+
+        Both are read several times while the table changes, so they must come from ``stage``.
+        """
         old, new = self._conformed(old), self._conformed(new)
-        written = lacking_keys(new, old, self._columns).withColumn(_DELETED, F.lit(False))
-        removed = lacking_keys(old, new, self._keys).withColumn(_DELETED, F.lit(True))
-        self._apply(written.unionByName(removed), stage)
-
-    def _apply(self, changes: DataFrame, stage: Stage) -> DataFrame:
-        changes = stage.once(f"{self.table.name}.changes", changes)
-        touched = partition_values(changes, self._partition)
-        if touched and self.table.transactional:
-            self._merge(changes, touched)
-        elif touched:
-            self._write_files(changes, touched, stage)
-        return changes
-
-    def _merge(self, changes: DataFrame, touched: Sequence[str]) -> None:
+        if old.isEmpty():
+            self.append(new, stage)
+        else:
+            columns = self._fields.names
+            self._swap(lacking_keys(old, new, columns), lacking_keys(new, old, columns), stage)
+
+    def _is_first_load(self, stage: Stage) -> bool:
+        """Whether the batch found the table empty, so that there is nothing to look up."""
+        may_be_empty, self._may_be_empty = self._may_be_empty, False
+        if stage.resumed:
+            return stage.was_noted(self._step("empty"))
+        is_empty = may_be_empty and self.read().isEmpty()
+        if is_empty:
+            stage.note(self._step("empty"))
+        return is_empty
+
+    def _swap(
+        self, old: DataFrame, new: DataFrame, stage: Stage, combine: Combine | None = None
+    ) -> None:
+        changed = partition_values(old, self._partition)
+        in_changed = in_partitions(new, self._partition, changed)
+        if changed:
+            revised = new.where(in_changed)
+            if combine:
+                revised = self._conformed(combine(old.unionByName(revised)))
+            if self.table.transactional:
+                self._merge(lacking_keys(old, revised, self._keys), revised, changed)
+            else:
+                kept = lacking_keys(self._stored_in(changed), old, self._keys)
+                self._rewrite(kept.unionByName(revised), changed, stage)
+        self.append(new.where(~in_changed), stage)
+
+    def _merge(self, removed: DataFrame, written: DataFrame, partitions: Sequence[str]) -> None:
+        changes = written.withColumn("_removed", F.lit(False)).unionByName(
+            removed.withColumn("_removed", F.lit(True))
+        )
         stored = self.table.name.rpartition(".")[2]
-        dtype = changes.schema[self._partition].dataType
-        matches = F.col(f"{stored}.{self._partition}").isin([F.lit(v).cast(dtype) for v in touched])
+        dtype = self._fields[self._partition].dataType
+        matches = F.col(f"{stored}.{self._partition}").isin(
+            [F.lit(value).cast(dtype) for value in partitions]
+        )
         for key in self._keys:
             matches &= F.col(f"{stored}.{key}").eqNullSafe(F.col(f"changes.{key}"))
-        values = {name: F.col(f"changes.{name}") for name in self._columns}
-        deleted = F.col(f"changes.{_DELETED}")
+        values = {name: F.col(f"changes.{name}") for name in self._fields.names}
+        is_removed = F.col("changes._removed")
         merge = changes.alias("changes").mergeInto(self.table.name, matches)
-        merge = merge.whenMatched(deleted).delete().whenMatched().update(values)
-        merge.whenNotMatched(~deleted).insert(values).merge()
+        merge = merge.whenMatched(is_removed).delete().whenMatched().update(values)
+        merge.whenNotMatched(~is_removed).insert(values).merge()
 
-    def _write_files(self, changes: DataFrame, touched: Sequence[str], stage: Stage) -> None:
-        stored = self._within(self.read(), touched)
-        rewritten = partition_values(having_keys(stored, changes, self._keys), self._partition)
+    def _rewrite(self, content: DataFrame, partitions: Sequence[str], stage: Stage) -> None:
         # Swapping a partition's files is not atomic, so its whole new content is staged first.
-        step = f"{self.table.name}.partitions"
-        if rewritten or stage.has(step):
-            kept = lacking_keys(stored, changes, self._keys).withColumn(_DELETED, F.lit(False))
-            rewritten = self._rewrite(
-                stage.once(step, self._within(kept.unionByName(changes), rewritten))
-            )
-        extended = [value for value in touched if value not in rewritten]
-        if extended:
-            added = self._within(changes, extended).where(~F.col(_DELETED))
-            write = self.insert_missing if stage.resumed else self.append
-            write(added)
-
-    def _rewrite(self, content: DataFrame) -> list[str]:
-        remaining = content.where(~F.col(_DELETED))
-        rewritten = partition_values(content, self._partition)
-        filled = partition_values(remaining, self._partition)
+        content = stage.once(self._step("partitions"), content)
+        filled = partition_values(content, self._partition)
         self.table.overwrite_partitions(
-            laid_out(remaining, self._partition, *self._file_order), self._partition, filled
+            laid_out(content, self._partition, *self._file_order), self._partition, filled
         )
-        for value in rewritten:
-            if value not in filled:
-                self.table.empty_partition(self._partition, value)
-        return rewritten
+        for value in sorted(set(partitions) - set(filled)):
+            self.table.empty_partition(self._partition, value)
+
+    def _stored_in(self, partitions: Sequence[str]) -> DataFrame:
+        stored = self.read()
+        return stored.where(in_partitions(stored, self._partition, partitions))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return conformed(rows.withColumn(self._partition, self._partition_value), self._fields)
 
-    def _within(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
-        return rows.where(in_partitions(rows, self._partition, values))
+    def _step(self, name: str) -> str:
+        return f"{self.table.name}.{name}"

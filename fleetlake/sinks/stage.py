@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.scratch import StoragePath
 
-_COMPLETE = "_STAGED"
-
 
 class Stage:
     """Named results of one micro-batch, kept in folders whose names begin with ``prefix``.
@@ -26,25 +24,29 @@ class Stage:
     def resumed(self) -> bool:
         return bool(self._earlier_attempts)
 
-    def has(self, name: str) -> bool:
-        """Whether an earlier attempt got as far as fixing this result."""
-        return self._earlier_copy(name) is not None
-
     def once(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows as the first attempt that completed them saw them."""
-        path = self._earlier_copy(name)
-        if path is None:
-            path = f"{self._folder}/{name}"
-            rows.write.parquet(path)
-            StoragePath(self._spark, f"{path}/{_COMPLETE}").create_file()
-        return self._spark.read.schema(rows.schema).parquet(path)
+        attempt = self._attempt_that_noted(name)
+        if attempt is None:
+            attempt = str(self._folder)
+            rows.write.parquet(f"{attempt}/{name}")
+            self.note(name)
+        return self._spark.read.schema(rows.schema).parquet(f"{attempt}/{name}")
+
+    def note(self, name: str) -> None:
+        """Leave word for later attempts that this one got to the step ``name``."""
+        StoragePath(self._spark, f"{self._folder}/{name}.done").create_file()
+
+    def was_noted(self, name: str) -> bool:
+        """Whether an earlier attempt got to the step ``name``."""
+        return self._attempt_that_noted(name) is not None
 
     def discard(self) -> None:
         """Remove what this attempt wrote."""
         self._folder.discard()
 
-    def _earlier_copy(self, name: str) -> str | None:
+    def _attempt_that_noted(self, name: str) -> str | None:
         for attempt in self._earlier_attempts:
-            if StoragePath(self._spark, f"{attempt}/{name}/{_COMPLETE}").exists():
-                return f"{attempt}/{name}"
+            if StoragePath(self._spark, f"{attempt}/{name}.done").exists():
+                return attempt
         return None

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import schemas
-from fleetlake.sources.parquet import ParquetSource
+from fleetlake.sources.parquet import ParquetSource, TopicArchive
 
 
 @dataclass(frozen=True)
@@ -16,9 +16,9 @@ class Dataset:
     folder: str
 
     @property
-    def topic(self) -> ParquetSource:
+    def topic(self) -> TopicArchive:
         """``bus_raw_events``: an archive of the message topic."""
-        return self._source("bus_raw_events", schemas.TOPIC_RECORD)
+        return TopicArchive(self.spark, f"{self.folder}/{schemas.TOPIC_NAME}.parquet")
 
     @property
     def silver(self) -> ParquetSource:

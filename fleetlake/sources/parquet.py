@@ -1,33 +1,58 @@
-"""Parquet files read against a declared schema, as a batch or as a stream."""
+"""Parquet files read against a declared schema: plain tables, and archives of the topic."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlake.schemas import TOPIC_RECORD
 from fleetlake.scratch import StoragePath
 
+# Spark gives a task at least this much of a file, though a far smaller share is worth parsing.
+_LEAST_SPLIT_BYTES = 4 * 2**20
+_PARSE_TASK_BYTES = 2**19
+
 
 @dataclass(frozen=True)
 class ParquetSource:
-    """One Parquet file or a folder of them.
+    """One Parquet file or a folder of them."""
 
-    With ``schemas.TOPIC_RECORD`` it replays an archived topic, ``files_per_batch`` at a time.
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+
+@dataclass(frozen=True)
+class TopicArchive:
+    """Topic records kept in one Parquet file or a folder of them, which stand in for the topic.
+
+    A stream takes ``files_per_batch`` files at a time, or else all that it has not seen yet.
     """
 
     spark: SparkSession
     path: str
-    schema: str
     files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self._spread(self.spark.read.schema(TOPIC_RECORD).parquet(self.path))
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema)
+        reader = self.spark.readStream.schema(TOPIC_RECORD)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        if StoragePath(self.spark, self.path).is_file():
-            # File streams watch folders or patterns, so a lone file is named by a pattern.
-            folder, separator, name = self.path.rpartition("/")
-            return reader.parquet(f"{folder}{separator}{{{name}}}")
-        return reader.parquet(self.path)
+        if not StoragePath(self.spark, self.path).file_size():
+            return reader.parquet(self.path)
+        # File streams watch folders or patterns, so a lone file is named by a pattern.
+        folder, separator, name = self.path.rpartition("/")
+        return self._spread(reader.parquet(f"{folder}{separator}{{{name}}}"))
+
+    def _spread(self, records: DataFrame) -> DataFrame:
+        """Share out a lone file that is too small for Spark to split over all cores."""
+        cores = self.spark.sparkContext.defaultParallelism
+        size = StoragePath(self.spark, self.path).file_size()
+        tasks = min(cores, size // _PARSE_TASK_BYTES)
+        if tasks > 2 * max(1, size // _LEAST_SPLIT_BYTES):
+            return records.repartition(tasks, "msg_offset")
+        return records

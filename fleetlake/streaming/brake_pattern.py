@@ -30,20 +30,31 @@ JOURNAL_SCHEMA = """
 
 
 def brakes_after_overspeed(incidents: DataFrame) -> DataFrame:
-    """The harsh brakes whose bus was speeding at some point in the 15 seconds before."""
-    brakes = surroundings(
-        incidents,
+    """The harsh brakes whose bus was speeding at some point in the 15 seconds before.
+
+    The pattern is sought among a bus's distinct instants, so resent records add nothing to sort.
+    """
+    instant = ["bus_id", "event_ts"]
+    instants = incidents.groupBy(*instant).agg(
+        F.bool_or(is_labelled(HARSH_BRAKE)).alias("brakes"),
+        F.max(F.when(is_labelled(OVERSPEED), F.col("speed_kmh"))).alias("overspeed"),
+    )
+    before_brakes = surroundings(
+        instants,
         key="bus_id",
         time="event_ts",
         seconds=PATTERN_SECONDS,
-        is_anchor=is_labelled(HARSH_BRAKE),
-        carry=[*RECORD_ID, "acceleration_ms2"],
-        is_sample=is_labelled(OVERSPEED),
-        measures={"ts": (F.max, "event_ts"), "speed": (F.max, "speed_kmh")},
+        is_anchor=F.col("brakes"),
+        is_sample=F.col("overspeed").isNotNull(),
+        measures={"ts": (F.max, "event_ts"), "speed": (F.max, "overspeed")},
         sides=[BEFORE],
     )
-    return brakes.where(F.col("before_count") > 0).withColumnsRenamed(
-        {"event_ts": "brake_ts", "before_ts": "overspeed_ts", "before_speed": "top_speed"}
+    return (
+        incidents.where(is_labelled(HARSH_BRAKE))
+        .join(before_brakes.where(F.col("before_count") > 0), instant)
+        .withColumnsRenamed(
+            {"event_ts": "brake_ts", "before_ts": "overspeed_ts", "before_speed": "top_speed"}
+        )
     )
 
 
@@ -58,10 +69,11 @@ def start_brake_pattern(
     hour = period_no("event_ts", HOUR)
     history = KeyedTable(journal, JOURNAL_SCHEMA, RECORD_ID, "event_hour", hour, ["event_ts"])
     matches = KeyedTable(target, MATCH_SCHEMA, RECORD_ID, "brake_date", utc_date("brake_ts"))
+    run.check_owns(journal)
 
     def write(incidents: DataFrame, stage: Stage) -> None:
         incidents = stage.once("incidents", incidents)
-        history.insert_missing(incidents)
+        history.append(incidents, stage)
         first, last = time_range(incidents, "event_ts")
         start, end = plus_seconds(first, -PATTERN_SECONDS), plus_seconds(last, PATTERN_SECONDS)
         nearby = history.read().where(

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import names
 from fleetlake.functions.clock import seconds_between
+from fleetlake.functions.geo import rounded_position
 from fleetlake.functions.jsontext import utf8_text
 from fleetlake.functions.rules import LIVE_REQUIRED, live_reject_reason
 from fleetlake.operators.payloads import decode, with_coercions
@@ -24,8 +25,7 @@ def live_events(records: DataFrame, stations: DataFrame) -> DataFrame:
     """The usable topic records, decoded and labelled, with positions to 6 decimals."""
     decoded = with_coercions(decode(records, LIVE_REQUIRED)).select(*ARRIVAL_ORDER, *LIVE_REQUIRED)
     complete = decoded.where(" AND ".join(f"{name} IS NOT NULL" for name in LIVE_REQUIRED))
-    labelled = label_events(complete, stations)
-    return labelled.withColumns({axis: F.round(axis, 6) for axis in ("lat", "lon")})
+    return label_events(complete, stations).withColumns(rounded_position())
 
 
 def dead_letters(records: DataFrame, stations: DataFrame) -> DataFrame:

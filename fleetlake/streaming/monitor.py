@@ -40,9 +40,9 @@ def start_monitor(
         if status_table and metrics_table:
             events = stage.once("events", events)
         if status_table:
-            status_table.accumulate(last_written(status_rows(events)), last_written, stage)
+            status_table.upsert(last_written(status_rows(events)), stage, combine=last_written)
         if metrics_table:
-            metrics_table.accumulate(window_metrics(events, "msg_ts"), combine_windows, stage)
+            metrics_table.upsert(window_metrics(events, "msg_ts"), stage, combine=combine_windows)
 
     labelled = live_events(topic.stream(), stations).select(*STATUS_COLUMNS, *ARRIVAL_ORDER)
     return run.for_each_batch(labelled, write)

@@ -58,12 +58,13 @@ def start_off_route_alerts(
                 (F.col(partition) >= period_no(horizon, seconds))
                 & (F.col("cleared_ts").isNull() | (F.col("cleared_ts") >= horizon))
             )
-            return having_keys(uncleared, records, ["bus_id"])
+            return stage.once(table.table.name, having_keys(uncleared, records, ["bus_id"]))
 
         known = affected(history, "cleared_hour", HOUR)
         together = lacking_keys(known, records, RECORD_ID).select(*_RECORD).unionByName(records)
         revised = stage.once("revised", _with_clearing_record(together))
-        alerts.exchange(affected(alerts, "cleared_day", DAY), _alerts(revised), stage)
+        raised = stage.once("raised", _alerts(revised))
+        alerts.exchange(affected(alerts, "cleared_day", DAY), raised, stage)
         history.exchange(known, revised, stage)
 
     verdicts = live_events(topic.stream(), stations).withColumn("off_route", is_labelled(OFF_ROUTE))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlake import names
 from fleetlake.functions.clock import HOUR, MINUTE, period_no, period_start, utc_date
 from fleetlake.functions.rules import OVERSPEED, is_labelled
+from fleetlake.operators.rows import having_keys
 from fleetlake.sinks.keyed import KeyedTable
 from fleetlake.sinks.stage import Stage
 from fleetlake.sinks.tables import Table, Warehouse
@@ -53,10 +54,15 @@ def start_overspeed_alerts(
     run.check_owns(tallies)
 
     def write(events: DataFrame, stage: Stage) -> None:
-        changed = windows.accumulate(driver_windows(events), _combine, stage)
-        alerts.upsert(changed.where(F.col("overspeed_count") >= ALERT_FROM_COUNT), stage)
-
-    return run.for_each_batch(live_events(topic.stream(), stations), write)
+        arrived = stage.once("windows", driver_windows(events))
+        windows.upsert(arrived, stage, combine=_combine)
+        totals = windows.stored_beside(arrived)
+        alarming = totals.where(F.col("overspeed_count") >= ALERT_FROM_COUNT)
+        alerts.upsert(having_keys(alarming, arrived, _KEY), stage)
+
+    events = live_events(topic.stream(), stations)
+    needed = events.select("driver_id", "msg_ts", "event_type", "speed_kmh", "max_speed")
+    return run.for_each_batch(needed, write)
 
 
 def stream_overspeed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,10 +52,12 @@ def start_route_activity(
         parts = buses.withColumn("bus_count", F.lit(0)).unionByName(
             newcomers.withColumn("bus_count", F.lit(1)), allowMissingColumns=True
         )
-        activity.accumulate(_combine(parts), _combine, stage)
-        counted.insert_missing(newcomers)
+        activity.upsert(_combine(parts), stage, combine=_combine)
+        counted.append(newcomers, stage)
 
-    return run.for_each_batch(live_events(topic.stream(), stations), write)
+    events = live_events(topic.stream(), stations)
+    needed = events.select("route_id", "bus_id", "msg_ts", "event_type", "speed_kmh")
+    return run.for_each_batch(needed, write)
 
 
 def stream_route_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,12 +36,12 @@ def start_bus_sessions(topic: Topic, target: Table, run: StreamRun) -> Streaming
 
     def write(records: DataFrame, stage: Stage) -> None:
         arrived = chains(records, ["bus_id"], "msg_ts", SESSION_GAP_SECONDS)
-        arrived = stage.once("sessions", arrived.withColumnRenamed("row_count", "record_count"))
+        arrived = stage.once("arrived", arrived.withColumnRenamed("row_count", "record_count"))
         horizon = plus_seconds(time_range(arrived, "start_ts").first, -SESSION_GAP_SECONDS)
         recent = sessions.read().where(
             (F.col("end_date") >= utc_date(horizon)) & (F.col("end_ts") >= horizon)
         )
-        stored = having_keys(recent, arrived, ["bus_id"]).drop("end_date")
+        stored = stage.once("stored", having_keys(recent, arrived, ["bus_id"]).drop("end_date"))
         merged = merge_spans(
             stored.unionByName(arrived), ["bus_id"], SESSION_GAP_SECONDS, ["record_count"]
         )

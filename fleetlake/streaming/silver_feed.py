@@ -1,6 +1,7 @@
 """A silver table fed straight from the topic, holding each valid event once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import names
@@ -8,7 +9,7 @@ from fleetlake.functions.clock import utc_date
 from fleetlake.operators.payloads import valid_events
 from fleetlake.operators.rows import having_keys
 from fleetlake.plans.lake.silver import first_arrivals, stamped
-from fleetlake.schemas import ARRIVAL_ORDER, EVENT_COLUMNS, RECORD_ID, SILVER_EVENT
+from fleetlake.schemas import ARRIVAL_ORDER, EVENT_COLUMNS, SILVER_EVENT
 from fleetlake.sinks.keyed import KeyedTable
 from fleetlake.sinks.stage import Stage
 from fleetlake.sinks.tables import Table, Warehouse
@@ -28,17 +29,20 @@ def start_silver_feed(topic: Topic, target: Table, run: StreamRun) -> StreamingQ
     it comes. The price is a scan of the stored ids in every batch. New events are appended; a day
     is only rewritten when an earlier record of an event is delivered after a later one.
     """
-    silver = KeyedTable(
-        target, FEED_SCHEMA, RECORD_ID, "event_date", utc_date("event_ts"), ["bus_id", "event_ts"]
-    )
+    keys, date = ["event_id", "event_ts"], utc_date("event_ts")
+    silver = KeyedTable(target, FEED_SCHEMA, keys, "event_date", date, ["bus_id", "event_ts"])
 
     def write(events: DataFrame, stage: Stage) -> None:
         arrived = stage.once("events", stamped(first_arrivals(events)))
         # Two columns of the whole table tell which days to read in full.
         days = silver.stored_beside(having_keys(silver.read(), arrived, ["event_id"]))
-        rivals = stage.once("rivals", having_keys(days, arrived, ["event_id"]))
-        unseen = arrived.join(rivals, list(RECORD_ID), "left_anti")
-        silver.exchange(rivals, first_arrivals(unseen.unionByName(rivals.drop("event_date"))), stage)
+        rivals = stage.once("rivals", having_keys(days, arrived, ["event_id"]).drop("event_date"))
+        stored_arrival = rivals.select("event_id", F.struct(*ARRIVAL_ORDER).alias("rival"))
+        winners = arrived.join(stored_arrival, "event_id", "left").where(
+            F.col("rival").isNull() | (F.struct(*ARRIVAL_ORDER) < F.col("rival"))
+        )
+        beaten = having_keys(rivals, winners.where(F.col("rival").isNotNull()), ["event_id"])
+        silver.exchange(beaten, winners, stage)
 
     valid = valid_events(topic.stream()).select(*EVENT_COLUMNS, *ARRIVAL_ORDER)
     return run.for_each_batch(valid, write)

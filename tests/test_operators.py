@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.functions.numeric import floor_div
+from fleetlake.operators import steps
 from fleetlake.operators.chains import chains
 from fleetlake.operators.distribution import count_where, mean, percentile, ranked_values
 from fleetlake.operators.graphs import connected_components, shortest_paths
@@ -34,7 +35,8 @@ def ordering(request, spark):
 
 
 def frame_of(spark, rows):
-    return spark.createDataFrame(rows, "key int, place bigint, value bigint")
+    """The rows, with every third of them repeated."""
+    return spark.createDataFrame(rows + rows[::3], "key int, place bigint, value bigint")
 
 
 def sequences(rows, descending):
@@ -63,30 +65,54 @@ def test_running_totals_carry_across_any_slicing(spark, rows, ordering):
         for key, sequence in sequences(rows, ordering.descending)
         for index in range(len(sequence))
     ]
-    assert_same_rows(with_running(frame_of(spark, rows), ordering, F.col("value"), F.sum), expected)
+    frame = frame_of(spark, rows).distinct()
+    assert_same_rows(with_running(frame, ordering, F.col("value"), F.sum), expected)
 
 
-def test_runs_are_rejoined_across_any_slicing(spark, rows, ordering):
+@pytest.mark.parametrize(("values", "least_rows"), [((1, 2), 3), ((2,), 1)])
+def test_runs_are_rejoined_across_any_slicing(spark, rows, ordering, values, least_rows):
     groups = [
         (key, [place for place, _ in group])
         for key, sequence in sequences(rows, ordering.descending)
         for value, group in itertools.groupby(sequence, lambda item: item[1])
-        if value is not None
+        if value in values
     ]
     found = runs(
         frame_of(spark, rows).withColumn("total", F.col("place")),
         ordering,
         lambda earlier, later: earlier["value"] == later["value"],
-        keep=F.col("row_count") >= 3,
+        lambda row: row["value"].isin(*values),
+        least_rows,
         measures={"total": F.sum},
     )
     ends = F.col("first.place").alias("from"), F.col("last.place").alias("to")
+    long_enough = [(key, run) for key, run in groups if len(run) >= least_rows]
     assert_same_rows(
         found.select("key", *ends, "row_count", "total"),
-        [(key, run[0], run[-1], len(run), sum(run)) for key, run in groups if len(run) >= 3],
+        [(key, run[0], run[-1], len(run), sum(run)) for key, run in long_enough],
     )
 
 
+@pytest.mark.parametrize("crowded_rows", [50, steps.CROWDED_ROWS])
+@pytest.mark.parametrize("within_seconds", [None, 3])
+def test_steps_see_each_event_once_with_or_without_a_retry_storm(
+    spark, monkeypatch, crowded_rows, within_seconds
+):
+    rng = random.Random(4)
+    seconds = itertools.accumulate(rng.choice([0, 1, 3, 3.000001, 30, 400]) for _ in range(400))
+    rows = [event(second) for second in seconds]
+    expected = [(rows[0]["event_id"], None)]
+    for earlier, later in itertools.pairwise(rows):
+        pause = (later["event_ts"] - earlier["event_ts"]).total_seconds()
+        is_recent = pause <= (within_seconds or math.inf)
+        expected.append((later["event_id"], earlier["event_id"] if is_recent else None))
+
+    monkeypatch.setattr(steps, "CROWDED_ROWS", crowded_rows)
+    events = events_frame(spark, rows + rows[::2] + rows[7:8] * 200)
+    found = steps.bus_steps(events, within_seconds=within_seconds)
+    assert_same_rows(found.select("event_id", F.col("previous.event_id").alias("before")), expected)
+
+
 def test_a_chain_holds_at_exactly_the_gap_and_breaks_a_microsecond_later(spark):
     events = events_frame(spark, [event(s) for s in (0, 0, 120, 240, 360.000001, 361, 900)])
     assert_same_rows(

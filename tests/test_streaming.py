@@ -7,11 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fleetlake import names, schemas
+from fleetlake import names
 from fleetlake.cli import JOBS
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources.dataset import Dataset
-from fleetlake.sources.parquet import ParquetSource
+from fleetlake.sources.parquet import TopicArchive
 from fleetlake.streaming.event_time import start_event_time_metrics
 from fleetlake.streaming.monitor import start_monitor
 from fleetlake.streaming.run import StreamRun, wait_for
@@ -42,7 +42,7 @@ class Harness:
     def __init__(self, spark, folder, name, stations=(station(0),)):
         self.folder, self.name = folder, name
         self.data = Dataset(spark, add_to_dataset(folder, stations=stations))
-        self.topic = ParquetSource(spark, self.data.topic.path, schemas.TOPIC_RECORD, 1)
+        self.topic = TopicArchive(spark, self.data.topic.path, files_per_batch=1)
         self.warehouse = Warehouse.temporary(spark)
         self.run = StreamRun(self.warehouse.checkpoint(name))
 
