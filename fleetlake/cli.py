@@ -3,108 +3,23 @@
 import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import names, schemas
-from fleetlake.plans.lake import bronze, gold, refresh, replay, silver
-from fleetlake.plans.service import activity_sketches
-from fleetlake.plans.serving import status
+from fleetlake.jobs import JOBS, Job
 from fleetlake.reports import REPORTS
 from fleetlake.session import build_session
 from fleetlake.sinks.tables import Warehouse
+from fleetlake.sources import Source, Topic
 from fleetlake.sources.kafka import KafkaTopic
 from fleetlake.sources.parquet import ParquetSource, TopicArchive
 from fleetlake.sources.route_documents import read_station_file
-from fleetlake.streaming import (
-    brake_pattern,
-    classify,
-    event_time,
-    fleet_board,
-    monitor,
-    off_route_alerts,
-    overspeed_alerts,
-    route_activity,
-    sessions,
-    silver_feed,
-)
 from fleetlake.streaming.run import StreamRun, wait_for
 
 KAFKA_SCHEME = "kafka://"
 
 
-@dataclass(frozen=True)
-class Input:
-    """A table that a job reads. A Parquet path with this schema may stand in for it."""
-
-    default: str | None
-    schema: str
-
-
-@dataclass(frozen=True)
-class Job:
-    """A function whose parameters become options, with defaults for those that are tables."""
-
-    function: Callable
-    writes: Mapping[str, str] = field(default_factory=dict)
-    reads: Mapping[str, Input] = field(default_factory=dict)
-
-    def takes(self, parameter: str) -> bool:
-        return parameter in inspect.signature(self.function).parameters
-
-
-_BRONZE = {"bronze": Input(names.BRONZE, schemas.TOPIC_RECORD)}
-_SILVER = {"silver": Input(names.SILVER, schemas.SILVER_EVENT)}
-_SNAPSHOT = {"snapshot": Input(None, schemas.STATUS)}
-
-JOBS = {
-    "refresh": Job(refresh.refresh_lake),
-    "bronze": Job(bronze.start_bronze, {"target": names.BRONZE}),
-    "silver": Job(silver.rebuild_silver, {"silver": names.SILVER}, _BRONZE),
-    "gold": Job(gold.rebuild_gold, {"gold": names.GOLD}, _SILVER),
-    "quarantine": Job(silver.quarantine_rejects, {"quarantine": names.QUARANTINE}, _BRONZE),
-    "silver-merge": Job(silver.merge_into_silver, {"silver": names.SILVER}, _BRONZE),
-    "silver-compact": Job(silver.compact_silver, {"target": names.SILVER_BY_DAY}, _SILVER),
-    "silver-feed": Job(silver_feed.start_silver_feed, {"target": names.SILVER_FEED}),
-    "daily-gold": Job(gold.build_daily_gold, {"gold": names.DAILY_GOLD}, _SILVER),
-    "daily-gold-refresh": Job(gold.refresh_daily_gold, {"gold": names.DAILY_GOLD}, _SILVER),
-    "sketches": Job(activity_sketches.store_sketches, {"target": names.ACTIVITY_SKETCHES}, _SILVER),
-    "export": Job(replay.export_messages, reads=_SILVER),
-    "monitor": Job(
-        monitor.start_monitor, {"status": names.STATUS, "metrics": names.WINDOW_METRICS}
-    ),
-    "status": Job(monitor.start_monitor, {"status": names.STATUS}),
-    "window-metrics": Job(monitor.start_monitor, {"metrics": names.WINDOW_METRICS}),
-    "status-seed": Job(status.seed_status, {"target": names.STATUS}, _SNAPSHOT),
-    "status-backfill": Job(status.backfill_status, {"target": names.STATUS}, _SILVER),
-    "classify": Job(classify.start_classification, {"target": names.CLASSIFIED_EVENTS}),
-    "dead-letters": Job(classify.start_dead_letters, {"target": names.DEAD_LETTERS}),
-    "event-time-metrics": Job(
-        event_time.start_event_time_metrics,
-        {"metrics": names.EVENT_TIME_METRICS, "set_aside": names.UNTIMELY_EVENTS},
-    ),
-    "fleet-board": Job(fleet_board.start_fleet_board, {"target": names.FLEET_BOARD}),
-    "sessions": Job(sessions.start_bus_sessions, {"target": names.BUS_SESSIONS}),
-    "route-activity": Job(
-        route_activity.start_route_activity,
-        {"target": names.ROUTE_ACTIVITY, "presence": names.ROUTE_PRESENCE},
-    ),
-    "overspeed-alerts": Job(
-        overspeed_alerts.start_overspeed_alerts,
-        {"target": names.OVERSPEED_ALERTS, "tallies": names.DRIVER_WINDOWS},
-    ),
-    "off-route-alerts": Job(
-        off_route_alerts.start_off_route_alerts,
-        {"target": names.OFF_ROUTE_ALERTS, "journal": names.ROUTE_VERDICTS},
-    ),
-    "brake-pattern": Job(
-        brake_pattern.start_brake_pattern,
-        {"target": names.BRAKES_AFTER_OVERSPEED, "journal": names.DRIVING_INCIDENTS},
-    ),
-}
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     if options.command == "reports":
@@ -115,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options.command == "report":
         _run_report(spark, options)
     else:
-        _run_job(spark, JOBS[options.command], options)
+        _run_job(JOBS[options.command], _open_warehouse(spark, options), options)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -123,18 +38,21 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     common = argparse.ArgumentParser(add_help=False)
     _add_settings(common, "--conf", "a Spark setting")
+    common.add_argument("--catalog", help="catalog of the tables (default: the session's)")
+    common.add_argument("--format", default="parquet", help="table format (default: parquet)")
 
     for name, job in JOBS.items():
-        description = inspect.getdoc(job.function).replace("``", "")
         command = commands.add_parser(
-            name, parents=[common], help=_summary(job.function), description=description
+            name, parents=[common], help=_summary(job.function), description=_text(job.function)
         )
         _add_job_options(command, job)
 
     commands.add_parser("reports", help="List the reports.")
-    report = commands.add_parser("report", parents=[common], help="Run one report over a dataset.")
+    report = commands.add_parser("report", parents=[common], help="Run one report.")
     report.add_argument("name", choices=REPORTS, metavar="NAME")
-    report.add_argument("--data", required=True, help="folder that holds the dataset's tables")
+    location = report.add_mutually_exclusive_group(required=True)
+    location.add_argument("--warehouse", help="root folder of the tables that the jobs keep")
+    location.add_argument("--data", help="folder of exported Parquet tables")
     report.add_argument("--output", help="new Parquet folder; without it, a preview is shown")
     return parser
 
@@ -142,18 +60,18 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     add = command.add_argument
     add("--warehouse", required=True, help="root folder of the tables and checkpoints")
-    add("--catalog", help="catalog of the tables (default: the session's)")
-    add("--format", default="parquet", help="table format (default: parquet)")
     for parameter, source in job.reads.items():
         described = "table or Parquet path to read (default: %(default)s)"
         add(_flag(parameter), default=source.default, required=not source.default, help=described)
     for parameter, default in job.writes.items():
         add(_flag(parameter), default=default, help="table to write (default: %(default)s)")
     if job.takes("topic"):
-        add("--topic", required=True, help=f"{KAFKA_SCHEME}SERVERS/NAME, or a Parquet archive")
+        described = f"{KAFKA_SCHEME}SERVERS/NAME, or a Parquet archive or bronze table to read"
+        add("--topic", required=True, help=described)
         _add_settings(command, "--kafka-option", "an option of the Kafka connector")
     if job.takes("stations"):
-        add("--stations", required=True, help="station list: a Parquet path or a .json file")
+        described = "station list: a table, Parquet path or .json file (default: %(default)s)"
+        add("--stations", default=names.STATIONS, help=described)
     if job.takes("folder"):
         add("--folder", required=True, help="new folder to write")
     if job.takes("run"):
@@ -171,22 +89,17 @@ def _add_settings(parser: argparse.ArgumentParser, flag: str, meaning: str) -> N
     )
 
 
-def _run_job(spark: SparkSession, job: Job, options: argparse.Namespace) -> None:
-    prefix = f"{options.catalog}." if options.catalog else ""
-    warehouse = Warehouse(spark, options.warehouse, options.format, prefix)
-    arguments = {parameter: warehouse.table(vars(options)[parameter]) for parameter in job.writes}
+def _run_job(job: Job, warehouse: Warehouse, options: argparse.Namespace) -> None:
+    given = vars(options)
+    arguments = {parameter: warehouse.table(given[parameter]) for parameter in job.writes}
     for parameter, source in job.reads.items():
-        given = vars(options)[parameter]
-        is_path = "/" in given
-        arguments[parameter] = (
-            ParquetSource(spark, given, source.schema) if is_path else warehouse.table(given)
-        )
+        arguments[parameter] = _open_source(warehouse, given[parameter], source.schema)
     if job.takes("warehouse"):
         arguments["warehouse"] = warehouse
     if job.takes("topic"):
-        arguments["topic"] = _open_topic(spark, options.topic, dict(options.kafka_option))
+        arguments["topic"] = _open_topic(warehouse, options.topic, dict(options.kafka_option))
     if job.takes("stations"):
-        arguments["stations"] = _read_stations(spark, options.stations)
+        arguments["stations"] = _read_stations(warehouse, options.stations)
     if job.takes("folder"):
         arguments["folder"] = options.folder
     if not job.takes("run"):
@@ -198,31 +111,48 @@ def _run_job(spark: SparkSession, job: Job, options: argparse.Namespace) -> None
 
 
 def _run_report(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = REPORTS[options.name](spark, options.data)
+    result = REPORTS[options.name](spark, options.data or _open_warehouse(spark, options))
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=40)
 
 
-def _open_topic(
-    spark: SparkSession, address: str, options: Mapping[str, str]
-) -> KafkaTopic | TopicArchive:
-    if not address.startswith(KAFKA_SCHEME):
-        return TopicArchive(spark, address)
-    servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
-    return KafkaTopic(spark, servers, name or schemas.TOPIC_NAME, options)
+def _open_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    prefix = f"{options.catalog}." if options.catalog else ""
+    return Warehouse(spark, options.warehouse, options.format, prefix)
+
+
+def _open_source(warehouse: Warehouse, address: str, schema: str) -> Source:
+    if _is_path(address):
+        return ParquetSource(warehouse.spark, address, schema)
+    return warehouse.table(address)
 
 
-def _read_stations(spark: SparkSession, path: str) -> DataFrame:
-    if path.endswith(".json"):
-        return read_station_file(spark, path)
-    return ParquetSource(spark, path, schemas.STATION).read()
+def _open_topic(warehouse: Warehouse, address: str, options: Mapping[str, str]) -> Topic:
+    if address.startswith(KAFKA_SCHEME):
+        servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
+        return KafkaTopic(warehouse.spark, servers, name or schemas.TOPIC_NAME, options)
+    return TopicArchive(warehouse.spark, address) if _is_path(address) else warehouse.table(address)
+
+
+def _read_stations(warehouse: Warehouse, address: str) -> DataFrame:
+    if address.endswith(".json"):
+        return read_station_file(warehouse.spark, address)
+    return _open_source(warehouse, address, schemas.STATION).read()
+
+
+def _is_path(address: str) -> bool:
+    return "/" in address or address.endswith(".parquet")
 
 
 def _flag(parameter: str) -> str:
     return "--" + parameter.replace("_", "-")
 
 
+def _text(function: Callable) -> str:
+    return inspect.getdoc(function).replace("``", "")
+
+
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+    return _text(function).splitlines()[0]

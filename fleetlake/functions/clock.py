@@ -53,10 +53,6 @@ def utc_hour(instant: ColumnOrName) -> Column:
     return F.pmod(period_no(instant, HOUR), F.lit(24)).cast("int")
 
 
-def is_weekend(instant: ColumnOrName) -> Column:
-    return F.weekday(utc_date(instant)) >= 5
-
-
 def parse_instant(text: ColumnOrName) -> Column:
     """Read an ISO-8601 date and time, in UTC unless it names an offset; null if unreadable.
 

@@ -38,16 +38,26 @@ def map_cell(size_e6: int) -> dict[str, Column]:
     }
 
 
-def great_circle_m(
+def haversine(
     lat_a: ColumnOrName, lon_a: ColumnOrName, lat_b: ColumnOrName, lon_b: ColumnOrName
 ) -> Column:
-    """Haversine distance in metres; null if a coordinate is null."""
+    """A number from 0 to 1 that grows with the distance, and is cheaper to compare."""
     north = F.sin(F.radians(column(lat_b) - column(lat_a)) / 2)
     east = F.sin(F.radians(column(lon_b) - column(lon_a)) / 2)
-    haversine = north**2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east**2
+    return north**2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east**2
+
+
+def arc_m(haversine_value: Column) -> Column:
+    """The great-circle metres that a ``haversine`` stands for."""
     # Between antipodes the haversine can exceed 1 by a last digit, where asin gives NaN.
-    half_angle = F.nanvl(F.asin(F.sqrt(haversine)), F.pi() / 2)
-    return half_angle * (2 * EARTH_RADIUS_M)
+    return F.nanvl(F.asin(F.sqrt(haversine_value)), F.pi() / 2) * (2 * EARTH_RADIUS_M)
+
+
+def great_circle_m(
+    lat_a: ColumnOrName, lon_a: ColumnOrName, lat_b: ColumnOrName, lon_b: ColumnOrName
+) -> Column:
+    """The distance in metres; null if a coordinate is null."""
+    return arc_m(haversine(lat_a, lon_a, lat_b, lon_b))
 
 
 def earth_centred_m(lat: ColumnOrName, lon: ColumnOrName) -> list[Column]:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions import ColumnOrName, column
 
-# A sum of these still leaves room to multiply by 200 without Spark dropping decimals.
-EXACT_VALUE = "decimal(24,16)"
-EXACT_SUM = "decimal(34,16)"
+# An exact sum is kept in three parts: values of up to two decimals, which nearly all are, as whole
+# hundredths; finer ones as the decimals they were written as; and NaN and absurd magnitudes.
+SUM_PARTS = {"hundredths": "bigint", "decimals": "decimal(34,16)", "extremes": "double"}
 
 
 def floor_div(dividend: ColumnOrName, divisor: Column | int) -> Column:
@@ -35,30 +35,28 @@ def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def exact_part(value: ColumnOrName) -> Column:
-    """The decimal number that a double was written as; null for NaN and absurd magnitudes."""
-    return F.when(_fits_exactly(value), column(value).cast(EXACT_VALUE))
-
-
-def inexact_part(value: ColumnOrName) -> Column:
-    """The values that ``exact_part`` leaves out."""
-    return F.when(~_fits_exactly(value), column(value))
+def summands(value: ColumnOrName) -> dict[str, Column]:
+    """The value under whichever of the ``SUM_PARTS`` can add it up; null under the others."""
+    value = column(value)
+    hundredths = F.rint(value * 100)
+    is_ordinary, is_short = F.abs(value) < 1e8, hundredths / 100 == value
+    return {
+        "hundredths": F.when(is_ordinary & is_short, hundredths.cast("bigint")),
+        "decimals": F.when(is_ordinary & ~is_short, value.cast("decimal(24,16)")),
+        "extremes": F.when(~is_ordinary, value),
+    }
 
 
 def mean_in_hundredths(
-    exact_sum: ColumnOrName, inexact_sum: ColumnOrName, count: ColumnOrName
+    count: Column, hundredths: Column, decimals: Column, extremes: Column
 ) -> Column:
-    """The mean to 2 decimals, halves going up, from sums of the exact and the inexact parts.
+    """The mean to 2 decimals, halves going up, from the sums of ``summands``.
 
     Means of two-decimal readings often fall exactly on a half, where a floating-point sum would
     tip either way depending on the order of the rows.
     """
-    exact_sum, inexact_sum, count = column(exact_sum), column(inexact_sum), column(count)
-    half_hundredths = F.floor(exact_sum.cast(EXACT_SUM) * F.lit(200).cast("decimal(3,0)"))
+    half_hundredths = F.zeroifnull(hundredths) * 2 + F.zeroifnull(
+        F.floor(decimals * F.lit(200).cast("decimal(3,0)")).cast("bigint")
+    )
     exact = floor_div(half_hundredths + count, count * 2) / 100.0
-    inexact = (inexact_sum + F.coalesce(exact_sum.cast("double"), F.lit(0.0))) / count
-    return F.coalesce(F.round(inexact, 2), exact)
-
-
-def _fits_exactly(value: ColumnOrName) -> Column:
-    return F.abs(value) < 1e8
+    return F.coalesce(F.round((extremes + half_hundredths / 200) / count, 2), exact)

@@ -26,6 +26,7 @@ INCIDENT_COUNTS = {
 }
 
 LAKE_REQUIRED = ("event_id", "bus_id", "lat", "lon", "event_ts")
+LAKE_CHECKED = (*LAKE_REQUIRED, "speed_kmh")
 LIVE_REQUIRED = ("bus_id", "driver_id", "next_station", *MEASUREMENTS, "event_ts")
 
 

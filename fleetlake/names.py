@@ -1,5 +1,8 @@
 """The default name of every table that the jobs write."""
 
+STATIONS = "network.stations"
+ROUTE_DOCUMENTS = "network.route_documents"
+
 BRONZE = "bronze.bus_raw_events"
 
 SILVER = "silver.bus_events"

@@ -16,6 +16,13 @@ from fleetlake.functions.clock import period_no, plus_seconds, seconds_between
 
 SLICE_SECONDS = 300
 
+# A slice is crowded once it has both this many rows and this share of all rows.
+CROWDED_ROWS = 100_000
+CROWDED_SHARE = 0.001
+
+# A crowded order is cut at up to 2**12 - 1 more places.
+_CUT_BITS = 12
+
 # Slices that overlap are this many times as long as the overlap.
 _SLICE_PER_OVERLAP = 10
 
@@ -62,6 +69,38 @@ class Ordering:
         return [F.desc(name) if self.descending else F.asc(name) for name in names]
 
 
+def is_crowded(frame: DataFrame, ordering: Ordering) -> bool:
+    """Whether one slice would hold up the rest. Runs a job that reads only keys and slices."""
+    slices = frame.groupBy(*ordering.keys, ordering.slice_no).count()
+    fullest, total = slices.agg(F.max("count"), F.sum("count")).first()
+    return bool(total) and fullest >= max(CROWDED_ROWS, total * CROWDED_SHARE)
+
+
+def recut(frame: DataFrame, ordering: Ordering) -> Ordering:
+    """The same order, also cut at a fixed number of rows picked by hash.
+
+    These cuts fall thickest where the rows do, so they split even a single instant. Where they
+    fall has no effect on any result.
+    """
+    place = F.struct(*ordering.order)
+    picked = frame.select(place.alias("place")).orderBy(F.xxhash64("place")).limit(2**_CUT_BITS - 1)
+    listed = picked.agg(F.sort_array(F.collect_list("place")).alias("cuts"))
+    to_the_micro = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+    as_json = listed.select(F.to_json("cuts", to_the_micro)).first()[0]
+    cuts = F.from_json(F.lit(as_json), listed.schema["cuts"].dataType, to_the_micro)
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    steps = F.lit([2**bit for bit in reversed(range(_CUT_BITS))])
+    return replace(ordering, slice_no=ordering.slice_no + F.aggregate(steps, F.lit(0), bisect))
+
+
+def evened_out(frame: DataFrame, ordering: Ordering) -> Ordering:
+    """``ordering`` as it is, or ``recut`` if it is crowded."""
+    return recut(frame, ordering) if is_crowded(frame, ordering) else ordering
+
+
 def with_previous(frame: DataFrame, ordering: Ordering, *columns: str) -> DataFrame:
     """Add ``previous``: a struct of the preceding row's order columns and ``columns``, or null.
 
@@ -193,7 +232,8 @@ def _rows_in_pieces(
 ) -> DataFrame:
     """The rows that can matter to ``runs``, numbered by the ``_piece`` of a run in their slice."""
     others = [name for name in frame.columns if name not in (*ordering.keys, *ordering.order)]
-    row, previous, following = F.struct(*ordering.order, *others), F.col("_previous"), F.col("_next")
+    row = F.struct(*ordering.order, *others)
+    previous, following = F.col("_previous"), F.col("_next")
     is_copy = ordering.ties_with(previous)
     joins_previous = (is_copy | continues(previous, row)).eqNullSafe(True)
     joins_next = (ordering.ties_with(following) | continues(row, following)).eqNullSafe(True)

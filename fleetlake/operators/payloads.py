@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions import jsontext, let
 from fleetlake.functions.clock import format_instant, parse_instant
-from fleetlake.functions.rules import lake_reject_reason
+from fleetlake.functions.rules import LAKE_CHECKED, lake_reject_reason
 from fleetlake.schemas import EVENT_COLUMNS, MEASUREMENTS, PAYLOAD_FIELDS
 
 # The timestamp columns, and the payload fields that carry them as text.
@@ -45,9 +45,10 @@ def with_coercions(decoded: DataFrame) -> DataFrame:
     return decoded.withColumns({name: F.coalesce(name, f"_coerced.{name}") for name in _COERCIBLE})
 
 
-def valid_events(records: DataFrame) -> DataFrame:
-    """The decoded records that pass the lake's validation, repeats included."""
-    return decode(records).where(lake_reject_reason().isNull())
+def valid_events(records: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    """The records that pass the lake's validation, repeats included, with at least ``columns``."""
+    needed = [name for name in EVENT_COLUMNS if name in (*columns, *LAKE_CHECKED)]
+    return decode(records, needed).where(lake_reject_reason().isNull())
 
 
 def encoded_message() -> Column:

@@ -32,9 +32,12 @@ def distinct_events(events: DataFrame, *columns: Column | str) -> DataFrame:
     """``event_id`` and the given columns, once for each event however often it was retried.
 
     Copies are identical, and collapse before the shuffle. Text columns join the grouping key
-    because carrying them as values would replace the hash aggregate by a sort.
+    because carrying them as values would replace the hash aggregate by a sort. A history that
+    counts its ``copies`` has been compacted already, and needs no shuffle at all.
     """
     narrow = events.select("event_id", *columns)
+    if "copies" in events.columns:
+        return narrow
     return narrow.dropDuplicates([name for name, dtype in narrow.dtypes if dtype == "string"])
 
 

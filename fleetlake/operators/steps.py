@@ -1,36 +1,37 @@
 """Each bus's events in order, and each event beside the one before it."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import seconds_between
 from fleetlake.functions.geo import great_circle_m
-from fleetlake.operators.ordered import Ordering, with_previous, with_recent_previous
+from fleetlake.operators import ordered
+from fleetlake.operators.ordered import Ordering
 from fleetlake.operators.rows import distinct_events
 
-# A slice of one bus is crowded once it has both this many rows and this share of all rows.
-CROWDED_ROWS = 100_000
-CROWDED_SHARE = 0.001
 
+class BusOrder(NamedTuple):
+    """Events, and a slicing of their order that suits them."""
 
-def bus_order() -> Ordering:
-    """Each bus's events by time; the id decides between events of one instant."""
-    return Ordering.by_time(["bus_id"], ["event_ts", "event_id"])
+    rows: DataFrame
+    ordering: Ordering
+    was_crowded: bool
 
 
-def ready_to_order(events: DataFrame, *columns: Column | str) -> DataFrame:
-    """The columns of ``bus_order`` and the given ones, with no slice swollen by retries.
+def in_bus_order(events: DataFrame, *columns: Column | str) -> BusOrder:
+    """Each bus's events by time, then id, with the given columns, ready for an ordered operator.
 
-    Sorting brings an event's copies together, so the ordered operators drop them without a shuffle
-    of their own. A storm of retries would land in one task that way. Slices are therefore counted
-    first, from two narrow columns, and if one is crowded, copies are collapsed beforehand.
+    Sorting brings an event's copies together, so those operators drop them without a shuffle of
+    their own. A storm of retries or a stuck clock would swamp one task that way, so slices are
+    counted first. If one is crowded, copies are collapsed beforehand and the slices are recut.
     """
     columns = ("bus_id", "event_ts", *columns)
-    slices = events.groupBy("bus_id", bus_order().slice_no).count()
-    fullest, total = slices.agg(F.max("count"), F.sum("count")).first()
-    if total and fullest >= max(CROWDED_ROWS, total * CROWDED_SHARE):
-        return distinct_events(events, *columns)
-    return events.select("event_id", *columns)
+    ordering = Ordering.by_time(["bus_id"], ["event_ts", "event_id"])
+    if ordered.is_crowded(events, ordering):
+        return BusOrder(distinct_events(events, *columns), ordered.recut(events, ordering), True)
+    return BusOrder(events.select("event_id", *columns), ordering, False)
 
 
 def bus_steps(events: DataFrame, *columns: str, within_seconds: int | None = None) -> DataFrame:
@@ -38,12 +39,16 @@ def bus_steps(events: DataFrame, *columns: str, within_seconds: int | None = Non
 
     The last two are null for a bus's first event, and after a pause of over ``within_seconds``.
     """
-    rows = ready_to_order(events, *columns)
+    rows, ordering, was_crowded = in_bus_order(events, *columns)
+    elapsed = seconds_between("previous.event_ts", "event_ts")
     if within_seconds is None:
-        steps = with_previous(rows, bus_order(), *columns)
+        steps = ordered.with_previous(rows, ordering, *columns)
+    elif was_crowded:
+        recent = F.when(elapsed <= within_seconds, F.col("previous"))
+        steps = ordered.with_previous(rows, ordering, *columns).withColumn("previous", recent)
     else:
-        steps = with_recent_previous(rows, bus_order(), within_seconds, *columns)
-    return steps.withColumn("elapsed_s", seconds_between("previous.event_ts", "event_ts"))
+        steps = ordered.with_recent_previous(rows, ordering, within_seconds, *columns)
+    return steps.withColumn("elapsed_s", elapsed)
 
 
 def step_length_m() -> Column:

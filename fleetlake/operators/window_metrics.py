@@ -10,31 +10,30 @@ WINDOW_SECONDS = 30
 WINDOW_KEY = ("bus_id", "window_ts")
 METRIC_COLUMNS = (*WINDOW_KEY, "avg_speed", *INCIDENT_COUNTS, "total_events")
 
+_SPEED_SUMS = {part: f"speed_{part}" for part in numeric.SUM_PARTS}
+SPEED_SUM_TYPES = {name: numeric.SUM_PARTS[part] for part, name in _SPEED_SUMS.items()}
+
 
 def window_metrics(labelled: DataFrame, time: str, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """``METRIC_COLUMNS`` for each bus and window of ``time``; ``window_ts`` is the window's end.
 
-    The sums behind ``avg_speed`` come along, so that ``combine_windows`` can add to a window.
+    The sums behind ``avg_speed`` come along, so that ``combine_windows`` can add to a window, and
+    ``emitted_at`` tells a reader how fresh the row is.
     """
+    speeds = numeric.summands("speed_kmh")
     windows = labelled.groupBy("bus_id", F.window(time, f"{seconds} seconds")).agg(
-        F.sum(numeric.exact_part("speed_kmh")).alias("speed_sum"),
-        F.sum(numeric.inexact_part("speed_kmh")).alias("inexact_speed_sum"),
-        *label_counts(),
+        *(F.sum(speeds[part]).alias(name) for part, name in _SPEED_SUMS.items()), *label_counts()
     )
-    return _with_mean(windows.withColumn("window_ts", F.col("window.end")).drop("window"))
+    return _finished(windows.withColumn("window_ts", F.col("window.end")).drop("window"))
 
 
 def combine_windows(parts: DataFrame) -> DataFrame:
     """Merge ``window_metrics`` rows that describe different records of the same window."""
-    return _with_mean(
-        parts.groupBy(*WINDOW_KEY).agg(
-            F.sum("speed_sum").cast(numeric.EXACT_SUM).alias("speed_sum"),
-            F.sum("inexact_speed_sum").alias("inexact_speed_sum"),
-            *summed_label_counts(),
-        )
-    )
+    sums = [F.sum(name).cast(dtype).alias(name) for name, dtype in SPEED_SUM_TYPES.items()]
+    return _finished(parts.groupBy(*WINDOW_KEY).agg(*sums, *summed_label_counts()))
 
 
-def _with_mean(windows: DataFrame) -> DataFrame:
-    mean = numeric.mean_in_hundredths("speed_sum", "inexact_speed_sum", "total_events")
-    return windows.withColumn("avg_speed", mean)
+def _finished(windows: DataFrame) -> DataFrame:
+    sums = {part: F.col(name) for part, name in _SPEED_SUMS.items()}
+    mean = numeric.mean_in_hundredths(F.col("total_events"), **sums)
+    return windows.withColumns({"avg_speed": mean, "emitted_at": F.current_timestamp()})

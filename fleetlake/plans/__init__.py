@@ -1,5 +1,5 @@
 """Batch jobs and reports, grouped by the question that they answer.
 
-Each report is a function from DataFrames to a DataFrame, with a companion of ``(spark, data_dir)``
+Each report is a function from DataFrames to a DataFrame, with a companion of ``(spark, location)``
 that runs it over a ``Dataset``.
 """

@@ -8,7 +8,7 @@ from fleetlake.functions.jsontext import utf8_text
 from fleetlake.schemas import RECORD_ID
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources import Topic
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 from fleetlake.streaming.run import StreamRun, wait_for
 
 
@@ -23,10 +23,10 @@ def start_bronze(topic: Topic, target: Table, run: StreamRun) -> StreamingQuery:
     return run.append_to(target, bronze_rows(topic.stream()))
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest(spark: SparkSession, location: Location) -> DataFrame:
     """The bronze table after the topic has been drained into it."""
     warehouse = Warehouse.temporary(spark)
     bronze = warehouse.table(names.BRONZE)
     run = StreamRun(warehouse.checkpoint("bronze"))
-    wait_for(start_bronze(Dataset(spark, data_dir).topic, bronze, run))
+    wait_for(start_bronze(Dataset(spark, location).topic, bronze, run))
     return bronze.read()

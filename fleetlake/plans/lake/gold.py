@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from fleetlake import names
 from fleetlake.functions import rules
-from fleetlake.functions.clock import DAY, period_end, period_start, utc_date
+from fleetlake.functions.clock import DAY, plus_seconds, utc_date
 from fleetlake.operators.payloads import valid_events
-from fleetlake.operators.rows import time_range
 from fleetlake.operators.stations import at_stations, label_events
 from fleetlake.schemas import MEASUREMENTS
 from fleetlake.scratch import materialize
 from fleetlake.sinks.tables import Table, Warehouse, in_partitions, laid_out, partition_values
 from fleetlake.sources import Source
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 GOLD_SCHEMA = """
     route_id string, zone string, risk_level string,
@@ -57,26 +56,29 @@ def refresh_daily_gold(silver: Source, topic: Source, stations: DataFrame, gold:
     rather than added to, so a repeated refresh changes nothing. Only those days of ``silver`` are
     read if it is partitioned by ``event_date``; otherwise its files are skipped by time.
     """
-    counted = at_stations(valid_events(topic.read()), stations)
+    counted = at_stations(valid_events(topic.read(), _READING), stations)
     arrived = materialize(_dated(counted).select(*_READING))
-    first, last = time_range(arrived, "event_ts")
+    days = partition_values(arrived, "event_date")
+    if not days:
+        return
+    first, last = (F.lit(f"{day}T00:00:00Z").cast("timestamp_ltz") for day in (days[0], days[-1]))
     history = _dated(silver.read()).where(
-        in_partitions(arrived, "event_date", partition_values(arrived, "event_date"))
-        & F.col("event_ts").between(period_start(first, DAY), period_end(last, DAY))
+        in_partitions(arrived, "event_date", days)
+        & F.col("event_ts").between(first, plus_seconds(last, DAY))
     )
     _write_days(history.select(*_READING).unionByName(arrived), stations, gold, refreshed=True)
 
 
-def gold_route_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_route_metrics(spark: SparkSession, location: Location) -> DataFrame:
     """The gold table built from the stored history."""
-    data, gold = Dataset(spark, data_dir), Warehouse.temporary(spark).table(names.GOLD)
+    data, gold = Dataset(spark, location), Warehouse.temporary(spark).table(names.GOLD)
     rebuild_gold(data.silver, data.stations, gold)
     return gold.read()
 
 
-def gold_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_daily_refresh(spark: SparkSession, location: Location) -> DataFrame:
     """The daily gold table, built from the history and then refreshed from the topic."""
-    data, gold = Dataset(spark, data_dir), Warehouse.temporary(spark).table(names.DAILY_GOLD)
+    data, gold = Dataset(spark, location), Warehouse.temporary(spark).table(names.DAILY_GOLD)
     build_daily_gold(data.silver, data.stations, gold)
     refresh_daily_gold(data.silver, data.topic, data.stations, gold)
     days = gold.read()
@@ -92,7 +94,4 @@ def _dated(events: DataFrame) -> DataFrame:
 def _write_days(events: DataFrame, stations: DataFrame, gold: Table, refreshed: bool) -> None:
     gold.create(DAILY_GOLD_SCHEMA, partition="event_date")
     days = route_metrics(events, stations, "event_date").withColumn("refreshed", F.lit(refreshed))
-    days = materialize(days)
-    gold.overwrite_partitions(
-        laid_out(days, "event_date"), "event_date", partition_values(days, "event_date")
-    )
+    gold.overwrite_partitions(laid_out(days, "event_date"), "event_date")

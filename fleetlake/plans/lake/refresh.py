@@ -8,7 +8,7 @@ from fleetlake.plans.lake.gold import rebuild_gold
 from fleetlake.plans.lake.silver import rebuild_silver
 from fleetlake.sinks.tables import Warehouse
 from fleetlake.sources import Topic
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 from fleetlake.streaming.run import StreamRun, wait_for
 
 
@@ -24,8 +24,8 @@ def refresh_lake(topic: Topic, stations: DataFrame, warehouse: Warehouse) -> Non
     rebuild_gold(silver, stations, gold)
 
 
-def lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_refresh(spark: SparkSession, location: Location) -> DataFrame:
     """The gold table after the topic has gone through bronze, silver and gold."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    data, warehouse = Dataset(spark, location), Warehouse.temporary(spark)
     refresh_lake(data.topic, data.stations, warehouse)
     return warehouse.table(names.GOLD).read()

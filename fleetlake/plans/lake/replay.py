@@ -8,7 +8,8 @@ from fleetlake.operators.rows import distinct_events
 from fleetlake.schemas import EVENT_COLUMNS
 from fleetlake.scratch import scratch_folder
 from fleetlake.sources import Source
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
+from fleetlake.sources.kafka import KafkaTopic
 
 
 def replay_messages(events: DataFrame) -> DataFrame:
@@ -21,10 +22,15 @@ def export_messages(silver: Source, folder: str) -> None:
     replay_messages(silver.read()).write.text(folder)
 
 
-def event_replay_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_messages(silver: Source, topic: KafkaTopic) -> None:
+    """Send the messages to a Kafka topic, to replay the history through the live jobs."""
+    topic.publish(replay_messages(silver.read()))
+
+
+def event_replay_export(spark: SparkSession, location: Location) -> DataFrame:
     """The exported messages as read back from their folder, with their ids and times."""
     folder = f"{scratch_folder(spark)}/messages"
-    export_messages(Dataset(spark, data_dir).silver, folder)
+    export_messages(Dataset(spark, location).silver, folder)
     fields = F.json_tuple("value", "event_id", "timestamp", "ingestion_ts")
     return spark.read.text(folder).select(
         fields.alias("event_id", "timestamp_text", "ingestion_text"),

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from fleetlake import names
 from fleetlake.functions.clock import utc_date
 from fleetlake.functions.jsontext import utf8_text
-from fleetlake.functions.rules import LAKE_REQUIRED, lake_reject_reason
+from fleetlake.functions.rules import LAKE_CHECKED, lake_reject_reason
 from fleetlake.operators.payloads import decode, valid_events
 from fleetlake.operators.rows import first_per_key, not_yet_stored
 from fleetlake.schemas import ARRIVAL_ORDER, EVENT_COLUMNS, RECORD_ID, TOPIC_NAME
 from fleetlake.scratch import materialize
 from fleetlake.sinks.tables import Table, Warehouse, laid_out
 from fleetlake.sources import Source
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 
 def stamped(events: DataFrame, processed_at: datetime | None = None) -> DataFrame:
@@ -32,7 +32,7 @@ def first_arrivals(events: DataFrame) -> DataFrame:
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records that fail validation, each with the first rule it breaks."""
     return (
-        decode(records, [*LAKE_REQUIRED, "speed_kmh"])
+        decode(records, LAKE_CHECKED)
         .withColumns({"reason": lake_reject_reason(), "msg_value": utf8_text("msg_value")})
         .where(F.col("reason").isNotNull())
         .select(*RECORD_ID, "reason", "msg_value")
@@ -80,36 +80,36 @@ def compact_silver(silver: Source, target: Table) -> None:
     target.replace(days, partition="event_date")
 
 
-def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_payloads(spark: SparkSession, location: Location) -> DataFrame:
     """Every topic record decoded but not validated, for looking into bad messages."""
-    return decode(Dataset(spark, data_dir).records).select(*RECORD_ID, *EVENT_COLUMNS)
+    return decode(Dataset(spark, location).records).select(*RECORD_ID, *EVENT_COLUMNS)
 
 
-def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_rebuild(spark: SparkSession, location: Location) -> DataFrame:
     """The silver table rebuilt from the topic's records."""
     silver = Warehouse.temporary(spark).table(names.SILVER)
-    rebuild_silver(Dataset(spark, data_dir).topic, silver)
+    rebuild_silver(Dataset(spark, location).topic, silver)
     return silver.read().drop("processed_at")
 
 
-def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_rejects(spark: SparkSession, location: Location) -> DataFrame:
     """The quarantine table: what validation discards, and why."""
     quarantine = Warehouse.temporary(spark).table(names.QUARANTINE)
-    quarantine_rejects(Dataset(spark, data_dir).topic, quarantine)
+    quarantine_rejects(Dataset(spark, location).topic, quarantine)
     return quarantine.read()
 
 
-def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_incremental_merge(spark: SparkSession, location: Location) -> DataFrame:
     """A copy of the stored history after the topic's new events have been merged into it."""
-    data, silver = Dataset(spark, data_dir), Warehouse.temporary(spark).table(names.SILVER)
+    data, silver = Dataset(spark, location), Warehouse.temporary(spark).table(names.SILVER)
     silver.replace(data.events)
     merged_at = merge_into_silver(data.topic, silver)
     is_new = F.col("processed_at").eqNullSafe(merged_at)
     return silver.read().select(*EVENT_COLUMNS, is_new.alias("is_new"))
 
 
-def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_compaction(spark: SparkSession, location: Location) -> DataFrame:
     """The stored history rewritten without repeats and partitioned by day."""
     target = Warehouse.temporary(spark).table(names.SILVER_BY_DAY)
-    compact_silver(Dataset(spark, data_dir).silver, target)
+    compact_silver(Dataset(spark, location).silver, target)
     return target.read().select(*EVENT_COLUMNS, "event_date", "copies")

@@ -11,7 +11,7 @@ from fleetlake.operators.stations import at_stations
 from fleetlake.operators.steps import bus_steps, step_length_m
 from fleetlake.schemas import MEASUREMENTS
 from fleetlake.scratch import materialize
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 ANOMALY_FROM_SCORE = 5.0
 
@@ -69,9 +69,9 @@ def score_bus_days(events: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def telemetry_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def telemetry_anomalies(spark: SparkSession, location: Location) -> DataFrame:
     """Each bus and day scored for unusual behaviour that the fixed rules miss."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return score_bus_days(data.events, data.stations)
 
 

@@ -16,7 +16,7 @@ from fleetlake.operators.steps import bus_steps
 from fleetlake.plans.models import CUTOFF
 from fleetlake.schemas import MEASUREMENTS
 from fleetlake.scratch import materialize
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 HORIZON_SECONDS = 30
 RIDGE = 1e-5
@@ -59,9 +59,9 @@ def predict_braking(events: DataFrame, stations: DataFrame, cutoff: datetime = C
     )
 
 
-def harsh_brake_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def harsh_brake_model(spark: SparkSession, location: Location) -> DataFrame:
     """The predicted risk of hard braking beside the outcome, on the days held out from training."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return predict_braking(data.events, data.stations)
 
 
@@ -144,8 +144,8 @@ def _fit_log_odds(situations: DataFrame) -> Column:
     features = _features()
     table = situations.withColumns({**features, "label": F.col("brakes") / F.col("readings")})
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(table)
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="readings", regParam=RIDGE)
-    model = regression.fit(vectors)
+    logistic = GeneralizedLinearRegression(family="binomial", weightCol="readings", regParam=RIDGE)
+    model = logistic.fit(vectors)
     # The last digits depend on the order in which partial sums arrive, so they are dropped.
     terms = (round(float(c), 5) * value for c, value in zip(model.coefficients, features.values()))
     return sum(terms, F.lit(round(model.intercept, 5)))

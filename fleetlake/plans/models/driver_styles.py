@@ -12,7 +12,7 @@ from fleetlake.functions.rules import brakes_harshly, is_moving
 from fleetlake.operators.rows import distinct_events
 from fleetlake.operators.stations import at_stations
 from fleetlake.scratch import materialize
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 STYLES = 4
 LEAST_DRIVER_EVENTS = 30
@@ -53,7 +53,7 @@ def cluster_styles(traits: DataFrame, styles: int = STYLES) -> DataFrame:
     drivers = traits.count()
     if drivers <= 1:
         return traits.withColumn("style_no", F.lit(1))
-    # The seeded start draws from each partition in turn, so the layout must not depend on the input.
+    # The seeded start draws from each partition, so the layout must not depend on the input.
     points = (
         traits.repartition(math.ceil(drivers / _DRIVERS_PER_TASK), "driver_id")
         .sortWithinPartitions("driver_id")
@@ -70,9 +70,9 @@ def cluster_styles(traits: DataFrame, styles: int = STYLES) -> DataFrame:
     return model.transform(points).select(*traits.columns, style_no.alias("style_no"))
 
 
-def driver_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_style_clusters(spark: SparkSession, location: Location) -> DataFrame:
     """Drivers in four driving styles, to target coaching."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return cluster_styles(driver_traits(data.events, data.stations))
 
 

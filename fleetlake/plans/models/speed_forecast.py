@@ -12,7 +12,7 @@ from fleetlake.operators.stations import at_stations
 from fleetlake.plans.models import CUTOFF
 from fleetlake.plans.models.effects import EffectsModel
 from fleetlake.scratch import materialize
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 LEAST_HOURLY_EVENTS = 5
 
@@ -52,7 +52,7 @@ def forecast_speeds(events: DataFrame, stations: DataFrame, cutoff: datetime = C
     )
 
 
-def station_speed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_speed_forecast(spark: SparkSession, location: Location) -> DataFrame:
     """Forecast against actual hourly speeds at each station, on the days held out from training."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return forecast_speeds(data.events, data.stations)

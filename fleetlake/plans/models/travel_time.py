@@ -12,7 +12,7 @@ from fleetlake.operators.visits import LONGEST_HOP_SECONDS, legs
 from fleetlake.plans.models import CUTOFF
 from fleetlake.plans.models.effects import EffectsModel, residual
 from fleetlake.scratch import materialize
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 # A first guess from the map alone, which is all there is for a segment never driven before.
 NOMINAL_STOP_SECONDS = 30
@@ -54,9 +54,9 @@ def predict_travel_times(
     )
 
 
-def travel_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_time_model(spark: SparkSession, location: Location) -> DataFrame:
     """Predicted against actual times to the next station, on the days held out from training."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return predict_travel_times(data.events, data.stations)
 
 

@@ -10,7 +10,7 @@ from fleetlake.operators.rows import distinct_events
 from fleetlake.operators.stations import at_stations, label_events, route_keys
 from fleetlake.schemas import MEASUREMENTS
 from fleetlake.scratch import materialize
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 from fleetlake.sources.route_documents import document_stations, readable_documents
 
 UNKNOWN_STATION = "UNKNOWN_STATION"
@@ -106,17 +106,17 @@ def relabel_under_drafts(events: DataFrame, stations: DataFrame, documents: Data
     )
 
 
-def route_document_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_document_load(spark: SparkSession, location: Location) -> DataFrame:
     """The stations of every readable route document, numbered by position."""
-    return list_stations(Dataset(spark, data_dir).route_documents)
+    return list_stations(Dataset(spark, location).route_documents)
 
 
-def route_document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_document_changes(spark: SparkSession, location: Location) -> DataFrame:
     """What each draft of the station list changes against the draft before it."""
-    return compare_drafts(Dataset(spark, data_dir).route_documents)
+    return compare_drafts(Dataset(spark, location).route_documents)
 
 
-def route_draft_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_draft_impact(spark: SparkSession, location: Location) -> DataFrame:
     """How adopting each draft of the station list would relabel the history."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return relabel_under_drafts(data.events, data.stations, data.route_documents)

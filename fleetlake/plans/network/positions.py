@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.geo import great_circle_m, micro_degrees
+from fleetlake.functions.geo import arc_m, great_circle_m, haversine, micro_degrees
 from fleetlake.functions.rules import OFF_ROUTE, is_labelled
 from fleetlake.operators.proximity import cell_of, cells_around, nearest
 from fleetlake.operators.rows import distinct_events
 from fleetlake.operators.stations import all_points, label_events, located_points
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 MATCH_RADIUS_M = 100
 
@@ -41,11 +41,11 @@ def with_route_distance(events: DataFrame, stations: DataFrame, *columns: str) -
     strays = label_events(events, stations).where(is_labelled(OFF_ROUTE))
     strays = distinct_events(strays, "next_station", "lat", "lon", *columns)
     points = located_points(stations).withColumnRenamed("station_no", "next_station")
-    distance = great_circle_m("lat", "lon", "point_lat", "point_lon")
+    least = F.min(haversine("lat", "lon", "point_lat", "point_lon"))
     return (
         strays.join(points, "next_station", "left")
         .groupBy(*strays.columns)
-        .agg(F.min(distance).alias("distance_m"))
+        .agg(arc_m(least).alias("distance_m"))
     )
 
 
@@ -79,25 +79,25 @@ def match_stations(events: DataFrame, stations: DataFrame) -> DataFrame:
     return nearest(candidates, "event_id", tie_break="matched_station")
 
 
-def route_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_points(spark: SparkSession, location: Location) -> DataFrame:
     """The points that count as on route, station by station."""
-    return list_points(Dataset(spark, data_dir).stations)
+    return list_points(Dataset(spark, location).stations)
 
 
-def classify_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_events(spark: SparkSession, location: Location) -> DataFrame:
     """The stored history labelled as the live job would have labelled it."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return label_history(data.events, data.stations)
 
 
-def off_route_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_route_events(spark: SparkSession, location: Location) -> DataFrame:
     """The events that match no point of their station, and how far away they were."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     strays = with_route_distance(data.events, data.stations, "bus_id", "event_ts")
     return strays.select("event_id", "bus_id", "next_station", "event_ts", "distance_m")
 
 
-def nearest_station_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_station_match(spark: SparkSession, location: Location) -> DataFrame:
     """The likely station of events whose station is missing, unknown or somewhere else."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return match_stations(data.events, data.stations)

@@ -12,8 +12,11 @@ WITH pairs AS (
         p.doc_id,
         p.station_no,
         p.base_doc_id,
-        CASE WHEN a.doc_id IS NULL THEN 'added' WHEN b.doc_id IS NULL THEN 'removed' ELSE 'changed' END
-            AS change_type,
+        CASE
+            WHEN a.doc_id IS NULL THEN 'added'
+            WHEN b.doc_id IS NULL THEN 'removed'
+            ELSE 'changed'
+        END AS change_type,
         if(change_type = 'changed', a.name IS DISTINCT FROM b.name, NULL) AS name_changed,
         if(change_type = 'changed', (a.lat, a.lon) IS DISTINCT FROM (b.lat, b.lon), NULL) AS moved,
         if(change_type = 'changed', a.max_speed IS DISTINCT FROM b.max_speed, NULL)

@@ -8,5 +8,7 @@ SELECT
     quantile_cont(latency, 0.95) AS p95_s,
     quantile_cont(latency, 0.99) AS p99_s,
     max(latency) AS max_s
-FROM (SELECT *, date_diff('microsecond', event_ts, ingestion_ts) / 1e6 AS latency FROM unique_events)
+FROM (
+    SELECT *, date_diff('microsecond', event_ts, ingestion_ts) / 1e6 AS latency FROM unique_events
+)
 GROUP BY ALL

@@ -8,8 +8,8 @@ from fleetlake.functions.numeric import is_finite
 from fleetlake.operators.distribution import count_where, percentile, ranked_values
 from fleetlake.operators.ordered import runs
 from fleetlake.operators.rows import distinct_events
-from fleetlake.operators.steps import bus_order, bus_steps, ready_to_order, step_length_m
-from fleetlake.sources.dataset import Dataset
+from fleetlake.operators.steps import bus_steps, in_bus_order, step_length_m
+from fleetlake.sources.dataset import Dataset, Location
 
 SILENCE_FROM_SECONDS = 30
 OUT_OF_SERVICE_SECONDS = 1800
@@ -86,8 +86,8 @@ def find_frozen_runs(events: DataFrame) -> DataFrame:
     def is_moving(reading: Column) -> Column:
         return is_finite(reading["speed_kmh"]) & (reading["speed_kmh"] > 0)
 
-    readings = ready_to_order(events, "lat", "lon", "speed_kmh")
-    return runs(readings, bus_order(), same_reading, is_moving, FROZEN_FROM_EVENTS).select(
+    readings, ordering, _ = in_bus_order(events, "lat", "lon", "speed_kmh")
+    return runs(readings, ordering, same_reading, is_moving, FROZEN_FROM_EVENTS).select(
         F.col("first.event_id").alias("first_event_id"),
         "bus_id",
         F.col("first.event_ts").alias("start_ts"),
@@ -99,21 +99,21 @@ def find_frozen_runs(events: DataFrame) -> DataFrame:
     )
 
 
-def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_latency(spark: SparkSession, location: Location) -> DataFrame:
     """How long events take from the vehicle to ingestion, hour by hour."""
-    return hourly_latency(Dataset(spark, data_dir).events)
+    return hourly_latency(Dataset(spark, location).events)
 
 
-def signal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_gaps(spark: SparkSession, location: Location) -> DataFrame:
     """Where buses in service fell silent, and how far they moved meanwhile."""
-    return find_silences(Dataset(spark, data_dir).events)
+    return find_silences(Dataset(spark, location).events)
 
 
-def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_jumps(spark: SparkSession, location: Location) -> DataFrame:
     """Physically impossible moves, which show up as false off-route incidents."""
-    return find_jumps(Dataset(spark, data_dir).events)
+    return find_jumps(Dataset(spark, location).events)
 
 
-def frozen_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def frozen_readings(spark: SparkSession, location: Location) -> DataFrame:
     """Stuck units that keep sending the same reading."""
-    return find_frozen_runs(Dataset(spark, data_dir).events)
+    return find_frozen_runs(Dataset(spark, location).events)

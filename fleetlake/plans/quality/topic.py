@@ -7,12 +7,12 @@ from fleetlake.functions.clock import HOUR, period_start, seconds_between
 from fleetlake.functions.jsontext import object_members, utf8_text
 from fleetlake.functions.numeric import floor_div
 from fleetlake.functions.rules import LIVE_REQUIRED, lake_reject_reason, live_reject_reason
-from fleetlake.operators.ordered import Ordering, with_previous, with_running
+from fleetlake.operators.ordered import Ordering, evened_out, with_previous, with_running
 from fleetlake.operators.payloads import decode, valid_events, with_coercions
 from fleetlake.operators.stations import at_stations
 from fleetlake.schemas import ARRIVAL_ORDER, PAYLOAD_FIELDS
 from fleetlake.scratch import materialize
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 LATENESS_ALLOWANCES = (0, 10, 30, 60, 600, 3600)
 OFFSETS_PER_SLICE = 100_000
@@ -74,7 +74,8 @@ def profile_lateness(
     An event is behind its own arrival, behind the newest event that its partition delivered
     earlier, or behind the newest that its bus did.
     """
-    events = materialize(valid_events(records).select(*ARRIVAL_ORDER, "bus_id", "event_ts"))
+    needed = ["bus_id", "event_ts"]
+    events = materialize(valid_events(records, needed).select(*ARRIVAL_ORDER, *needed))
 
     def lags(ordering: Ordering, name: str, *more: Column) -> DataFrame:
         marked = with_running(events, ordering, F.col("event_ts"), F.max)
@@ -82,7 +83,7 @@ def profile_lateness(
 
     behind_arrival = seconds_between("event_ts", "msg_ts").alias("behind_arrival")
     by_partition = lags(_offset_order(), "behind_partition", behind_arrival)
-    by_bus = lags(Ordering.by_time(["bus_id"], ARRIVAL_ORDER), "behind_bus")
+    by_bus = lags(evened_out(events, Ordering.by_time(["bus_id"], ARRIVAL_ORDER)), "behind_bus")
     marks = ("behind_arrival", "behind_partition", "behind_bus")
     rows = [
         F.struct(
@@ -96,25 +97,25 @@ def profile_lateness(
     return both.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
-def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_offset_audit(spark: SparkSession, location: Location) -> DataFrame:
     """Lost offsets, resent payloads and backward arrival times in each topic partition."""
-    return audit_partitions(Dataset(spark, data_dir).records)
+    return audit_partitions(Dataset(spark, location).records)
 
 
-def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_field_profile(spark: SparkSession, location: Location) -> DataFrame:
     """Schema drift: the fields and types that senders really send, and since when."""
-    return profile_fields(Dataset(spark, data_dir).records)
+    return profile_fields(Dataset(spark, location).records)
 
 
-def branch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_reconciliation(spark: SparkSession, location: Location) -> DataFrame:
     """Why lake and live totals differ, hour by hour."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return reconcile_branches(data.records, data.stations)
 
 
-def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def lateness_profile(spark: SparkSession, location: Location) -> DataFrame:
     """The events that each candidate lateness allowance would lose."""
-    return profile_lateness(Dataset(spark, data_dir).records)
+    return profile_lateness(Dataset(spark, location).records)
 
 
 def _offset_order() -> Ordering:

@@ -9,7 +9,7 @@ from fleetlake.operators.rows import distinct_events
 from fleetlake.operators.spans import surroundings
 from fleetlake.operators.stations import label_events
 from fleetlake.operators.steps import bus_steps
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 CONTEXT_SECONDS = 10
 
@@ -60,12 +60,12 @@ def speeds_around_brakes(events: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def speed_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def speed_change(spark: SparkSession, location: Location) -> DataFrame:
     """Each bus's rate of speed change from one reading to the next."""
-    return derive_speed_change(Dataset(spark, data_dir).events)
+    return derive_speed_change(Dataset(spark, location).events)
 
 
-def harsh_brake_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def harsh_brake_context(spark: SparkSession, location: Location) -> DataFrame:
     """The speeds just before and after every harsh brake."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return speeds_around_brakes(data.events, data.stations)

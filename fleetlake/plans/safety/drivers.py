@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions import rules
-from fleetlake.functions.clock import HOUR, period_no, seconds_between, utc_hour
+from fleetlake.functions import clock, rules
 from fleetlake.operators.chains import chains
 from fleetlake.operators.distribution import ranked_values
 from fleetlake.operators.ordered import Ordering, with_running
 from fleetlake.operators.rows import distinct_events
 from fleetlake.operators.stations import label_events
 from fleetlake.scratch import materialize
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 SHIFT_GAP_SECONDS = 300
 
+# A driver has had a break only after more than this long on no bus at all.
+BREAK_SECONDS = 900
+
 
 def score_drivers(events: DataFrame, stations: DataFrame) -> DataFrame:
     """Each driver's incident counts and rate, ranked from the worst; equal rates share a rank."""
@@ -43,7 +45,7 @@ def compare_with_peers(events: DataFrame, stations: DataFrame) -> DataFrame:
         label_events(_driven(events), stations),
         "driver_id",
         "station_no",
-        utc_hour("event_ts").alias("hour_of_day"),
+        clock.utc_hour("event_ts").alias("hour_of_day"),
         (~rules.is_labelled(rules.NORMAL)).alias("is_incident"),
     )
     own = materialize(
@@ -76,14 +78,30 @@ def reconstruct_shifts(events: DataFrame) -> DataFrame:
     The rest is negative if the shift begins before all that driver's earlier ones have ended.
     """
     unique = distinct_events(_driven(events), "bus_id", "driver_id", "event_ts")
-    by_start = Ordering.by_time(["driver_id"], ["start_ts", "bus_id"], HOUR)
+    by_start = Ordering.by_time(["driver_id"], ["start_ts", "bus_id"], clock.HOUR)
     return with_running(materialize(_shifts(unique)), by_start, F.col("end_ts"), F.max).select(
         "bus_id",
         "driver_id",
         "start_ts",
         "end_ts",
         F.col("row_count").alias("event_count"),
-        seconds_between("before", "start_ts").alias("rest_s"),
+        clock.seconds_between("before", "start_ts").alias("rest_s"),
+    )
+
+
+def tally_hours(events: DataFrame) -> DataFrame:
+    """Each driver's daily time at the wheel, and the longest stint of it without a break.
+
+    Changing buses does not end a stint, and a stint counts towards the day on which it began.
+    """
+    stints = chains(_driven(events), ["driver_id"], "event_ts", BREAK_SECONDS)
+    length = clock.micros_between("start_ts", "end_ts")
+    return stints.groupBy("driver_id", clock.utc_date("start_ts").alias("service_date")).agg(
+        F.min("start_ts").alias("first_ts"),
+        F.max("end_ts").alias("last_ts"),
+        F.count("*").alias("stint_count"),
+        (F.sum(length) / clock.MICROS_PER_SECOND).alias("driving_s"),
+        (F.max(length) / clock.MICROS_PER_SECOND).alias("longest_stint_s"),
     )
 
 
@@ -95,7 +113,7 @@ def find_conflicts(events: DataFrame) -> DataFrame:
     """
     shifts = _shifts(_driven(events)).where(F.col("end_ts") > F.col("start_ts"))
     shift = F.struct("start_ts", "bus_id", "end_ts")
-    first, last = (period_no(end, SHIFT_GAP_SECONDS) for end in ("start_ts", "end_ts"))
+    first, last = (clock.period_no(end, SHIFT_GAP_SECONDS) for end in ("start_ts", "end_ts"))
     under_way = shifts.select(
         "driver_id", shift.alias("earlier"), F.explode(F.sequence(first, last)).alias("period")
     )
@@ -111,30 +129,35 @@ def find_conflicts(events: DataFrame) -> DataFrame:
             later["start_ts"].alias("overlap_start"),
             F.least(earlier["end_ts"], later["end_ts"]).alias("overlap_end"),
         )
-        .withColumn("overlap_s", seconds_between("overlap_start", "overlap_end"))
+        .withColumn("overlap_s", clock.seconds_between("overlap_start", "overlap_end"))
     )
 
 
-def driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_scorecard(spark: SparkSession, location: Location) -> DataFrame:
     """Drivers ranked by their rate of overspeed, harsh-brake and off-route events."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return score_drivers(data.events, data.stations)
 
 
-def driver_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_peer_comparison(spark: SparkSession, location: Location) -> DataFrame:
     """Each driver's incidents beside what other drivers incur in the same situations."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return compare_with_peers(data.events, data.stations)
 
 
-def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_shifts(spark: SparkSession, location: Location) -> DataFrame:
     """Who drove which bus when, and after how much rest."""
-    return reconstruct_shifts(Dataset(spark, data_dir).events)
+    return reconstruct_shifts(Dataset(spark, location).events)
+
+
+def driver_hours(spark: SparkSession, location: Location) -> DataFrame:
+    """How long each driver drove each day, and how long without a break."""
+    return tally_hours(Dataset(spark, location).events)
 
 
-def driver_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_conflicts(spark: SparkSession, location: Location) -> DataFrame:
     """Drivers who appear to be driving two buses at once."""
-    return find_conflicts(Dataset(spark, data_dir).events)
+    return find_conflicts(Dataset(spark, location).events)
 
 
 def _driven(events: DataFrame) -> DataFrame:

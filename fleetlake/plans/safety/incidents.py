@@ -10,8 +10,8 @@ from fleetlake.functions.numeric import floor_div, if_finite
 from fleetlake.operators.ordered import runs
 from fleetlake.operators.rows import distinct_events, top_per_key
 from fleetlake.operators.stations import label_events
-from fleetlake.operators.steps import bus_order, ready_to_order
-from fleetlake.sources.dataset import Dataset
+from fleetlake.operators.steps import in_bus_order
+from fleetlake.sources.dataset import Dataset, Location
 
 EPISODE_GAP_SECONDS = 30
 HOTSPOTS_PER_ZONE = 5
@@ -32,8 +32,8 @@ def find_episodes(events: DataFrame, stations: DataFrame) -> DataFrame:
         return event["event_type"] != rules.NORMAL
 
     speed = if_finite("speed_kmh").alias("top_speed")
-    labelled = ready_to_order(label_events(events, stations), "event_type", speed)
-    episodes = runs(labelled, bus_order(), same_episode, is_incident, measures={"top_speed": F.max})
+    labelled, ordering, _ = in_bus_order(label_events(events, stations), "event_type", speed)
+    episodes = runs(labelled, ordering, same_episode, is_incident, measures={"top_speed": F.max})
     return episodes.select(
         F.col("first.event_id").alias("first_event_id"),
         "bus_id",
@@ -106,25 +106,25 @@ def find_heavy_cells(
     )
 
 
-def incident_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_episodes(spark: SparkSession, location: Location) -> DataFrame:
     """Incidents collapsed into episodes, so that one stretch of speeding counts once."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return find_episodes(data.events, data.stations)
 
 
-def station_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_hotspots(spark: SparkSession, location: Location) -> DataFrame:
     """The five worst stations of each zone for each kind of incident."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return rank_hotspots(data.events, data.stations)
 
 
-def incident_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_heatmap(spark: SparkSession, location: Location) -> DataFrame:
     """Events and incidents on map grids at three zoom levels."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return count_by_map_cell(data.events, data.stations)
 
 
-def approx_off_route_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_off_route_cells(spark: SparkSession, location: Location) -> DataFrame:
     """The few map cells that account for a large share of all off-route events."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return find_heavy_cells(data.events, data.stations)

@@ -18,7 +18,7 @@ from fleetlake.functions.rules import brakes_harshly
 from fleetlake.operators.proximity import TIE_M, cell_of, cells_around, nearest
 from fleetlake.operators.rows import distinct_events
 from fleetlake.scratch import materialize
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 NEAR_M = 50
 NEAR_SECONDS = 5
@@ -52,9 +52,9 @@ def find_near_misses(events: DataFrame, crowd: int = CANDIDATES_PER_CELL) -> Dat
     return reduce(DataFrame.unionByName, found, _search(brakes, candidates, NEAR_M))
 
 
-def near_miss_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_miss_candidates(spark: SparkSession, location: Location) -> DataFrame:
     """Hard braking with another bus close by at that moment."""
-    return find_near_misses(Dataset(spark, data_dir).events)
+    return find_near_misses(Dataset(spark, location).events)
 
 
 def _contenders(events: DataFrame) -> DataFrame:

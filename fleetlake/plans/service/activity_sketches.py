@@ -8,7 +8,7 @@ from fleetlake.functions.clock import utc_date
 from fleetlake.operators.stations import at_stations
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources import Source
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 # HyperLogLog with 2**14 registers: at most 16 KB a sketch, with a standard error of 0.8%.
 LOG_REGISTERS = 14
@@ -42,9 +42,9 @@ def estimate_activity(sketches: DataFrame, *keys: str) -> DataFrame:
     return sketches.groupBy(*keys).agg(F.sum("row_count").alias("row_count"), *estimates)
 
 
-def approx_active_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_fleet(spark: SparkSession, location: Location) -> DataFrame:
     """Estimated events, buses and drivers of each route, by day and over all days."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     table = Warehouse.temporary(spark).table(names.ACTIVITY_SKETCHES)
     store_sketches(data.silver, data.stations, table)
     sketches = table.read()

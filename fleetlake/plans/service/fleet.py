@@ -10,7 +10,7 @@ from fleetlake.operators.ordered import Ordering, with_running
 from fleetlake.operators.stations import at_stations
 from fleetlake.operators.steps import bus_steps, step_length_m
 from fleetlake.scratch import materialize
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 LONGEST_STEP_SECONDS = 60
 LONGEST_STEP_M = 500
@@ -115,17 +115,17 @@ def find_daily_peaks(events: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def bus_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def bus_daily_summary(spark: SparkSession, location: Location) -> DataFrame:
     """Each bus's daily distance, time in service and time standing."""
-    return summarize_days(Dataset(spark, data_dir).events)
+    return summarize_days(Dataset(spark, location).events)
 
 
-def fleet_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_snapshots(spark: SparkSession, location: Location) -> DataFrame:
     """The fleet map replayed: every bus's last known position at each whole minute."""
-    return snapshot_minutes(Dataset(spark, data_dir).events)
+    return snapshot_minutes(Dataset(spark, location).events)
 
 
-def fleet_peak_in_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_peak_in_service(spark: SparkSession, location: Location) -> DataFrame:
     """Each route's daily peak of buses in service, which sizes the fleet."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return find_daily_peaks(data.events, data.stations)

@@ -8,7 +8,7 @@ from fleetlake.operators.distribution import count_where, mean, percentile, rank
 from fleetlake.operators.ordered import Ordering, with_previous
 from fleetlake.operators.stations import route_stops
 from fleetlake.operators.visits import hops, station_visits
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 BUNCHED_BELOW_SECONDS = 60
 MOST_SKIPPED = 3
@@ -77,25 +77,25 @@ def find_skipped(events: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def station_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_arrivals(spark: SparkSession, location: Location) -> DataFrame:
     """The log of bus arrivals at and departures from stations."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return log_arrivals(data.events, data.stations)
 
 
-def station_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_dwell_times(spark: SparkSession, location: Location) -> DataFrame:
     """How long buses stand at each station, by hour of day."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return measure_dwell(data.events, data.stations)
 
 
-def station_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_headways(spark: SparkSession, location: Location) -> DataFrame:
     """Time between buses, passenger wait and bunching for each station and day."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return measure_headways(data.events, data.stations)
 
 
-def skipped_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def skipped_stations(spark: SparkSession, location: Location) -> DataFrame:
     """The stations that buses passed without a recorded stop."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return find_skipped(data.events, data.stations)

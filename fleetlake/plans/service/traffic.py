@@ -11,7 +11,7 @@ from fleetlake.operators.distribution import count_where, percentile, ranked_val
 from fleetlake.operators.rows import distinct_events
 from fleetlake.operators.stations import at_stations, label_events
 from fleetlake.scratch import materialize
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 FREE_FLOW_PERCENTILE = 0.85
 SLOT_SECONDS = 300
@@ -119,25 +119,25 @@ def roll_up_network(events: DataFrame, stations: DataFrame) -> DataFrame:
     return cube.select("rolled_up", *cube.drop("rolled_up").columns)
 
 
-def station_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_speed_percentiles(spark: SparkSession, location: Location) -> DataFrame:
     """The speeds driven at each station against its limit."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return speeds_against_limits(data.events, data.stations)
 
 
-def congestion_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def congestion_periods(spark: SparkSession, location: Location) -> DataFrame:
     """When traffic towards a station ran at less than half its free-flow speed."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return find_congestion(data.events, data.stations)
 
 
-def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_speed_quantiles(spark: SparkSession, location: Location) -> DataFrame:
     """The estimated speed profile of each route by hour of day."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return sketch_speed_profile(data.events, data.stations)
 
 
-def network_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_rollup(spark: SparkSession, location: Location) -> DataFrame:
     """Dashboard totals for every combination of route, zone and day."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return roll_up_network(data.events, data.stations)

@@ -11,7 +11,7 @@ from fleetlake.operators.ordered import Ordering, with_running
 from fleetlake.operators.proximity import cell_of, cells_around
 from fleetlake.operators.visits import legs, route_visits
 from fleetlake.scratch import materialize
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 LONGEST_LAP_SECONDS = 7200
 LONGEST_WALK_M = 150
@@ -94,19 +94,19 @@ def times_from_hub(events: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def segment_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_travel_times(spark: SparkSession, location: Location) -> DataFrame:
     """Typical and bad travel times between neighbouring stations."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return measure_segments(data.events, data.stations)
 
 
-def route_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_laps(spark: SparkSession, location: Location) -> DataFrame:
     """Each bus's laps of its route, with their duration and completeness."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return cut_laps(data.events, data.stations)
 
 
-def hub_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def hub_travel_times(spark: SparkSession, location: Location) -> DataFrame:
     """How quickly each station can be reached from the central hub."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return times_from_hub(data.events, data.stations)

@@ -1,10 +1,10 @@
 """The status table: one row for each bus and millisecond, laid out newest first."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake import names
-from fleetlake.functions.clock import seconds_between, to_millisecond, utc_date
+from fleetlake.functions.clock import HOUR, period_no, seconds_between, to_millisecond
 from fleetlake.functions.geo import rounded_position
 from fleetlake.operators.rows import first_per_key, top_per_key
 from fleetlake.operators.stations import label_events
@@ -12,22 +12,21 @@ from fleetlake.schemas import ARRIVAL_ORDER, MEASUREMENTS, STATUS, STATUS_COLUMN
 from fleetlake.sinks.keyed import KeyedTable
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources import Source
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 STATUS_KEY = ("bus_id", "event_ts")
 
 # Each row remembers the record that wrote it, so that a replay cannot undo a later write.
 STATUS_TABLE_SCHEMA = f"""
     {STATUS}, msg_ts timestamp, msg_partition int, msg_offset bigint,
-    backfilled boolean, event_date date
+    backfilled boolean, event_hour bigint
 """
 
 
 def open_status(table: Table) -> KeyedTable:
-    newest_first = ["bus_id", F.desc("event_ts")]
-    return KeyedTable(
-        table, STATUS_TABLE_SCHEMA, STATUS_KEY, "event_date", utc_date("event_ts"), newest_first
-    )
+    """The status table. Partitions are hours, since a resent event rewrites its partition."""
+    hour, newest_first = period_no("event_ts", HOUR), ["bus_id", F.desc("event_ts")]
+    return KeyedTable(table, STATUS_TABLE_SCHEMA, STATUS_KEY, "event_hour", hour, newest_first)
 
 
 def status_rows(labelled: DataFrame, backfilled: bool = False) -> DataFrame:
@@ -49,10 +48,16 @@ def last_written(rows: DataFrame) -> DataFrame:
 
 def seed_status(snapshot: Source, target: Table) -> None:
     """Load ``schemas.STATUS`` rows from the store that served them so far into a new table."""
-    table = open_status(target)
-    if not table.read().isEmpty():
+    if target.has_rows():
         raise ValueError(f"{target.name} is not empty")
-    table.append(status_rows(snapshot.read()))
+    open_status(target).append(status_rows(snapshot.read()))
+
+
+def history_as_status(events: DataFrame, stations: DataFrame) -> DataFrame:
+    """The status row that each event of the history would have left live, repeats included."""
+    complete = F.col("driver_id").isNotNull() & F.col("acceleration_ms2").isNotNull()
+    labelled = label_events(events.where(complete), stations).withColumns(rounded_position())
+    return status_rows(labelled, backfilled=True)
 
 
 def backfill_status(silver: Source, stations: DataFrame, target: Table) -> None:
@@ -60,15 +65,38 @@ def backfill_status(silver: Source, stations: DataFrame, target: Table) -> None:
 
     Picking each key's event and finding the key missing share one shuffle.
     """
-    table = open_status(target)
-    complete = F.col("driver_id").isNotNull() & F.col("acceleration_ms2").isNotNull()
-    events = silver.read().where(complete)
-    labelled = label_events(events, stations).withColumns(rounded_position())
-    last_ingested = [F.desc("ingestion_ts"), F.desc("event_id")]
-    rows = first_per_key(status_rows(labelled, backfilled=True), STATUS_KEY, last_ingested)
+    table, events = open_status(target), silver.read()
+    rows = first_per_key(history_as_status(events, stations), STATUS_KEY, _last_ingested())
     table.append(rows.join(table.stored_beside(events), list(STATUS_KEY), "left_anti"))
 
 
+def find_drift(status: DataFrame, events: DataFrame, stations: DataFrame) -> DataFrame:
+    """The stored rows whose key the history knows, but never with that reading and label.
+
+    A backfill leaves such rows alone, so this is where a changed station list or a wrong write
+    shows. ``differing`` names the columns that disagree with the event ingested last.
+    """
+    compared = [name for name in STATUS_COLUMNS if name not in STATUS_KEY]
+    stored = status.select(*STATUS_KEY, F.struct(*compared).alias("stored"))
+    differences = [
+        F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in compared
+    ]
+    pairs = history_as_status(events, stations).join(stored, list(STATUS_KEY))
+    pairs = pairs.withColumn("differing", F.concat_ws(",", *differences))
+    differs = F.col("differing") != ""
+    return (
+        first_per_key(pairs, STATUS_KEY, [differs, *_last_ingested()])
+        .where(differs)
+        .select(
+            *STATUS_KEY,
+            "event_id",
+            F.col("stored.event_type").alias("stored_type"),
+            F.col("event_type").alias("history_type"),
+            "differing",
+        )
+    )
+
+
 def newest_rows(status: DataFrame, count: int) -> DataFrame:
     """Each bus's ``count`` newest rows; ``recency`` is 1 for the newest."""
     rows = status.select(*STATUS_COLUMNS)
@@ -82,19 +110,29 @@ def newest_with_age(status: DataFrame) -> DataFrame:
     return newest.withColumn("age_s", seconds_between("event_ts", now))
 
 
-def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_status(spark: SparkSession, location: Location) -> DataFrame:
     """Each bus's newest stored status and how stale it is."""
-    return newest_with_age(Dataset(spark, data_dir).status)
+    return newest_with_age(Dataset(spark, location).status)
 
 
-def recent_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_status(spark: SparkSession, location: Location) -> DataFrame:
     """The three newest status rows of every bus."""
-    return newest_rows(Dataset(spark, data_dir).status, 3)
+    return newest_rows(Dataset(spark, location).status, 3)
 
 
-def status_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_backfill(spark: SparkSession, location: Location) -> DataFrame:
     """The stored status table after its holes have been filled from the history."""
-    data, status = Dataset(spark, data_dir), Warehouse.temporary(spark).table(names.STATUS)
+    data, status = Dataset(spark, location), Warehouse.temporary(spark).table(names.STATUS)
     seed_status(data.status_snapshot, status)
     backfill_status(data.silver, data.stations, status)
     return status.read().select(*STATUS_COLUMNS, "backfilled")
+
+
+def status_drift(spark: SparkSession, location: Location) -> DataFrame:
+    """The stored status rows that the history contradicts."""
+    data = Dataset(spark, location)
+    return find_drift(data.status, data.events, data.stations)
+
+
+def _last_ingested() -> list[Column]:
+    return [F.desc("ingestion_ts"), F.desc("event_id")]

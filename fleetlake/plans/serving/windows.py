@@ -1,19 +1,25 @@
-"""The window metrics table, and the same metrics recomputed from the history."""
+"""The window metrics table, and the same metrics recomputed from the lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.functions.clock import HOUR, period_no
-from fleetlake.functions.numeric import EXACT_SUM
+from fleetlake.operators.live import live_events
 from fleetlake.operators.stations import label_events
-from fleetlake.operators.window_metrics import METRIC_COLUMNS, WINDOW_KEY, window_metrics
+from fleetlake.operators.window_metrics import (
+    METRIC_COLUMNS,
+    SPEED_SUM_TYPES,
+    WINDOW_KEY,
+    window_metrics,
+)
 from fleetlake.sinks.keyed import KeyedTable
 from fleetlake.sinks.tables import Table
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 METRICS_SCHEMA = f"""
     bus_id bigint, window_ts timestamp, avg_speed double,
     overspeed_count bigint, harsh_brake_count bigint, off_route_count bigint, total_events bigint,
-    speed_sum {EXACT_SUM}, inexact_speed_sum double, window_hour bigint
+    {", ".join(f"{name} {dtype}" for name, dtype in SPEED_SUM_TYPES.items())},
+    emitted_at timestamp, window_hour bigint
 """
 
 
@@ -27,7 +33,18 @@ def history_metrics(events: DataFrame, stations: DataFrame) -> DataFrame:
     return window_metrics(label_events(events, stations), "event_ts").select(*METRIC_COLUMNS)
 
 
-def bus_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_metrics(records: DataFrame, stations: DataFrame) -> DataFrame:
+    """Window metrics by arrival time of the usable records: what the live job should have kept."""
+    return window_metrics(live_events(records, stations), "msg_ts").select(*METRIC_COLUMNS)
+
+
+def bus_window_metrics(spark: SparkSession, location: Location) -> DataFrame:
     """Each bus's mean speed and incident counts for every 30 seconds of the history."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return history_metrics(data.events, data.stations)
+
+
+def arrival_window_metrics(spark: SparkSession, location: Location) -> DataFrame:
+    """The live 30-second metrics recomputed from the raw records, to check or restore them."""
+    data = Dataset(spark, location)
+    return arrival_metrics(data.records, data.stations)

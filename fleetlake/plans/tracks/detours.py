@@ -8,7 +8,7 @@ from fleetlake.functions.numeric import floor_div
 from fleetlake.operators.graphs import connected_components
 from fleetlake.plans.network.positions import with_route_distance
 from fleetlake.scratch import materialize
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 DETOUR_FROM_M = 100
 CELL_SIZE_E6 = 1000
@@ -56,7 +56,7 @@ def find_detour_areas(events: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def detour_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def detour_areas(spark: SparkSession, location: Location) -> DataFrame:
     """The connected areas in which buses repeatedly leave their route."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return find_detour_areas(data.events, data.stations)

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from fleetlake.functions.clock import period_no, plus_seconds, seconds_between
 from fleetlake.functions.geo import great_circle_m
 from fleetlake.operators.sequences import first_true, map_sequences, ragged_ranges
-from fleetlake.operators.steps import ready_to_order
+from fleetlake.operators.steps import in_bus_order
 from fleetlake.plans.tracks.roads import nearby_roads
 from fleetlake.scratch import materialize
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 REACH_M = 100
 ON_ROUTE_M = 5
@@ -49,7 +49,8 @@ def match_tracks(events: DataFrame, stations: DataFrame) -> DataFrame:
     and JUMP if it is far away and at odds with the reports around it. On a DETOUR the bus really
     was somewhere else, and the matched columns are null.
     """
-    readings = ready_to_order(events, "lat", "lon", "next_station")
+    readings, ordering, was_crowded = in_bus_order(events, "lat", "lon", "next_station")
+    readings = readings.withColumn("part", ordering.slice_no if was_crowded else F.lit(0))
     roads = materialize(nearby_roads(events, stations, REACH_M))
     sequences = _sequences(readings.join(roads, ["lat", "lon"], "left"))
     schema = sequences.select(*_EVENT, "is_jump", F.get("roads", 0).alias("road")).schema
@@ -77,9 +78,9 @@ def match_tracks(events: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def map_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_matching(spark: SparkSession, location: Location) -> DataFrame:
     """Every event matched to its most likely place on the routes, telling drift from detours."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return match_tracks(data.events, data.stations)
 
 
@@ -89,7 +90,7 @@ def _sequences(observed: DataFrame) -> DataFrame:
         period_no(plus_seconds("event_ts", shift), SLICE_SECONDS)
         for shift in (-CONTEXT_SECONDS, CONTEXT_SECONDS)
     )
-    in_order = Window.partitionBy("bus_id", "slice").orderBy("event_ts", "event_id")
+    in_order = Window.partitionBy("bus_id", "slice", "part").orderBy("event_ts", "event_id")
     fix = F.struct("event_ts", "lat", "lon", "roads")
     before, after = F.col("before"), F.col("after")
 
@@ -118,7 +119,7 @@ def _sequences(observed: DataFrame) -> DataFrame:
         .withColumn("is_jump", is_jump)
         .withColumn("trusted", trusted)
         .withColumns({"opens": opens, "left_from": F.lag(position).over(in_order)})
-        .sortWithinPartitions("bus_id", "slice", "event_ts", "event_id")
+        .sortWithinPartitions("bus_id", "slice", "part", "event_ts", "event_id")
         .select(
             *_EVENT,
             "is_jump",

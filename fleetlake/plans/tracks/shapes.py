@@ -13,7 +13,7 @@ from fleetlake.functions.rules import is_moving
 from fleetlake.operators.chains import links, with_chain_start
 from fleetlake.operators.stations import all_points, at_stations, route_keys
 from fleetlake.scratch import materialize
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 TRIP_GAP_SECONDS = 120
 LEAST_STATION_TRIPS = 10
@@ -69,9 +69,9 @@ def propose_stations(events: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_shape_inference(spark: SparkSession, location: Location) -> DataFrame:
     """A proposed station list whose approach points follow where buses really drive."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, location)
     return propose_stations(data.events, data.stations)
 
 

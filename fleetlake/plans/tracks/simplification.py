@@ -16,8 +16,9 @@ from fleetlake.operators.chains import links, with_chain_start
 from fleetlake.operators.proximity import TIE_M
 from fleetlake.operators.rows import distinct_events
 from fleetlake.operators.sequences import first_true, map_sequences, ragged_ranges
+from fleetlake.operators.steps import in_bus_order
 from fleetlake.scratch import materialize
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 
 TOLERANCE_M = 15
 TRACK_GAP_SECONDS = 300
@@ -30,16 +31,17 @@ _RESULT = ["event_id", "bus_id", "track_start_ts", "event_ts", "lat", "lon"]
 def simplify_tracks(events: DataFrame, piece_limit: int = EVENTS_PER_PIECE) -> DataFrame:
     """The events needed to draw each track within the tolerance. A long pause ends a track.
 
-    No task holds a piece of more than ``piece_limit`` rows. While every track is that short, the
-    events are shuffled only once, and their retries are dropped on arrival.
+    No task holds a piece of more than ``piece_limit`` events. Only the events of longer tracks
+    are read again for each level of splits.
     """
-    points = events.select("bus_id", *_POINT)
-    pieces = materialize(_tracks(events))
+    points = in_bus_order(events, "lat", "lon").rows
+    pieces = materialize(_tracks(points))
     oversize = F.col("row_count") > piece_limit
     if not pieces.where(oversize).isEmpty():
-        points = materialize(distinct_events(points, "bus_id", "event_ts", "lat", "lon"))
+        on_long_tracks = _members(pieces.where(oversize), points)
+        on_long_tracks = materialize(distinct_events(on_long_tracks, *points.columns[1:]))
         while not pieces.where(oversize).isEmpty():
-            halves = _split(pieces.where(oversize), points, piece_limit)
+            halves = _split(pieces.where(oversize), on_long_tracks, piece_limit)
             pieces = materialize(pieces.where(~oversize).unionByName(halves))
 
     opens = F.col("event_id") == F.col("first.event_id")
@@ -66,9 +68,9 @@ def simplify_tracks(events: DataFrame, piece_limit: int = EVENTS_PER_PIECE) -> D
     return map_sequences(sequences, _thin, sequences.select(_RESULT).schema)
 
 
-def track_simplification(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_simplification(spark: SparkSession, location: Location) -> DataFrame:
     """Each bus's tracks, thinned to the points needed to draw them within 15 metres."""
-    return simplify_tracks(Dataset(spark, data_dir).events)
+    return simplify_tracks(Dataset(spark, location).events)
 
 
 def _tracks(events: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.plans.lake import bronze, gold, refresh, replay, silver
 from fleetlake.plans.models import anomalies, brake_risk, driver_styles, speed_forecast, travel_time
-from fleetlake.plans.network import documents, positions
+from fleetlake.plans.network import documents, positions, station_list
 from fleetlake.plans.quality import sensors, topic
 from fleetlake.plans.safety import braking, drivers, incidents, near_misses
 from fleetlake.plans.service import activity_sketches, fleet, stops, traffic, travel
@@ -43,7 +43,9 @@ REPORTS: dict[str, Report] = {
         status.latest_status,
         status.recent_status,
         status.status_backfill,
+        status.status_drift,
         windows.bus_window_metrics,
+        windows.arrival_window_metrics,
         brake_pattern.stream_brake_after_overspeed,
         classify.realtime_classify,
         classify.realtime_dead_letters,
@@ -64,6 +66,7 @@ REPORTS: dict[str, Report] = {
         positions.classify_events,
         positions.off_route_events,
         positions.nearest_station_match,
+        station_list.station_list_audit,
         sensors.ingest_latency,
         sensors.signal_gaps,
         sensors.position_jumps,
@@ -77,6 +80,7 @@ REPORTS: dict[str, Report] = {
         drivers.driver_scorecard,
         drivers.driver_peer_comparison,
         drivers.driver_shifts,
+        drivers.driver_hours,
         drivers.driver_conflicts,
         incidents.incident_episodes,
         incidents.station_hotspots,

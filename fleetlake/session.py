@@ -4,6 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These can only be chosen as a session starts.
+STARTUP = {
+    # A job serves no web page unless it is asked to.
+    "spark.ui.enabled": "false",
+    # Recording a call site for every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Results never depend on these settings; they only make the jobs cheaper to run.
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,9 +31,10 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start or join a session, applying ``TUNING`` wherever the deployment has no opinion.
 
     The master, catalogs, object store endpoints and credentials come from ``spark-submit``,
-    ``spark-defaults.conf`` or ``settings``.
+    ``spark-defaults.conf`` or ``settings``. Only ``settings`` overrides ``STARTUP``.
     """
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP, **(settings or {})})
+    spark = builder.getOrCreate()
     configured = spark.conf.getAll
     for key, value in TUNING.items():
         if key not in configured:

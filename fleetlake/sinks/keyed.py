@@ -88,7 +88,7 @@ class KeyedTable:
         may_be_empty, self._may_be_empty = self._may_be_empty, False
         if stage.resumed:
             return stage.was_noted(self._step("empty"))
-        is_empty = may_be_empty and self.read().isEmpty()
+        is_empty = may_be_empty and not self.table.has_rows()
         if is_empty:
             stage.note(self._step("empty"))
         return is_empty

@@ -44,6 +44,20 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def has_rows(self) -> bool:
+        """Whether the table exists and is not empty."""
+        if self.transactional:
+            exists = self.spark.catalog.tableExists(self.name)
+        else:
+            exists = bool(StoragePath(self.spark, f"{self.location}/[!_.]*").matches())
+        return exists and not self.read().isEmpty()
+
+    def stream(self) -> DataFrame:
+        """The rows of an append-only table, from its first, and then those that are added."""
+        if self.transactional:
+            return self.spark.readStream.table(self.name)
+        return self.spark.readStream.load(self.location, self.format, self.read().schema)
+
     def create_namespace(self) -> None:
         namespace = self.name.rpartition(".")[0]
         parent = self.location and self._qualified_location().rpartition("/")[0]
@@ -78,18 +92,23 @@ class Table:
         """Replace the contents of an unpartitioned table, keeping its declared schema."""
         self._aligned(rows).write.insertInto(self.name, overwrite=True)
 
-    def overwrite_partitions(self, rows: DataFrame, partition: str, values: Sequence[str]) -> None:
-        """Replace the partitions that ``rows`` lie in, which ``values`` lists. Others stay."""
-        if not values:
+    def overwrite_partitions(
+        self, rows: DataFrame, partition: str, values: Sequence[str] | None = None
+    ) -> None:
+        """Replace the partitions that ``rows`` lie in. Others stay.
+
+        ``values`` may list them if all exist already, which saves searching the table for new ones.
+        """
+        if values is not None and not values:
             return
         if self.transactional:
             self._aligned(rows).writeTo(self.name).overwritePartitions()
             return
-        # insertInto takes its overwrite mode from the session, where "static" would empty the table.
+        # insertInto takes its overwrite mode from the session, where "static" empties the table.
         writer = self._aligned(rows).write.option("partitionOverwriteMode", "dynamic")
         writer.save(self.location, self.format, "overwrite", partition)
-        specs = " ".join(f"PARTITION ({partition} = {_quoted(value)})" for value in values)
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
+        if values is None:
+            self.spark.catalog.recoverPartitions(self.name)
 
     def empty_partition(self, partition: str, value: str) -> None:
         """Overwrite one partition with no rows, which ``overwrite_partitions`` cannot express."""
@@ -146,14 +165,15 @@ def laid_out(rows: DataFrame, partition: str, *order: Column | str) -> DataFrame
 
 
 def partition_values(rows: DataFrame, partition: str) -> list[str]:
-    """The partitions that ``rows`` lie in, as text: one short value for each day or hour."""
-    return sorted(row[0] for row in rows.select(F.col(partition).cast("string")).distinct().collect())
+    """The partitions that ``rows`` lie in, in order: one short text for each day or hour."""
+    return rows.agg(F.sort_array(F.collect_set(partition)).cast("array<string>")).first()[0]
 
 
 def in_partitions(rows: DataFrame, partition: str, values: Sequence[str]) -> Column:
     """A condition on ``rows`` that prunes a scan to the given ``partition_values``."""
-    dtype = rows.schema[partition].dataType
-    return F.col(partition).isin([F.lit(value).cast(dtype) for value in values])
+    dtype = rows.schema[partition].dataType.simpleString()
+    literals = ", ".join(f"CAST({_quoted(value)} AS {dtype})" for value in values)
+    return F.expr(f"{partition} IN ({literals})") if values else F.lit(False)
 
 
 def _quoted(text: str) -> str:

@@ -1,34 +1,43 @@
-"""A fleet's tables, kept side by side in one folder."""
+"""The five tables that reports read, from a folder of Parquet files or from a warehouse."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake import schemas
+from fleetlake import names, schemas
+from fleetlake.sinks.tables import Table, Warehouse
+from fleetlake.sources import Source
 from fleetlake.sources.parquet import ParquetSource, TopicArchive
 
+Location = str | Warehouse
+
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder with one ``<table>.parquet`` file or folder for each table below."""
+    """A fleet's data: the tables that the jobs keep in a warehouse, or an export of them.
+
+    An export is a folder with a ``<name>.parquet`` file or folder for each name given below.
+    """
 
     spark: SparkSession
-    folder: str
+    location: Location
 
     @property
-    def topic(self) -> TopicArchive:
-        """``bus_raw_events``: an archive of the message topic."""
-        return TopicArchive(self.spark, f"{self.folder}/{schemas.TOPIC_NAME}.parquet")
+    def topic(self) -> TopicArchive | Table:
+        """``bus_raw_events``: the topic's records. A warehouse has them in its bronze table."""
+        if isinstance(self.location, Warehouse):
+            return self.location.table(names.BRONZE)
+        return TopicArchive(self.spark, self._path(names.BRONZE))
 
     @property
-    def silver(self) -> ParquetSource:
+    def silver(self) -> Source:
         """``bus_events``: the typed history, in which a retry repeats a whole row."""
-        return self._source("bus_events", schemas.SILVER_EVENT)
+        return self._source(names.SILVER, schemas.SILVER_EVENT)
 
     @property
-    def status_snapshot(self) -> ParquetSource:
+    def status_snapshot(self) -> Source:
         """``bus_realtime_status``: the serving table as earlier runs left it."""
-        return self._source("bus_realtime_status", schemas.STATUS)
+        return self._source(names.STATUS, schemas.STATUS)
 
     @property
     def records(self) -> DataFrame:
@@ -45,12 +54,17 @@ class Dataset:
     @property
     def stations(self) -> DataFrame:
         """``stations``: the station list in force."""
-        return self._source("stations", schemas.STATION).read()
+        return self._source(names.STATIONS, schemas.STATION).read()
 
     @property
     def route_documents(self) -> DataFrame:
         """``route_documents``: saved drafts of the station list."""
-        return self._source("route_documents", schemas.ROUTE_DOCUMENT).read()
+        return self._source(names.ROUTE_DOCUMENTS, schemas.ROUTE_DOCUMENT).read()
+
+    def _source(self, table: str, schema: str) -> Source:
+        if isinstance(self.location, Warehouse):
+            return self.location.table(table)
+        return ParquetSource(self.spark, self._path(table), schema)
 
-    def _source(self, table: str, schema: str) -> ParquetSource:
-        return ParquetSource(self.spark, f"{self.folder}/{table}.parquet", schema)
+    def _path(self, table: str) -> str:
+        return f"{self.location}/{table.rpartition('.')[2]}.parquet"

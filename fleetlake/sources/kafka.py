@@ -45,6 +45,13 @@ class KafkaTopic:
     def stream(self) -> DataFrame:
         return as_topic_records(self.spark.readStream.load(format="kafka", **self.reader_options()))
 
+    def writer_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
+
+    def publish(self, messages: DataFrame) -> None:
+        """Send each row's ``value`` without a key. A retried task sends its messages again."""
+        messages.select("value").write.save(format="kafka", **self.writer_options())
+
 
 def as_topic_records(messages: DataFrame) -> DataFrame:
     """Rows as the Kafka connector delivers them, in the shape of ``schemas.TOPIC_RECORD``."""

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlake import names
 from fleetlake.functions.clock import HOUR, period_no, plus_seconds, utc_date
 from fleetlake.functions.rules import HARSH_BRAKE, OVERSPEED, is_labelled
+from fleetlake.operators.live import is_timely, live_events
 from fleetlake.operators.rows import having_keys, time_range
 from fleetlake.operators.spans import BEFORE, surroundings
 from fleetlake.schemas import RECORD_ID
@@ -14,8 +15,7 @@ from fleetlake.sinks.keyed import KeyedTable
 from fleetlake.sinks.stage import Stage
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources import Topic
-from fleetlake.sources.dataset import Dataset
-from fleetlake.streaming.classify import is_timely, live_events
+from fleetlake.sources.dataset import Dataset, Location
 from fleetlake.streaming.run import StreamRun, wait_for
 
 PATTERN_SECONDS = 15
@@ -91,9 +91,9 @@ def start_brake_pattern(
     return run.for_each_batch(incidents, write)
 
 
-def stream_brake_after_overspeed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_brake_after_overspeed(spark: SparkSession, location: Location) -> DataFrame:
     """The live harsh brakes that came within 15 seconds of speeding."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    data, warehouse = Dataset(spark, location), Warehouse.temporary(spark)
     target = warehouse.table(names.BRAKES_AFTER_OVERSPEED)
     journal = warehouse.table(names.DRIVING_INCIDENTS)
     run = StreamRun(warehouse.checkpoint("brake-pattern"))

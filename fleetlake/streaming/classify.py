@@ -1,48 +1,16 @@
 """The live branch's first step: label what can be labelled, and set the rest aside."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import names
-from fleetlake.functions.clock import seconds_between
-from fleetlake.functions.geo import rounded_position
-from fleetlake.functions.jsontext import utf8_text
-from fleetlake.functions.rules import LIVE_REQUIRED, live_reject_reason
-from fleetlake.operators.payloads import decode, with_coercions
-from fleetlake.operators.stations import at_stations, label_events
-from fleetlake.schemas import ARRIVAL_ORDER, MEASUREMENTS, RECORD_ID
+from fleetlake.operators.live import dead_letters, live_events
+from fleetlake.schemas import MEASUREMENTS, RECORD_ID
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources import Topic
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 from fleetlake.streaming.run import StreamRun, wait_for
 
-# How far a vehicle's clock may be from the arrival time for event-time jobs to trust it.
-CLOCK_TOLERANCE_SECONDS = 600
-
-
-def live_events(records: DataFrame, stations: DataFrame) -> DataFrame:
-    """The usable topic records, decoded and labelled, with positions to 6 decimals."""
-    decoded = with_coercions(decode(records, LIVE_REQUIRED)).select(*ARRIVAL_ORDER, *LIVE_REQUIRED)
-    complete = decoded.where(" AND ".join(f"{name} IS NOT NULL" for name in LIVE_REQUIRED))
-    return label_events(complete, stations).withColumns(rounded_position())
-
-
-def dead_letters(records: DataFrame, stations: DataFrame) -> DataFrame:
-    """The records that ``live_events`` leaves out, each with the first reason that applies."""
-    decoded = with_coercions(decode(records, LIVE_REQUIRED))
-    return (
-        at_stations(decoded, stations, how="left")
-        .withColumns({"reason": live_reject_reason(), "msg_value": utf8_text("msg_value")})
-        .where(F.col("reason").isNotNull())
-        .select(*RECORD_ID, "reason", "msg_value")
-    )
-
-
-def is_timely() -> Column:
-    """Whether a record arrived close enough to its own timestamp, either way."""
-    return F.abs(seconds_between("event_ts", "msg_ts")) <= CLOCK_TOLERANCE_SECONDS
-
 
 def start_classification(
     topic: Topic, stations: DataFrame, target: Table, run: StreamRun
@@ -61,18 +29,18 @@ def start_dead_letters(
     return run.append_to(target, dead_letters(topic.stream(), stations))
 
 
-def realtime_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+def realtime_classify(spark: SparkSession, location: Location) -> DataFrame:
     """Each live event labelled as off route, overspeed, harsh brake or normal."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    data, warehouse = Dataset(spark, location), Warehouse.temporary(spark)
     target = warehouse.table(names.CLASSIFIED_EVENTS)
     run = StreamRun(warehouse.checkpoint("classify"))
     wait_for(start_classification(data.topic, data.stations, target, run))
     return target.read()
 
 
-def realtime_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def realtime_dead_letters(spark: SparkSession, location: Location) -> DataFrame:
     """The live messages that cannot be labelled, and why."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    data, warehouse = Dataset(spark, location), Warehouse.temporary(spark)
     target = warehouse.table(names.DEAD_LETTERS)
     run = StreamRun(warehouse.checkpoint("dead-letters"))
     wait_for(start_dead_letters(data.topic, data.stations, target, run))

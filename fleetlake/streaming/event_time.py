@@ -5,13 +5,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import names
 from fleetlake.functions.clock import DAY
+from fleetlake.operators.live import CLOCK_TOLERANCE_SECONDS, is_timely, live_events
+from fleetlake.operators.payloads import decode
 from fleetlake.operators.window_metrics import METRIC_COLUMNS, window_metrics
 from fleetlake.plans.serving.windows import open_metrics
 from fleetlake.schemas import ARRIVAL_ORDER, STATUS_COLUMNS
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources import Topic
-from fleetlake.sources.dataset import Dataset
-from fleetlake.streaming.classify import CLOCK_TOLERANCE_SECONDS, is_timely, live_events
+from fleetlake.sources.dataset import Dataset, Location
 from fleetlake.streaming.run import StreamRun, wait_for
 
 TOPIC_RETENTION_SECONDS = DAY
@@ -33,20 +34,23 @@ def start_event_time_metrics(
     nothing and still bounds the state. Spark reports what a smaller value drops as
     ``numRowsDroppedByWatermark``.
     """
-    events = live_events(topic.stream(), stations).select(*ARRIVAL_ORDER, *STATUS_COLUMNS)
+    records = topic.stream()
     lateness = f"{2 * CLOCK_TOLERANCE_SECONDS + delivery_lag_seconds} seconds"
-    timely = events.where(is_timely()).withWatermark("event_ts", lateness)
+    timely = live_events(records, stations).where(is_timely()).withWatermark("event_ts", lateness)
+    # The second query reads the topic on its own, so it decodes in full only what it keeps.
+    untimely = decode(records, ["event_ts"]).where(~is_timely()).select(*records.columns)
+    untimely = live_events(untimely, stations).select(*ARRIVAL_ORDER, *STATUS_COLUMNS)
     return [
         run.branch("metrics").for_each_batch(
             window_metrics(timely, "event_ts"), open_metrics(metrics).upsert, "update"
         ),
-        run.branch("set-aside").append_to(set_aside, events.where(~is_timely())),
+        run.branch("set-aside").append_to(set_aside, untimely),
     ]
 
 
-def stream_event_time_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_time_metrics(spark: SparkSession, location: Location) -> DataFrame:
     """Each bus's live 30-second metrics by event time, leaving out records far out of time."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    data, warehouse = Dataset(spark, location), Warehouse.temporary(spark)
     metrics = warehouse.table(names.EVENT_TIME_METRICS)
     set_aside = warehouse.table(names.UNTIMELY_EVENTS)
     run = StreamRun(warehouse.checkpoint("event-time-metrics"))

@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import names
 from fleetlake.functions.rules import NORMAL, is_labelled
+from fleetlake.operators.live import live_events
 from fleetlake.schemas import ARRIVAL_ORDER
 from fleetlake.sinks.keyed import KeyedTable
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources import Topic
-from fleetlake.sources.dataset import Dataset
-from fleetlake.streaming.classify import live_events
+from fleetlake.sources.dataset import Dataset, Location
 from fleetlake.streaming.run import StreamRun, wait_for
 
 BOARD_SHARDS = 4
@@ -46,9 +46,9 @@ def start_fleet_board(
     )
 
 
-def stream_fleet_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fleet_board(spark: SparkSession, location: Location) -> DataFrame:
     """Every bus's newest position, last incident and last sign of life."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    data, warehouse = Dataset(spark, location), Warehouse.temporary(spark)
     board = warehouse.table(names.FLEET_BOARD)
     run = StreamRun(warehouse.checkpoint("fleet-board"))
     wait_for(start_fleet_board(data.topic, data.stations, board, run))

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import names
 from fleetlake.functions.rules import summed_label_counts
+from fleetlake.operators.live import live_events
 from fleetlake.operators.window_metrics import METRIC_COLUMNS, combine_windows, window_metrics
 from fleetlake.plans.serving.status import last_written, open_status, seed_status, status_rows
 from fleetlake.plans.serving.windows import open_metrics
@@ -13,39 +14,47 @@ from fleetlake.schemas import ARRIVAL_ORDER, STATUS_COLUMNS
 from fleetlake.sinks.stage import Stage
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources import Topic
-from fleetlake.sources.dataset import Dataset
-from fleetlake.streaming.classify import live_events
-from fleetlake.streaming.run import StreamRun, wait_for
+from fleetlake.sources.dataset import Dataset, Location
+from fleetlake.streaming.run import BatchWriter, StreamRun, wait_for
 
 
 def start_monitor(
-    topic: Topic,
-    stations: DataFrame,
-    run: StreamRun,
-    status: Table | None = None,
-    metrics: Table | None = None,
+    topic: Topic, stations: DataFrame, status: Table, metrics: Table, run: StreamRun
 ) -> StreamingQuery:
-    """Upsert every usable record into ``status``, its window of arrival into ``metrics``, or both.
+    """Upsert every usable record into ``status``, and its window of arrival into ``metrics``.
 
     Both outputs belong to one query, so they start and stop together and each record is parsed
-    once. A window's running totals live in the metrics table rather than in streaming state: no
-    record is ever too late, and nothing has to be held in memory for that.
+    only once.
     """
-    status_table = status and open_status(status)
-    metrics_table = metrics and open_metrics(metrics)
-    if metrics:
-        run.check_owns(metrics)
+    writers = _status_writer(status), _metrics_writer(metrics, run)
 
     def write(events: DataFrame, stage: Stage) -> None:
-        if status_table and metrics_table:
-            events = stage.once("events", events)
-        if status_table:
-            status_table.upsert(last_written(status_rows(events)), stage, combine=last_written)
-        if metrics_table:
-            metrics_table.upsert(window_metrics(events, "msg_ts"), stage, combine=combine_windows)
+        events = stage.once("events", events)
+        for writer in writers:
+            writer(events, stage)
 
-    labelled = live_events(topic.stream(), stations).select(*STATUS_COLUMNS, *ARRIVAL_ORDER)
-    return run.for_each_batch(labelled, write)
+    return run.for_each_batch(_labelled(topic, stations), write)
+
+
+def start_status(
+    topic: Topic, stations: DataFrame, target: Table, run: StreamRun
+) -> StreamingQuery:
+    """Upsert every usable record into ``target``, under its bus and millisecond.
+
+    The record that reached the topic last wins, in whatever order or how often they are delivered.
+    """
+    return run.for_each_batch(_labelled(topic, stations), _status_writer(target))
+
+
+def start_window_metrics(
+    topic: Topic, stations: DataFrame, target: Table, run: StreamRun
+) -> StreamingQuery:
+    """Add every usable record to its bus's 30-second window of arrival time in ``target``.
+
+    A window's running totals live in the table rather than in streaming state: no record is ever
+    too late, and nothing has to be held in memory for that.
+    """
+    return run.for_each_batch(_labelled(topic, stations), _metrics_writer(target, run))
 
 
 def summarize_buses(status: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -61,29 +70,52 @@ def summarize_buses(status: DataFrame, metrics: DataFrame) -> DataFrame:
     return statuses.join(windows, "bus_id", "full")
 
 
-def realtime_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def realtime_status(spark: SparkSession, location: Location) -> DataFrame:
     """The stored status table after every usable live event has been upserted into it."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    data, warehouse = Dataset(spark, location), Warehouse.temporary(spark)
     status = warehouse.table(names.STATUS)
     seed_status(data.status_snapshot, status)
-    run = StreamRun(warehouse.checkpoint("monitor"))
-    wait_for(start_monitor(data.topic, data.stations, run, status=status))
+    run = StreamRun(warehouse.checkpoint("status"))
+    wait_for(start_status(data.topic, data.stations, status, run))
     return status.read().select(*STATUS_COLUMNS)
 
 
-def realtime_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def realtime_window_metrics(spark: SparkSession, location: Location) -> DataFrame:
     """Each bus's mean speed and incident counts for every 30 seconds of arrival time."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    data, warehouse = Dataset(spark, location), Warehouse.temporary(spark)
     metrics = warehouse.table(names.WINDOW_METRICS)
-    run = StreamRun(warehouse.checkpoint("monitor"))
-    wait_for(start_monitor(data.topic, data.stations, run, metrics=metrics))
+    run = StreamRun(warehouse.checkpoint("window-metrics"))
+    wait_for(start_window_metrics(data.topic, data.stations, metrics, run))
     return metrics.read().select(*METRIC_COLUMNS)
 
 
-def realtime_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def realtime_monitor(spark: SparkSession, location: Location) -> DataFrame:
     """What both serving tables hold for each bus after the whole live job has run."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    data, warehouse = Dataset(spark, location), Warehouse.temporary(spark)
     status, metrics = warehouse.table(names.STATUS), warehouse.table(names.WINDOW_METRICS)
     run = StreamRun(warehouse.checkpoint("monitor"))
-    wait_for(start_monitor(data.topic, data.stations, run, status, metrics))
+    wait_for(start_monitor(data.topic, data.stations, status, metrics, run))
     return summarize_buses(status.read(), metrics.read())
+
+
+def _labelled(topic: Topic, stations: DataFrame) -> DataFrame:
+    return live_events(topic.stream(), stations).select(*STATUS_COLUMNS, *ARRIVAL_ORDER)
+
+
+def _status_writer(target: Table) -> BatchWriter:
+    table = open_status(target)
+
+    def write(events: DataFrame, stage: Stage) -> None:
+        table.upsert(last_written(status_rows(events)), stage, combine=last_written)
+
+    return write
+
+
+def _metrics_writer(target: Table, run: StreamRun) -> BatchWriter:
+    table = open_metrics(target)
+    run.check_owns(target)
+
+    def write(events: DataFrame, stage: Stage) -> None:
+        table.upsert(window_metrics(events, "msg_ts"), stage, combine=combine_windows)
+
+    return write

@@ -7,15 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlake import names
 from fleetlake.functions.clock import DAY, HOUR, period_no
 from fleetlake.functions.rules import OFF_ROUTE, is_labelled
-from fleetlake.operators.ordered import Ordering, with_running
+from fleetlake.operators.live import live_events
+from fleetlake.operators.ordered import Ordering, evened_out, with_running
 from fleetlake.operators.rows import having_keys, lacking_keys, time_range, top_per_key
 from fleetlake.schemas import ARRIVAL_ORDER, RECORD_ID
 from fleetlake.sinks.keyed import KeyedTable
 from fleetlake.sinks.stage import Stage
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources import Topic
-from fleetlake.sources.dataset import Dataset
-from fleetlake.streaming.classify import live_events
+from fleetlake.sources.dataset import Dataset, Location
 from fleetlake.streaming.run import StreamRun, wait_for
 
 RAISE_AT_RECORD = 3
@@ -71,9 +71,9 @@ def start_off_route_alerts(
     return run.for_each_batch(verdicts.select(*_RECORD), write)
 
 
-def stream_off_route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_off_route_alerts(spark: SparkSession, location: Location) -> DataFrame:
     """Every sequence of three or more off-route records of a bus, and when it was cleared."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    data, warehouse = Dataset(spark, location), Warehouse.temporary(spark)
     target, journal = warehouse.table(names.OFF_ROUTE_ALERTS), warehouse.table(names.ROUTE_VERDICTS)
     run = StreamRun(warehouse.checkpoint("off-route-alerts"))
     wait_for(start_off_route_alerts(data.topic, data.stations, target, journal, run))
@@ -87,7 +87,7 @@ def _cleared_period(seconds: int) -> Column:
 def _with_clearing_record(records: DataFrame) -> DataFrame:
     """Add ``cleared_by``, the bus's first on-route record from this one on, and its time."""
     on_route = F.when(~F.col("off_route"), F.struct(*ARRIVAL_ORDER))
-    backwards = Ordering.by_time(["bus_id"], ARRIVAL_ORDER, descending=True)
+    backwards = evened_out(records, Ordering.by_time(["bus_id"], ARRIVAL_ORDER, descending=True))
     cleared_by = F.coalesce(on_route, F.col("before"))
     return with_running(records, backwards, on_route, F.min).select(
         *_RECORD, cleared_by.alias("cleared_by"), cleared_by["msg_ts"].alias("cleared_ts")

@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlake import names
 from fleetlake.functions.clock import HOUR, MINUTE, period_no, period_start, utc_date
 from fleetlake.functions.rules import OVERSPEED, is_labelled
+from fleetlake.operators.live import live_events
 from fleetlake.operators.rows import having_keys
 from fleetlake.sinks.keyed import KeyedTable
 from fleetlake.sinks.stage import Stage
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources import Topic
-from fleetlake.sources.dataset import Dataset
-from fleetlake.streaming.classify import live_events
+from fleetlake.sources.dataset import Dataset, Location
 from fleetlake.streaming.run import StreamRun, wait_for
 
 ALERT_WINDOW = "5 minutes"
@@ -65,9 +65,9 @@ def start_overspeed_alerts(
     return run.for_each_batch(needed, write)
 
 
-def stream_overspeed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overspeed_alerts(spark: SparkSession, location: Location) -> DataFrame:
     """The sliding five-minute windows in which a driver sped at least five times."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    data, warehouse = Dataset(spark, location), Warehouse.temporary(spark)
     target, tallies = warehouse.table(names.OVERSPEED_ALERTS), warehouse.table(names.DRIVER_WINDOWS)
     run = StreamRun(warehouse.checkpoint("overspeed-alerts"))
     wait_for(start_overspeed_alerts(data.topic, data.stations, target, tallies, run))

@@ -8,13 +8,13 @@ from fleetlake import names
 from fleetlake.functions.clock import HOUR, period_end, period_no, utc_date
 from fleetlake.functions.numeric import if_finite
 from fleetlake.functions.rules import NORMAL, is_labelled
+from fleetlake.operators.live import live_events
 from fleetlake.operators.rows import not_yet_stored
 from fleetlake.sinks.keyed import KeyedTable
 from fleetlake.sinks.stage import Stage
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources import Topic
-from fleetlake.sources.dataset import Dataset
-from fleetlake.streaming.classify import live_events
+from fleetlake.sources.dataset import Dataset, Location
 from fleetlake.streaming.run import StreamRun, wait_for
 
 ACTIVITY_WINDOW_SECONDS = 300
@@ -60,9 +60,9 @@ def start_route_activity(
     return run.for_each_batch(needed, write)
 
 
-def stream_route_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_route_activity(spark: SparkSession, location: Location) -> DataFrame:
     """Buses running, their speed and their incidents for each route and five minutes."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    data, warehouse = Dataset(spark, location), Warehouse.temporary(spark)
     target, presence = warehouse.table(names.ROUTE_ACTIVITY), warehouse.table(names.ROUTE_PRESENCE)
     run = StreamRun(warehouse.checkpoint("route-activity"))
     wait_for(start_route_activity(data.topic, data.stations, target, presence, run))

@@ -33,6 +33,7 @@ class StreamRun:
 
     def append_to(self, table: Table, rows: DataFrame) -> StreamingQuery:
         """Append a stream to a table, creating the table and its namespace if they are missing."""
+        self.check_owns(table)
         table.create_namespace()
         writer = self._writer(rows).format(table.format).outputMode("append")
         if table.location:
@@ -47,12 +48,16 @@ class StreamRun:
         return self._writer(rows).outputMode(output_mode).foreachBatch(batches).start()
 
     def check_owns(self, *tables: Table) -> None:
-        """Refuse to replay the topic from its start into tables that already count its records."""
+        """Refuse to start the topic afresh into tables that another checkpoint has filled.
+
+        Totals would count its records twice, and Spark's file sink would silently drop as many
+        batches as it has already committed.
+        """
         for table in tables:
             has_run = StoragePath(table.spark, f"{self.checkpoint}/offsets/*").matches()
-            if not has_run and not table.read().isEmpty():
+            if not has_run and table.has_rows():
                 raise ValueError(
-                    f"{table.name} already holds totals but {self.checkpoint} is new; "
+                    f"{table.name} already holds rows but {self.checkpoint} is new; "
                     "resume from the table's own checkpoint or choose an empty table"
                 )
 

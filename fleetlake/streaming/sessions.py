@@ -13,7 +13,7 @@ from fleetlake.sinks.keyed import KeyedTable
 from fleetlake.sinks.stage import Stage
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources import Topic
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 from fleetlake.streaming.run import StreamRun, wait_for
 
 SESSION_GAP_SECONDS = 120
@@ -51,9 +51,9 @@ def start_bus_sessions(topic: Topic, target: Table, run: StreamRun) -> Streaming
     return run.for_each_batch(heard.select("bus_id", "msg_ts"), write)
 
 
-def stream_bus_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bus_sessions(spark: SparkSession, location: Location) -> DataFrame:
     """Each bus's stretches of being online; two minutes of silence end one."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    data, warehouse = Dataset(spark, location), Warehouse.temporary(spark)
     target = warehouse.table(names.BUS_SESSIONS)
     wait_for(start_bus_sessions(data.topic, target, StreamRun(warehouse.checkpoint("sessions"))))
     return target.read().drop("end_date")

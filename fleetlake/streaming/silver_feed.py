@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import names
-from fleetlake.functions.clock import utc_date
+from fleetlake.functions.clock import HOUR, period_no
 from fleetlake.operators.payloads import valid_events
 from fleetlake.operators.rows import having_keys
 from fleetlake.plans.lake.silver import first_arrivals, stamped
@@ -14,11 +14,11 @@ from fleetlake.sinks.keyed import KeyedTable
 from fleetlake.sinks.stage import Stage
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources import Topic
-from fleetlake.sources.dataset import Dataset
+from fleetlake.sources.dataset import Dataset, Location
 from fleetlake.streaming.run import StreamRun, wait_for
 
 FEED_SCHEMA = (
-    f"{SILVER_EVENT}, msg_ts timestamp, msg_partition int, msg_offset bigint, event_date date"
+    f"{SILVER_EVENT}, msg_ts timestamp, msg_partition int, msg_offset bigint, event_hour bigint"
 )
 
 
@@ -26,17 +26,17 @@ def start_silver_feed(topic: Topic, target: Table, run: StreamRun) -> StreamingQ
     """Store each event from the valid record that brought it first.
 
     The table itself is the memory of which ids were seen, so a repeat is recognised however late
-    it comes. The price is a scan of the stored ids in every batch. New events are appended; a day
+    it comes. The price is a scan of the stored ids in every batch. New events are appended; an hour
     is only rewritten when an earlier record of an event is delivered after a later one.
     """
-    keys, date = ["event_id", "event_ts"], utc_date("event_ts")
-    silver = KeyedTable(target, FEED_SCHEMA, keys, "event_date", date, ["bus_id", "event_ts"])
+    keys, hour = ["event_id", "event_ts"], period_no("event_ts", HOUR)
+    silver = KeyedTable(target, FEED_SCHEMA, keys, "event_hour", hour, ["bus_id", "event_ts"])
 
     def write(events: DataFrame, stage: Stage) -> None:
         arrived = stage.once("events", stamped(first_arrivals(events)))
-        # Two columns of the whole table tell which days to read in full.
-        days = silver.stored_beside(having_keys(silver.read(), arrived, ["event_id"]))
-        rivals = stage.once("rivals", having_keys(days, arrived, ["event_id"]).drop("event_date"))
+        # Two columns of the whole table tell which hours to read in full.
+        hours = silver.stored_beside(having_keys(silver.read(), arrived, ["event_id"]))
+        rivals = stage.once("rivals", having_keys(hours, arrived, ["event_id"]))
         stored_arrival = rivals.select("event_id", F.struct(*ARRIVAL_ORDER).alias("rival"))
         winners = arrived.join(stored_arrival, "event_id", "left").where(
             F.col("rival").isNull() | (F.struct(*ARRIVAL_ORDER) < F.col("rival"))
@@ -48,9 +48,9 @@ def start_silver_feed(topic: Topic, target: Table, run: StreamRun) -> StreamingQ
     return run.for_each_batch(valid, write)
 
 
-def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_dedup(spark: SparkSession, location: Location) -> DataFrame:
     """The valid events of the topic, each stored once however often it was sent."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    data, warehouse = Dataset(spark, location), Warehouse.temporary(spark)
     target = warehouse.table(names.SILVER_FEED)
     wait_for(start_silver_feed(data.topic, target, StreamRun(warehouse.checkpoint("silver-feed"))))
     return target.read().select(*EVENT_COLUMNS)

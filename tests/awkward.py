@@ -36,8 +36,9 @@ def awkward_stations() -> list[dict]:
         approach = [(round(lat - 0.0002 * k, 6), lon) for k in (3, 2, 1)]
         return station(number, round(lat, 6), lon, approach) | fields
 
+    zones = ["Z1", "z1 ", None, "Z1"]
     return [
-        *(in_town(number, zone_id=zone) for number, zone in enumerate(["Z1", "z1 ", None, "Z1"], 2)),
+        *(in_town(number, zone_id=zone) for number, zone in enumerate(zones, 2)),
         in_town(6, max_speed=None),
         in_town(7, route_id=None, name=None),
         station(8, 0.006, 0.0, [None, (None, 0.0), (0.0, -0.001), (0.0, -0.001)]),

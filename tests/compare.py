@@ -35,6 +35,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     return [{name: _in_utc(value) for name, value in row.items()} for row in rows]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` would print it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_definition(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the SQL definition ``name``."""
     actual, expected = _as_table(result), defined_result(name, data_dir)

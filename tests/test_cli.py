@@ -2,18 +2,24 @@
 
 import inspect
 import json
+import uuid
+from pathlib import Path
 
 import pytest
 
-from fleetlake import cli
+from fleetlake import cli, names
 from fleetlake.reports import REPORTS
+from fleetlake.sinks.tables import Warehouse
 from tests.builders import add_to_dataset, event, message, record, station
 from tests.compare import assert_same_rows
 
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
+    """Commands join the test session, under table names that no other test has used."""
+    own = {"prefix": f"cli_{uuid.uuid4().hex}_"}
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    monkeypatch.setattr(cli, "Warehouse", lambda _, root, *__: Warehouse(spark, root, **own))
 
 
 def test_the_layers_run_one_after_another_from_a_station_file(spark, tmp_path):
@@ -29,7 +35,30 @@ def test_the_layers_run_one_after_another_from_a_station_file(spark, tmp_path):
 
     gold = spark.read.parquet(f"{tmp_path}/lake/gold/mine")
     assert_same_rows(gold, [("R1", "Z1", "HIGH", 65.0, 2, 2, 0)])
-    assert_same_rows(spark.table("silver.rejected_records").select("reason"), [("speed",)])
+    rejected = spark.read.parquet(f"{tmp_path}/lake/silver/rejected_records")
+    assert_same_rows(rejected.select("reason"), [("speed",)])
+
+
+def test_later_jobs_and_reports_need_nothing_but_the_warehouse(spark, tmp_path):
+    payloads = [message(event(speed_kmh=speed)) for speed in (60.0, 20.0)]
+    data = add_to_dataset(tmp_path, bus_raw_events=map(record, payloads), stations=[station(0)])
+    lake = ["--warehouse", f"{tmp_path}/lake"]
+
+    cli.main(["stations", *lake, "--stations", f"{data}/stations.parquet"])
+    cli.main(["refresh", *lake, "--topic", f"{data}/bus_raw_events.parquet"])
+    cli.main(["monitor", *lake, "--topic", names.BRONZE])
+    for report in ("driver_scorecard", "latest_status"):
+        cli.main(["report", report, *lake, "--output", f"{tmp_path}/{report}"])
+
+    scores = spark.read.parquet(f"{tmp_path}/driver_scorecard")
+    assert_same_rows(scores.select("total_events", "overspeed_count"), [(2, 1)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/latest_status").select("speed_kmh"), [(20.0,)])
+
+
+def test_a_station_list_with_a_repeated_number_is_refused(tmp_path):
+    data = add_to_dataset(tmp_path, stations=[station(0), station(0)])
+    with pytest.raises(ValueError, match="2 stations but 1 distinct"):
+        cli.main(["stations", "--warehouse", data, "--stations", f"{data}/stations.parquet"])
 
 
 def test_a_report_is_written_or_previewed(spark, tmp_path, capsys):
@@ -46,6 +75,13 @@ def test_every_report_is_listed_with_a_summary(capsys):
     assert [name for name, _ in lines] == list(REPORTS)
 
 
+def test_every_job_and_report_is_documented():
+    root = Path(__file__).parents[1]
+    for page, documented in (("README.md", cli.JOBS), ("docs/reports.md", REPORTS)):
+        text = (root / page).read_text("utf-8")
+        assert [name for name in documented if f"`{name}`" not in text] == []
+
+
 @pytest.mark.parametrize("name", cli.JOBS)
 def test_every_required_parameter_of_a_job_is_an_option(name, capsys):
     with pytest.raises(SystemExit):

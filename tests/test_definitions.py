@@ -1,5 +1,6 @@
 """Every job and report that has a plain SQL definition returns exactly what that does."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -8,7 +9,7 @@ from fleetlake.reports import REPORTS
 from fleetlake.statements import statement_names
 from tests.awkward import write_awkward_dataset
 from tests.builders import TABLE_SCHEMAS, add_to_dataset
-from tests.compare import assert_matches_definition
+from tests.compare import assert_matches_definition, plan_of
 
 DEFINED = [name for name in statement_names() if name in REPORTS]
 UNDEFINED = [name for name in REPORTS if name not in DEFINED]
@@ -24,16 +25,19 @@ def data_dir(request, spark, sample_dir, tmp_path_factory):
     return sample_dir
 
 
+def run_report(spark, data_dir, name):
+    result = REPORTS[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    return result.toArrow()
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The results of the selected reports, computed several at a time to keep all cores busy."""
     items = [item for item in request.session.items if item.module is request.module]
     selected = dict.fromkeys(item.callspec.params["name"] for item in items)
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        name: pool.submit(lambda report: report(spark, data_dir).toArrow(), REPORTS[name])
-        for name in selected
-    }
+    yield {name: pool.submit(run_report, spark, data_dir, name) for name in selected}
     pool.shutdown(cancel_futures=True)
 
 

@@ -32,15 +32,15 @@ def test_a_refresh_recovers_from_a_stop_at_any_layer(data, warehouse, monkeypatc
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(refresh, layer, stop)
             refresh.refresh_lake(data.topic, data.stations, warehouse)
-        add_to_dataset(Path(data.folder), bus_raw_events=[record(message(event(next_station=2)))])
+        add_to_dataset(Path(data.location), bus_raw_events=[record(message(event(next_station=2)))])
     for _ in range(2):
         refresh.refresh_lake(data.topic, data.stations, warehouse)
 
     events = warehouse.table(names.SILVER).read()
     assert events.select("processed_at").distinct().count() == 1
-    assert_matches_definition(warehouse.table(names.BRONZE).read(), "bronze_ingest", data.folder)
-    assert_matches_definition(events.drop("processed_at"), "silver_rebuild", data.folder)
-    assert_matches_definition(warehouse.table(names.GOLD).read(), "lake_refresh", data.folder)
+    assert_matches_definition(warehouse.table(names.BRONZE).read(), "bronze_ingest", data.location)
+    assert_matches_definition(events.drop("processed_at"), "silver_rebuild", data.location)
+    assert_matches_definition(warehouse.table(names.GOLD).read(), "lake_refresh", data.location)
 
 
 def test_rebuilds_leave_no_earlier_rows_behind(spark, data, warehouse, tmp_path):
@@ -91,14 +91,14 @@ def test_a_second_backfill_changes_nothing(data, warehouse):
     for _ in range(2):
         backfill_status(data.silver, data.stations, status)
     stored = status.read().select(*STATUS_COLUMNS, "backfilled")
-    assert_matches_definition(stored, "status_backfill", data.folder)
+    assert_matches_definition(stored, "status_backfill", data.location)
     with pytest.raises(ValueError, match="not empty"):
         seed_status(data.status_snapshot, status)
 
 
 def test_an_export_never_replaces_an_existing_folder(data):
     with pytest.raises(AnalysisException, match="already exists"):
-        replay.export_messages(data.silver, data.folder)
+        replay.export_messages(data.silver, data.location)
 
 
 def test_file_tables_outlast_their_catalog(spark, tmp_path):

@@ -38,7 +38,7 @@ def data(spark, data_root):
 
 
 def query(data, columns, definition, rest=""):
-    return run_sql(f"SELECT {columns} FROM ({statement(definition)}) {rest}", data.folder)
+    return run_sql(f"SELECT {columns} FROM ({statement(definition)}) {rest}", data.location)
 
 
 def error_against_median(actual, predicted, past):
@@ -88,16 +88,16 @@ def test_predictions_ignore_row_order_and_what_happens_later(spark, sample_dir,
     predict, time, key = PREDICTORS[output]
     data, now = Dataset(spark, sample_dir), CUTOFF + timedelta(days=1)
     so_far = data.events.where(F.col("event_ts") < now).repartition(5)
-    early, full = (
-        {tuple(row.values()) for row in rows_of(predict(e, data.stations).select(*key, time, output))}
-        for e in (so_far, data.events)
-    )
+    results = (predict(events, data.stations) for events in (so_far, data.events))
+    early, full = (set(result.select(*key, time, output).collect()) for result in results)
     assert early and early < full
 
 
 @pytest.mark.parametrize("output", PREDICTORS)
 @pytest.mark.parametrize("trained_seconds", [0, 900])
-def test_predictions_are_usable_with_awkward_or_no_training(spark, tmp_path, output, trained_seconds):
+def test_predictions_are_usable_with_awkward_or_no_training(
+    spark, tmp_path, output, trained_seconds
+):
     data, predict = Dataset(spark, write_awkward_dataset(tmp_path)), PREDICTORS[output][0]
     cutoff = at(BEFORE_MIDNIGHT + trained_seconds)
     values = predict(data.events, data.stations, cutoff).toArrow()[output].to_numpy()
@@ -115,7 +115,8 @@ def test_styles_are_compact_ordered_and_repeatable(data):
         AND speed_kmh > 0 AND max_speed > 0 GROUP BY 1 HAVING count(*) >= 30""",
     )
     assert_same_rows(styles.drop_columns("style_no"), traits)
-    assert_same_rows(styles, cluster_styles(driver_traits(data.events.repartition(7), data.stations)))
+    reordered = data.events.repartition(7)
+    assert_same_rows(styles, cluster_styles(driver_traits(reordered, data.stations)))
 
     table = styles.to_pandas().set_index("style_no")[list(TRAITS)]
     points = (table - table.mean()) / table.std(ddof=0)
@@ -158,7 +159,7 @@ def test_faults_that_break_no_rule_are_flagged_and_named(data):
 
 @pytest.fixture(scope="module")
 def labelled_rows(data):
-    return rows_of(defined_result("labelled_rows", data.folder))
+    return rows_of(defined_result("labelled_rows", data.location))
 
 
 def test_sketched_distinct_counts_are_within_five_percent(spark, data, labelled_rows):
@@ -167,7 +168,7 @@ def test_sketched_distinct_counts_are_within_five_percent(spark, data, labelled_
         if row["route_id"] is not None:
             for date in (row["event_ts"].date(), None):
                 groups[row["route_id"], date].append(row)
-    estimates = rows_of(approx_active_fleet(spark, data.folder))
+    estimates = rows_of(approx_active_fleet(spark, data.location))
     assert len(estimates) == len(groups)
     for estimate in estimates:
         rows = groups[estimate["route_id"], estimate["event_date"]]
@@ -182,7 +183,7 @@ def test_sketched_quantiles_are_within_one_percent_by_rank(spark, data, labelled
     for row in labelled_rows:
         if row["route_id"] is not None and row["speed_kmh"] > 0:
             groups[row["route_id"], row["event_ts"].hour].append(row["speed_kmh"])
-    estimates = rows_of(approx_speed_quantiles(spark, data.folder))
+    estimates = rows_of(approx_speed_quantiles(spark, data.location))
     assert len(estimates) == len(groups)
     for estimate in estimates:
         speeds = sorted(groups[estimate["route_id"], estimate["hour_of_day"]])
@@ -203,4 +204,4 @@ def test_heavy_cells_are_those_with_half_a_percent_of_the_strays(spark, data, la
     total = cells.total()
     expected = [(*cell, count, total) for cell, count in cells.items() if count * 200 >= total]
     assert expected
-    assert_same_rows(approx_off_route_cells(spark, data.folder), expected)
+    assert_same_rows(approx_off_route_cells(spark, data.location), expected)

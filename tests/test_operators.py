@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.functions.numeric import floor_div
-from fleetlake.operators import steps
+from fleetlake.operators import ordered, steps
 from fleetlake.operators.chains import chains
 from fleetlake.operators.distribution import count_where, mean, percentile, ranked_values
 from fleetlake.operators.graphs import connected_components, shortest_paths
@@ -93,7 +93,7 @@ def test_runs_are_rejoined_across_any_slicing(spark, rows, ordering, values, lea
     )
 
 
-@pytest.mark.parametrize("crowded_rows", [50, steps.CROWDED_ROWS])
+@pytest.mark.parametrize("crowded_rows", [50, ordered.CROWDED_ROWS])
 @pytest.mark.parametrize("within_seconds", [None, 3])
 def test_steps_see_each_event_once_with_or_without_a_retry_storm(
     spark, monkeypatch, crowded_rows, within_seconds
@@ -107,12 +107,25 @@ def test_steps_see_each_event_once_with_or_without_a_retry_storm(
         is_recent = pause <= (within_seconds or math.inf)
         expected.append((later["event_id"], earlier["event_id"] if is_recent else None))
 
-    monkeypatch.setattr(steps, "CROWDED_ROWS", crowded_rows)
+    monkeypatch.setattr(ordered, "CROWDED_ROWS", crowded_rows)
     events = events_frame(spark, rows + rows[::2] + rows[7:8] * 200)
     found = steps.bus_steps(events, within_seconds=within_seconds)
     assert_same_rows(found.select("event_id", F.col("previous.event_id").alias("before")), expected)
 
 
+def test_a_stuck_clock_is_spread_over_many_slices_and_keeps_its_order(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "CROWDED_ROWS", 1000)
+    rows = [event(-1)] + [event(0.000001) for _ in range(20_000)] + [event(1)]
+    events = events_frame(spark, rows)
+    unique, ordering, was_crowded = steps.in_bus_order(events)
+    assert was_crowded
+    assert unique.groupBy(ordering.slice_no).count().agg(F.max("count")).first()[0] < 100
+
+    ids = [row["event_id"] for row in rows]
+    found = steps.bus_steps(events).select("event_id", F.col("previous.event_id").alias("before"))
+    assert_same_rows(found, zip(ids, [None, *ids]))
+
+
 def test_a_chain_holds_at_exactly_the_gap_and_breaks_a_microsecond_later(spark):
     events = events_frame(spark, [event(s) for s in (0, 0, 120, 240, 360.000001, 361, 900)])
     assert_same_rows(

@@ -155,7 +155,8 @@ def test_messages_have_the_senders_fields_in_the_senders_format(spark):
     odd = event(event_id='a"\nb', driver_id=None, speed_kmh=NAN, ingestion_ts=None, lat=1e-7)
     odd |= {"event_ts": datetime(1969, 12, 31, 23, 59, 59, 500, tzinfo=UTC), "lon": -0.0}
     plain = event(event_id="plain", event_ts=datetime(2025, 3, 9, 2, 30, tzinfo=UTC))
-    lines = [row["value"] for row in rows_of(replay_messages(events_frame(spark, [odd, odd, plain])))]
+    messages = replay_messages(events_frame(spark, [odd, odd, plain]))
+    lines = [row["value"] for row in rows_of(messages)]
     first, second = (json.loads(line) for line in sorted(lines))
     assert not any("\n" in line for line in lines)
     assert list(first) == list(second) == list(PAYLOAD_FIELDS)

@@ -108,7 +108,9 @@ def test_window_means_are_exact_and_halves_go_up(spark):
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(-9000, 90000), min_size=1, max_size=6), min_size=20))
 def test_window_means_do_not_depend_on_how_the_rows_were_split(spark, thousandths):
-    rows = [event(bus_id=n, speed_kmh=v / 1000) for n, group in enumerate(thousandths) for v in group]
+    rows = [
+        event(bus_id=n, speed_kmh=v / 1000) for n, group in enumerate(thousandths) for v in group
+    ]
     parts = metrics_of(spark, rows[::2]).unionByName(metrics_of(spark, rows[1::2]))
     for row in rows_of(combine_windows(parts)):
         group = thousandths[row["bus_id"]]

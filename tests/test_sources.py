@@ -4,11 +4,13 @@ import json
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake import schemas
 from fleetlake.scratch import StoragePath, materialize, shared_root
 from fleetlake.sources.kafka import KafkaTopic, as_topic_records
+from fleetlake.sources.parquet import TopicArchive
 from fleetlake.sources.route_documents import read_station_file
 from tests.compare import rows_of
 
@@ -48,6 +50,19 @@ def test_kafka_rows_take_the_shape_of_topic_records(spark):
     }
 
 
+def test_published_messages_go_to_the_named_topic(spark):
+    options = KafkaTopic(spark, "broker:9092", "replay").writer_options()
+    assert options == {"kafka.bootstrap.servers": "broker:9092", "topic": "replay"}
+
+
+def test_a_small_lone_archive_is_shared_out_whole(spark, data_root):
+    path = str(data_root / "sf0.1" / "bus_raw_events.parquet")
+    records = TopicArchive(spark, path).read()
+    tasks = records.select(F.spark_partition_id()).distinct().count()
+    assert tasks > 1 or spark.sparkContext.defaultParallelism <= 2
+    assert records.count() == spark.read.parquet(path).count()
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     root = str(StoragePath(spark, shared_root(spark)))

@@ -8,12 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetlake import names
-from fleetlake.cli import JOBS
+from fleetlake.jobs import JOBS
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources.dataset import Dataset
 from fleetlake.sources.parquet import TopicArchive
 from fleetlake.streaming.event_time import start_event_time_metrics
-from fleetlake.streaming.monitor import start_monitor
+from fleetlake.streaming.monitor import start_monitor, start_status
 from fleetlake.streaming.run import StreamRun, wait_for
 from tests.awkward import awkward_records, awkward_stations
 from tests.builders import add_to_dataset, at, event, message, record, station
@@ -64,7 +64,7 @@ class Harness:
 
     def check(self):
         for table, definition in OUTCOMES[self.name].items():
-            expected = defined_result(definition, self.data.folder)
+            expected = defined_result(definition, self.data.location)
             assert expected.num_rows
             assert_same_rows(self.read(table).select(expected.column_names), expected)
 
@@ -161,19 +161,27 @@ def test_totals_refuse_a_replay_from_a_new_checkpoint_and_status_takes_it(spark,
     harness = Harness(spark, tmp_path, "monitor")
     harness.drain([sent(0.0005, speed_kmh=2.0)], [sent(0, speed_kmh=1.0)])
     harness.run = StreamRun(harness.warehouse.checkpoint("again"))
-    with pytest.raises(ValueError, match="already holds totals"):
+    with pytest.raises(ValueError, match="already holds rows"):
         harness.drain()
     status = harness.warehouse.table(names.STATUS)
-    wait_for(start_monitor(harness.topic, harness.data.stations, harness.run, status=status))
+    wait_for(start_status(harness.topic, harness.data.stations, status, harness.run))
     assert_same_rows(status.read().select("event_ts", "speed_kmh"), [(at(0), 2.0)])
 
 
+def test_bronze_refuses_a_new_checkpoint_rather_than_dropping_records(spark, tmp_path):
+    harness = Harness(spark, tmp_path, "bronze")
+    harness.drain([sent(0)])
+    harness.run = StreamRun(harness.warehouse.checkpoint("again"))
+    with pytest.raises(ValueError, match="already holds rows"):
+        harness.drain([sent(1)])
+
+
 def test_a_continuous_run_picks_up_records_until_it_is_stopped(spark, tmp_path):
     harness = Harness(spark, tmp_path, "monitor")
     harness.publish([sent(0), record("made-up noise")])
     tables = map(harness.warehouse.table, (names.STATUS, names.WINDOW_METRICS))
     run = StreamRun(harness.run.checkpoint, continuous=True)
-    query = start_monitor(harness.topic, harness.data.stations, run, *tables)
+    query = start_monitor(harness.topic, harness.data.stations, *tables, run)
     try:
         query.processAllAvailable()
         assert query.isActive
@@ -215,9 +223,8 @@ def test_wrong_clocks_are_set_aside_and_only_overdue_deliveries_are_dropped(spar
 
     def dropped_from(*records):
         harness.publish(records)
-        queries = start_event_time_metrics(
-            harness.topic, harness.data.stations, metrics, aside, harness.run, delivery_lag_seconds=0
-        )
+        job = harness.topic, harness.data.stations, metrics, aside, harness.run
+        queries = start_event_time_metrics(*job, delivery_lag_seconds=0)
         wait_for(*queries)
         return sum(p.stateOperators[0].numRowsDroppedByWatermark for p in queries[0].recentProgress)
 
