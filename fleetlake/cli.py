@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import names, schemas
+from fleetlake.errors import SetupError
 from fleetlake.jobs import JOBS, Job
 from fleetlake.reports import REPORTS
 from fleetlake.session import build_session
@@ -27,10 +28,13 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:30} {_summary(report)}")
         return
     spark = build_session(f"fleetlake {options.command}", dict(options.conf))
-    if options.command == "report":
-        _run_report(spark, options)
-    else:
-        _run_job(JOBS[options.command], _open_warehouse(spark, options), options)
+    try:
+        if options.command == "report":
+            _run_report(spark, options)
+        else:
+            _run_job(JOBS[options.command], _open_warehouse(spark, options), options)
+    except SetupError as error:
+        raise SystemExit(f"fleetlake {options.command}: error: {error}") from error
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -105,7 +109,9 @@ def _run_job(job: Job, warehouse: Warehouse, options: argparse.Namespace) -> Non
     if not job.takes("run"):
         job.function(**arguments)
         return
-    checkpoint = options.checkpoint or warehouse.checkpoint(options.command)
+    # A run into other tables than the usual ones has a progress of its own.
+    chosen = [given[name] for name, default in job.writes.items() if given[name] != default]
+    checkpoint = options.checkpoint or warehouse.checkpoint("+".join([options.command, *chosen]))
     started = job.function(**arguments, run=StreamRun(checkpoint, options.continuous))
     wait_for(*(started if isinstance(started, list) else [started]))
 

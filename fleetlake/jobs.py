@@ -55,7 +55,7 @@ JOBS = {
     "silver": Job(silver.rebuild_silver, {"silver": names.SILVER}, _BRONZE),
     "gold": Job(gold.rebuild_gold, {"gold": names.GOLD}, _SILVER),
     "quarantine": Job(silver.quarantine_rejects, {"quarantine": names.QUARANTINE}, _BRONZE),
-    "silver-merge": Job(silver.merge_into_silver, {"silver": names.SILVER}, _BRONZE),
+    "silver-merge": Job(silver.start_silver_merge, {"silver": names.SILVER}),
     "silver-compact": Job(silver.compact_silver, {"target": names.SILVER_BY_DAY}, _SILVER),
     "silver-feed": Job(silver_feed.start_silver_feed, {"target": names.SILVER_FEED}),
     "daily-gold": Job(gold.build_daily_gold, {"gold": names.DAILY_GOLD}, _SILVER),

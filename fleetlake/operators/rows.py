@@ -63,6 +63,11 @@ def having_keys(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return _join_on_keys(frame, other, keys, "left_semi")
 
 
+def of_same_buses(frame: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows of ``frame`` whose bus occurs in ``other``, however often."""
+    return frame.join(other.select("bus_id").distinct(), "bus_id", "left_semi")
+
+
 def lacking_keys(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``frame`` whose key does not occur in ``other``."""
     return _join_on_keys(frame, other, keys, "left_anti")

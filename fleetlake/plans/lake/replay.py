@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.errors import SetupError
 from fleetlake.operators.payloads import encoded_message
 from fleetlake.operators.rows import distinct_events
 from fleetlake.schemas import EVENT_COLUMNS
@@ -24,6 +25,8 @@ def export_messages(silver: Source, folder: str) -> None:
 
 def publish_messages(silver: Source, topic: KafkaTopic) -> None:
     """Send the messages to a Kafka topic, to replay the history through the live jobs."""
+    if not isinstance(topic, KafkaTopic):
+        raise SetupError("messages can only be published to Kafka; export them to get files")
     topic.publish(replay_messages(silver.read()))
 
 

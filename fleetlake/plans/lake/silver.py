@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import names
 from fleetlake.functions.clock import utc_date
@@ -11,11 +12,12 @@ from fleetlake.functions.jsontext import utf8_text
 from fleetlake.functions.rules import LAKE_CHECKED, lake_reject_reason
 from fleetlake.operators.payloads import decode, valid_events
 from fleetlake.operators.rows import first_per_key, not_yet_stored
-from fleetlake.schemas import ARRIVAL_ORDER, EVENT_COLUMNS, RECORD_ID, TOPIC_NAME
-from fleetlake.scratch import materialize
+from fleetlake.schemas import ARRIVAL_ORDER, EVENT_COLUMNS, RECORD_ID, SILVER_EVENT, TOPIC_NAME
+from fleetlake.sinks.stage import Stage
 from fleetlake.sinks.tables import Table, Warehouse, laid_out
-from fleetlake.sources import Source
+from fleetlake.sources import Source, Topic
 from fleetlake.sources.dataset import Dataset, Location
+from fleetlake.streaming.run import StreamRun, wait_for
 
 
 def stamped(events: DataFrame, processed_at: datetime | None = None) -> DataFrame:
@@ -60,18 +62,29 @@ def quarantine_rejects(bronze: Source, quarantine: Table) -> None:
     quarantine.replace(rejected_records(bronze.read()))
 
 
-def merge_into_silver(bronze: Source, silver: Table) -> datetime:
-    """Append the valid events whose ids ``silver`` lacks; return the instant stamped on them.
+def start_silver_merge(
+    topic: Topic, silver: Table, run: StreamRun, processed_at: datetime | None = None
+) -> StreamingQuery:
+    """Append to ``silver`` the valid events of new records, unless it has their ids already.
 
-    Stored rows are never rewritten, and whatever a failed run did append is found by the next.
+    The checkpoint only saves reading old records again. Stored rows are never rewritten, and
+    whatever a failed or repeated run did append is found by the next.
     """
-    processed_at = datetime.now(UTC)
-    arrived = materialize(first_arrivals(valid_events(bronze.read())).select(*EVENT_COLUMNS))
-    unseen = not_yet_stored(arrived, silver.read(), ["event_id"])
-    # These two columns only reach a table that compact_silver has laid out.
-    layout = {"event_date": utc_date("event_ts"), "copies": F.lit(1)}
-    silver.append(stamped(unseen, processed_at).withColumns(layout))
-    return processed_at
+    if silver.has_rows():
+        stored = silver.read()
+        silver.create(stored.schema.toDDL(), "event_date" if "copies" in stored.columns else None)
+    else:
+        silver.create(SILVER_EVENT)
+
+    def write(events: DataFrame, stage: Stage) -> None:
+        arrived = stage.once("events", first_arrivals(events).select(*EVENT_COLUMNS))
+        unseen = not_yet_stored(arrived, silver.read(), ["event_id"])
+        # These two columns only reach a table that compact_silver has laid out.
+        layout = {"event_date": utc_date("event_ts"), "copies": F.lit(1)}
+        silver.append(stamped(unseen, processed_at).withColumns(layout))
+
+    valid = valid_events(topic.stream()).select(*EVENT_COLUMNS, *ARRIVAL_ORDER)
+    return run.for_each_batch(valid, write)
 
 
 def compact_silver(silver: Source, target: Table) -> None:
@@ -101,9 +114,11 @@ def silver_rejects(spark: SparkSession, location: Location) -> DataFrame:
 
 def silver_incremental_merge(spark: SparkSession, location: Location) -> DataFrame:
     """A copy of the stored history after the topic's new events have been merged into it."""
-    data, silver = Dataset(spark, location), Warehouse.temporary(spark).table(names.SILVER)
+    data, warehouse = Dataset(spark, location), Warehouse.temporary(spark)
+    silver = warehouse.table(names.SILVER)
     silver.replace(data.events)
-    merged_at = merge_into_silver(data.topic, silver)
+    run, merged_at = StreamRun(warehouse.checkpoint("silver-merge")), datetime.now(UTC)
+    wait_for(start_silver_merge(data.topic, silver, run, merged_at))
     is_new = F.col("processed_at").eqNullSafe(merged_at)
     return silver.read().select(*EVENT_COLUMNS, is_new.alias("is_new"))
 

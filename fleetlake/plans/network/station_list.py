@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.errors import SetupError
 from fleetlake.functions.rules import OFF_ROUTE, is_labelled
 from fleetlake.operators.stations import label_events, route_keys
 from fleetlake.sinks.tables import Table
@@ -16,7 +17,7 @@ def store_stations(stations: DataFrame, target: Table) -> None:
     """Replace ``target`` by the station list, unless that would duplicate or lose every event."""
     rows, numbers = stations.agg(F.count("*"), F.count_distinct("station_no")).first()
     if not rows or numbers < rows:
-        raise ValueError(f"the list has {rows} stations but {numbers} distinct station numbers")
+        raise SetupError(f"the list has {rows} stations but {numbers} distinct station numbers")
     target.replace(stations)
 
 

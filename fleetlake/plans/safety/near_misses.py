@@ -1,15 +1,15 @@
 """Hard braking with another bus close by.
 
 A larger fleet crowds the same streets, so pairing every brake with everything in reach would grow
-with the square of the traffic. Two exact steps avoid that. Of the many events on one spot, only
-the few that could ever be chosen are kept. And the search starts with a small radius in crowded
-data, widening only for the brakes that have found nothing yet.
+with the square of the traffic. In crowded data, two exact steps avoid that. Of the many events on
+one spot, only the few that could ever be chosen are kept. And the search starts with a small
+radius, widening only for the brakes that have found nothing yet.
 """
 
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import period_no, plus_seconds, seconds_between
@@ -33,13 +33,16 @@ _WIDENING = 8
 def find_near_misses(events: DataFrame, crowd: int = CANDIDATES_PER_CELL) -> DataFrame:
     """Each hard-braking event with the nearest event of another bus within 5 seconds and 50 m.
 
-    ``crowd`` is how many candidates a cell may hold before narrower searches are worth their
-    passes. It has no effect on the result.
+    ``crowd`` is how many events may share a cell before thinning them and searching in several
+    passes is worth its cost. It has no effect on the result.
     """
     columns = ("bus_id", "event_ts", "lat", "lon")
-    candidates = materialize(_contenders(distinct_events(events, *columns)))
     brakes = distinct_events(events.where(brakes_harshly()), *columns)
+    candidates = _as_candidates(events.select("event_id", *columns))
+    if _crowding(candidates).usual <= crowd:
+        return _search(brakes, candidates, NEAR_M)
 
+    candidates = materialize(_as_candidates(_contenders(distinct_events(events, *columns))))
     found = []
     for radius_m in _narrower_radii(candidates, crowd):
         brakes = materialize(brakes)
@@ -79,15 +82,32 @@ def _contenders(events: DataFrame) -> DataFrame:
         is_second = event_id.eqNullSafe(F.min(bid).over(so_far))
         marked = marked.withColumn("leader", F.min(F.struct("event_id", "bus_id")).over(earlier))
         marked = marked.withColumn("contends", F.col("contends") | leads | is_second)
+    return marked.where("contends").select(*events.columns)
+
+
+def _as_candidates(events: DataFrame) -> DataFrame:
     others = [F.col(name).alias(f"other_{name}") for name in events.columns]
-    return marked.where("contends").select("block", *others)
+    return events.select(period_no("event_ts", _BLOCK_SECONDS).alias("block"), *others)
+
+
+def _crowding(candidates: DataFrame) -> Row:
+    """How many share a cell and block with the ``usual`` candidate, and in the ``fullest`` one."""
+    cell = cell_of("other_lat", "other_lon", NEAR_M * _CELL_RADII)
+    size = F.col("count").cast("double")
+    return (
+        candidates.groupBy("block", cell)
+        .count()
+        .agg(
+            F.zeroifnull(F.sum(size * size) / F.sum(size)).alias("usual"),
+            F.zeroifnull(F.max(size)).alias("fullest"),
+        )
+        .first()
+    )
 
 
 def _narrower_radii(candidates: DataFrame, crowd: int) -> list[float]:
     """The radii to try before the full one, smallest first; none unless some cell is crowded."""
-    cell = cell_of("other_lat", "other_lon", NEAR_M * _CELL_RADII)
-    fullest = candidates.groupBy("block", cell).count().agg(F.max("count")).first()[0] or 0
-    passes = math.ceil(math.log(max(fullest / crowd, 1), _WIDENING))
+    passes = math.ceil(math.log(max(_crowding(candidates).fullest / crowd, 1), _WIDENING))
     return [NEAR_M / _WIDENING**step for step in range(passes, 0, -1)]
 
 

@@ -47,10 +47,11 @@ def last_written(rows: DataFrame) -> DataFrame:
 
 
 def seed_status(snapshot: Source, target: Table) -> None:
-    """Load ``schemas.STATUS`` rows from the store that served them so far into a new table."""
+    """Load the status rows of the store that served them so far. Stored rows stay."""
+    table, rows = open_status(target), status_rows(snapshot.read())
     if target.has_rows():
-        raise ValueError(f"{target.name} is not empty")
-    open_status(target).append(status_rows(snapshot.read()))
+        rows = rows.join(table.stored_beside(rows), list(STATUS_KEY), "left_anti")
+    table.append(rows)
 
 
 def history_as_status(events: DataFrame, stations: DataFrame) -> DataFrame:
@@ -82,10 +83,13 @@ def find_drift(status: DataFrame, events: DataFrame, stations: DataFrame) -> Dat
         F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in compared
     ]
     pairs = history_as_status(events, stations).join(stored, list(STATUS_KEY))
-    pairs = pairs.withColumn("differing", F.concat_ws(",", *differences))
+    # Regrouping by a key of its own leaves Spark free to split a hot key of the join.
+    pairs = pairs.withColumns(
+        {"key": F.struct(*STATUS_KEY), "differing": F.concat_ws(",", *differences)}
+    )
     differs = F.col("differing") != ""
     return (
-        first_per_key(pairs, STATUS_KEY, [differs, *_last_ingested()])
+        first_per_key(pairs, ["key"], [differs, *_last_ingested()])
         .where(differs)
         .select(
             *STATUS_KEY,

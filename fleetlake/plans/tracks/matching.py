@@ -102,7 +102,7 @@ def _sequences(observed: DataFrame) -> DataFrame:
         return distance(other, fix) > 2 * REACH_M + seconds * FASTEST_M_PER_S
 
     # With a neighbour on one side only, the position that is near no road is the wrong one.
-    from_before, to_after = out_of_reach(before), out_of_reach(after)
+    from_before, to_after = F.col("from_before"), F.col("to_after")
     is_jump = F.coalesce(
         from_before & to_after, (from_before | to_after) & F.col("roads").isNull(), F.lit(False)
     )
@@ -116,6 +116,7 @@ def _sequences(observed: DataFrame) -> DataFrame:
         .withColumn("is_copy", F.lag("event_id").over(in_order).eqNullSafe(F.col("event_id")))
         .where(~F.col("is_copy"))
         .withColumns({"before": F.lag(fix).over(in_order), "after": F.lead(fix).over(in_order)})
+        .withColumns({"from_before": out_of_reach(before), "to_after": out_of_reach(after)})
         .withColumn("is_jump", is_jump)
         .withColumn("trusted", trusted)
         .withColumns({"opens": opens, "left_from": F.lag(position).over(in_order)})

@@ -18,9 +18,9 @@ def road_segments(stations: DataFrame) -> DataFrame:
 
     A route runs through each station's approach points as listed, then its own point, and closes
     into a loop. ``start_m`` is the distance along the loop, which is ``loop_m`` long. A station
-    without a route is a ``line`` of its own.
+    without a route is a ``line`` of its own, unless it is numbered between two of one route.
     """
-    lines = stations.select(
+    lines = _with_implied_routes(stations).select(
         "station_no",
         F.col("route_id").isNotNull().alias("is_loop"),
         F.when(F.col("route_id").isNull(), F.col("station_no"))
@@ -108,3 +108,14 @@ def nearby_roads(positions: DataFrame, stations: DataFrame, reach_m: float) -> D
         .groupBy("lat", "lon")
         .agg(F.sort_array(F.collect_list("road")).alias("roads"))
     )
+
+
+def _with_implied_routes(stations: DataFrame) -> DataFrame:
+    before, after = (
+        stations.select(F.col("station_no") + step, "route_id").toDF("station_no", "implied")
+        for step in (1, -1)
+    )
+    enclosed = before.join(after, ["station_no", "implied"])
+    return stations.join(enclosed, "station_no", "left").withColumn(
+        "route_id", F.coalesce("route_id", "implied")
+    )

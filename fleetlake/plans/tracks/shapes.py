@@ -17,7 +17,6 @@ from fleetlake.sources.dataset import Dataset, Location
 
 TRIP_GAP_SECONDS = 120
 LEAST_STATION_TRIPS = 10
-LEAST_POINT_TRIPS = 3
 LONGEST_APPROACH_M = 3000
 
 # The share of a station's trips that adds a point, and the smaller one that keeps a listed point.
@@ -116,7 +115,9 @@ def _learn_points(sightings: DataFrame, stations: DataFrame) -> DataFrame:
     point, is_exact, share = F.col("point"), F.col("is_exact"), F.col("trips") / F.col("trip_count")
     is_listed = is_exact & F.array_contains("route_keys", _key(point))
     is_far = _distance(F.struct("lat", "lon"), point) > LONGEST_APPROACH_M
-    is_credible = (F.col("trips") >= LEAST_POINT_TRIPS) & ~is_far.eqNullSafe(True)
+    # A new point must reach its share with a standard error to spare, which few trips cannot.
+    sure_share = share - F.sqrt("trips") / F.col("trip_count")
+    is_credible = (sure_share >= ADD_SHARE) & ~is_far.eqNullSafe(True)
     confirmed = F.filter(all_points(), lambda listed: _distance(listed, point) <= CONFIRMING_M)
     # The greater of two sites is the stronger: an exact position before any pool, then by trips.
     site = F.struct("is_exact", "trips", "point", "seconds_left")
@@ -125,7 +126,7 @@ def _learn_points(sightings: DataFrame, stations: DataFrame) -> DataFrame:
         .unionByName(_sites(sightings, is_exact=False))
         .join(stations.withColumn("route_keys", route_keys()), "station_no")
         .where(F.col("trip_count") >= LEAST_STATION_TRIPS)
-        .where((is_listed & (share >= KEEP_SHARE)) | (is_credible & (share >= ADD_SHARE)))
+        .where((is_listed & (share >= KEEP_SHARE)) | is_credible)
         .withColumn("point", F.coalesce(F.when(~is_exact, F.get(confirmed, 0)), point))
         .groupBy("station_no", position_key().alias("own_key"))
         .agg(

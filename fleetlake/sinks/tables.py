@@ -3,11 +3,13 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetlake.errors import SetupError
 from fleetlake.scratch import StoragePath, scratch_folder
 
 FILE_FORMATS = ("parquet", "orc")
@@ -29,9 +31,9 @@ class Table:
 
     def __post_init__(self) -> None:
         if "." not in self.name:
-            raise ValueError(f"table name {self.name!r} needs a namespace")
+            raise SetupError(f"table name {self.name!r} needs a namespace")
         if not self.transactional and not self.location:
-            raise ValueError(f"the {self.format} table {self.name} needs a location")
+            raise SetupError(f"the {self.format} table {self.name} needs a location")
 
     @property
     def transactional(self) -> bool:
@@ -39,18 +41,16 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now, including those that other sessions have written."""
-        if not self.transactional and not self.spark.catalog.tableExists(self.name):
-            return self.spark.read.load(self.location, self.format)
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        if self.spark.catalog.tableExists(self.name):
+            self.spark.catalog.refreshTable(self.name)
+            return self.spark.table(self.name)
+        if self.transactional or not StoragePath(self.spark, self.location).exists():
+            raise SetupError(f"there is no table {self.name} yet; run the job that keeps it first")
+        return self.spark.read.load(self.location, self.format)
 
     def has_rows(self) -> bool:
         """Whether the table exists and is not empty."""
-        if self.transactional:
-            exists = self.spark.catalog.tableExists(self.name)
-        else:
-            exists = bool(StoragePath(self.spark, f"{self.location}/[!_.]*").matches())
-        return exists and not self.read().isEmpty()
+        return self._was_written() and not self.read().isEmpty()
 
     def stream(self) -> DataFrame:
         """The rows of an append-only table, from its first, and then those that are added."""
@@ -72,7 +72,13 @@ class Table:
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING {self.format} "
             f"{layout} {location}"
         )
-        if partition and not self.transactional:
+        if self.transactional:
+            return
+        if StoragePath(self.spark, f"{self.location}/_temporary").exists():
+            # A killed append leaves finished tasks behind, and the next commit publishes them with
+            # its own. An empty append does that now, before anything checks which rows are missing.
+            self.append(self.spark.table(self.name).limit(0))
+        if partition:
             self.spark.catalog.recoverPartitions(self.name)
 
     def replace(self, rows: DataFrame, partition: str | None = None) -> None:
@@ -82,6 +88,7 @@ class Table:
         if self.location:
             writer = writer.option("path", self._qualified_location())
         if not self.transactional:
+            self._check_not_read_by(rows)
             writer = writer.option("partitionOverwriteMode", "static")
         writer.saveAsTable(self.name, partitionBy=partition)
 
@@ -119,6 +126,19 @@ class Table:
             nothing=self.spark.createDataFrame([], schema).limit(0),
         )
 
+    def _was_written(self) -> bool:
+        if self.transactional:
+            return self.spark.catalog.tableExists(self.name)
+        return bool(StoragePath(self.spark, f"{self.location}/[!_.]*").matches())
+
+    def _check_not_read_by(self, rows: DataFrame) -> None:
+        """Spark empties the folder before it computes the new rows, which would lose them all."""
+        if not self._was_written():
+            return
+        folder = _without_scheme(self._qualified_location()) + "/"
+        if any(_without_scheme(unquote(file)).startswith(folder) for file in rows.inputFiles()):
+            raise SetupError(f"{self.name} cannot be replaced by rows that are read from it")
+
     def _aligned(self, rows: DataFrame) -> DataFrame:
         return conformed(rows, self.spark.table(self.name).schema)
 
@@ -176,6 +196,10 @@ def in_partitions(rows: DataFrame, partition: str, values: Sequence[str]) -> Col
     return F.expr(f"{partition} IN ({literals})") if values else F.lit(False)
 
 
+def _without_scheme(address: str) -> str:
+    return address.partition(":")[2].lstrip("/")
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

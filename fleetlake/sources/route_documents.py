@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.errors import SetupError
 from fleetlake.functions.jsontext import array_items, number_value, parse_whole, string_value
 from fleetlake.operators.rows import computed_once
 
@@ -49,7 +50,7 @@ def read_station_file(spark: SparkSession, path: str) -> DataFrame:
     )
     readable = readable_documents(documents)
     if readable.count() != 1:
-        raise ValueError(f"{path} is not one file that holds a complete JSON array of stations")
+        raise SetupError(f"{path} is not one file that holds a complete JSON array of stations")
     return document_stations(readable).drop("doc_id")
 
 

@@ -8,7 +8,7 @@ from fleetlake import names
 from fleetlake.functions.clock import HOUR, period_no, plus_seconds, utc_date
 from fleetlake.functions.rules import HARSH_BRAKE, OVERSPEED, is_labelled
 from fleetlake.operators.live import is_timely, live_events
-from fleetlake.operators.rows import having_keys, time_range
+from fleetlake.operators.rows import of_same_buses, time_range
 from fleetlake.operators.spans import BEFORE, surroundings
 from fleetlake.schemas import RECORD_ID
 from fleetlake.sinks.keyed import KeyedTable
@@ -80,7 +80,7 @@ def start_brake_pattern(
             F.col("event_hour").between(period_no(start, HOUR), period_no(end, HOUR))
             & F.col("event_ts").between(start, end)
         )
-        found = brakes_after_overspeed(having_keys(nearby, incidents, ["bus_id"]))
+        found = brakes_after_overspeed(of_same_buses(nearby, incidents))
         matches.upsert(found.where(F.col("brake_ts") >= first), stage)
 
     incidents = (

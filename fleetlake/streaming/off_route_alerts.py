@@ -9,7 +9,7 @@ from fleetlake.functions.clock import DAY, HOUR, period_no
 from fleetlake.functions.rules import OFF_ROUTE, is_labelled
 from fleetlake.operators.live import live_events
 from fleetlake.operators.ordered import Ordering, evened_out, with_running
-from fleetlake.operators.rows import having_keys, lacking_keys, time_range, top_per_key
+from fleetlake.operators.rows import lacking_keys, of_same_buses, time_range, top_per_key
 from fleetlake.schemas import ARRIVAL_ORDER, RECORD_ID
 from fleetlake.sinks.keyed import KeyedTable
 from fleetlake.sinks.stage import Stage
@@ -58,7 +58,7 @@ def start_off_route_alerts(
                 (F.col(partition) >= period_no(horizon, seconds))
                 & (F.col("cleared_ts").isNull() | (F.col("cleared_ts") >= horizon))
             )
-            return stage.once(table.table.name, having_keys(uncleared, records, ["bus_id"]))
+            return stage.once(table.table.name, of_same_buses(uncleared, records))
 
         known = affected(history, "cleared_hour", HOUR)
         together = lacking_keys(known, records, RECORD_ID).select(*_RECORD).unionByName(records)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fleetlake.errors import SetupError
 from fleetlake.scratch import StoragePath
 from fleetlake.sinks.stage import Stage
 from fleetlake.sinks.tables import Table
@@ -56,7 +57,7 @@ class StreamRun:
         for table in tables:
             has_run = StoragePath(table.spark, f"{self.checkpoint}/offsets/*").matches()
             if not has_run and table.has_rows():
-                raise ValueError(
+                raise SetupError(
                     f"{table.name} already holds rows but {self.checkpoint} is new; "
                     "resume from the table's own checkpoint or choose an empty table"
                 )

@@ -8,7 +8,7 @@ from fleetlake import names
 from fleetlake.functions.clock import plus_seconds, utc_date
 from fleetlake.operators.chains import chains, merge_spans
 from fleetlake.operators.payloads import decode
-from fleetlake.operators.rows import having_keys, time_range
+from fleetlake.operators.rows import of_same_buses, time_range
 from fleetlake.sinks.keyed import KeyedTable
 from fleetlake.sinks.stage import Stage
 from fleetlake.sinks.tables import Table, Warehouse
@@ -41,7 +41,7 @@ def start_bus_sessions(topic: Topic, target: Table, run: StreamRun) -> Streaming
         recent = sessions.read().where(
             (F.col("end_date") >= utc_date(horizon)) & (F.col("end_ts") >= horizon)
         )
-        stored = stage.once("stored", having_keys(recent, arrived, ["bus_id"]).drop("end_date"))
+        stored = stage.once("stored", of_same_buses(recent, arrived).drop("end_date"))
         merged = merge_spans(
             stored.unionByName(arrived), ["bus_id"], SESSION_GAP_SECONDS, ["record_count"]
         )

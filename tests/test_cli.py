@@ -16,10 +16,13 @@ from tests.compare import assert_same_rows
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    """Commands join the test session, under table names that no other test has used."""
-    own = {"prefix": f"cli_{uuid.uuid4().hex}_"}
+    """Commands join the test session, but like new processes find no table in its catalog."""
+
+    def unregistered(_, root, *__):
+        return Warehouse(spark, root, prefix=f"cli_{uuid.uuid4().hex}_")
+
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
-    monkeypatch.setattr(cli, "Warehouse", lambda _, root, *__: Warehouse(spark, root, **own))
+    monkeypatch.setattr(cli, "Warehouse", unregistered)
 
 
 def test_the_layers_run_one_after_another_from_a_station_file(spark, tmp_path):
@@ -55,9 +58,31 @@ def test_later_jobs_and_reports_need_nothing_but_the_warehouse(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/latest_status").select("speed_kmh"), [(20.0,)])
 
 
+def test_the_lake_jobs_pick_up_the_tables_of_earlier_runs(spark, tmp_path):
+    data = add_to_dataset(tmp_path, stations=[station(0)])
+    lake, topic = ["--warehouse", f"{data}/lake"], ["--topic", f"{data}/bus_raw_events.parquet"]
+    cli.main(["stations", *lake, "--stations", f"{data}/stations.parquet"])
+
+    def run_after_a_new_event(*commands):
+        add_to_dataset(tmp_path, bus_raw_events=[record(message(event()))])
+        for name, *more in map(str.split, commands):
+            cli.main([name, *lake, *more, *(topic if cli.JOBS[name].takes("topic") else [])])
+
+    for _ in range(2):
+        run_after_a_new_event("refresh", "silver-compact", "sketches", "daily-gold")
+    run_after_a_new_event("silver-merge", f"silver-merge --silver {names.SILVER_BY_DAY}")
+    for table in ("bus_events", "bus_events_by_day"):
+        assert spark.read.parquet(f"{data}/lake/silver/{table}").count() == 3
+
+
+def test_a_missing_table_is_named(tmp_path):
+    with pytest.raises(SystemExit, match="no table .*network.stations yet"):
+        cli.main(["gold", "--warehouse", str(tmp_path)])
+
+
 def test_a_station_list_with_a_repeated_number_is_refused(tmp_path):
     data = add_to_dataset(tmp_path, stations=[station(0), station(0)])
-    with pytest.raises(ValueError, match="2 stations but 1 distinct"):
+    with pytest.raises(SystemExit, match="2 stations but 1 distinct"):
         cli.main(["stations", "--warehouse", data, "--stations", f"{data}/stations.parquet"])
 
 

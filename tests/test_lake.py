@@ -1,5 +1,6 @@
 """Batch jobs can be run again, and touch no more than they must."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -12,8 +13,9 @@ from fleetlake.plans.serving.status import backfill_status, seed_status
 from fleetlake.schemas import STATUS_COLUMNS
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources.dataset import Dataset
+from fleetlake.streaming.run import StreamRun, wait_for
 from tests.awkward import write_awkward_dataset
-from tests.builders import add_to_dataset, event, message, record, station
+from tests.builders import add_to_dataset, at, event, message, record, station
 from tests.compare import assert_matches_definition, assert_same_rows
 
 DAY = 86400
@@ -57,7 +59,10 @@ def test_rebuilds_leave_no_earlier_rows_behind(spark, data, warehouse, tmp_path)
 def test_merging_into_a_compacted_table_adds_each_event_once(data, warehouse):
     table = warehouse.table(names.SILVER_BY_DAY)
     silver.compact_silver(data.silver, table)
-    first, second = (silver.merge_into_silver(data.topic, table) for _ in range(2))
+    first, second = at(1), at(2)
+    for stamp in (first, second):
+        from_the_start = StreamRun(warehouse.checkpoint(f"merge-{stamp.second}"))
+        wait_for(silver.start_silver_merge(data.topic, table, from_the_start, stamp))
     events = table.read()
     assert events.count() == events.select("event_id").distinct().count()
     assert events.where(F.col("processed_at") == first).count() > 0
@@ -85,15 +90,23 @@ def test_a_daily_refresh_rewrites_only_the_days_with_new_events(spark, warehouse
     assert untouched == {"event_date=2025-03-04", "event_date=2025-03-06"}
 
 
-def test_a_second_backfill_changes_nothing(data, warehouse):
+def test_seeding_and_backfilling_again_changes_nothing(data, warehouse):
     status = warehouse.table(names.STATUS)
-    seed_status(data.status_snapshot, status)
     for _ in range(2):
+        seed_status(data.status_snapshot, status)
         backfill_status(data.silver, data.stations, status)
     stored = status.read().select(*STATUS_COLUMNS, "backfilled")
     assert_matches_definition(stored, "status_backfill", data.location)
-    with pytest.raises(ValueError, match="not empty"):
-        seed_status(data.status_snapshot, status)
+
+
+def test_a_backfill_killed_before_its_commit_adds_nothing_twice(data, tmp_path):
+    warehouse = Warehouse(data.spark, str(tmp_path), prefix="killed_")
+    backfill_status(data.silver, data.stations, warehouse.table("serving.whole"))
+    # What a finished task leaves behind if its job never commits.
+    leftovers = tmp_path / "serving/rerun/_temporary/0/task_0001_m_000000"
+    shutil.copytree(tmp_path / "serving/whole", leftovers)
+    backfill_status(data.silver, data.stations, warehouse.table("serving.rerun"))
+    assert_same_rows(*(warehouse.table(f"serving.{name}").read() for name in ("rerun", "whole")))
 
 
 def test_an_export_never_replaces_an_existing_folder(data):
@@ -112,6 +125,15 @@ def test_file_tables_outlast_their_catalog(spark, tmp_path):
     assert_same_rows(second.read(), [(1, 1)])
 
 
+def test_a_table_is_not_replaced_by_its_own_rows(spark, tmp_path):
+    root = str(tmp_path / "a lake")
+    first, second = (Warehouse(spark, root, prefix=p).table("gold.t") for p in ("one_", "two_"))
+    first.replace(spark.range(3))
+    with pytest.raises(ValueError, match="read from it"):
+        second.replace(second.read())
+    assert second.read().count() == 3
+
+
 def test_a_table_needs_a_namespace_and_files_need_a_location(spark):
     with pytest.raises(ValueError, match="namespace"):
         Table(spark, "events", "/lake/events")

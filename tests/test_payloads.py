@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -11,9 +12,19 @@ from fleetlake.functions.jsontext import object_members
 from fleetlake.operators.payloads import decode, with_coercions
 from fleetlake.plans.lake.bronze import bronze_rows
 from fleetlake.plans.lake.replay import event_replay_export, replay_messages
+from fleetlake.reports import REPORTS
 from fleetlake.schemas import EVENT_COLUMNS, PAYLOAD_FIELDS
 from fleetlake.sources.dataset import Dataset
-from tests.builders import NAN, event, events_frame, record, records_frame
+from tests.builders import (
+    NAN,
+    add_to_dataset,
+    event,
+    events_frame,
+    message,
+    record,
+    records_frame,
+    station,
+)
 from tests.compare import assert_same_rows, rows_of
 
 NOON = datetime(2025, 3, 9, 12, 0, 1, tzinfo=UTC)
@@ -137,6 +148,57 @@ def test_anything_but_one_complete_object_has_no_fields(spark):
     assert empty["is_object"]
 
 
+def damaged(rng, text):
+    """The text with a few characters inserted, replaced or cut out."""
+    for _ in range(rng.randint(1, 2)):
+        place = rng.randrange(len(text))
+        filler = rng.choice([*'"\\{}[]:,.-+0e \t\n\x01é', "", "", "null", "NaN", "\\u00"])
+        text = text[:place] + filler + text[place + rng.choice([0, 1, 1, 5]) :]
+    return text
+
+
+def read_by_python(text):
+    """Whether the text is an object, then its id, its three integers and its four numbers."""
+    try:
+        payload = json.loads(text)
+    except ValueError:
+        payload = None
+    fields = payload if isinstance(payload, dict) else {}
+    event_id, *values = (fields.get(name) for name in EVENT_COLUMNS[:8])
+    return (
+        isinstance(payload, dict),
+        str(event_id) if type(event_id) in (str, int) else None,
+        *(v if type(v) is int and -(2**31) <= v < 2**31 else None for v in values[:3]),
+        *(float(v) if type(v) in (int, float) or v == "NaN" else None for v in values[3:]),
+    )
+
+
+def test_randomly_damaged_messages_are_read_as_python_reads_them(spark):
+    rng = random.Random(14)
+    intact = message(event(bus_id=123456789), door={"open": [1, "x"]})
+    payloads = [damaged(rng, intact) for _ in range(20_000)]
+    rows = in_order(decode(records_of(spark, payloads)))
+    for text, row in zip(payloads, rows):
+        found = tuple(row[name] for name in ("is_object", *EVENT_COLUMNS[:8]))
+        assert repr(found) == repr(read_by_python(text)), text
+
+
+@pytest.mark.parametrize("name", ["realtime_monitor", "gold_daily_refresh", "lateness_profile"])
+def test_extreme_but_well_formed_values_stop_no_job(spark, tmp_path, name):
+    extremes = [
+        {"timestamp": "0001-01-02T00:00:00+14:00"},
+        {"timestamp": "9999-12-31T23:59:59.999999-12:00"},
+        {"speed_kmh": 1.7e308, "acceleration_ms2": -1.7e308},
+        {"lat": 1e300, "lon": 5e-324},
+        {"event_id": "\ud800"},
+        {"note": "\\" * 200_000},
+    ]
+    payloads = [message(event(), **fields) for fields in extremes]
+    payloads.append('{"lat": ' + "[" * 5000 + "]" * 5000 + "}")
+    tables = {"bus_raw_events": map(record, payloads), "bus_events": [], "stations": [station(0)]}
+    assert REPORTS[name](spark, add_to_dataset(tmp_path, **tables)).toArrow().num_rows
+
+
 def test_bronze_keeps_text_as_it_is_and_other_bytes_in_hex(spark):
     rows = in_order(bronze_rows(records_of(spark, [None, "", " Ñ\n", b"\xff\x00"])))
     assert [row["msg_value"] for row in rows] == [None, "", " Ñ\n", "0xFF00"]

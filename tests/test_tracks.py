@@ -178,6 +178,15 @@ def test_matching_tells_drift_and_jumps_from_a_detour(spark):
     assert {int(r["event_id"]): (r["match_type"], r["matched_station"]) for r in found} == truth
 
 
+def test_matching_follows_a_route_through_a_station_that_names_none(spark):
+    points, stations = two_way_street()
+    stations[1]["route_id"] = None
+    rows = [event(5 * n, event_id=str(n), next_station=None, **points[n]) for n in range(39)]
+    matched = match_tracks(events_frame(spark, rows), stations_frame(spark, stations))
+    on_approach = matched.where(F.col("event_id").cast("int").between(10, 18))
+    assert_same_rows(on_approach.select("match_type", "matched_station"), [("ON_ROUTE", 1)] * 9)
+
+
 def test_matching_recovers_withheld_stations_in_the_sample(spark, sample_dir):
     data = Dataset(spark, sample_dir)
     labelled = {row["event_id"]: row for row in rows_of(label_events(data.events, data.stations))}
