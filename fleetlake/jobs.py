@@ -20,6 +20,7 @@ from fleetlake.streaming import (
     route_activity,
     sessions,
     silver_feed,
+    store_feed,
 )
 
 
@@ -46,6 +47,7 @@ class Job:
 _BRONZE = {"bronze": Input(names.BRONZE, schemas.TOPIC_RECORD)}
 _SILVER = {"silver": Input(names.SILVER, schemas.SILVER_EVENT)}
 _SNAPSHOT = {"snapshot": Input(None, schemas.STATUS)}
+_SERVED = {"status": names.STATUS, "metrics": names.WINDOW_METRICS}
 
 JOBS = {
     "stations": Job(station_list.store_stations, {"target": names.STATIONS}),
@@ -64,9 +66,8 @@ JOBS = {
     "export": Job(replay.export_messages, reads=_SILVER),
     "publish": Job(replay.publish_messages, reads=_SILVER),
     # The serving tables.
-    "monitor": Job(
-        monitor.start_monitor, {"status": names.STATUS, "metrics": names.WINDOW_METRICS}
-    ),
+    "monitor": Job(monitor.start_monitor, _SERVED),
+    "store-feed": Job(store_feed.start_store_feed, _SERVED),
     "status": Job(monitor.start_status, {"target": names.STATUS}),
     "window-metrics": Job(monitor.start_window_metrics, {"target": names.WINDOW_METRICS}),
     "status-seed": Job(status.seed_status, {"target": names.STATUS}, _SNAPSHOT),

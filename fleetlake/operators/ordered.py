@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import period_no, plus_seconds, seconds_between
+from fleetlake.operators.rows import having_keys
 
 SLICE_SECONDS = 300
 
@@ -77,13 +78,17 @@ def is_crowded(frame: DataFrame, ordering: Ordering) -> bool:
 
 
 def recut(frame: DataFrame, ordering: Ordering) -> Ordering:
-    """The same order, also cut at a fixed number of rows picked by hash.
+    """The same order, also cut at a fixed number of rows picked by hash from the fullest slices.
 
     These cuts fall thickest where the rows do, so they split even a single instant. Where they
-    fall has no effect on any result.
+    fall has no effect on what the operators below return.
     """
+    sliced, slice_key = ordering.sliced(frame), [*ordering.keys, "_slice"]
+    crowded = sliced.groupBy(slice_key).count().where(F.col("count") >= CROWDED_ROWS)
+    fullest = crowded.orderBy(F.desc("count"), *slice_key).limit(round(1 / CROWDED_SHARE))
     place = F.struct(*ordering.order)
-    picked = frame.select(place.alias("place")).orderBy(F.xxhash64("place")).limit(2**_CUT_BITS - 1)
+    places = having_keys(sliced, fullest, slice_key).select(place.alias("place"))
+    picked = places.orderBy(F.xxhash64("place")).limit(2**_CUT_BITS - 1)
     listed = picked.agg(F.sort_array(F.collect_list("place")).alias("cuts"))
     to_the_micro = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
     as_json = listed.select(F.to_json("cuts", to_the_micro)).first()[0]
@@ -101,6 +106,19 @@ def evened_out(frame: DataFrame, ordering: Ordering) -> Ordering:
     return recut(frame, ordering) if is_crowded(frame, ordering) else ordering
 
 
+def in_overlapping_slices(
+    frame: DataFrame, time: str, look_back: int, look_ahead: int = 0
+) -> DataFrame:
+    """Add ``_slice``, copying rows so that a slice sees that many seconds beyond its two ends.
+
+    ``_at_home`` is true for exactly one of each row's copies.
+    """
+    width = (look_back + look_ahead) * _SLICE_PER_OVERLAP
+    first, last = (period_no(plus_seconds(time, by), width) for by in (-look_ahead, look_back))
+    copied = frame.withColumn("_slice", F.explode(F.sequence(first, last)))
+    return copied.withColumn("_at_home", F.col("_slice") == period_no(time, width))
+
+
 def with_previous(frame: DataFrame, ordering: Ordering, *columns: str) -> DataFrame:
     """Add ``previous``: a struct of the preceding row's order columns and ``columns``, or null.
 
@@ -129,17 +147,13 @@ def with_recent_previous(
 
     That allows a single sort: each slice begins with a copy of the end of the one before.
     """
-    time, width = ordering.order[0], seconds * _SLICE_PER_OVERLAP
-    own_slice = period_no(time, width)
-    slices = F.sequence(own_slice, period_no(plus_seconds(time, seconds), width))
-    overlapping = replace(ordering, slice_no=F.explode(slices))
-    previous = F.col("previous")
+    time, previous = ordering.order[0], F.col("previous")
     is_recent = seconds_between(previous[time], time) <= seconds
-    preceding = F.lag(F.struct(*ordering.order, *columns)).over(overlapping.within_slice())
+    preceding = F.lag(F.struct(*ordering.order, *columns)).over(ordering.within_slice())
     return (
-        overlapping.sliced(frame)
+        in_overlapping_slices(frame, time, look_back=seconds)
         .withColumn("previous", preceding)
-        .where((F.col("_slice") == own_slice) & ~ordering.ties_with(previous))
+        .where(F.col("_at_home") & ~ordering.ties_with(previous))
         .select(*frame.columns, F.when(is_recent, previous).alias("previous"))
     )
 

@@ -22,7 +22,7 @@ def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters and projections will not evaluate again.
 
     Catalyst copies a projected expression into every filter that it pushes down, which would parse
-    a payload a dozen times. It does not look through a generator, even one that yields one row.
+    a document several times. It does not look through a generator, even one that yields one row.
     """
     row = F.struct(*(value.alias(name) for name, value in columns.items()))
     return frame.select("*", F.inline(F.array(row)))

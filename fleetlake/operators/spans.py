@@ -16,7 +16,7 @@ AFTER = "after"
 def surroundings(
     rows: DataFrame,
     *,
-    key: str,
+    keys: Sequence[str],
     time: str,
     seconds: int,
     is_anchor: Column,
@@ -27,7 +27,7 @@ def surroundings(
 ) -> DataFrame:
     """Summarise a key's sample rows up to ``seconds`` before and after each of its anchor rows.
 
-    Gives ``key``, ``time`` and the ``carry`` columns, which together must identify an anchor, then
+    Gives ``keys``, ``time`` and the ``carry`` columns, which together must identify an anchor, then
     ``<side>_count`` and a ``<side>_<name>`` for each of ``measures``. A measure is ``F.min``,
     ``F.max`` or ``F.sum`` with the column to apply it to. The far end of a side is included and
     the anchor's own instant is not.
@@ -53,7 +53,7 @@ def surroundings(
         rows.select("*", F.inline(F.array(*marks)))
         .where(F.col("_at").isNotNull())
         .select(
-            key,
+            *keys,
             "_at",
             "_side",
             "_is_tail",
@@ -63,7 +63,7 @@ def surroundings(
         )
     )
 
-    block = Window.partitionBy(key, "_block")
+    block = Window.partitionBy(*keys, "_block")
     head, tail = block.orderBy(F.asc("_at")), block.orderBy(F.desc("_at"))
     answers = [
         F.when(is_tail, scan(name).over(tail)).otherwise(scan(name).over(head)).alias(name)
@@ -76,9 +76,9 @@ def surroundings(
     ]
     return (
         marked.withColumn("_block", floor_div("_at", width))
-        .select(key, "_anchor.*", "_side", *answers)
+        .select(*keys, "_anchor.*", "_side", *answers)
         .where(is_probe)
-        .groupBy(key, time, *carry)
+        .groupBy(*keys, time, *carry)
         .agg(*summaries)
     )
 

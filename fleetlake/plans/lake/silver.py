@@ -10,11 +10,12 @@ from fleetlake import names
 from fleetlake.functions.clock import utc_date
 from fleetlake.functions.jsontext import utf8_text
 from fleetlake.functions.rules import LAKE_CHECKED, lake_reject_reason
+from fleetlake.operators.ordered import Ordering, is_crowded
 from fleetlake.operators.payloads import decode, valid_events
 from fleetlake.operators.rows import first_per_key, not_yet_stored
 from fleetlake.schemas import ARRIVAL_ORDER, EVENT_COLUMNS, RECORD_ID, SILVER_EVENT, TOPIC_NAME
 from fleetlake.sinks.stage import Stage
-from fleetlake.sinks.tables import Table, Warehouse, laid_out
+from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources import Source, Topic
 from fleetlake.sources.dataset import Dataset, Location
 from fleetlake.streaming.run import StreamRun, wait_for
@@ -41,15 +42,26 @@ def rejected_records(records: DataFrame) -> DataFrame:
     )
 
 
-def without_repeats(events: DataFrame) -> DataFrame:
-    """One row for each event, with its ``event_date`` and the number of ``copies`` it had."""
-    keys = ("event_id", "source_topic")
-    values = [name for name in (*EVENT_COLUMNS, "processed_at") if name not in keys]
-    unique = events.groupBy(*keys).agg(
-        *(F.first(name).alias(name) for name in values), F.count("*").alias("copies")
-    )
-    event_date = utc_date("event_ts").alias("event_date")
-    return unique.select(*EVENT_COLUMNS, "processed_at", "source_topic", "copies", event_date)
+def compacted(events: DataFrame) -> DataFrame:
+    """Each event once, with its ``event_date`` and its number of ``copies``, by day, bus and time.
+
+    One shuffle into ranges of that order both brings copies together and lays out the files. Only
+    a storm of retries, which no range could split, is collapsed in a shuffle of its own first.
+    """
+    order = ["event_date", "bus_id", "event_ts"]
+    columns = [*EVENT_COLUMNS, "processed_at", "source_topic"]
+
+    def collapsed(rows: DataFrame) -> DataFrame:
+        keys = [*order, "event_id", "source_topic"]
+        values = [F.first(name).alias(name) for name in columns if name not in keys]
+        return rows.groupBy(keys).agg(*values, F.sum("copies").alias("copies"))
+
+    copies = F.col("copies") if "copies" in events.columns else F.lit(1)
+    rows = events.withColumns({"event_date": utc_date("event_ts"), "copies": copies})
+    if is_crowded(events, Ordering.by_time(["bus_id"], ["event_ts"])):
+        rows = collapsed(rows)
+    unique = collapsed(rows.repartitionByRange(*order))
+    return unique.sortWithinPartitions(order).select(*columns, "copies", "event_date")
 
 
 def rebuild_silver(bronze: Source, silver: Table) -> None:
@@ -89,8 +101,7 @@ def start_silver_merge(
 
 def compact_silver(silver: Source, target: Table) -> None:
     """Replace ``target`` by the history without repeats: a partition a day, sorted by bus."""
-    days = laid_out(without_repeats(silver.read()), "event_date", "bus_id", "event_ts")
-    target.replace(days, partition="event_date")
+    target.replace(compacted(silver.read()), partition="event_date")
 
 
 def decode_payloads(spark: SparkSession, location: Location) -> DataFrame:

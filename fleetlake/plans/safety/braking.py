@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.numeric import if_finite, is_finite
 from fleetlake.functions.rules import HARSH_BRAKE, is_labelled
-from fleetlake.operators.rows import distinct_events
+from fleetlake.operators.ordered import in_overlapping_slices
 from fleetlake.operators.spans import surroundings
 from fleetlake.operators.stations import label_events
-from fleetlake.operators.steps import bus_steps
+from fleetlake.operators.steps import bus_steps, in_bus_order
 from fleetlake.sources.dataset import Dataset, Location
 
 CONTEXT_SECONDS = 10
@@ -36,15 +36,20 @@ def derive_speed_change(events: DataFrame) -> DataFrame:
 
 
 def speeds_around_brakes(events: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each harsh brake with the bus's top speed just before it and its lowest just after."""
+    """Each harsh brake with the bus's top speed just before it and its lowest just after.
+
+    Events are shuffled once, into slices of each bus that hold all the context of their brakes.
+    """
     labelled = label_events(events, stations, keep_unknown=True)
-    is_brake = is_labelled(HARSH_BRAKE).alias("is_brake")
+    readings = in_bus_order(labelled, "speed_kmh", is_labelled(HARSH_BRAKE).alias("is_brake")).rows
+    sliced = in_overlapping_slices(readings, "event_ts", CONTEXT_SECONDS, CONTEXT_SECONDS)
+    keys = ["bus_id", "_slice"]
     brakes = surroundings(
-        distinct_events(labelled, "bus_id", "event_ts", "speed_kmh", is_brake),
-        key="bus_id",
+        sliced.repartition(*keys).dropDuplicates([*keys, "event_id"]),
+        keys=keys,
         time="event_ts",
         seconds=CONTEXT_SECONDS,
-        is_anchor=F.col("is_brake"),
+        is_anchor=F.col("is_brake") & F.col("_at_home"),
         carry=["event_id"],
         is_sample=is_finite("speed_kmh"),
         measures={"top": (F.max, "speed_kmh"), "low": (F.min, "speed_kmh")},

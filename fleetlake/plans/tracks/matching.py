@@ -6,14 +6,17 @@ and seldom changes road. So one report beside the road is put down to drift, whi
 them is cheaper to explain as a detour.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import period_no, plus_seconds, seconds_between
+from fleetlake.functions.clock import period_no, seconds_between
 from fleetlake.functions.geo import great_circle_m
+from fleetlake.operators.ordered import SLICE_SECONDS, in_overlapping_slices
 from fleetlake.operators.sequences import first_true, map_sequences, ragged_ranges
 from fleetlake.operators.steps import in_bus_order
 from fleetlake.plans.tracks.roads import nearby_roads
@@ -25,7 +28,6 @@ ON_ROUTE_M = 5
 FASTEST_M_PER_S = 55
 
 # Tracks are matched a slice at a time, with context from the slices on either side.
-SLICE_SECONDS = 1200
 CONTEXT_SECONDS = 60
 EVENTS_PER_SEQUENCE = 1000
 
@@ -49,8 +51,9 @@ def match_tracks(events: DataFrame, stations: DataFrame) -> DataFrame:
     and JUMP if it is far away and at odds with the reports around it. On a DETOUR the bus really
     was somewhere else, and the matched columns are null.
     """
-    readings, ordering, was_crowded = in_bus_order(events, "lat", "lon", "next_station")
-    readings = readings.withColumn("part", ordering.slice_no if was_crowded else F.lit(0))
+    readings, ordering, _ = in_bus_order(events, "lat", "lon", "next_station")
+    # The same for all rows, unless a crowded stretch of time had to be cut further.
+    readings = readings.withColumn("part", ordering.slice_no - period_no("event_ts", SLICE_SECONDS))
     roads = materialize(nearby_roads(events, stations, REACH_M))
     sequences = _sequences(readings.join(roads, ["lat", "lon"], "left"))
     schema = sequences.select(*_EVENT, "is_jump", F.get("roads", 0).alias("road")).schema
@@ -86,11 +89,7 @@ def map_matching(spark: SparkSession, location: Location) -> DataFrame:
 
 def _sequences(observed: DataFrame) -> DataFrame:
     """Order events into sequences of bounded length. A jump takes over a neighbour's position."""
-    first, last = (
-        period_no(plus_seconds("event_ts", shift), SLICE_SECONDS)
-        for shift in (-CONTEXT_SECONDS, CONTEXT_SECONDS)
-    )
-    in_order = Window.partitionBy("bus_id", "slice", "part").orderBy("event_ts", "event_id")
+    in_order = Window.partitionBy("bus_id", "_slice", "part").orderBy("event_ts", "event_id")
     fix = F.struct("event_ts", "lat", "lon", "roads")
     before, after = F.col("before"), F.col("after")
 
@@ -112,7 +111,7 @@ def _sequences(observed: DataFrame) -> DataFrame:
     )
     position = F.struct("trusted.lat", "trusted.lon")
     return (
-        observed.withColumn("slice", F.explode(F.sequence(first, last)))
+        in_overlapping_slices(observed, "event_ts", CONTEXT_SECONDS, CONTEXT_SECONDS)
         .withColumn("is_copy", F.lag("event_id").over(in_order).eqNullSafe(F.col("event_id")))
         .where(~F.col("is_copy"))
         .withColumns({"before": F.lag(fix).over(in_order), "after": F.lead(fix).over(in_order)})
@@ -120,7 +119,7 @@ def _sequences(observed: DataFrame) -> DataFrame:
         .withColumn("is_jump", is_jump)
         .withColumn("trusted", trusted)
         .withColumns({"opens": opens, "left_from": F.lag(position).over(in_order)})
-        .sortWithinPartitions("bus_id", "slice", "part", "event_ts", "event_id")
+        .sortWithinPartitions("bus_id", "_slice", "part", "event_ts", "event_id")
         .select(
             *_EVENT,
             "is_jump",
@@ -128,7 +127,7 @@ def _sequences(observed: DataFrame) -> DataFrame:
             "trusted.roads",
             F.coalesce("next_station", F.lit(-1)).alias("next_station"),
             distance(F.col("left_from"), position).alias("moved_m"),
-            (F.col("slice") == period_no("event_ts", SLICE_SECONDS)).alias("reported"),
+            F.col("_at_home").alias("reported"),
         )
     )
 
@@ -166,7 +165,12 @@ def _choose_roads(events: pa.Table) -> pa.Table:
     return matched.filter(events["reported"])
 
 
-def _viterbi(opens: np.ndarray, sizes: np.ndarray, state_cost: np.ndarray, move_cost) -> np.ndarray:
+def _viterbi(
+    opens: np.ndarray,
+    sizes: np.ndarray,
+    state_cost: np.ndarray,
+    move_cost: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> np.ndarray:
     """Each event's state on its sequence's cheapest path. All sequences advance in step."""
     first_state = np.cumsum(sizes) - sizes
     starts = np.flatnonzero(opens)

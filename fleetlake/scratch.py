@@ -51,12 +51,12 @@ class StoragePath:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may go without."""
+    """The folder that the cluster names for checkpoints. Only one machine may go without."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlake-"))
     return context.getCheckpointDir()

@@ -41,7 +41,7 @@ def brakes_after_overspeed(incidents: DataFrame) -> DataFrame:
     )
     before_brakes = surroundings(
         instants,
-        key="bus_id",
+        keys=["bus_id"],
         time="event_ts",
         seconds=PATTERN_SECONDS,
         is_anchor=F.col("brakes"),

@@ -4,19 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import names
-from fleetlake.functions.clock import DAY
 from fleetlake.operators.live import CLOCK_TOLERANCE_SECONDS, is_timely, live_events
 from fleetlake.operators.payloads import decode
 from fleetlake.operators.window_metrics import METRIC_COLUMNS, window_metrics
 from fleetlake.plans.serving.windows import open_metrics
 from fleetlake.schemas import ARRIVAL_ORDER, STATUS_COLUMNS
 from fleetlake.sinks.tables import Table, Warehouse
-from fleetlake.sources import Topic
+from fleetlake.sources import TOPIC_RETENTION_SECONDS, Topic
 from fleetlake.sources.dataset import Dataset, Location
 from fleetlake.streaming.run import StreamRun, wait_for
 
-TOPIC_RETENTION_SECONDS = DAY
-
 
 def start_event_time_metrics(
     topic: Topic,

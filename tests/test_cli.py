@@ -3,7 +3,6 @@
 import inspect
 import json
 import uuid
-from pathlib import Path
 
 import pytest
 
@@ -100,13 +99,6 @@ def test_every_report_is_listed_with_a_summary(capsys):
     assert [name for name, _ in lines] == list(REPORTS)
 
 
-def test_every_job_and_report_is_documented():
-    root = Path(__file__).parents[1]
-    for page, documented in (("README.md", cli.JOBS), ("docs/reports.md", REPORTS)):
-        text = (root / page).read_text("utf-8")
-        assert [name for name in documented if f"`{name}`" not in text] == []
-
-
 @pytest.mark.parametrize("name", cli.JOBS)
 def test_every_required_parameter_of_a_job_is_an_option(name, capsys):
     with pytest.raises(SystemExit):

@@ -170,7 +170,7 @@ def test_surroundings_equal_a_scan_of_all_pairs(spark):
 
     found = surroundings(
         events_frame(spark, rows),
-        key="bus_id",
+        keys=["bus_id"],
         time="event_ts",
         seconds=10,
         is_anchor=F.col("speed_kmh") < 60,

@@ -9,9 +9,10 @@ from fleetlake import names
 from fleetlake.operators.live import live_events
 from fleetlake.operators.payloads import valid_events
 from fleetlake.plans.lake.gold import route_metrics
-from fleetlake.plans.lake.silver import compact_silver
+from fleetlake.plans.lake.silver import compact_silver, compacted
 from fleetlake.plans.network.positions import label_history
 from fleetlake.plans.quality.sensors import find_frozen_runs
+from fleetlake.plans.safety.braking import speeds_around_brakes
 from fleetlake.plans.service.fleet import summarize_days
 from fleetlake.plans.serving.status import backfill_status, newest_rows, seed_status
 from fleetlake.plans.serving.windows import arrival_metrics, history_metrics
@@ -34,7 +35,7 @@ def data(spark, sample_dir):
 
 def shuffles(frame):
     """The first key of each shuffle in the plan, from the last shuffle to the first."""
-    return re.findall(r"- Exchange hashpartitioning\((\w+)", "- " + plan_of(frame))
+    return re.findall(r"- Exchange \w+partitioning\((\w+)", "- " + plan_of(frame))
 
 
 def forbid_broadcasts(data):
@@ -80,6 +81,11 @@ def test_ordering_events_takes_no_shuffle_for_their_retries(data, report):
     assert "event_id" not in shuffles(report(data.events))
 
 
+def test_compaction_and_brake_context_shuffle_the_history_once(data):
+    assert shuffles(compacted(data.events)) == ["event_date"]
+    assert shuffles(speeds_around_brakes(data.events, data.stations)) == ["bus_id"]
+
+
 def test_a_compacted_history_is_pruned_by_day_and_not_deduplicated_again(data, sample_dir):
     table = Warehouse.temporary(data.spark).table(names.SILVER_BY_DAY)
     compact_silver(data.silver, table)

@@ -3,21 +3,25 @@
 import random
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetlake import names
 from fleetlake.jobs import JOBS
+from fleetlake.operators.window_metrics import METRIC_COLUMNS
+from fleetlake.schemas import ARRIVAL_ORDER, STATUS_COLUMNS
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources.dataset import Dataset
 from fleetlake.sources.parquet import TopicArchive
 from fleetlake.streaming.event_time import start_event_time_metrics
 from fleetlake.streaming.monitor import start_monitor, start_status
 from fleetlake.streaming.run import StreamRun, wait_for
+from fleetlake.streaming.store_feed import start_store_feed
 from tests.awkward import awkward_records, awkward_stations
 from tests.builders import add_to_dataset, at, event, message, record, station
-from tests.compare import assert_same_rows, defined_result
+from tests.compare import assert_same_rows, defined_result, rows_of
 
 # Each job, and the definitions that its tables must equal in the end.
 OUTCOMES = {
@@ -168,6 +172,34 @@ def test_totals_refuse_a_replay_from_a_new_checkpoint_and_status_takes_it(spark,
     assert_same_rows(status.read().select("event_ts", "speed_kmh"), [(at(0), 2.0)])
 
 
+class KeyValueTable:
+    """Stands in for a table of a store in which a write replaces the row of the same key."""
+
+    transactional = True
+
+    def __init__(self, columns):
+        self.columns, self.rows = columns, {}
+
+    def append(self, rows):
+        for row in rows_of(rows.select(*self.columns)):
+            values = tuple(row.values())
+            self.rows[values[:2]] = values
+
+
+def test_a_store_that_upserts_on_write_ends_up_with_the_same_tables(spark, tmp_path):
+    harness = Harness(spark, tmp_path, "store-feed", awkward_stations())
+    status, metrics = KeyValueTable(STATUS_COLUMNS), KeyValueTable(METRIC_COLUMNS)
+    records = sorted(awkward_records(random.Random(3), []), key=itemgetter(*ARRIVAL_ORDER))
+    for batch in (records[:333], records[333:]):
+        harness.publish(batch)
+        job = harness.topic, harness.data.stations, status, metrics, harness.run
+        wait_for(*start_store_feed(*job))
+    for table, definition in ((status, "live_status"), (metrics, "realtime_window_metrics")):
+        assert_same_rows(defined_result(definition, harness.data.location), table.rows.values())
+    with pytest.raises(ValueError, match="plain files"):
+        harness.drain()
+
+
 def test_bronze_refuses_a_new_checkpoint_rather_than_dropping_records(spark, tmp_path):
     harness = Harness(spark, tmp_path, "bronze")
     harness.drain([sent(0)])
