@@ -90,6 +90,7 @@ def recut(frame: DataFrame, ordering: Ordering) -> Ordering:
     places = having_keys(sliced, fullest, slice_key).select(place.alias("place"))
     picked = places.orderBy(F.xxhash64("place")).limit(2**_CUT_BITS - 1)
     listed = picked.agg(F.sort_array(F.collect_list("place")).alias("cuts"))
+    # As one JSON text, the cuts become a single constant instead of thousands of literals.
     to_the_micro = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
     as_json = listed.select(F.to_json("cuts", to_the_micro)).first()[0]
     cuts = F.from_json(F.lit(as_json), listed.schema["cuts"].dataType, to_the_micro)

@@ -12,7 +12,7 @@ from fleetlake.functions.jsontext import utf8_text
 from fleetlake.functions.rules import LAKE_CHECKED, lake_reject_reason
 from fleetlake.operators.ordered import Ordering, is_crowded
 from fleetlake.operators.payloads import decode, valid_events
-from fleetlake.operators.rows import first_per_key, not_yet_stored
+from fleetlake.operators.rows import first_per_key
 from fleetlake.schemas import ARRIVAL_ORDER, EVENT_COLUMNS, RECORD_ID, SILVER_EVENT, TOPIC_NAME
 from fleetlake.sinks.stage import Stage
 from fleetlake.sinks.tables import Table, Warehouse
@@ -89,8 +89,11 @@ def start_silver_merge(
         silver.create(SILVER_EVENT)
 
     def write(events: DataFrame, stage: Stage) -> None:
-        arrived = stage.once("events", first_arrivals(events).select(*EVENT_COLUMNS))
-        unseen = not_yet_stored(arrived, silver.read(), ["event_id"])
+        arrived = stage.once("events", events)
+        # A small batch is broadcast to the stored ids. A large one shares their shuffle by id.
+        stored_ids, ids = (rows.select("event_id").distinct() for rows in (silver.read(), arrived))
+        known = stored_ids.join(ids, "event_id", "left_semi")
+        unseen = first_arrivals(arrived).join(known, "event_id", "left_anti")
         # These two columns only reach a table that compact_silver has laid out.
         layout = {"event_date": utc_date("event_ts"), "copies": F.lit(1)}
         silver.append(stamped(unseen, processed_at).withColumns(layout))

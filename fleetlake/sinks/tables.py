@@ -44,7 +44,7 @@ class Table:
         if self.spark.catalog.tableExists(self.name):
             self.spark.catalog.refreshTable(self.name)
             return self.spark.table(self.name)
-        if self.transactional or not StoragePath(self.spark, self.location).exists():
+        if not self._was_written():
             raise SetupError(f"there is no table {self.name} yet; run the job that keeps it first")
         return self.spark.read.load(self.location, self.format)
 
@@ -104,7 +104,7 @@ class Table:
     ) -> None:
         """Replace the partitions that ``rows`` lie in. Others stay.
 
-        ``values`` may list them if all exist already, which saves searching the table for new ones.
+        ``values`` may list them, which saves searching the whole table for new ones.
         """
         if values is not None and not values:
             return
@@ -116,6 +116,9 @@ class Table:
         writer.save(self.location, self.format, "overwrite", partition)
         if values is None:
             self.spark.catalog.recoverPartitions(self.name)
+        else:
+            specs = " ".join(f"PARTITION ({partition} = {_quoted(value)})" for value in values)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
 
     def empty_partition(self, partition: str, value: str) -> None:
         """Overwrite one partition with no rows, which ``overwrite_partitions`` cannot express."""

@@ -74,6 +74,16 @@ def test_the_lake_jobs_pick_up_the_tables_of_earlier_runs(spark, tmp_path):
         assert spark.read.parquet(f"{data}/lake/silver/{table}").count() == 3
 
 
+def test_the_history_is_exported_to_files_but_published_only_to_kafka(spark, tmp_path):
+    data = add_to_dataset(tmp_path, bus_events=[event(event_id="only")] * 2)
+    source = ["--warehouse", data, "--silver", f"{data}/bus_events.parquet"]
+    cli.main(["export", *source, "--folder", f"{data}/messages"])
+    lines = spark.read.text(f"{data}/messages").collect()
+    assert [json.loads(line["value"])["event_id"] for line in lines] == ["only"]
+    with pytest.raises(SystemExit, match="only be published to Kafka"):
+        cli.main(["publish", *source, "--topic", f"{data}/messages"])
+
+
 def test_a_missing_table_is_named(tmp_path):
     with pytest.raises(SystemExit, match="no table .*network.stations yet"):
         cli.main(["gold", "--warehouse", str(tmp_path)])

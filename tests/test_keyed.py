@@ -1,5 +1,6 @@
 """Upserts give the same table on plain files as through MERGE, and rewrite little."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.sinks.keyed import KeyedTable
 from fleetlake.sinks.stage import Stage
-from fleetlake.sinks.tables import Table
+from fleetlake.sinks.tables import Table, Warehouse
 from tests.compare import assert_same_rows
 
 ROW = "day int, name string, total bigint"
@@ -50,8 +51,8 @@ class JoinedMerge:
 class Totals:
     """A keyed table, with a new stage for every write."""
 
-    def __init__(self, warehouse):
-        self._warehouse, self._batches = warehouse, 0
+    def __init__(self, warehouse, batches_done=0):
+        self._warehouse, self._batches = warehouse, batches_done
         table, schema = warehouse.table("state.totals"), f"{ROW}, part int"
         self.keyed = KeyedTable(table, schema, ["day", "name"], "part", F.col("day"))
 
@@ -97,3 +98,23 @@ def test_only_partitions_in_which_a_row_changes_are_rewritten(warehouse):
     totals.upsert([(1, "a", 10), (2, "b", 20)])
     kept = {Path(file).parent.name for file in files & set(totals.read().inputFiles())}
     assert kept == {"part=2", "part=3"}
+
+
+def test_a_new_process_restores_a_partition_that_was_lost_in_mid_swap(spark, tmp_path, monkeypatch):
+    def die_in_mid_swap(*_):
+        shutil.rmtree(tmp_path / "state/totals/part=1")
+        raise OSError("made-up failure between dropping a partition and replacing it")
+
+    warehouse = Warehouse(spark, str(tmp_path), prefix="swapped_")
+    killed = Totals(warehouse)
+    killed.upsert([(1, "a", 1), (1, "b", 2), (2, "a", 3)])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "overwrite_partitions", die_in_mid_swap)
+        killed.upsert([(1, "a", 10)], combine=added_up)
+
+    # A new process finds the files, but nothing in its catalog.
+    spark.sql(f"DROP TABLE {killed.keyed.table.name}")
+    restarted = Totals(warehouse, batches_done=1)
+    restarted.upsert([(1, "a", 10)], combine=added_up)
+    restarted.upsert([(1, "b", 20)], combine=added_up)
+    assert_same_rows(restarted.read(), [(1, "a", 11), (1, "b", 22), (2, "a", 3)])
