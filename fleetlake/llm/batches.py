@@ -13,15 +13,15 @@ _ROW_BYTES = 256
 
 
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[list[bytes]]:
-    """Consecutive runs of UTF-8 texts of about ``slice_bytes``. No text is cut; null is empty."""
-    texts = column.cast(pa.large_binary())
+    """Runs of UTF-8 texts within ``slice_bytes``. A longer text comes alone; null is empty."""
     run, size = [], 0
-    for scalar in texts:
-        run.append(scalar.as_py() or b"")
-        size += len(run[-1]) + _ROW_BYTES
-        if size >= slice_bytes:
+    for scalar in column.cast(pa.large_binary()):
+        text = scalar.as_py() or b""
+        if run and size + len(text) > slice_bytes:
             yield run
             run, size = [], 0
+        run.append(text)
+        size += len(text) + _ROW_BYTES
     if run:
         yield run
 
@@ -78,3 +78,15 @@ def changes(values: np.ndarray) -> np.ndarray:
     differs = np.ones(len(values), bool)
     differs[1:] = values[1:] != values[:-1]
     return differs
+
+
+def per_task(build: Callable[[], object]) -> Callable[[], object]:
+    """A function that calls ``build`` when a task first uses it, and then keeps the result."""
+    built = []
+
+    def get() -> object:
+        if not built:
+            built.append(build())
+        return built[0]
+
+    return get

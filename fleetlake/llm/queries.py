@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm import quality
 from fleetlake.llm.columns import whole_text
-from fleetlake.llm.corpus import Corpus
+from fleetlake.llm.corpus import Corpus, in_fold
 from fleetlake.llm.decontamination import find_leaks
+from fleetlake.llm.language_model import fit_language_model, score_documents
+from fleetlake.llm.languages import fit_prototypes, identify_languages
+from fleetlake.llm.licenses import scan_licenses
 from fleetlake.llm.minhash import MinHash
 from fleetlake.llm.near_duplicates import find_near_duplicates
 from fleetlake.llm.packing import cut_pieces, place_pieces
 from fleetlake.llm.secret_scan import BASE_RULES, find_secrets
 from fleetlake.llm.sharding import assign_shards
+from fleetlake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from fleetlake.scratch import materialize
 
 SHARDS = 40
@@ -23,6 +27,19 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return find_near_duplicates(Corpus(spark, folder).documents, MinHash(shingle_words=4))
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's strictest licence, and all its statements as ``license:start:end``."""
+    statements = F.transform("matches", lambda one: F.concat_ws(":", one.license, one.start, one.end))
+    return scan_licenses(Corpus(spark, folder).documents).select(
+        "doc_id",
+        "license",
+        "terms",
+        "dice",
+        F.size("matches").cast("bigint").alias("n_statements"),
+        F.array_join(statements, ",").alias("statements"),
+    )
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
 
@@ -61,6 +78,18 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a model that saw no label of the held-out third."""
+    corpus = Corpus(spark, folder)
+    scores = score_toxicity(corpus.documents, toxicity_model(corpus))
+    return scores.select("doc_id", _held_out_labels().alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(corpus: Corpus) -> ToxicityModel:
+    """The classifier of this corpus. A third of its labels are left over to measure it by."""
+    return fit_toxicity(corpus.documents, corpus.labels.where(~_held_out_labels()))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's ledger entry, and the verdicts of the minimal and the standard policy."""
     ledger = materialize(quality.build_ledger(Corpus(spark, folder).documents))
@@ -97,3 +126,29 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """The placed pieces of these documents, with a checksum standing in for their token ids."""
     return place_pieces(cut_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by prototypes that the held-out quarter had no part in."""
+    documents, held_out = Corpus(spark, folder).documents, in_fold(2, 4)
+    found = identify_languages(documents, fit_prototypes(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability, by models of all documents but the held-out seventh."""
+    documents, held_out = Corpus(spark, folder).documents, in_fold(2, 7)
+    model = fit_language_model(documents.where(~held_out))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def _held_out_labels() -> Column:
+    return in_fold(1, 3)

@@ -15,6 +15,8 @@ from fleetlake.llm import trigrams
 from fleetlake.llm.columns import bind, running, whole_text
 from fleetlake.scratch import materialize
 
+MASK = "[REDACTED]"
+
 _SPANS = "array<struct<start:int,rule:int,end:int,kind:string>>"
 
 
@@ -74,7 +76,7 @@ def redact_secrets(
     documents: DataFrame,
     rules: Sequence[Rule] = RULES,
     index: DataFrame | None = None,
-    mask: str = "[REDACTED]",
+    mask: str = MASK,
 ) -> DataFrame:
     """All rows and columns, with ``mask`` in ``text`` wherever ``find_secrets`` has spans.
 

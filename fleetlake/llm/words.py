@@ -67,9 +67,16 @@ class Words:
         """How many words its text has from each word on, that word included."""
         return np.repeat(self.bounds[1:], self.counts()) - np.arange(len(self.starts))
 
-    def initials(self, count: int = 8) -> np.ndarray:
+    def initials(self) -> np.ndarray:
         """Up to eight first bytes of each word as a little-endian number."""
-        return self._read(self.starts, np.minimum(self.lengths, count))
+        return self._read(self.starts, np.minimum(self.lengths, 8))
+
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of more than ``size`` bytes, up to 16, and a hash of so many first bytes."""
+        longer = np.flatnonzero(self.lengths > size)
+        starts = self.starts[longer]
+        hashes = mix(self._read(starts, min(size, 8)))
+        return longer, hashes if size <= 8 else mix(hashes ^ self._read(starts + 8, size - 8))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
@@ -84,6 +91,6 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.joined[start : start + length])
         return hashes
 
-    def _read(self, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def _read(self, starts: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
         from_each_byte = np.ndarray(len(self.joined) - 7, "<u8", self.joined, strides=(1,))
         return from_each_byte[starts] & _FIRST_BYTES[counts]
