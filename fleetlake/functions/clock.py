@@ -65,6 +65,11 @@ def parse_instant(text: ColumnOrName) -> Column:
     return zoned.try_cast("timestamp_ltz")
 
 
+def with_seconds(text: ColumnOrName) -> Column:
+    """An ISO-8601 date and time with ``:00`` added if it stops at the minutes."""
+    return F.regexp_replace(text, r"^(.{10}[T ]\d\d:\d\d)(?!:)", "$1:00")
+
+
 def format_instant(instant: ColumnOrName) -> Column:
     """ISO-8601 text in UTC as vehicles write it: six fraction digits, or none if all are zero."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")

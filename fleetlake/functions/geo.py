@@ -26,8 +26,8 @@ def position_key(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column
 
 
 def rounded_position() -> dict[str, Column]:
-    """``lat`` and ``lon`` to the 6 decimals that the serving tables show."""
-    return {axis: F.round(axis, 6) for axis in ("lat", "lon")}
+    """``lat`` and ``lon`` as the serving tables show them: the very values that are matched on."""
+    return {axis: F.coalesce(micro_degrees(axis) / 1e6, F.col(axis)) for axis in ("lat", "lon")}
 
 
 def map_cell(size_e6: int) -> dict[str, Column]:

@@ -1,5 +1,8 @@
 """Strict JSON reading on top of ``from_json`` and the variant type."""
 
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,8 +10,17 @@ from fleetlake.functions import ColumnOrName, column, let
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
 _INTEGER_TEXT = r"^[+-]?\d+\z"
-_NUMBER_TEXT = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
+_NUMBER_TEXT = r"^[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
+# A string, a number that is not in the place of a name, or all that follows an unclosed quote.
+_SCALAR_TOKEN = (
+    r'"((?:[^"\\]++|\\.)*+)"'
+    r"|((?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|NaN))(?!\s*+:)"
+    r'|"[\s\S]*'
+)
+
+# Ends the wrapper around a text. It is drawn at random so that no text can supply it.
+_END_MARK = secrets.randbits(59)
 
 
 def utf8_text(value: ColumnOrName) -> Column:
@@ -21,14 +33,15 @@ def parse_whole(text: ColumnOrName, schema: str) -> Column:
     """The parsed value, or null unless the text is exactly one JSON value that fits ``schema``.
 
     ``from_json`` on its own ignores whatever follows the first value and returns what it could
-    read of a broken one. Parsing the text as the first of two array items exposes both.
+    read of a broken one. Parsing the text as the first of two array items exposes both, and
+    the mark after the array shows that the text has not closed the wrapper itself.
     """
-    wrapped = F.concat(F.lit('{"items":['), column(text), F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items array<{schema}>, error string", _OPTIONS)
+    wrapped = F.concat(F.lit('{"items":['), column(text), F.lit(f',null],"end":{_END_MARK}}}'))
+    parsed = F.from_json(wrapped, f"items array<{schema}>, end bigint, error string", _OPTIONS)
 
     def first_item(result: Column) -> Column:
         intact = result["error"].isNull() & (F.size(result["items"]) == 2)
-        return F.when(intact, F.get(result["items"], 0))
+        return F.when(intact & (result["end"] == _END_MARK), F.get(result["items"], 0))
 
     return let(parsed, first_item)
 
@@ -83,15 +96,26 @@ def number_value(variant: Column) -> Column:
     return F.when(is_number, variant.try_cast("double"))
 
 
-def int32_value(variant: Column) -> Column:
-    """A number written without fraction or exponent that fits 32 bits."""
-    return F.when(F.schema_of_variant(variant) == "BIGINT", variant.try_cast("int"))
+def scalar_tokens(text: ColumnOrName, names: Sequence[str]) -> Column:
+    """The tokens of these members, in this order; null unless the text is one whole object.
+
+    Read as text, ``"7"`` and ``7`` would look alike, and variants refuse some valid JSON. So every
+    string first gets an apostrophe at its start, and every number becomes a string with one at its
+    end. ``token_string`` and ``token_number`` take them apart again.
+    """
+    schema = ", ".join(f"`'{name}`: string" for name in names)
+    members = parse_whole(F.regexp_replace(text, _SCALAR_TOKEN, "\"$2'$1\""), f"struct<{schema}>")
+    return let(members, lambda m: F.when(m.isNotNull(), F.array(*(m[f"'{n}"] for n in names))))
+
+
+def token_string(token: Column) -> Column:
+    return F.when(token.startswith("'"), F.substr(token, F.lit(2)))
 
 
-def integer_digits(variant: Column) -> Column:
-    """The digits of an integer. One beyond 64 bits is held as a decimal of 19 or more digits."""
-    is_integer = F.schema_of_variant(variant).rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))")
-    return F.when(is_integer, variant.try_cast("string"))
+def token_number(token: Column) -> Column:
+    """A number or bare NaN as it was written, except that the integer -0 is 0."""
+    written = F.when(token.rlike("^[-0-9N][^']*'"), F.replace(token, F.lit("'")))
+    return F.regexp_replace(written, r"^-0\z", "0")
 
 
 def spelt_int32(text: Column) -> Column:
@@ -100,5 +124,5 @@ def spelt_int32(text: Column) -> Column:
 
 
 def spelt_number(text: Column) -> Column:
-    """The number that a string spells the way JSON would."""
+    """The number that a string spells in decimal, as in "7", "-1e2", "5." or ".5"."""
     return F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double"))

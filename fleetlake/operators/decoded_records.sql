@@ -1,4 +1,4 @@
--- Every record with its fields as the lake reads them, and four as the live jobs do.
+-- Every record with its fields as the lake reads them, and five as the live jobs do.
 -- uses: topic_records, payload_members
 WITH typed AS (
     SELECT
@@ -11,18 +11,22 @@ WITH typed AS (
             ELSE try_cast(trunc(number) AS INTEGER)
         END::BIGINT AS coerced_whole,
         CASE
-            WHEN regexp_full_match(text, '[+-]?\d+(\.\d+)?([eE][+-]?\d+)?')
+            WHEN regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                 THEN try_cast(text AS DOUBLE)
             ELSE number
         END AS coerced_number,
         regexp_extract(
             text,
-            '^(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d+)?)(Z|[+-]\d\d(?::?\d\d)?)?$',
-            ['clock', 'zone']
+            '^(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?$',
+            ['clock', 'seconds', 'zone']
         ) AS iso,
         make_timestamp(epoch_us(
-            try_cast(iso['clock'] || coalesce(nullif(iso['zone'], ''), 'Z') AS TIMESTAMPTZ)
-        )) AS instant
+            try_cast(
+                iso['clock'] || coalesce(nullif(iso['seconds'], ''), ':00')
+                || coalesce(nullif(iso['zone'], ''), 'Z') AS TIMESTAMPTZ
+            )
+        )) AS coerced_instant,
+        CASE WHEN iso['seconds'] <> '' THEN coerced_instant END AS instant
     FROM payload_members
 )
 SELECT
@@ -45,7 +49,8 @@ SELECT
     max(coerced_whole) FILTER (name = 'bus_id') AS live_bus_id,
     max(coerced_whole) FILTER (name = 'driver_id') AS live_driver_id,
     max(coerced_number) FILTER (name = 'speed_kmh') AS live_speed_kmh,
-    max(coerced_number) FILTER (name = 'acceleration_ms2') AS live_acceleration_ms2
+    max(coerced_number) FILTER (name = 'acceleration_ms2') AS live_acceleration_ms2,
+    max(coerced_instant) FILTER (name = 'timestamp') AS live_event_ts
 FROM topic_records AS r
 LEFT JOIN typed USING (msg_partition, msg_offset)
 GROUP BY ALL

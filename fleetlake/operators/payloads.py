@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions import jsontext, let
-from fleetlake.functions.clock import format_instant, parse_instant
+from fleetlake.functions.clock import format_instant, parse_instant, with_seconds
 from fleetlake.functions.rules import LAKE_CHECKED, lake_reject_reason
 from fleetlake.schemas import EVENT_COLUMNS, MEASUREMENTS, PAYLOAD_FIELDS
 
@@ -34,15 +34,22 @@ def decode(records: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFr
     def event(payload: Column) -> Column:
         values = [_column_value(name, payload).alias(name) for name in columns]
         is_object = payload.isNotNull().alias("is_object")
-        return F.struct(is_object, *values, payload["coerced"].alias("_coerced"))
+        written = [payload["timestamp"].alias("_timestamp")] if "timestamp" in fields else []
+        return F.struct(is_object, *values, *written, payload["coerced"].alias("_coerced"))
 
     parsed = F.coalesce(_read_as_declared(text, fields), _read_field_by_field(text, fields))
     return records.select("*", F.inline(F.transform(F.array(parsed), event)))
 
 
 def with_coercions(decoded: DataFrame) -> DataFrame:
-    """Also accept quoted speeds and accelerations, and quoted or fractional bus and driver ids."""
-    return decoded.withColumns({name: F.coalesce(name, f"_coerced.{name}") for name in _COERCIBLE})
+    """Also accept what only the live jobs do.
+
+    That is quoted speeds and accelerations, quoted or fractional bus and driver ids, and an event
+    time without seconds.
+    """
+    coerced = {name: F.coalesce(name, f"_coerced.{name}") for name in _COERCIBLE}
+    event_ts = F.coalesce("event_ts", parse_instant(with_seconds("_timestamp")))
+    return decoded.withColumns({**coerced, "event_ts": event_ts})
 
 
 def valid_events(records: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
@@ -62,14 +69,18 @@ def _read_as_declared(text: Column, fields: Sequence[str]) -> Column:
     """The ``fields`` of an object in which each has its declared type or is absent; else null."""
 
     def accepted(payload: Column) -> Column:
-        fits = payload.isNotNull()
+        fits, typed = payload.isNotNull(), payload
         for name in MEASUREMENTS:
             if name in fields:
-                # Spark's reader also takes the string "Infinity" for a number.
+                # Spark's reader also takes Infinity, bare or quoted, for a number.
                 fits &= ~F.abs(payload[name]).eqNullSafe(math.inf)
-        return F.when(fits, payload.withField("coerced", F.lit(None)))
+        if "event_id" in fields:
+            event_id = jsontext.string_value(payload["event_id"])
+            fits &= event_id.isNotNull() | payload["event_id"].isNull()
+            typed = typed.withField("event_id", event_id)
+        return F.when(fits, typed.withField("coerced", F.lit(None)))
 
-    # A string field would accept any JSON value as its text, so the id stays a variant.
+    # A string field would accept any JSON value as its text, so the id is read as a variant.
     types = {**PAYLOAD_FIELDS, "event_id": "variant"}
     schema = ", ".join(f"`{field}`: {types[field]}" for field in fields)
     return let(jsontext.parse_whole(text, f"struct<{schema}>"), accepted)
@@ -82,26 +93,26 @@ def _read_field_by_field(text: Column, fields: Sequence[str]) -> Column:
         strict, coerced = [], []
         for index, field in enumerate(fields):
             reading, declared = readings[index], PAYLOAD_FIELDS[field]
-            strict.append(reading["variant" if field == "event_id" else declared].alias(field))
+            strict.append(reading["id" if field == "event_id" else declared].alias(field))
             if field in _COERCIBLE:
                 coerced.append(reading[f"coerced_{declared}"].alias(field))
-        return F.struct(*strict, F.struct(*coerced).alias("coerced"))
+        return F.when(readings.isNotNull(), F.struct(*strict, F.struct(*coerced).alias("coerced")))
 
-    def read(payload: Column) -> Column:
-        readings = F.transform(F.array(*(payload[field] for field in fields)), _readings)
-        return F.when(payload.isNotNull(), let(readings, assemble))
+    def taken_apart(token: Column) -> Column:
+        return F.array(jsontext.token_string(token), jsontext.token_number(token))
 
-    schema = ", ".join(f"`{field}`: variant" for field in fields)
-    return let(jsontext.parse_whole(text, f"struct<{schema}>"), read)
+    values = F.transform(jsontext.scalar_tokens(text, fields), taken_apart)
+    return let(F.transform(values, lambda value: _readings(value[0], value[1])), assemble)
 
 
-def _readings(variant: Column) -> Column:
+def _readings(string: Column, written_number: Column) -> Column:
     """What one JSON value amounts to under each type that a field can be declared as."""
-    string, number = jsontext.string_value(variant), jsontext.number_value(variant)
+    number = written_number.try_cast("double")
+    digits = F.when(written_number.rlike(r"^-?\d+\z"), written_number)
     return F.struct(
-        variant.alias("variant"),
+        F.coalesce(string, digits).alias("id"),
         string.alias("string"),
-        jsontext.int32_value(variant).alias("int"),
+        digits.try_cast("int").alias("int"),
         F.coalesce(number, F.when(string == "NaN", math.nan)).alias("double"),
         F.coalesce(number.try_cast("int"), jsontext.spelt_int32(string)).alias("coerced_int"),
         jsontext.spelt_number(string).alias("coerced_double"),
@@ -111,7 +122,4 @@ def _readings(variant: Column) -> Column:
 def _column_value(name: str, payload: Column) -> Column:
     if name in _TIME_FIELDS:
         return parse_instant(payload[_TIME_FIELDS[name]])
-    value = payload[name]
-    if name == "event_id":
-        return F.coalesce(jsontext.string_value(value), jsontext.integer_digits(value))
-    return value if name in MEASUREMENTS else value.cast("bigint")
+    return payload[name].cast("bigint") if PAYLOAD_FIELDS[name] == "int" else payload[name]

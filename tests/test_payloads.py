@@ -44,6 +44,7 @@ FIELDS = [
     ("bus_id", "NaN", None, None),
     ("bus_id", "true", None, None),
     ("bus_id", '{"bus_id": 7}', None, None),
+    ("bus_id", '{"a": 1, "a": 2}', None, None),
     ("bus_id", '7, "bus_id": 8', 8, 8),
     ("bus_id", '7, "bus_id": "x"', None, None),
     ("bus_id", '"x", "bus_id": 8', 8, 8),
@@ -58,6 +59,11 @@ FIELDS = [
     ("speed_kmh", "NaN", NAN, NAN),
     ("speed_kmh", '"NaN"', NAN, NAN),
     ("speed_kmh", '"Infinity"', None, None),
+    ("speed_kmh", "Infinity", None, None),
+    ("speed_kmh", "-Infinity", None, None),
+    ("speed_kmh", '".5"', None, 0.5),
+    ("speed_kmh", '"-5."', None, -5.0),
+    ("speed_kmh", '"."', None, None),
     ("speed_kmh", '"10d"', None, None),
     ("speed_kmh", '""', None, None),
     ("lat", '"10.5"', None, None),
@@ -65,6 +71,9 @@ FIELDS = [
     ("event_id", '""', "", ""),
     ("event_id", "-5", "-5", "-5"),
     ("event_id", "1" + "0" * 25, "1" + "0" * 25, "1" + "0" * 25),
+    ("event_id", "9" * 45, "9" * 45, "9" * 45),
+    ("event_id", '{"a": 1, "a": 2}', None, None),
+    ("event_id", '"5\'", "lat": ""', "5'", "5'"),
     ("event_id", "5.0", None, None),
     ("event_id", "true", None, None),
     ("event_id", '["a"]', None, None),
@@ -80,6 +89,7 @@ TIMES = {
     "2025-03-09T12:00:01.5": NOON.replace(microsecond=500000),
     "2025-03-09T12:00:01.123456999Z": NOON.replace(microsecond=123456),
     "2025-03-09T02:30:00": NOON.replace(hour=2, minute=30, second=0),
+    "2025-03-09T12:00Z": None,
     "2025-03-09": None,
     "2025": None,
     "12:00:01": None,
@@ -106,6 +116,11 @@ NOT_OBJECTS = [
     '{"bus_id": 7}}',
     '{"bus_id": 7}]}',
     '{"bus_id": 7},{"bus_id": 8}',
+    '{"bus_id": 7},null]}',
+    '{"bus_id": 7},null],"end":0}',
+    '{"bus_id": 7} "more',
+    '{"bus_id": 7, 1: 2}',
+    '{"bus_id": 07}',
     "{'bus_id': 7}",
     b'{"bus_id": 7, "note": "\xff"}',
 ]
@@ -141,6 +156,13 @@ def test_times_are_iso_8601_and_utc_by_default(spark):
         assert dict(zip(TIMES, (row[name] for row in rows))) == TIMES
 
 
+def test_the_live_jobs_also_read_a_time_without_seconds(spark):
+    texts = ["2025-03-09T12:00Z", "2025-03-09 12:00", "2025-03-09T14:00+02:00", "2025-03-09T12"]
+    payloads = [json.dumps({"timestamp": text}) for text in texts]
+    rows = in_order(with_coercions(decode(records_of(spark, payloads))))
+    assert [row["event_ts"] for row in rows] == [NOON.replace(second=0)] * 3 + [None]
+
+
 def test_anything_but_one_complete_object_has_no_fields(spark):
     *broken, empty = in_order(decode(records_of(spark, [*NOT_OBJECTS, "\n{ }\t"])))
     assert [row["is_object"] for row in broken] == [False] * len(NOT_OBJECTS)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetlake.functions import rules
-from fleetlake.functions.geo import great_circle_m
+from fleetlake.functions.geo import great_circle_m, rounded_position
 from fleetlake.operators.stations import label_events
 from fleetlake.operators.window_metrics import combine_windows, window_metrics
 from tests.builders import NAN, at, event, events_frame, station, stations_frame
@@ -123,3 +123,13 @@ def test_distances_hold_up_at_the_antipodes_and_across_the_date_line(spark):
     frame = spark.createDataFrame(pairs, "n int, a double, b double, c double, d double")
     distances = frame.select("n", F.round(great_circle_m("a", "b", "c", "d")))
     assert_same_rows(distances, [(0, 20_015_087.0), (1, 111_195.0), (2, None)])
+
+
+def test_a_position_is_on_route_exactly_if_it_is_shown_as_the_station_s(spark):
+    millionths = range(4_100_000, 4_102_000)
+    stations = [station(n, lat=n / 1e6) for n in millionths]
+    halves = [event(next_station=n, lat=float(f"{n - 1}.5e-6")) for n in millionths]
+    labelled = label_events(events_frame(spark, halves), stations_frame(spark, stations))
+    shown = rows_of(labelled.withColumns(rounded_position()))
+    pairs = {(row["lat"] == row["next_station"] / 1e6, row["event_type"]) for row in shown}
+    assert pairs == {(True, "NORMAL"), (False, "OFF_ROUTE")}
