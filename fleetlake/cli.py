@@ -44,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_settings(common, "--conf", "a Spark setting")
     common.add_argument("--catalog", help="catalog of the tables (default: the session's)")
     common.add_argument("--format", default="parquet", help="table format (default: parquet)")
+    _add_settings(common, "--table-property", "a property of the tables that are created")
 
     for name, job in JOBS.items():
         command = commands.add_parser(
@@ -78,6 +79,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         add("--stations", default=names.STATIONS, help=described)
     if job.takes("folder"):
         add("--folder", required=True, help="new folder to write")
+    for parameter, settings in job.options.items():
+        add(_flag(parameter), **settings)
     if job.takes("run"):
         add("--checkpoint", help="where progress is saved (default: under the warehouse)")
         add("--continuous", action="store_true", help="keep running instead of draining the topic")
@@ -96,6 +99,7 @@ def _add_settings(parser: argparse.ArgumentParser, flag: str, meaning: str) -> N
 def _run_job(job: Job, warehouse: Warehouse, options: argparse.Namespace) -> None:
     given = vars(options)
     arguments = {parameter: warehouse.table(given[parameter]) for parameter in job.writes}
+    arguments |= {parameter: given[parameter] for parameter in job.options}
     for parameter, source in job.reads.items():
         arguments[parameter] = _open_source(warehouse, given[parameter], source.schema)
     if job.takes("warehouse"):
@@ -126,7 +130,7 @@ def _run_report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _open_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     prefix = f"{options.catalog}." if options.catalog else ""
-    return Warehouse(spark, options.warehouse, options.format, prefix)
+    return Warehouse(spark, options.warehouse, options.format, prefix, dict(options.table_property))
 
 
 def _open_source(warehouse: Warehouse, address: str, schema: str) -> Source:

@@ -34,11 +34,15 @@ class Input:
 
 @dataclass(frozen=True)
 class Job:
-    """A function, and the default for each of its parameters that is a table."""
+    """A function, the default for each of its parameters that is a table, and its ``options``.
+
+    Those are further parameters, each with what ``argparse`` needs to know about it.
+    """
 
     function: Callable
     writes: Mapping[str, str] = field(default_factory=dict)
     reads: Mapping[str, Input] = field(default_factory=dict)
+    options: Mapping[str, Mapping[str, object]] = field(default_factory=dict)
 
     def takes(self, parameter: str) -> bool:
         return parameter in inspect.signature(self.function).parameters
@@ -47,6 +51,9 @@ class Job:
 _BRONZE = {"bronze": Input(names.BRONZE, schemas.TOPIC_RECORD)}
 _SILVER = {"silver": Input(names.SILVER, schemas.SILVER_EVENT)}
 _SNAPSHOT = {"snapshot": Input(None, schemas.STATUS)}
+_TRACED_SILVER = {"silver": Input(names.SILVER, schemas.SILVER_WITH_ORIGIN)}
+_DAILY_GOLD = {"gold": names.DAILY_GOLD, "arrivals": names.GOLD_ARRIVALS}
+_UPSERTS = {"action": "store_true", "help": "confirm that a write replaces the row of its key"}
 _SERVED = {"status": names.STATUS, "metrics": names.WINDOW_METRICS}
 
 JOBS = {
@@ -60,14 +67,14 @@ JOBS = {
     "silver-merge": Job(silver.start_silver_merge, {"silver": names.SILVER}),
     "silver-compact": Job(silver.compact_silver, {"target": names.SILVER_BY_DAY}, _SILVER),
     "silver-feed": Job(silver_feed.start_silver_feed, {"target": names.SILVER_FEED}),
-    "daily-gold": Job(gold.build_daily_gold, {"gold": names.DAILY_GOLD}, _SILVER),
-    "daily-gold-refresh": Job(gold.refresh_daily_gold, {"gold": names.DAILY_GOLD}, _SILVER),
+    "daily-gold": Job(gold.build_daily_gold, _DAILY_GOLD, _TRACED_SILVER),
+    "daily-gold-refresh": Job(gold.start_daily_gold_refresh, _DAILY_GOLD, _TRACED_SILVER),
     "sketches": Job(activity_sketches.store_sketches, {"target": names.ACTIVITY_SKETCHES}, _SILVER),
     "export": Job(replay.export_messages, reads=_SILVER),
     "publish": Job(replay.publish_messages, reads=_SILVER),
     # The serving tables.
     "monitor": Job(monitor.start_monitor, _SERVED),
-    "store-feed": Job(store_feed.start_store_feed, _SERVED),
+    "store-feed": Job(store_feed.start_store_feed, _SERVED, options={"upserts_on_write": _UPSERTS}),
     "status": Job(monitor.start_status, {"target": names.STATUS}),
     "window-metrics": Job(monitor.start_window_metrics, {"target": names.WINDOW_METRICS}),
     "status-seed": Job(status.seed_status, {"target": names.STATUS}, _SNAPSHOT),
@@ -91,7 +98,11 @@ JOBS = {
     ),
     "off-route-alerts": Job(
         off_route_alerts.start_off_route_alerts,
-        {"target": names.OFF_ROUTE_ALERTS, "journal": names.ROUTE_VERDICTS},
+        {
+            "target": names.OFF_ROUTE_ALERTS,
+            "journal": names.ROUTE_VERDICTS,
+            "sequences": names.OFF_ROUTE_SEQUENCES,
+        },
     ),
     "brake-pattern": Job(
         brake_pattern.start_brake_pattern,

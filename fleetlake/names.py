@@ -31,4 +31,6 @@ BRAKES_AFTER_OVERSPEED = "serving.brakes_after_overspeed"
 ROUTE_PRESENCE = "state.route_presence"
 DRIVER_WINDOWS = "state.driver_windows"
 ROUTE_VERDICTS = "state.route_verdicts"
+OFF_ROUTE_SEQUENCES = "state.off_route_sequences"
+GOLD_ARRIVALS = "state.gold_arrivals"
 DRIVING_INCIDENTS = "state.driving_incidents"

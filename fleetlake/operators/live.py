@@ -8,8 +8,9 @@ from fleetlake.functions.geo import rounded_position
 from fleetlake.functions.jsontext import utf8_text
 from fleetlake.functions.rules import LIVE_REQUIRED, live_reject_reason
 from fleetlake.operators.payloads import decode, with_coercions
+from fleetlake.operators.rows import first_per_key
 from fleetlake.operators.stations import at_stations, label_events
-from fleetlake.schemas import ARRIVAL_ORDER, RECORD_ID
+from fleetlake.schemas import ARRIVAL_ORDER, RECORD_ID, STATUS_KEY
 
 # How far a vehicle's clock may be from the arrival time for event-time jobs to trust it.
 CLOCK_TOLERANCE_SECONDS = 600
@@ -36,3 +37,8 @@ def dead_letters(records: DataFrame, stations: DataFrame) -> DataFrame:
 def is_timely() -> Column:
     """Whether a record arrived close enough to its own timestamp, either way."""
     return F.abs(seconds_between("event_ts", "msg_ts")) <= CLOCK_TOLERANCE_SECONDS
+
+
+def last_written(status: DataFrame) -> DataFrame:
+    """For each key the row of the latest record. A row that no record wrote gives way to any."""
+    return first_per_key(status, STATUS_KEY, [F.desc(name) for name in ARRIVAL_ORDER])

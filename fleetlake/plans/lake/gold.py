@@ -2,23 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import names
 from fleetlake.functions import rules
 from fleetlake.functions.clock import DAY, plus_seconds, utc_date
 from fleetlake.operators.payloads import valid_events
+from fleetlake.operators.rows import not_yet_stored
 from fleetlake.operators.stations import at_stations, label_events
-from fleetlake.schemas import MEASUREMENTS
-from fleetlake.scratch import materialize
+from fleetlake.schemas import MEASUREMENTS, RECORD_ID
+from fleetlake.sinks.keyed import KeyedTable
+from fleetlake.sinks.stage import Stage
 from fleetlake.sinks.tables import Table, Warehouse, in_partitions, laid_out, partition_values
-from fleetlake.sources import Source
+from fleetlake.sources import Source, Topic
 from fleetlake.sources.dataset import Dataset, Location
+from fleetlake.streaming.run import StreamRun, wait_for
 
 GOLD_SCHEMA = """
     route_id string, zone string, risk_level string,
     avg_speed double, total_events bigint, overspeed_events bigint, harsh_brakes bigint
 """
 DAILY_GOLD_SCHEMA = f"{GOLD_SCHEMA}, refreshed boolean, event_date date"
+ARRIVALS_SCHEMA = """
+    msg_partition int, msg_offset bigint, next_station bigint, event_ts timestamp,
+    lat double, lon double, speed_kmh double, acceleration_ms2 double, event_date date
+"""
 
 _READING = ("next_station", "event_ts", "event_date", *MEASUREMENTS)
 
@@ -44,29 +52,39 @@ def rebuild_gold(silver: Source, stations: DataFrame, gold: Table) -> None:
     gold.overwrite(route_metrics(silver.read(), stations))
 
 
-def build_daily_gold(silver: Source, stations: DataFrame, gold: Table) -> None:
-    """Write a partition of ``gold``, created if missing, for each day of ``silver``."""
-    _write_days(_dated(silver.read()), stations, gold, refreshed=False)
+def build_daily_gold(silver: Source, stations: DataFrame, gold: Table, arrivals: Table) -> None:
+    """Write a partition of ``gold``, created if missing, for each day that has events.
+
+    These are the events of ``silver``, and those that refreshes have put into ``arrivals``.
+    """
+    arrived = _open_arrivals(arrivals).read() if arrivals.has_rows() else None
+    _write_days(_together(_dated(silver.read()), arrived), stations, gold, refreshed=False)
 
 
-def refresh_daily_gold(silver: Source, topic: Source, stations: DataFrame, gold: Table) -> None:
-    """Recompute the days on which ``topic`` has events, from both sources. Other days stay.
+def start_daily_gold_refresh(
+    silver: Source, topic: Topic, stations: DataFrame, gold: Table, arrivals: Table, run: StreamRun
+) -> StreamingQuery:
+    """Recompute the days on which the topic's new records have events. Other days stay.
 
-    ``topic`` holds all the records that ``silver`` has not taken in yet. Days are recomputed
-    rather than added to, so a repeated refresh changes nothing. Only those days of ``silver`` are
-    read if it is partitioned by ``event_date``; otherwise its files are skipped by time.
+    The events are first stored in ``arrivals`` under their partition and offset, so they outlast
+    the topic's retention and a record that is read again changes nothing. A day is computed from
+    those and from ``silver``, and a record that both have counts once. Only the touched days of
+    ``silver`` are read if it is partitioned by ``event_date``; else its files are skipped by time.
     """
-    counted = at_stations(valid_events(topic.read(), _READING), stations)
-    arrived = materialize(_dated(counted).select(*_READING))
-    days = partition_values(arrived, "event_date")
-    if not days:
-        return
-    first, last = (F.lit(f"{day}T00:00:00Z").cast("timestamp_ltz") for day in (days[0], days[-1]))
-    history = _dated(silver.read()).where(
-        in_partitions(arrived, "event_date", days)
-        & F.col("event_ts").between(first, plus_seconds(last, DAY))
-    )
-    _write_days(history.select(*_READING).unionByName(arrived), stations, gold, refreshed=True)
+    stored = _open_arrivals(arrivals)
+
+    def write(events: DataFrame, stage: Stage) -> None:
+        events = stage.once("events", events)
+        stored.append(not_yet_stored(events, stored.stored_beside(events), RECORD_ID))
+        if days := partition_values(at_stations(events, stations), "event_date"):
+            first, last = (F.lit(f"{days[end]}T00:00:00Z").cast("timestamp_ltz") for end in (0, -1))
+            touched = in_partitions(events, "event_date", days)
+            touched &= F.col("event_ts").between(first, plus_seconds(last, DAY))
+            history, arrived = _dated(silver.read()).where(touched), stored.read().where(touched)
+            _write_days(_together(history, arrived), stations, gold, refreshed=True)
+
+    valid = _dated(valid_events(topic.stream(), _READING))
+    return run.for_each_batch(valid.select(*RECORD_ID, *_READING), write)
 
 
 def gold_route_metrics(spark: SparkSession, location: Location) -> DataFrame:
@@ -78,13 +96,28 @@ def gold_route_metrics(spark: SparkSession, location: Location) -> DataFrame:
 
 def gold_daily_refresh(spark: SparkSession, location: Location) -> DataFrame:
     """The daily gold table, built from the history and then refreshed from the topic."""
-    data, gold = Dataset(spark, location), Warehouse.temporary(spark).table(names.DAILY_GOLD)
-    build_daily_gold(data.silver, data.stations, gold)
-    refresh_daily_gold(data.silver, data.topic, data.stations, gold)
+    data, warehouse = Dataset(spark, location), Warehouse.temporary(spark)
+    gold, arrivals = warehouse.table(names.DAILY_GOLD), warehouse.table(names.GOLD_ARRIVALS)
+    build_daily_gold(data.silver, data.stations, gold, arrivals)
+    run = StreamRun(warehouse.checkpoint("daily-gold-refresh"))
+    wait_for(start_daily_gold_refresh(data.silver, data.topic, data.stations, gold, arrivals, run))
     days = gold.read()
     return days.select("event_date", *days.drop("event_date").columns)
 
 
+def _open_arrivals(table: Table) -> KeyedTable:
+    return KeyedTable(table, ARRIVALS_SCHEMA, RECORD_ID, "event_date", utc_date("event_ts"))
+
+
+def _together(history: DataFrame, arrived: DataFrame | None) -> DataFrame:
+    """The history, and the arrived events whose records it does not name as its own origin."""
+    if arrived is None:
+        return history
+    if set(RECORD_ID) <= set(history.columns):
+        arrived = arrived.join(history.select(*RECORD_ID), list(RECORD_ID), "left_anti")
+    return history.select(*_READING).unionByName(arrived.select(*_READING))
+
+
 def _dated(events: DataFrame) -> DataFrame:
     if "event_date" in events.columns:
         return events

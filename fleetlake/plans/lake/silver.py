@@ -13,7 +13,13 @@ from fleetlake.functions.rules import LAKE_CHECKED, lake_reject_reason
 from fleetlake.operators.ordered import Ordering, is_crowded
 from fleetlake.operators.payloads import decode, valid_events
 from fleetlake.operators.rows import first_per_key
-from fleetlake.schemas import ARRIVAL_ORDER, EVENT_COLUMNS, RECORD_ID, SILVER_EVENT, TOPIC_NAME
+from fleetlake.schemas import (
+    ARRIVAL_ORDER,
+    EVENT_COLUMNS,
+    RECORD_ID,
+    SILVER_WITH_ORIGIN,
+    TOPIC_NAME,
+)
 from fleetlake.sinks.stage import Stage
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources import Source, Topic
@@ -48,11 +54,12 @@ def compacted(events: DataFrame) -> DataFrame:
     One shuffle into ranges of that order both brings copies together and lays out the files. Only
     a storm of retries, which no range could split, is collapsed in a shuffle of its own first.
     """
-    order = ["event_date", "bus_id", "event_ts"]
-    columns = [*EVENT_COLUMNS, "processed_at", "source_topic"]
+    order = ["event_date", "bus_id", "event_ts", "event_id"]
+    origin = [name for name in RECORD_ID if name in events.columns]
+    columns = [*EVENT_COLUMNS, "processed_at", "source_topic", *origin]
 
     def collapsed(rows: DataFrame) -> DataFrame:
-        keys = [*order, "event_id", "source_topic"]
+        keys = [*order, "source_topic"]
         values = [F.first(name).alias(name) for name in columns if name not in keys]
         return rows.groupBy(keys).agg(*values, F.sum("copies").alias("copies"))
 
@@ -66,7 +73,8 @@ def compacted(events: DataFrame) -> DataFrame:
 
 def rebuild_silver(bronze: Source, silver: Table) -> None:
     """Replace ``silver`` by all valid events of ``bronze``, repeats included. Needs no shuffle."""
-    silver.replace(stamped(valid_events(bronze.read()).select(*EVENT_COLUMNS)))
+    events = stamped(valid_events(bronze.read()))
+    silver.replace(events.select(*EVENT_COLUMNS, "processed_at", "source_topic", *RECORD_ID))
 
 
 def quarantine_rejects(bronze: Source, quarantine: Table) -> None:
@@ -86,7 +94,7 @@ def start_silver_merge(
         stored = silver.read()
         silver.create(stored.schema.toDDL(), "event_date" if "copies" in stored.columns else None)
     else:
-        silver.create(SILVER_EVENT)
+        silver.create(SILVER_WITH_ORIGIN)
 
     def write(events: DataFrame, stage: Stage) -> None:
         arrived = stage.once("events", events)
@@ -116,7 +124,7 @@ def silver_rebuild(spark: SparkSession, location: Location) -> DataFrame:
     """The silver table rebuilt from the topic's records."""
     silver = Warehouse.temporary(spark).table(names.SILVER)
     rebuild_silver(Dataset(spark, location).topic, silver)
-    return silver.read().drop("processed_at")
+    return silver.read().drop("processed_at", *RECORD_ID)
 
 
 def silver_rejects(spark: SparkSession, location: Location) -> DataFrame:

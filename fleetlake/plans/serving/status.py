@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from fleetlake import names
 from fleetlake.functions.clock import HOUR, period_no, seconds_between, to_millisecond
 from fleetlake.functions.geo import rounded_position
+from fleetlake.operators.live import last_written
 from fleetlake.operators.rows import first_per_key, top_per_key
 from fleetlake.operators.stations import label_events
-from fleetlake.schemas import ARRIVAL_ORDER, MEASUREMENTS, STATUS, STATUS_COLUMNS
-from fleetlake.sinks.keyed import KeyedTable
+from fleetlake.schemas import ARRIVAL_ORDER, MEASUREMENTS, STATUS, STATUS_COLUMNS, STATUS_KEY
+from fleetlake.scratch import materialize
+from fleetlake.sinks.accumulating import AccumulatingTable
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources import Source
 from fleetlake.sources.dataset import Dataset, Location
 
-STATUS_KEY = ("bus_id", "event_ts")
-
 # Each row remembers the record that wrote it, so that a replay cannot undo a later write.
 STATUS_TABLE_SCHEMA = f"""
     {STATUS}, msg_ts timestamp, msg_partition int, msg_offset bigint,
@@ -23,10 +23,16 @@ STATUS_TABLE_SCHEMA = f"""
 """
 
 
-def open_status(table: Table) -> KeyedTable:
-    """The status table. Partitions are hours, since a resent event rewrites its partition."""
+def open_status(table: Table) -> AccumulatingTable:
     hour, newest_first = period_no("event_ts", HOUR), ["bus_id", F.desc("event_ts")]
-    return KeyedTable(table, STATUS_TABLE_SCHEMA, STATUS_KEY, "event_hour", hour, newest_first)
+    return AccumulatingTable(
+        table, STATUS_TABLE_SCHEMA, STATUS_KEY, "event_hour", hour, last_written, newest_first
+    )
+
+
+def read_status(table: Source) -> DataFrame:
+    """The current row of each bus and millisecond. A filter on either reaches the scan."""
+    return last_written(table.read()).select(*STATUS_COLUMNS)
 
 
 def status_rows(labelled: DataFrame, backfilled: bool = False) -> DataFrame:
@@ -41,11 +47,6 @@ def status_rows(labelled: DataFrame, backfilled: bool = False) -> DataFrame:
     )
 
 
-def last_written(rows: DataFrame) -> DataFrame:
-    """For each key the row of the latest record. A row that no record wrote gives way to any."""
-    return first_per_key(rows, STATUS_KEY, [F.desc(name) for name in ARRIVAL_ORDER])
-
-
 def seed_status(snapshot: Source, target: Table) -> None:
     """Load the status rows of the store that served them so far. Stored rows stay."""
     table, rows = open_status(target), status_rows(snapshot.read())
@@ -109,8 +110,8 @@ def newest_rows(status: DataFrame, count: int) -> DataFrame:
 
 def newest_with_age(status: DataFrame) -> DataFrame:
     """Each bus's newest row, and how many seconds older it is than the newest in the table."""
-    now = status.agg(F.max("event_ts")).scalar()
-    newest = newest_rows(status, 1).drop("recency")
+    newest = materialize(newest_rows(status, 1).drop("recency"))
+    now = newest.agg(F.max("event_ts")).scalar()
     return newest.withColumn("age_s", seconds_between("event_ts", now))
 
 

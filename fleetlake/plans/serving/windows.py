@@ -9,10 +9,12 @@ from fleetlake.operators.window_metrics import (
     METRIC_COLUMNS,
     SPEED_SUM_TYPES,
     WINDOW_KEY,
+    combine_windows,
     window_metrics,
 )
-from fleetlake.sinks.keyed import KeyedTable
+from fleetlake.sinks.accumulating import AccumulatingTable
 from fleetlake.sinks.tables import Table
+from fleetlake.sources import Source
 from fleetlake.sources.dataset import Dataset, Location
 
 METRICS_SCHEMA = f"""
@@ -23,9 +25,16 @@ METRICS_SCHEMA = f"""
 """
 
 
-def open_metrics(table: Table) -> KeyedTable:
+def open_metrics(table: Table) -> AccumulatingTable:
     hour = period_no("window_ts", HOUR)
-    return KeyedTable(table, METRICS_SCHEMA, WINDOW_KEY, "window_hour", hour)
+    return AccumulatingTable(
+        table, METRICS_SCHEMA, WINDOW_KEY, "window_hour", hour, combine_windows
+    )
+
+
+def read_metrics(table: Source) -> DataFrame:
+    """The totals of each bus and window. A filter on either reaches the scan."""
+    return combine_windows(table.read()).select(*METRIC_COLUMNS)
 
 
 def history_metrics(events: DataFrame, stations: DataFrame) -> DataFrame:

@@ -27,6 +27,9 @@ SILVER_EVENT = """
     ingestion_ts timestamp, event_ts timestamp, processed_at timestamp, source_topic string
 """
 
+# A silver table that was built from the topic also says which record brought each event.
+SILVER_WITH_ORIGIN = f"{SILVER_EVENT}, msg_partition int, msg_offset bigint"
+
 STATUS = """
     bus_id bigint, event_ts timestamp, driver_id bigint,
     lat float, lon float, speed_kmh float, acceleration_ms2 float, event_type string
@@ -56,4 +59,5 @@ EVENT_COLUMNS = (
     "event_ts",
 )
 
-STATUS_COLUMNS = ("bus_id", "event_ts", "driver_id", *MEASUREMENTS, "event_type")
+STATUS_KEY = ("bus_id", "event_ts")
+STATUS_COLUMNS = (*STATUS_KEY, "driver_id", *MEASUREMENTS, "event_type")

@@ -39,6 +39,14 @@ class StoragePath:
         self._made_here = not self.exists() and self._files.mkdirs(self._path)
         return self
 
+    def move_contents_to(self, folder: "StoragePath") -> None:
+        """Move what this folder holds, but for Spark's hidden markers, into another folder."""
+        for entry in self._files.listStatus(self._path):
+            name = entry.getPath().getName()
+            target = folder._path.suffix(f"/{name}")
+            if not name.startswith(("_", ".")) and not self._files.rename(entry.getPath(), target):
+                raise OSError(f"could not move {name} from {self} to {folder}")
+
     def discard(self) -> None:
         """Remove the path, provided that this very object created it."""
         if self._made_here:

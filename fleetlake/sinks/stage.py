@@ -15,15 +15,21 @@ class Stage:
     first, and a later attempt goes on from that copy instead of counting the batch twice.
     """
 
-    def __init__(self, spark: SparkSession, prefix: str):
+    def __init__(self, spark: SparkSession, prefix: str, batch_no: int = 0):
+        self.batch_no = batch_no
+        self.attempt_id = uuid.uuid4().hex
         self._spark = spark
         self._earlier_attempts = StoragePath(spark, f"{prefix}-*").matches()
-        self._folder = StoragePath(spark, f"{prefix}-{uuid.uuid4().hex}").create_folder()
+        self._folder = StoragePath(spark, f"{prefix}-{self.attempt_id}").create_folder()
 
     @property
     def resumed(self) -> bool:
         return bool(self._earlier_attempts)
 
+    @property
+    def earlier_attempt_ids(self) -> list[str]:
+        return [folder.rpartition("-")[2] for folder in self._earlier_attempts]
+
     def once(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows as the first attempt that completed them saw them."""
         attempt = self._attempt_that_noted(name)

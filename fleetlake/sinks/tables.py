@@ -1,8 +1,9 @@
 """Catalog tables, written the same way whether they are plain files or a lakehouse format."""
 
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from fleetlake.errors import SetupError
 from fleetlake.scratch import StoragePath, scratch_folder
 
 FILE_FORMATS = ("parquet", "orc")
+DEFAULT_PROPERTIES = {"write.format.default": "parquet"}
 
 
 @dataclass(frozen=True)
@@ -21,13 +23,15 @@ class Table:
 
     A table of plain files lives at ``location`` and outlasts the catalog that it was registered
     in. Any other ``format``, such as ``iceberg`` or ``delta``, is taken to be transactional and
-    may leave its location to its catalog.
+    may leave its location to its catalog. A table gets its ``properties``, on top of the default
+    ones, whenever it is created or replaced.
     """
 
     spark: SparkSession
     name: str
     location: str | None = None
     format: str = "parquet"
+    properties: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     def __post_init__(self) -> None:
         if "." not in self.name:
@@ -70,7 +74,7 @@ class Table:
         location = _located(self.location and self._qualified_location())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING {self.format} "
-            f"{layout} {location}"
+            f"{layout} {location} {self._properties_clause()}"
         )
         if self.transactional:
             return
@@ -82,22 +86,33 @@ class Table:
             self.spark.catalog.recoverPartitions(self.name)
 
     def replace(self, rows: DataFrame, partition: str | None = None) -> None:
-        """Create or replace the table, schema and all."""
+        """Create or replace the table, schema and all. The old one stays until all rows exist."""
         self.create_namespace()
-        writer = rows.write.format(self.format).mode("overwrite")
-        if self.location:
-            writer = writer.option("path", self._qualified_location())
-        if not self.transactional:
-            self._check_not_read_by(rows)
-            writer = writer.option("partitionOverwriteMode", "static")
-        writer.saveAsTable(self.name, partitionBy=partition)
+        if self.transactional:
+            writer = rows.writeTo(self.name).using(self.format)
+            located = {"location": self._qualified_location()} if self.location else {}
+            for key, value in {**DEFAULT_PROPERTIES, **self.properties, **located}.items():
+                writer = writer.tableProperty(key, value)
+            (writer.partitionedBy(F.col(partition)) if partition else writer).createOrReplace()
+            return
+        self._check_not_read_by(rows)
+        with self._written_aside(rows, partition):
+            options = {"path": self._qualified_location(), "partitionOverwriteMode": "static"}
+            emptier = self._no_rows(rows.schema).write
+            emptier.saveAsTable(self.name, self.format, "overwrite", partition, **options)
+        self.spark.sql(f"ALTER TABLE {self.name} SET {self._properties_clause()}")
 
     def append(self, rows: DataFrame) -> None:
         self._aligned(rows).write.insertInto(self.name)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the contents of an unpartitioned table, keeping its declared schema."""
-        self._aligned(rows).write.insertInto(self.name, overwrite=True)
+        rows = self._aligned(rows)
+        if self.transactional:
+            rows.write.insertInto(self.name, overwrite=True)
+            return
+        with self._written_aside(rows):
+            self._no_rows(rows.schema).write.insertInto(self.name, overwrite=True)
 
     def overwrite_partitions(
         self, rows: DataFrame, partition: str, values: Sequence[str] | None = None
@@ -126,16 +141,42 @@ class Table:
         self.spark.sql(
             f"INSERT OVERWRITE {self.name} PARTITION ({partition} = {_quoted(value)}) "
             "SELECT * FROM {nothing}",
-            nothing=self.spark.createDataFrame([], schema).limit(0),
+            nothing=self._no_rows(schema),
         )
 
+    @contextmanager
+    def _written_aside(self, rows: DataFrame, partition: str | None = None) -> Iterator[None]:
+        """Write ``rows`` beside the table, let the caller empty the table, and move them in.
+
+        Spark's own overwrite of plain files empties the folder before it computes the first row.
+        """
+        parent, _, name = self._qualified_location().rpartition("/")
+        aside = StoragePath(self.spark, f"{parent}/{name}-new-{uuid.uuid4().hex}").create_folder()
+        try:
+            rows.write.save(str(aside), self.format, "append", partition)
+            yield
+            aside.move_contents_to(StoragePath(self.spark, self._qualified_location()))
+        finally:
+            aside.discard()
+        if partition:
+            self.spark.catalog.recoverPartitions(self.name)
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+        return self.spark.range(0).select(*nulls).limit(0)
+
+    def _properties_clause(self) -> str:
+        chosen = {**DEFAULT_PROPERTIES, **self.properties}
+        pairs = ", ".join(f"{_quoted(key)} = {_quoted(value)}" for key, value in chosen.items())
+        return f"TBLPROPERTIES ({pairs})"
+
     def _was_written(self) -> bool:
         if self.transactional:
             return self.spark.catalog.tableExists(self.name)
         return bool(StoragePath(self.spark, f"{self.location}/[!_.]*").matches())
 
     def _check_not_read_by(self, rows: DataFrame) -> None:
-        """Spark empties the folder before it computes the new rows, which would lose them all."""
+        """A stop in mid-swap is mended by a rerun, which needs a source that is still whole."""
         if not self._was_written():
             return
         folder = _without_scheme(self._qualified_location()) + "/"
@@ -154,12 +195,14 @@ class Warehouse:
     """Tables and stream checkpoints under one root folder.
 
     ``prefix`` goes before every table name: ``"lake."`` puts the tables in the catalog ``lake``.
+    Every table gets the ``properties``.
     """
 
     spark: SparkSession
     root: str
     format: str = "parquet"
     prefix: str = ""
+    properties: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -169,7 +212,7 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """The table ``namespace.table``; as plain files, at ``root/namespace/table``."""
         location = f"{self.root}/{name.replace('.', '/')}" if self.format in FILE_FORMATS else None
-        return Table(self.spark, self.prefix + name, location, self.format)
+        return Table(self.spark, self.prefix + name, location, self.format, self.properties)
 
     def checkpoint(self, job: str) -> str:
         return f"{self.root}/_checkpoints/{job}"
@@ -178,7 +221,7 @@ class Warehouse:
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, found by name, in its order and types."""
     return rows.selectExpr(
-        *(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in schema)
+        *(f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in schema)
     )
 
 

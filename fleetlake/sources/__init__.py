@@ -4,9 +4,6 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-# The topic keeps a record for a day, so none is delivered further behind the newest than that.
-TOPIC_RETENTION_SECONDS = 86_400
-
 
 class Source(Protocol):
     """Anything that can be read as a batch: a catalog table, a Parquet folder or a topic."""

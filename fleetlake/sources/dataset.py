@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import names, schemas
+from fleetlake.operators.live import last_written
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources import Source
 from fleetlake.sources.parquet import ParquetSource, TopicArchive
@@ -37,7 +38,8 @@ class Dataset:
     @property
     def status_snapshot(self) -> Source:
         """``bus_realtime_status``: the serving table as earlier runs left it."""
-        return self._source(names.STATUS, schemas.STATUS)
+        stored = self._source(names.STATUS, schemas.STATUS)
+        return _CurrentStatus(stored) if isinstance(stored, Table) else stored
 
     @property
     def records(self) -> DataFrame:
@@ -68,3 +70,15 @@ class Dataset:
 
     def _path(self, table: str) -> str:
         return f"{self.location}/{table.rpartition('.')[2]}.parquet"
+
+
+@dataclass(frozen=True)
+class _CurrentStatus:
+    """A live status table without the rows that later writes have superseded."""
+
+    table: Table
+
+    def read(self) -> DataFrame:
+        rows = self.table.read()
+        current = last_written(rows) if "msg_offset" in rows.columns else rows
+        return current.select(*schemas.STATUS_COLUMNS)

@@ -4,43 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import names
-from fleetlake.operators.live import CLOCK_TOLERANCE_SECONDS, is_timely, live_events
+from fleetlake.operators.live import is_timely, live_events
 from fleetlake.operators.payloads import decode
-from fleetlake.operators.window_metrics import METRIC_COLUMNS, window_metrics
-from fleetlake.plans.serving.windows import open_metrics
+from fleetlake.operators.window_metrics import window_metrics
+from fleetlake.plans.serving.windows import open_metrics, read_metrics
 from fleetlake.schemas import ARRIVAL_ORDER, STATUS_COLUMNS
+from fleetlake.sinks.stage import Stage
 from fleetlake.sinks.tables import Table, Warehouse
-from fleetlake.sources import TOPIC_RETENTION_SECONDS, Topic
+from fleetlake.sources import Topic
 from fleetlake.sources.dataset import Dataset, Location
 from fleetlake.streaming.run import StreamRun, wait_for
 
 
 def start_event_time_metrics(
-    topic: Topic,
-    stations: DataFrame,
-    metrics: Table,
-    set_aside: Table,
-    run: StreamRun,
-    delivery_lag_seconds: int = TOPIC_RETENTION_SECONDS,
+    topic: Topic, stations: DataFrame, metrics: Table, set_aside: Table, run: StreamRun
 ) -> list[StreamingQuery]:
-    """Upsert each changed window into ``metrics``; append untimely records to ``set_aside``.
+    """Add each timely record to its window in ``metrics``; append the others to ``set_aside``.
 
-    Wrong clocks are set aside before they can move the watermark. A window then stays open for
-    twice the clock tolerance plus ``delivery_lag_seconds``, which is how far behind the newest
-    arrival a record may be delivered. A topic cannot exceed its retention, so the default loses
-    nothing and still bounds the state. Spark reports what a smaller value drops as
-    ``numRowsDroppedByWatermark``.
+    Whether a record is timely follows from its own two timestamps. There is no watermark: the
+    totals live in the table, so a window is corrected however late its record is delivered.
     """
+    windows, counting = open_metrics(metrics), run.branch("metrics")
+    counting.check_owns(metrics)
+
+    def write(events: DataFrame, stage: Stage) -> None:
+        windows.add(window_metrics(events, "event_ts"), stage)
+
     records = topic.stream()
-    lateness = f"{2 * CLOCK_TOLERANCE_SECONDS + delivery_lag_seconds} seconds"
-    timely = live_events(records, stations).where(is_timely()).withWatermark("event_ts", lateness)
+    timely = live_events(records, stations).where(is_timely()).select(*STATUS_COLUMNS)
     # The second query reads the topic on its own, so it decodes in full only what it keeps.
-    untimely = decode(records, ["event_ts"]).where(~is_timely()).select(*records.columns)
-    untimely = live_events(untimely, stations).select(*ARRIVAL_ORDER, *STATUS_COLUMNS)
+    untimely = decode(records, ["event_ts"]).where(~is_timely().eqNullSafe(True))
+    untimely = live_events(untimely.select(*records.columns), stations).where(~is_timely())
+    untimely = untimely.select(*ARRIVAL_ORDER, *STATUS_COLUMNS)
     return [
-        run.branch("metrics").for_each_batch(
-            window_metrics(timely, "event_ts"), open_metrics(metrics).upsert, "update"
-        ),
+        counting.for_each_batch(timely, write),
         run.branch("set-aside").append_to(set_aside, untimely),
     ]
 
@@ -52,4 +49,4 @@ def stream_event_time_metrics(spark: SparkSession, location: Location) -> DataFr
     set_aside = warehouse.table(names.UNTIMELY_EVENTS)
     run = StreamRun(warehouse.checkpoint("event-time-metrics"))
     wait_for(*start_event_time_metrics(data.topic, data.stations, metrics, set_aside, run))
-    return metrics.read().select(*METRIC_COLUMNS)
+    return read_metrics(metrics)

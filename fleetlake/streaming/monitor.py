@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import names
 from fleetlake.functions.rules import summed_label_counts
-from fleetlake.operators.live import live_events
-from fleetlake.operators.window_metrics import METRIC_COLUMNS, combine_windows, window_metrics
-from fleetlake.plans.serving.status import last_written, open_status, seed_status, status_rows
-from fleetlake.plans.serving.windows import open_metrics
+from fleetlake.operators.live import last_written, live_events
+from fleetlake.operators.window_metrics import window_metrics
+from fleetlake.plans.serving.status import open_status, read_status, seed_status, status_rows
+from fleetlake.plans.serving.windows import open_metrics, read_metrics
 from fleetlake.schemas import ARRIVAL_ORDER, STATUS_COLUMNS
 from fleetlake.sinks.stage import Stage
 from fleetlake.sinks.tables import Table, Warehouse
@@ -77,7 +77,7 @@ def realtime_status(spark: SparkSession, location: Location) -> DataFrame:
     seed_status(data.status_snapshot, status)
     run = StreamRun(warehouse.checkpoint("status"))
     wait_for(start_status(data.topic, data.stations, status, run))
-    return status.read().select(*STATUS_COLUMNS)
+    return read_status(status)
 
 
 def realtime_window_metrics(spark: SparkSession, location: Location) -> DataFrame:
@@ -86,7 +86,7 @@ def realtime_window_metrics(spark: SparkSession, location: Location) -> DataFram
     metrics = warehouse.table(names.WINDOW_METRICS)
     run = StreamRun(warehouse.checkpoint("window-metrics"))
     wait_for(start_window_metrics(data.topic, data.stations, metrics, run))
-    return metrics.read().select(*METRIC_COLUMNS)
+    return read_metrics(metrics)
 
 
 def realtime_monitor(spark: SparkSession, location: Location) -> DataFrame:
@@ -95,7 +95,7 @@ def realtime_monitor(spark: SparkSession, location: Location) -> DataFrame:
     status, metrics = warehouse.table(names.STATUS), warehouse.table(names.WINDOW_METRICS)
     run = StreamRun(warehouse.checkpoint("monitor"))
     wait_for(start_monitor(data.topic, data.stations, status, metrics, run))
-    return summarize_buses(status.read(), metrics.read())
+    return summarize_buses(read_status(status), read_metrics(metrics))
 
 
 def _labelled(topic: Topic, stations: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def _status_writer(target: Table) -> BatchWriter:
     table = open_status(target)
 
     def write(events: DataFrame, stage: Stage) -> None:
-        table.upsert(last_written(status_rows(events)), stage, combine=last_written)
+        table.add(last_written(status_rows(events)), stage)
 
     return write
 
@@ -116,6 +116,6 @@ def _metrics_writer(target: Table, run: StreamRun) -> BatchWriter:
     run.check_owns(target)
 
     def write(events: DataFrame, stage: Stage) -> None:
-        table.upsert(window_metrics(events, "msg_ts"), stage, combine=combine_windows)
+        table.add(window_metrics(events, "msg_ts"), stage)
 
     return write

@@ -9,7 +9,7 @@ from fleetlake.functions.clock import DAY, HOUR, period_no
 from fleetlake.functions.rules import OFF_ROUTE, is_labelled
 from fleetlake.operators.live import live_events
 from fleetlake.operators.ordered import Ordering, evened_out, with_running
-from fleetlake.operators.rows import lacking_keys, of_same_buses, time_range, top_per_key
+from fleetlake.operators.rows import lacking_keys, time_range, top_per_key
 from fleetlake.schemas import ARRIVAL_ORDER, RECORD_ID
 from fleetlake.sinks.keyed import KeyedTable
 from fleetlake.sinks.stage import Stage
@@ -23,9 +23,14 @@ ALERT_SCHEMA = """
     msg_partition int, msg_offset bigint, bus_id bigint, started_ts timestamp, raised_ts timestamp,
     cleared_ts timestamp, off_route_count bigint, cleared_day bigint
 """
+_ARRIVAL = "struct<msg_ts: timestamp, msg_partition: int, msg_offset: bigint>"
+SEQUENCE_SCHEMA = f"""
+    bus_id bigint, opening array<{_ARRIVAL}>, off_route_count bigint, cleared_by {_ARRIVAL},
+    cleared_ts timestamp, cleared_hour bigint
+"""
 JOURNAL_SCHEMA = """
     bus_id bigint, msg_ts timestamp, msg_partition int, msg_offset bigint, off_route boolean,
-    cleared_ts timestamp, cleared_hour bigint
+    msg_hour bigint
 """
 
 # The partition of everything that is not cleared yet. It sorts after every real day and hour.
@@ -35,37 +40,49 @@ _RECORD = ("bus_id", *ARRIVAL_ORDER, "off_route")
 
 
 def start_off_route_alerts(
-    topic: Topic, stations: DataFrame, target: Table, journal: Table, run: StreamRun
+    topic: Topic,
+    stations: DataFrame,
+    target: Table,
+    journal: Table,
+    sequences: Table,
+    run: StreamRun,
 ) -> StreamingQuery:
     """Write an alert to ``target`` when it is raised, and update it as it grows and clears.
 
-    A bus's records are spread over the topic's partitions, so a later batch can hold one that
-    belongs in the middle of a sequence already reported. ``journal`` therefore remembers each
-    record's place and verdict, and a batch re-derives the sequences that it can affect: those of
-    its buses that were not cleared before its first record. Both tables are partitioned by the
-    time of clearing, so that is all it reads.
+    ``sequences`` has one row for each run of off-route records: its first three, its length and
+    the record that cleared it. A batch carries those rows on, however long their runs are.
+
+    A bus's records are spread over the topic's partitions, so a batch can hold one that belongs in
+    the middle of a run. ``journal`` therefore keeps each record's place and verdict, and a batch
+    reads back just those that follow its own first record of the same bus: that bus's horizon.
     """
     hour, day = _cleared_period(HOUR), _cleared_period(DAY)
-    history = KeyedTable(journal, JOURNAL_SCHEMA, [*RECORD_ID, "cleared_ts"], "cleared_hour", hour)
+    history = KeyedTable(journal, JOURNAL_SCHEMA, RECORD_ID, "msg_hour", period_no("msg_ts", HOUR))
+    runs = KeyedTable(sequences, SEQUENCE_SCHEMA, ["bus_id", "cleared_by"], "cleared_hour", hour)
     alerts = KeyedTable(target, ALERT_SCHEMA, [*RECORD_ID, "cleared_ts"], "cleared_day", day)
 
     def write(records: DataFrame, stage: Stage) -> None:
         records = stage.once("records", records)
-        horizon = time_range(records, "msg_ts").first
-
-        def affected(table: KeyedTable, partition: str, seconds: int) -> DataFrame:
-            uncleared = table.read().where(
-                (F.col(partition) >= period_no(horizon, seconds))
-                & (F.col("cleared_ts").isNull() | (F.col("cleared_ts") >= horizon))
-            )
-            return stage.once(table.table.name, of_same_buses(uncleared, records))
-
-        known = affected(history, "cleared_hour", HOUR)
-        together = lacking_keys(known, records, RECORD_ID).select(*_RECORD).unionByName(records)
-        revised = stage.once("revised", _with_clearing_record(together))
-        raised = stage.once("raised", _alerts(revised))
-        alerts.exchange(affected(alerts, "cleared_day", DAY), raised, stage)
-        history.exchange(known, revised, stage)
+        earliest = time_range(records, "msg_ts").first
+        horizons = records.groupBy("bus_id").agg(F.min("msg_ts").alias("horizon"))
+
+        def from_horizon(table: KeyedTable, partition: str, time: str) -> DataFrame:
+            def reaches(instant: Column) -> Column:
+                return F.col(time).isNull() | (F.col(time) >= instant)
+
+            recent = table.read().where(F.col(partition) >= period_no(earliest, HOUR))
+            rows = recent.where(reaches(earliest)).join(horizons, "bus_id")
+            return stage.once(table.table.name, rows.where(reaches(F.col("horizon"))))
+
+        known = from_horizon(history, "msg_hour", "msg_ts").select(*_RECORD)
+        old = from_horizon(runs, "cleared_hour", "cleared_ts")
+        fresh = lacking_keys(records, known, RECORD_ID)
+        tails = known.unionByName(fresh).withColumn("weight", F.lit(1))
+        together = stage.once("together", _heads(old, known).unionByName(tails))
+        new = stage.once("sequences", _sequences(stage.once("strays", _strays(together))))
+        alerts.exchange(_alerts(old), _alerts(new), stage)
+        runs.exchange(old, new, stage)
+        history.append(fresh, stage)
 
     verdicts = live_events(topic.stream(), stations).withColumn("off_route", is_labelled(OFF_ROUTE))
     return run.for_each_batch(verdicts.select(*_RECORD), write)
@@ -74,9 +91,10 @@ def start_off_route_alerts(
 def stream_off_route_alerts(spark: SparkSession, location: Location) -> DataFrame:
     """Every sequence of three or more off-route records of a bus, and when it was cleared."""
     data, warehouse = Dataset(spark, location), Warehouse.temporary(spark)
-    target, journal = warehouse.table(names.OFF_ROUTE_ALERTS), warehouse.table(names.ROUTE_VERDICTS)
+    tables = names.OFF_ROUTE_ALERTS, names.ROUTE_VERDICTS, names.OFF_ROUTE_SEQUENCES
+    target, *memory = map(warehouse.table, tables)
     run = StreamRun(warehouse.checkpoint("off-route-alerts"))
-    wait_for(start_off_route_alerts(data.topic, data.stations, target, journal, run))
+    wait_for(start_off_route_alerts(data.topic, data.stations, target, *memory, run))
     return target.read().drop("cleared_day")
 
 
@@ -84,32 +102,66 @@ def _cleared_period(seconds: int) -> Column:
     return F.coalesce(period_no("cleared_ts", seconds), F.lit(STILL_OPEN))
 
 
-def _with_clearing_record(records: DataFrame) -> DataFrame:
-    """Add ``cleared_by``, the bus's first on-route record from this one on, and its time."""
+def _heads(sequences: DataFrame, known: DataFrame) -> DataFrame:
+    """Up to three records whose ``weight`` stands for the part of a run before its bus's horizon.
+
+    A bus has at most one such run. ``known`` are the stored records from the horizon on.
+    """
+    before_horizon = F.filter("opening", lambda record: record["msg_ts"] < F.col("horizon"))
+    cut = sequences.withColumn("opening", before_horizon).where(F.size("opening") > 0)
+    beyond = (
+        known.join(cut.select("bus_id", "cleared_by"), "bus_id")
+        .where(F.col("cleared_by").isNull() | (F.struct(*ARRIVAL_ORDER) < F.col("cleared_by")))
+        # A key of its own keeps this from relying on the join's partitions, which Spark may split.
+        .groupBy(F.struct("bus_id").alias("key"))
+        .agg(F.count("*").alias("beyond"))
+        .select("key.bus_id", "beyond")
+    )
+    unlisted = F.col("off_route_count") - F.zeroifnull("beyond") - F.size("opening")
+    return (
+        cut.join(beyond, "bus_id", "left")
+        .select("*", F.posexplode("opening").alias("place", "record"))
+        .select(
+            "bus_id",
+            "record.*",
+            F.lit(True).alias("off_route"),
+            (1 + F.when(F.col("place") == 0, unlisted).otherwise(0)).alias("weight"),
+        )
+    )
+
+
+def _strays(records: DataFrame) -> DataFrame:
+    """The off-route records. They form one ``sequence`` exactly if the same record clears them."""
     on_route = F.when(~F.col("off_route"), F.struct(*ARRIVAL_ORDER))
     backwards = evened_out(records, Ordering.by_time(["bus_id"], ARRIVAL_ORDER, descending=True))
-    cleared_by = F.coalesce(on_route, F.col("before"))
-    return with_running(records, backwards, on_route, F.min).select(
-        *_RECORD, cleared_by.alias("cleared_by"), cleared_by["msg_ts"].alias("cleared_ts")
+    sequence = F.struct("bus_id", F.col("before").alias("cleared_by"))
+    return (
+        with_running(records, backwards, on_route, F.min)
+        .where("off_route")
+        .select(*ARRIVAL_ORDER, "weight", sequence.alias("sequence"))
     )
 
 
-def _alerts(records: DataFrame) -> DataFrame:
-    """Off-route records form one sequence exactly if the same record clears them."""
-    strays = records.where("off_route").withColumn("sequence", F.struct("bus_id", "cleared_by"))
-    lengths = strays.groupBy("sequence").agg(F.count("*").alias("off_route_count"))
+def _sequences(strays: DataFrame) -> DataFrame:
+    lengths = strays.groupBy("sequence").agg(F.sum("weight").alias("off_route_count"))
     openings = (
         top_per_key(strays, ["sequence"], ARRIVAL_ORDER, RAISE_AT_RECORD, "record_no")
         .groupBy("sequence")
-        .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"), F.max("msg_ts").alias("raised_ts"))
+        .agg(F.sort_array(F.collect_list(F.struct(*ARRIVAL_ORDER))).alias("opening"))
     )
-    long_enough = lengths.where(F.col("off_route_count") >= RAISE_AT_RECORD)
-    return openings.join(long_enough, "sequence").select(
-        "first.msg_partition",
-        "first.msg_offset",
-        "sequence.bus_id",
-        F.col("first.msg_ts").alias("started_ts"),
-        "raised_ts",
-        F.col("sequence.cleared_by.msg_ts").alias("cleared_ts"),
+    cleared_ts = F.col("sequence.cleared_by.msg_ts").alias("cleared_ts")
+    return openings.join(lengths, "sequence").select(
+        "sequence.*", "opening", "off_route_count", cleared_ts
+    )
+
+
+def _alerts(sequences: DataFrame) -> DataFrame:
+    first, raising = F.get("opening", 0), F.get("opening", RAISE_AT_RECORD - 1)
+    return sequences.where(F.col("off_route_count") >= RAISE_AT_RECORD).select(
+        *(first[name].alias(name) for name in RECORD_ID),
+        "bus_id",
+        first["msg_ts"].alias("started_ts"),
+        raising["msg_ts"].alias("raised_ts"),
+        "cleared_ts",
         "off_route_count",
     )

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import names
-from fleetlake.functions.clock import HOUR, MINUTE, period_no, period_start, utc_date
+from fleetlake.functions.clock import HOUR, MINUTE, period_no, period_start
 from fleetlake.functions.rules import OVERSPEED, is_labelled
 from fleetlake.operators.live import live_events
-from fleetlake.operators.rows import having_keys
-from fleetlake.sinks.keyed import KeyedTable
+from fleetlake.sinks.accumulating import AccumulatingTable
 from fleetlake.sinks.stage import Stage
 from fleetlake.sinks.tables import Table, Warehouse
-from fleetlake.sources import Topic
+from fleetlake.sources import Source, Topic
 from fleetlake.sources.dataset import Dataset, Location
 from fleetlake.streaming.run import StreamRun, wait_for
 
@@ -48,30 +47,34 @@ def start_overspeed_alerts(
 
     Totals only grow, so an alert is updated but never withdrawn.
     """
-    hour, date = period_no("window_ts", HOUR), utc_date("window_ts")
-    windows = KeyedTable(tallies, f"{_COLUMNS}, window_hour bigint", _KEY, "window_hour", hour)
-    alerts = KeyedTable(target, f"{_COLUMNS}, window_date date", _KEY, "window_date", date)
+    layout = f"{_COLUMNS}, window_hour bigint", _KEY, "window_hour", period_no("window_ts", HOUR)
+    windows = AccumulatingTable(tallies, *layout, _combine)
+    alerts = AccumulatingTable(target, *layout, _latest)
     run.check_owns(tallies)
 
     def write(events: DataFrame, stage: Stage) -> None:
         arrived = stage.once("windows", driver_windows(events))
-        windows.upsert(arrived, stage, combine=_combine)
-        totals = windows.stored_beside(arrived)
-        alarming = totals.where(F.col("overspeed_count") >= ALERT_FROM_COUNT)
-        alerts.upsert(having_keys(alarming, arrived, _KEY), stage)
+        windows.add(arrived, stage)
+        totals = windows.current(arrived, "window_ts")
+        alerts.add(totals.where(F.col("overspeed_count") >= ALERT_FROM_COUNT), stage)
 
     events = live_events(topic.stream(), stations)
     needed = events.select("driver_id", "msg_ts", "event_type", "speed_kmh", "max_speed")
     return run.for_each_batch(needed, write)
 
 
+def read_overspeed_alerts(table: Source) -> DataFrame:
+    """The current alert of each driver and window."""
+    return _latest(table.read())
+
+
 def stream_overspeed_alerts(spark: SparkSession, location: Location) -> DataFrame:
     """The sliding five-minute windows in which a driver sped at least five times."""
     data, warehouse = Dataset(spark, location), Warehouse.temporary(spark)
     target, tallies = warehouse.table(names.OVERSPEED_ALERTS), warehouse.table(names.DRIVER_WINDOWS)
     run = StreamRun(warehouse.checkpoint("overspeed-alerts"))
     wait_for(start_overspeed_alerts(data.topic, data.stations, target, tallies, run))
-    return target.read().drop("window_date")
+    return read_overspeed_alerts(target)
 
 
 def _combine(parts: DataFrame) -> DataFrame:
@@ -80,3 +83,8 @@ def _combine(parts: DataFrame) -> DataFrame:
         F.sum("total_events").alias("total_events"),
         F.max("top_excess_kmh").alias("top_excess_kmh"),
     )
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    totals = ("overspeed_count", "total_events", "top_excess_kmh")
+    return versions.groupBy(*_KEY).agg(*(F.max(name).alias(name) for name in totals))

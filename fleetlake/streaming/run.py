@@ -91,7 +91,7 @@ class _StagedBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         receipt = StoragePath(self._spark, f"{self._folder}/{batch_id}.applied")
-        stage = Stage(self._spark, f"{self._folder}/{batch_id}")
+        stage = Stage(self._spark, f"{self._folder}/{batch_id}", batch_id)
         if stage.resumed or receipt.exists():
             # Staged copies may stand in for the rows, but streaming state must still see them.
             batch.write.format("noop").mode("append").save()

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import names
-from fleetlake.functions.clock import HOUR, period_no
+from fleetlake.functions.clock import HOUR, period_no, period_start
 from fleetlake.operators.payloads import valid_events
 from fleetlake.operators.rows import having_keys
-from fleetlake.plans.lake.silver import first_arrivals, stamped
+from fleetlake.plans.lake.silver import stamped
 from fleetlake.schemas import ARRIVAL_ORDER, EVENT_COLUMNS, SILVER_EVENT
 from fleetlake.sinks.keyed import KeyedTable
 from fleetlake.sinks.stage import Stage
@@ -25,27 +25,37 @@ FEED_SCHEMA = (
 def start_silver_feed(topic: Topic, target: Table, run: StreamRun) -> StreamingQuery:
     """Store each event from the valid record that brought it first.
 
-    The table itself is the memory of which ids were seen, so a repeat is recognised however late
-    it comes. The price is a scan of the stored ids in every batch. New events are appended; an hour
-    is only rewritten when an earlier record of an event is delivered after a later one.
+    Streaming state keeps each id's first arrival and never lets it go, so a repeat is recognised
+    however late it comes, by one lookup. The table is only appended to and not read. The exception
+    is an earlier record that is delivered after a later one: it replaces that row in its hour.
     """
     keys, hour = ["event_id", "event_ts"], period_no("event_ts", HOUR)
     silver = KeyedTable(target, FEED_SCHEMA, keys, "event_hour", hour, ["bus_id", "event_ts"])
+    run.check_owns(target)
+    arrival = F.struct(*ARRIVAL_ORDER)
 
-    def write(events: DataFrame, stage: Stage) -> None:
-        arrived = stage.once("events", stamped(first_arrivals(events)))
-        # Two columns of the whole table tell which hours to read in full.
-        hours = silver.stored_beside(having_keys(silver.read(), arrived, ["event_id"]))
-        rivals = stage.once("rivals", having_keys(hours, arrived, ["event_id"]))
-        stored_arrival = rivals.select("event_id", F.struct(*ARRIVAL_ORDER).alias("rival"))
-        winners = arrived.join(stored_arrival, "event_id", "left").where(
-            F.col("rival").isNull() | (F.struct(*ARRIVAL_ORDER) < F.col("rival"))
+    def write(batch: DataFrame, stage: Stage) -> None:
+        winners = stage.once("winners", stamped(_winners(batch)))
+        overtaking = winners.where("overtakes").select(
+            "event_id", F.explode("hours").alias("event_ts")
         )
-        beaten = having_keys(rivals, winners.where(F.col("rival").isNotNull()), ["event_id"])
-        silver.exchange(beaten, winners, stage)
+        beaten = having_keys(silver.stored_beside(overtaking), overtaking, ["event_id"])
+        silver.exchange(stage.once("beaten", beaten), winners, stage)
 
-    valid = valid_events(topic.stream()).select(*EVENT_COLUMNS, *ARRIVAL_ORDER)
-    return run.for_each_batch(valid, write)
+    records = topic.stream()
+    events = valid_events(records).select(
+        "event_id", F.struct(arrival.alias("arrival"), *EVENT_COLUMNS[1:]).alias("event")
+    )
+    memory = (
+        valid_events(records, ["event_id"])
+        .groupBy("event_id")
+        .agg(
+            F.min(arrival).alias("first"),
+            F.count("*").alias("records"),
+            F.collect_set(period_start("event_ts", HOUR)).alias("hours"),
+        )
+    )
+    return run.for_each_batch(events.unionByName(memory, allowMissingColumns=True), write, "update")
 
 
 def stream_silver_dedup(spark: SparkSession, location: Location) -> DataFrame:
@@ -54,3 +64,16 @@ def stream_silver_dedup(spark: SparkSession, location: Location) -> DataFrame:
     target = warehouse.table(names.SILVER_FEED)
     wait_for(start_silver_feed(data.topic, target, StreamRun(warehouse.checkpoint("silver-feed"))))
     return target.read().select(*EVENT_COLUMNS)
+
+
+def _winners(batch: DataFrame) -> DataFrame:
+    """The events whose first record so far is in this batch; it ``overtakes`` any earlier batch's."""
+    return (
+        batch.groupBy("event_id")
+        .agg(
+            *(F.min(name).alias(name) for name in ("event", "first", "hours")),
+            (F.min("records") > F.count("event")).alias("overtakes"),
+        )
+        .where(F.col("event.arrival") == F.col("first"))
+        .select("event_id", "event.*", "first.*", "hours", "overtakes")
+    )

@@ -1,16 +1,19 @@
 """The live monitor for a store such as Cassandra, where writing a row replaces that key's row."""
 
+import zlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.errors import SetupError
-from fleetlake.operators.live import live_events
+from fleetlake.operators.live import last_written, live_events
 from fleetlake.operators.window_metrics import window_metrics
-from fleetlake.plans.serving.status import last_written, status_rows
+from fleetlake.plans.serving.status import status_rows
+from fleetlake.plans.serving.windows import open_metrics
 from fleetlake.schemas import ARRIVAL_ORDER, STATUS_COLUMNS
 from fleetlake.sinks.stage import Stage
-from fleetlake.sinks.tables import Table
-from fleetlake.sources import TOPIC_RETENTION_SECONDS, Topic
+from fleetlake.sinks.tables import Table, Warehouse
+from fleetlake.sources import Topic
 from fleetlake.streaming.run import StreamRun
 
 
@@ -20,30 +23,31 @@ def start_store_feed(
     status: Table,
     metrics: Table,
     run: StreamRun,
-    delivery_lag_seconds: int = TOPIC_RETENTION_SECONDS,
-) -> list[StreamingQuery]:
+    upserts_on_write: bool = False,
+) -> StreamingQuery:
     """Write status rows and window metrics to a store that upserts by primary key.
 
-    Both tables must exist, keyed by ``bus_id`` and ``event_ts`` or ``window_ts``. Each gets the
-    columns that it declares, in its own types. Neither is ever read, so a batch costs the same
-    however large they grow, and repeating one does no harm.
+    Spark cannot tell such a store from a table that would keep every version of a row, so
+    ``upserts_on_write`` has to vouch for it. Both tables must exist, keyed by ``bus_id`` and
+    ``event_ts`` or ``window_ts``. Each gets the columns that it declares, in its own types.
 
-    In return, the status row of a later batch always wins, and a window's totals are streaming
-    state that is let go ``delivery_lag_seconds`` behind the newest arrival.
+    Neither is ever read, so the status row of a later batch always wins. The windows' totals are
+    kept as plain files beside the checkpoint, and no record is too late for them.
     """
     if not (status.transactional and metrics.transactional):
         raise SetupError("plain files do not upsert on write; use the monitor job for them")
-
-    def write_status(events: DataFrame, _: Stage) -> None:
+    if not upserts_on_write:
+        raise SetupError("confirm that the store upserts on write, or use the monitor job")
+    prefix = f"feed_{zlib.crc32(run.checkpoint.encode()):08x}_"
+    own = Warehouse(stations.sparkSession, run.checkpoint, prefix=prefix).table("state.windows")
+    totals = open_metrics(own)
+
+    def write(events: DataFrame, stage: Stage) -> None:
+        events = stage.once("events", events)
         status.append(last_written(status_rows(events)))
-
-    def write_metrics(windows: DataFrame, _: Stage) -> None:
-        metrics.append(windows)
+        arrived = stage.once("windows", window_metrics(events, "msg_ts"))
+        totals.add(arrived, stage)
+        metrics.append(totals.current(arrived, "window_ts"))
 
     labelled = live_events(topic.stream(), stations).select(*STATUS_COLUMNS, *ARRIVAL_ORDER)
-    arrivals = labelled.withWatermark("msg_ts", f"{delivery_lag_seconds} seconds")
-    changed_windows = window_metrics(arrivals, "msg_ts")
-    return [
-        run.branch("status").for_each_batch(labelled, write_status),
-        run.branch("metrics").for_each_batch(changed_windows, write_metrics, "update"),
-    ]
+    return run.for_each_batch(labelled, write)

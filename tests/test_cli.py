@@ -74,6 +74,23 @@ def test_the_lake_jobs_pick_up_the_tables_of_earlier_runs(spark, tmp_path):
         assert spark.read.parquet(f"{data}/lake/silver/{table}").count() == 3
 
 
+def test_a_daily_refresh_counts_no_record_that_silver_has_already(spark, tmp_path):
+    repeats = [record(message(event(event_id="same"))) for _ in range(3)]
+    data = add_to_dataset(tmp_path, stations=[station(0)], bus_raw_events=repeats)
+    lake, topic = ["--warehouse", f"{data}/lake"], ["--topic", f"{data}/bus_raw_events.parquet"]
+    cli.main(["stations", *lake, "--stations", f"{data}/stations.parquet"])
+
+    def total_after(*commands):
+        for name in commands:
+            cli.main([name, *lake, *(topic if cli.JOBS[name].takes("topic") else [])])
+        return spark.read.parquet(f"{data}/lake/gold/daily_route_metrics").first()["total_events"]
+
+    assert total_after("refresh", "daily-gold", "daily-gold-refresh") == 3
+    add_to_dataset(tmp_path, bus_raw_events=[record(message(event()))])
+    assert total_after("daily-gold-refresh") == total_after("daily-gold") == 4
+    assert total_after("refresh", "daily-gold") == 4
+
+
 def test_the_history_is_exported_to_files_but_published_only_to_kafka(spark, tmp_path):
     data = add_to_dataset(tmp_path, bus_events=[event(event_id="only")] * 2)
     source = ["--warehouse", data, "--silver", f"{data}/bus_events.parquet"]

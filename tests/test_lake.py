@@ -1,6 +1,7 @@
 """Batch jobs can be run again, and touch no more than they must."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetlake import names
 from fleetlake.plans.lake import gold, refresh, replay, silver
 from fleetlake.plans.serving.status import backfill_status, seed_status
-from fleetlake.schemas import STATUS_COLUMNS
+from fleetlake.schemas import RECORD_ID, STATUS_COLUMNS
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources.dataset import Dataset
 from fleetlake.streaming.run import StreamRun, wait_for
@@ -39,9 +40,10 @@ def test_a_refresh_recovers_from_a_stop_at_any_layer(data, warehouse, monkeypatc
         refresh.refresh_lake(data.topic, data.stations, warehouse)
 
     events = warehouse.table(names.SILVER).read()
+    rebuilt = events.drop("processed_at", *RECORD_ID)
     assert events.select("processed_at").distinct().count() == 1
     assert_matches_definition(warehouse.table(names.BRONZE).read(), "bronze_ingest", data.location)
-    assert_matches_definition(events.drop("processed_at"), "silver_rebuild", data.location)
+    assert_matches_definition(rebuilt, "silver_rebuild", data.location)
     assert_matches_definition(warehouse.table(names.GOLD).read(), "lake_refresh", data.location)
 
 
@@ -70,6 +72,49 @@ def test_merging_into_a_compacted_table_adds_each_event_once(data, warehouse):
     assert events.where("event_date IS NULL OR source_topic IS NULL").count() == 0
 
 
+def refresh_daily_gold(data, topic, warehouse, checkpoint):
+    table, arrivals = map(warehouse.table, (names.DAILY_GOLD, names.GOLD_ARRIVALS))
+    run = StreamRun(warehouse.checkpoint(checkpoint))
+    wait_for(gold.start_daily_gold_refresh(data.silver, topic, data.stations, table, arrivals, run))
+    return table.read().select("total_events")
+
+
+def test_a_refreshed_day_keeps_the_events_that_the_topic_has_let_go(spark, warehouse, tmp_path):
+    data = Dataset(spark, add_to_dataset(tmp_path, stations=[station(0)], bus_events=[event()]))
+    for name, records, total in (("earlier", 2, 3), ("later", 1, 4)):
+        repeats = [record(message(event(event_id="same"))) for _ in range(records)]
+        topic = Dataset(spark, add_to_dataset(tmp_path / name, bus_raw_events=repeats)).topic
+        assert_same_rows(refresh_daily_gold(data, topic, warehouse, name), [(total,)])
+
+
+def test_a_failed_rebuild_keeps_the_old_table(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), prefix="failing_")
+    flat, by_day, declared = map(warehouse.table, ("silver.flat", "silver.by_day", "gold.declared"))
+    declared.create("id bigint, day bigint")
+    old = spark.range(4).withColumn("day", F.col("id") % 2)
+    failing = old.where(F.when(F.col("id") == 3, F.raise_error("made-up failure")).isNull())
+    writes = {flat: flat.replace, by_day: partial(by_day.replace, partition="day")}
+    for table, write in (writes | {declared: declared.overwrite}).items():
+        write(old)
+        with pytest.raises(Exception, match="made-up failure"):
+            write(failing)
+        assert_same_rows(table.read(), old)
+        write(old.where("id = 1"))
+        assert_same_rows(table.read(), [(1, 1)])
+    assert sorted(path.name for path in tmp_path.glob("*/*")) == ["by_day", "declared", "flat"]
+
+
+def test_tables_get_their_properties_when_created_or_replaced(spark, tmp_path):
+    properties = {"write.merge.mode": "merge-on-read"}
+    warehouse = Warehouse(spark, str(tmp_path), prefix="described_", properties=properties)
+    created, replaced = warehouse.table("gold.created"), warehouse.table("gold.replaced")
+    created.create("id bigint")
+    replaced.replace(spark.range(1))
+    for table in (created, replaced):
+        stored = dict(spark.sql(f"SHOW TBLPROPERTIES {table.name}").collect())
+        assert stored.items() >= (properties | {"write.format.default": "parquet"}).items()
+
+
 def test_a_daily_refresh_rewrites_only_the_days_with_new_events(spark, warehouse, tmp_path):
     late, unknown, new = event(DAY), event(0, next_station=5), event(3 * DAY)
     folder = add_to_dataset(
@@ -79,10 +124,10 @@ def test_a_daily_refresh_rewrites_only_the_days_with_new_events(spark, warehouse
         bus_raw_events=[record(message(row)) for row in (late, unknown, new)],
     )
     data, table = Dataset(spark, folder), warehouse.table(names.DAILY_GOLD)
-    gold.build_daily_gold(data.silver, data.stations, table)
+    gold.build_daily_gold(data.silver, data.stations, table, warehouse.table(names.GOLD_ARRIVALS))
     files = set(table.read().inputFiles())
-    for _ in range(2):
-        gold.refresh_daily_gold(data.silver, data.topic, data.stations, table)
+    for checkpoint in ("first", "from the start again"):
+        refresh_daily_gold(data, data.topic, warehouse, checkpoint)
 
     days = table.read().select(F.dayofmonth("event_date"), "total_events", "refreshed")
     assert_same_rows(days, [(4, 1, False), (5, 2, True), (6, 1, False), (7, 1, True)])

@@ -11,17 +11,21 @@ from pyspark.errors import StreamingQueryException
 from fleetlake import names
 from fleetlake.jobs import JOBS
 from fleetlake.operators.window_metrics import METRIC_COLUMNS
+from fleetlake.plans.serving.status import read_status
+from fleetlake.plans.serving.windows import read_metrics
 from fleetlake.schemas import ARRIVAL_ORDER, STATUS_COLUMNS
+from fleetlake.sinks import accumulating
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources.dataset import Dataset
 from fleetlake.sources.parquet import TopicArchive
-from fleetlake.streaming.event_time import start_event_time_metrics
 from fleetlake.streaming.monitor import start_monitor, start_status
+from fleetlake.streaming.overspeed_alerts import read_overspeed_alerts
 from fleetlake.streaming.run import StreamRun, wait_for
 from fleetlake.streaming.store_feed import start_store_feed
 from tests.awkward import awkward_records, awkward_stations
 from tests.builders import add_to_dataset, at, event, message, record, station
 from tests.compare import assert_same_rows, defined_result, rows_of
+from tests.work import measured
 
 # Each job, and the definitions that its tables must equal in the end.
 OUTCOMES = {
@@ -39,6 +43,14 @@ OUTCOMES = {
     "brake-pattern": {names.BRAKES_AFTER_OVERSPEED: "stream_brake_after_overspeed"},
 }
 
+# The tables whose rows are combined as they are read.
+READERS = {
+    names.STATUS: read_status,
+    names.WINDOW_METRICS: read_metrics,
+    names.EVENT_TIME_METRICS: read_metrics,
+    names.OVERSPEED_ALERTS: read_overspeed_alerts,
+}
+
 
 class Harness:
     """One job with its own topic, tables and checkpoint."""
@@ -64,7 +76,7 @@ class Harness:
         wait_for(*(started if isinstance(started, list) else [started]))
 
     def read(self, table):
-        return self.warehouse.table(table).read()
+        return READERS.get(table, Table.read)(self.warehouse.table(table))
 
     def check(self):
         for table, definition in OUTCOMES[self.name].items():
@@ -190,10 +202,12 @@ def test_a_store_that_upserts_on_write_ends_up_with_the_same_tables(spark, tmp_p
     harness = Harness(spark, tmp_path, "store-feed", awkward_stations())
     status, metrics = KeyValueTable(STATUS_COLUMNS), KeyValueTable(METRIC_COLUMNS)
     records = sorted(awkward_records(random.Random(3), []), key=itemgetter(*ARRIVAL_ORDER))
-    for batch in (records[:333], records[333:]):
+    job = harness.topic, harness.data.stations, status, metrics, harness.run
+    for batch in ([sent(30 * 86400, next_station=2)], records[:333], records[333:]):
         harness.publish(batch)
-        job = harness.topic, harness.data.stations, status, metrics, harness.run
-        wait_for(*start_store_feed(*job))
+        wait_for(start_store_feed(*job, upserts_on_write=True))
+    with pytest.raises(ValueError, match="confirm that the store upserts"):
+        start_store_feed(*job)
     for table, definition in ((status, "live_status"), (metrics, "realtime_window_metrics")):
         assert_same_rows(defined_result(definition, harness.data.location), table.rows.values())
     with pytest.raises(ValueError, match="plain files"):
@@ -238,6 +252,16 @@ def test_an_off_route_alert_is_raised_cleared_and_withdrawn(spark, tmp_path):
     assert_same_rows(alerts_after(sent(5)), [])
 
 
+def test_a_late_record_splits_a_long_alert_in_the_middle(spark, tmp_path):
+    harness = Harness(spark, tmp_path, "off-route-alerts")
+    harness.drain([sent(10 * n, lat=11.0) for n in range(12)], [sent(65), sent(55, lat=11.0)])
+    alerts = harness.read(names.OFF_ROUTE_ALERTS)
+    assert_same_rows(
+        alerts.select("started_ts", "raised_ts", "cleared_ts", "off_route_count"),
+        [(at(0), at(20), at(65), 8), (at(70), at(90), None, 5)],
+    )
+
+
 def test_a_bridging_record_leaves_no_stale_session_on_the_day_before(spark, tmp_path):
     harness, midnight = Harness(spark, tmp_path, "sessions"), 12 * 3600
     harness.drain([sent(midnight - 120), sent(midnight + 120)])
@@ -249,18 +273,62 @@ def test_a_bridging_record_leaves_no_stale_session_on_the_day_before(spark, tmp_
     )
 
 
-def test_wrong_clocks_are_set_aside_and_only_overdue_deliveries_are_dropped(spark, tmp_path):
-    harness = Harness(spark, tmp_path, "event-time-metrics")
-    metrics, aside = map(harness.warehouse.table, JOBS[harness.name].writes.values())
+def test_wrong_clocks_are_set_aside_and_no_delivery_is_too_late(spark, tmp_path):
+    harness, days = Harness(spark, tmp_path, "event-time-metrics"), 86400
+    wrong, vague = message(event(9_000_000)), message(event(), timestamp="2025-03-04T10:00Z")
+    harness.drain([sent(9 * days), record(wrong, 3000)], [sent(2 * days)], [sent(0), sent(1)])
+    harness.drain([sent(2), record(vague)])
+    assert_same_rows(
+        harness.read(names.EVENT_TIME_METRICS).select("window_ts", "total_events"),
+        [(at(30), 3), (at(2 * days + 30), 1), (at(9 * days + 30), 1)],
+    )
+    aside = harness.read(names.UNTIMELY_EVENTS).select("event_ts")
+    assert_same_rows(aside, [(at(9_000_000),), (at(-7200),)])
+
+
+def test_folding_hours_together_changes_no_total_even_if_it_fails(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(accumulating, "FOLD_AFTER_APPENDS", 2)
+    monkeypatch.setattr(accumulating, "FOLD_CHECK_BATCHES", 1)
+    harness = Harness(spark, tmp_path, "monitor", awkward_stations())
+    assert run_rough(harness, Saboteur(monkeypatch)) == 4
+    harness.check()
 
-    def dropped_from(*records):
-        harness.publish(records)
-        job = harness.topic, harness.data.stations, metrics, aside, harness.run
-        queries = start_event_time_metrics(*job, delivery_lag_seconds=0)
-        wait_for(*queries)
-        return sum(p.stateOperators[0].numRowsDroppedByWatermark for p in queries[0].recentProgress)
 
-    assert dropped_from(sent(3000), record(message(event(9_000_000)), 3000)) == 0
-    assert dropped_from(sent(2000), sent(0)) == 1
-    assert_same_rows(metrics.read().select("window_ts"), [(at(2010),), (at(3030),)])
-    assert_same_rows(aside.read().select("event_ts"), [(at(9_000_000),)])
+def test_a_folded_hour_has_one_row_for_each_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(accumulating, "FOLD_AFTER_APPENDS", 3)
+    monkeypatch.setattr(accumulating, "FOLD_CHECK_BATCHES", 1)
+    harness = Harness(spark, tmp_path, "window-metrics")
+    stored = harness.warehouse.table(names.WINDOW_METRICS)
+    harness.drain([sent(0)], [sent(1)])
+    assert_same_rows(stored.read().select("total_events"), [(1,), (1,)])
+    harness.drain([sent(2)])
+    assert_same_rows(stored.read().select("total_events"), [(3,)])
+
+
+@pytest.mark.parametrize(
+    ("name", "fields"),
+    [
+        ("monitor", {}),
+        ("event-time-metrics", {}),
+        ("overspeed-alerts", {"speed_kmh": 90.0}),
+        ("silver-feed", {}),
+        ("off-route-alerts", {"lat": 11.0, "bus_id": 7}),
+    ],
+)
+def test_a_batch_costs_about_its_own_size_however_much_is_stored(spark, tmp_path, name, fields):
+    def fleet(count, start, seconds):
+        usual = ({"bus_id": n % 499, "driver_id": n % 499} | fields for n in range(count))
+        return [sent(start + n * seconds / count, **own) for n, own in enumerate(usual)]
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    harness, hour = Harness(session, tmp_path, name), fleet(30_000, 0, 3500)
+    harness.drain(hour)
+    resent = [record(row["msg_value"], 3501) for row in hour[::3000]]
+    with measured(spark, tmp_path / "log") as work:
+        harness.drain(fleet(90, 3500, 5) + resent)
+    # A record lies in five of the sliding windows, and alerts on them need their stored totals.
+    copies = 5 if name == "overspeed-alerts" else 1
+    assert 100 <= work.rows_written <= 500 * copies
+    assert work.rows_read < 3000 or name == "overspeed-alerts"
+    harness.check()
