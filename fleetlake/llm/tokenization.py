@@ -2,6 +2,9 @@
 
 import json
 import os
+import re
+import string
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +17,12 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 # The first bytes that white space can have in UTF-8.
 _MAYBE_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_WORDS_PER_CALL = 2048
+_STOPS = b".,!?;:"
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+# Byte-level vocabularies write the bytes that do not print as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLINGS = [0x100 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -27,58 +35,64 @@ def read_tokenizer(path: str | None = None) -> str:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, only faster.
 
-    A plain byte-level tokenizer never merges across a space that comes right before a word. Texts
-    are cut there, and each distinct word of a slice is encoded once. Any other tokenizer gets the
-    texts whole.
+    A plain byte-level tokenizer merges nothing across the space or line break before a word, nor
+    between a word and its punctuation. Texts are cut there, and each distinct part of a slice is
+    encoded once. Any other tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._merge = self._tokenizer.model.tokenize
+        self._added = list(self._tokenizer.get_added_tokens_decoder().values())
         self._by_word = self._keeps_words_apart()
-        self._starts_word = np.ones(256, bool)
-        self._starts_word[[*_MAYBE_SPACE, *(token.encode()[0] for token in added)]] = False
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         """A list of unsigned 32-bit ids for each text."""
         joined = b"".join(texts)
         text_bounds = bounds_of([len(text) for text in texts])
+        cuts = self._cuts(joined, text_bounds)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+        parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        known, ends = array("I"), array("q", [0])
+        for part in parts.dictionary.to_numpy(zero_copy_only=False):
+            known.extend(self._encode_part(part))
+            ends.append(len(known))
+        ids = lists_of(np.asarray(known, "<u4"), np.asarray(ends)).take(parts.indices)
+        return lists_of(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)])
+
+    def _cuts(self, joined: bytes, text_bounds: np.ndarray) -> np.ndarray:
+        def among(members: bytes) -> np.ndarray:
+            return np.frombuffer(joined.translate(bytes(b in members for b in range(256))), bool)
+
         is_cut = np.zeros(len(joined) + 1, bool)
         if self._by_word and joined:
-            data = np.frombuffer(joined, np.uint8)
-            starts_word = np.frombuffer(joined.translate(self._starts_word.tobytes()), bool)
-            is_cut[:-2] = (data[:-1] == ord(" ")) & starts_word[1:]
+            unsure = _MAYBE_SPACE + bytes(token.content.encode()[0] for token in self._added)
+            word_follows = ~among(unsure)[1:]
+            is_cut[:-2] = among(b" \n")[:-1] & word_follows
             is_cut[text_bounds - 1] = False
+            is_cut[1:-1] |= among(b"\n")[:-1] & word_follows
+            is_cut[1:-1] |= among(string.ascii_letters.encode())[:-1] & among(_STOPS)[1:]
         is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        ids = self._encode_each(words.dictionary).take(words.indices)
-        return lists_of(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)])
+        return np.flatnonzero(is_cut)
 
-    def _encode_each(self, words: pa.Array) -> pa.ListArray:
-        ids, counts = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
-            encoding = self._tokenizer.encode(
-                [word.decode(errors="replace") for word in some],
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )
-            ids.append(np.array(encoding.ids, "<u4"))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return lists_of(np.concatenate(ids), bounds_of(np.concatenate(counts)))
+    def _encode_part(self, part: bytes) -> list[int]:
+        """A lone word needs no splitting, which is most of the tokenizer's work."""
+        text = part.decode(errors="replace")
+        if self._by_word and _LATIN_WORD.fullmatch(text):
+            spelt = part.decode("latin-1").translate(_BYTE_SPELLINGS)
+            return [token.id for token in self._merge(spelt)]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _keeps_words_apart(self) -> bool:
         splitter = self._tokenizer.pre_tokenizer
         settings = json.loads(splitter.__getstate__()) if splitter else {}
-        added = self._tokenizer.get_added_tokens_decoder().values()
+        cut_at = set(b" \n" + _STOPS)
         return (
             self._tokenizer.normalizer is None
             and settings.get("type") == "ByteLevel"
             and settings["use_regex"]
             and not settings["add_prefix_space"]
-            and not any(token.rstrip or " " in token.content for token in added)
+            and not any(token.rstrip or cut_at & set(token.content.encode()) for token in self._added)
         )
