@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import period_no, plus_seconds, seconds_between
 from fleetlake.operators.rows import having_keys
+from fleetlake.scratch import materialize
 
 SLICE_SECONDS = 300
 
-# A slice is crowded once it has both this many rows and this share of all rows.
+# A slice is crowded once it has this many rows, however large the table is.
 CROWDED_ROWS = 100_000
-CROWDED_SHARE = 0.001
 
-# A crowded order is cut at up to 2**12 - 1 more places.
-_CUT_BITS = 12
+# A crowded order is cut at up to 2**12 - 1 more places, and a vast crowd at up to 2**18 - 1.
+_LEAST_CUT_BITS = 12
+_MOST_CUT_BITS = 18
 
 # Slices that overlap are this many times as long as the overlap.
 _SLICE_PER_OVERLAP = 10
@@ -73,22 +74,26 @@ class Ordering:
 def is_crowded(frame: DataFrame, ordering: Ordering) -> bool:
     """Whether one slice would hold up the rest. Runs a job that reads only keys and slices."""
     slices = frame.groupBy(*ordering.keys, ordering.slice_no).count()
-    fullest, total = slices.agg(F.max("count"), F.sum("count")).first()
-    return bool(total) and fullest >= max(CROWDED_ROWS, total * CROWDED_SHARE)
+    return (slices.agg(F.max("count")).first()[0] or 0) >= CROWDED_ROWS
 
 
 def recut(frame: DataFrame, ordering: Ordering) -> Ordering:
-    """The same order, also cut at a fixed number of rows picked by hash from the fullest slices.
+    """The same order, also cut at a bounded number of rows picked by hash from the crowded slices.
 
     These cuts fall thickest where the rows do, so they split even a single instant. Where they
     fall has no effect on what the operators below return.
     """
     sliced, slice_key = ordering.sliced(frame), [*ordering.keys, "_slice"]
     crowded = sliced.groupBy(slice_key).count().where(F.col("count") >= CROWDED_ROWS)
-    fullest = crowded.orderBy(F.desc("count"), *slice_key).limit(round(1 / CROWDED_SHARE))
+    crowded = materialize(crowded)
+    crowds = (crowded.agg(F.sum("count")).first()[0] or 0) // CROWDED_ROWS
+    bits = min(max(crowds.bit_length(), _LEAST_CUT_BITS), _MOST_CUT_BITS)
     place = F.struct(*ordering.order)
-    places = having_keys(sliced, fullest, slice_key).select(place.alias("place"))
-    picked = places.orderBy(F.xxhash64("place")).limit(2**_CUT_BITS - 1)
+    places = having_keys(sliced, crowded, slice_key).select(place.alias("place"))
+    # Thinning first keeps each task from offering a full set of cuts of its own.
+    spacing = max(1, crowds * CROWDED_ROWS >> bits)
+    thinned = places.where(F.pmod(F.xxhash64("place"), F.lit(spacing)) == 0).distinct()
+    picked = thinned.orderBy(F.xxhash64("place")).limit(2**bits - 1)
     listed = picked.agg(F.sort_array(F.collect_list("place")).alias("cuts"))
     # As one JSON text, the cuts become a single constant instead of thousands of literals.
     to_the_micro = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -98,7 +103,7 @@ def recut(frame: DataFrame, ordering: Ordering) -> Ordering:
     def bisect(passed: Column, step: Column) -> Column:
         return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
 
-    steps = F.lit([2**bit for bit in reversed(range(_CUT_BITS))])
+    steps = F.lit([2**bit for bit in reversed(range(bits))])
     return replace(ordering, slice_no=ordering.slice_no + F.aggregate(steps, F.lit(0), bisect))
 
 
@@ -141,6 +146,25 @@ def with_previous(frame: DataFrame, ordering: Ordering, *columns: str) -> DataFr
     return others.select(*frame.columns, "previous").unionByName(openers)
 
 
+def with_neighbours(frame: DataFrame, ordering: Ordering, *columns: str) -> DataFrame:
+    """As ``with_previous`` for an ascending order, and also the ``following`` row.
+
+    The row and both structs also have the ``_slice`` that they lie in.
+    """
+    row = F.struct(*ordering.order, *columns, "_slice")
+    local, across = ordering.within_slice(), ordering.across_slices(*ordering.order)
+    sides = {"previous": F.lag(row), "following": F.lead(row)}
+    linked = (
+        ordering.sliced(frame)
+        .withColumn("previous", F.lag(F.struct(*ordering.order)).over(local))
+        .where(~ordering.ties_with(F.col("previous")))
+        .withColumns({name: side.over(local) for name, side in sides.items()})
+    )
+    at_cut = F.col("previous").isNull() | F.col("following").isNull()
+    mended = {name: F.coalesce(name, side.over(across)) for name, side in sides.items()}
+    return linked.where(~at_cut).unionByName(linked.where(at_cut).withColumns(mended))
+
+
 def with_recent_previous(
     frame: DataFrame, ordering: Ordering, seconds: int, *columns: str
 ) -> DataFrame:

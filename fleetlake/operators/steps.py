@@ -20,6 +20,10 @@ class BusOrder(NamedTuple):
     was_crowded: bool
 
 
+def bus_ordering() -> Ordering:
+    return Ordering.by_time(["bus_id"], ["event_ts", "event_id"])
+
+
 def in_bus_order(events: DataFrame, *columns: Column | str) -> BusOrder:
     """Each bus's events by time, then id, with the given columns, ready for an ordered operator.
 
@@ -28,7 +32,7 @@ def in_bus_order(events: DataFrame, *columns: Column | str) -> BusOrder:
     counted first. If one is crowded, copies are collapsed beforehand and the slices are recut.
     """
     columns = ("bus_id", "event_ts", *columns)
-    ordering = Ordering.by_time(["bus_id"], ["event_ts", "event_id"])
+    ordering = bus_ordering()
     if ordered.is_crowded(events, ordering):
         return BusOrder(distinct_events(events, *columns), ordered.recut(events, ordering), True)
     return BusOrder(events.select("event_id", *columns), ordering, False)

@@ -4,9 +4,10 @@ At each event a bus is either on one of the roads near its reported position or
 most likely sequence keeps close to the reports, moves along the road about as far as they move,
 and seldom changes road. So one report beside the road is put down to drift, while a series of
 them is cheaper to explain as a detour.
-"""
 
-from collections.abc import Callable
+A track is matched as a whole, however long it is. Its slices are still solved in parallel, in the
+two passes of ``operators.trellis``, and where they are cut has no effect on the result.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import period_no, seconds_between
+from fleetlake.functions.clock import seconds_between
 from fleetlake.functions.geo import great_circle_m
-from fleetlake.operators.ordered import SLICE_SECONDS, in_overlapping_slices
-from fleetlake.operators.sequences import first_true, map_sequences, ragged_ranges
+from fleetlake.operators.ordered import Ordering, with_neighbours
+from fleetlake.operators.sequences import map_sequences
 from fleetlake.operators.steps import in_bus_order
+from fleetlake.operators.trellis import Trellis, boundary_costs
 from fleetlake.plans.tracks.roads import nearby_roads
 from fleetlake.scratch import materialize
 from fleetlake.sources.dataset import Dataset, Location
@@ -27,9 +29,8 @@ REACH_M = 100
 ON_ROUTE_M = 5
 FASTEST_M_PER_S = 55
 
-# Tracks are matched a slice at a time, with context from the slices on either side.
-CONTEXT_SECONDS = 60
-EVENTS_PER_SEQUENCE = 1000
+# After a longer pause, where a bus was says nothing about where it is.
+TRACK_GAP_SECONDS = 60
 
 # Costs are negative log-likelihoods. Position errors are mostly small, with a long tail of drift.
 POSITION_SIGMA_M = 5.0
@@ -41,6 +42,10 @@ DETOUR_COST = 2.0
 LEAVE_OR_REJOIN_COST = 4.0
 CHANGE_ROAD_COST = 8.0
 
+_COST_UNITS = 1_000_000
+_SLICE = ["bus_id", "_slice"]
+_TRANSFER = "bus_id bigint, _slice bigint, opens boolean, entries int, costs array<bigint>"
+_BOUNDARIES = "bus_id bigint, _slice bigint, entering array<bigint>, leaving array<bigint>"
 _EVENT = ["event_id", "bus_id", "event_ts", "lat", "lon"]
 
 
@@ -52,10 +57,11 @@ def match_tracks(events: DataFrame, stations: DataFrame) -> DataFrame:
     was somewhere else, and the matched columns are null.
     """
     readings, ordering, _ = in_bus_order(events, "lat", "lon", "next_station")
-    # The same for all rows, unless a crowded stretch of time had to be cut further.
-    readings = readings.withColumn("part", ordering.slice_no - period_no("event_ts", SLICE_SECONDS))
     roads = materialize(nearby_roads(events, stations, REACH_M))
-    sequences = _sequences(readings.join(roads, ["lat", "lon"], "left"))
+    fixes = materialize(_trusted_fixes(readings.join(roads, ["lat", "lon"], "left"), ordering))
+    transfers = map_sequences(_sequences(fixes), _summarise, _TRANSFER)
+    by_bus = transfers.repartition("bus_id").sortWithinPartitions(_SLICE)
+    sequences = _sequences(fixes, materialize(map_sequences(by_bus, _connect, _BOUNDARIES)))
     schema = sequences.select(*_EVENT, "is_jump", F.get("roads", 0).alias("road")).schema
     offset = great_circle_m("lat", "lon", "road.lat", "road.lon")
     match_type = (
@@ -87,114 +93,144 @@ def map_matching(spark: SparkSession, location: Location) -> DataFrame:
     return match_tracks(data.events, data.stations)
 
 
-def _sequences(observed: DataFrame) -> DataFrame:
-    """Order events into sequences of bounded length. A jump takes over a neighbour's position."""
-    in_order = Window.partitionBy("bus_id", "_slice", "part").orderBy("event_ts", "event_id")
-    fix = F.struct("event_ts", "lat", "lon", "roads")
+def _distance(a: Column, b: Column) -> Column:
+    return great_circle_m(a["lat"], a["lon"], b["lat"], b["lon"])
+
+
+def _trusted_fixes(observed: DataFrame, ordering: Ordering) -> DataFrame:
+    """Each event with the position to match, which for a jump is that of a neighbour.
+
+    Where a track runs on into the next slice, that slice gets an unreported copy of its last event.
+    """
+    fix = F.struct("event_ts", "event_id", "lat", "lon", "roads", "_slice")
     before, after = F.col("before"), F.col("after")
 
-    def distance(a: Column, b: Column) -> Column:
-        return great_circle_m(a["lat"], a["lon"], b["lat"], b["lon"])
+    def seconds_to(other: Column) -> Column:
+        return F.abs(seconds_between(other["event_ts"], "event_ts"))
+
+    def on_track(other: str) -> Column:
+        return F.when(seconds_to(F.col(other)) <= TRACK_GAP_SECONDS, F.col(other))
 
     def out_of_reach(other: Column) -> Column:
-        seconds = F.abs(seconds_between(other["event_ts"], "event_ts"))
-        return distance(other, fix) > 2 * REACH_M + seconds * FASTEST_M_PER_S
+        return _distance(other, fix) > 2 * REACH_M + seconds_to(other) * FASTEST_M_PER_S
 
     # With a neighbour on one side only, the position that is near no road is the wrong one.
     from_before, to_after = F.col("from_before"), F.col("to_after")
     is_jump = F.coalesce(
         from_before & to_after, (from_before | to_after) & F.col("roads").isNull(), F.lit(False)
     )
-    trusted = F.when(F.col("is_jump"), F.coalesce(before, after)).otherwise(fix)
-    opens = ((F.row_number().over(in_order) - 1) % EVENTS_PER_SEQUENCE == 0) | (
-        seconds_between(before["event_ts"], "event_ts") > CONTEXT_SECONDS
-    )
-    position = F.struct("trusted.lat", "trusted.lon")
+    slices = F.array_distinct(F.array_compact(F.array("_slice", after["_slice"])))
     return (
-        in_overlapping_slices(observed, "event_ts", CONTEXT_SECONDS, CONTEXT_SECONDS)
-        .withColumn("is_copy", F.lag("event_id").over(in_order).eqNullSafe(F.col("event_id")))
-        .where(~F.col("is_copy"))
-        .withColumns({"before": F.lag(fix).over(in_order), "after": F.lead(fix).over(in_order)})
+        with_neighbours(observed, ordering, "lat", "lon", "roads")
+        .withColumns({"before": on_track("previous"), "after": on_track("following")})
         .withColumns({"from_before": out_of_reach(before), "to_after": out_of_reach(after)})
         .withColumn("is_jump", is_jump)
-        .withColumn("trusted", trusted)
-        .withColumns({"opens": opens, "left_from": F.lag(position).over(in_order)})
-        .sortWithinPartitions("bus_id", "_slice", "part", "event_ts", "event_id")
+        .withColumn("trusted", F.when(F.col("is_jump"), F.coalesce(before, after)).otherwise(fix))
         .select(
             *_EVENT,
             "is_jump",
-            "opens",
             "trusted.roads",
+            F.struct("trusted.lat", "trusted.lon").alias("position"),
             F.coalesce("next_station", F.lit(-1)).alias("next_station"),
-            distance(F.col("left_from"), position).alias("moved_m"),
-            F.col("_at_home").alias("reported"),
+            before.isNotNull().alias("follows"),
+            F.posexplode(slices).alias("copy_no", "_slice"),
         )
     )
 
 
-def _choose_roads(events: pa.Table) -> pa.Table:
-    """Add each event's most likely ``road``. Its states are its roads, then the detour."""
-    roads = pc.list_flatten(events["roads"]).combine_chunks()
-    sizes = pc.list_value_length(events["roads"]).fill_null(0).to_numpy() + 1
-    event = np.repeat(np.arange(len(sizes)), sizes)
-    on_road = np.ones(len(event), bool)
-    on_road[np.cumsum(sizes) - 1] = False
-
-    def of_state(name: str) -> np.ndarray:
-        values = np.zeros(len(event))
-        values[on_road] = roads.field(name).to_numpy()
-        return values
+def _sequences(fixes: DataFrame, boundaries: DataFrame | None = None) -> DataFrame:
+    """Each slice's fixes in order. The first one ``opens`` it and carries its ``boundaries``."""
+    in_order = Window.partitionBy(_SLICE).orderBy("event_ts", "event_id")
+    left_from = F.col("left_from")
+    rows = fixes.withColumn("left_from", F.lag("position").over(in_order)).withColumns(
+        {
+            "opens": left_from.isNull(),
+            "moved_m": F.zeroifnull(_distance(left_from, F.col("position"))),
+            "reported": F.col("copy_no") == 0,
+        }
+    )
+    if boundaries is not None:
+        once = {name: F.when(F.col("opens"), F.col(name)) for name in ("entering", "leaving")}
+        rows = rows.join(boundaries, _SLICE).withColumns(once)
+    return rows.drop("position", "left_from").sortWithinPartitions(*_SLICE, "event_ts", "event_id")
+
+
+def _summarise(events: pa.Table) -> pa.Table:
+    """Each slice's transfer matrix. A slice ``opens`` a chain unless it begins with a copy."""
+    firsts, matrices = events.filter(events["opens"]), _States(events).trellis().transfers()
+    return pa.table(
+        {
+            **{name: firsts[name] for name in _SLICE},
+            "opens": firsts["reported"],
+            "entries": pa.array([len(matrix) for matrix in matrices], pa.int32()),
+            "costs": [matrix.ravel() for matrix in matrices],
+        }
+    )
 
-    offset, line, along = of_state("offset_m"), of_state("line"), of_state("along_m")
-    loop, moved = np.maximum(of_state("loop_m"), 1), events["moved_m"].to_numpy()
-    state_cost = np.minimum(
-        (offset / POSITION_SIGMA_M) ** 2 / 2, DRIFT_COST + offset / DRIFT_SCALE_M
-    ) + OTHER_STATION_COST * (of_state("station_no") != events["next_station"].to_numpy()[event])
-    state_cost[~on_road] = DETOUR_COST
-
-    def move_cost(old: np.ndarray, new: np.ndarray) -> np.ndarray:
-        advance = (along[new] - along[old] + loop[new] / 2) % loop[new] - loop[new] / 2
-        driving = np.abs(advance - moved[event[new]]) / PROGRESS_SCALE_M
-        driving = np.where(line[old] == line[new], driving, np.inf).clip(max=CHANGE_ROAD_COST)
-        leaving = LEAVE_OR_REJOIN_COST * (on_road[old] != on_road[new])
-        return np.where(on_road[old] & on_road[new], driving, leaving)
-
-    state = _viterbi(events["opens"].to_numpy(), sizes, state_cost, move_cost)
-    road = roads.take(pa.array(state - event[state], mask=~on_road[state]))
+
+def _connect(slices: pa.Table) -> pa.Table:
+    """What each slice costs to enter and to leave, given all the other slices of its chain."""
+    flat, entries = slices["costs"].to_numpy(), slices["entries"].to_numpy()
+    entering, leaving = [], []
+    for chain in np.split(np.arange(len(flat)), np.flatnonzero(slices["opens"].to_numpy())[1:]):
+        into, out_of = boundary_costs([flat[n].reshape(entries[n], -1) for n in chain])
+        entering += into
+        leaving += out_of
+    keys = {name: slices[name] for name in _SLICE}
+    return pa.table({**keys, "entering": entering, "leaving": leaving})
+
+
+def _choose_roads(events: pa.Table) -> pa.Table:
+    """Add each event's most likely ``road``."""
+    states = _States(events)
+    boundaries = (pc.list_flatten(events[name]).to_numpy() for name in ("entering", "leaving"))
+    road = states.roads_of(states.trellis().best_states(*boundaries))
     matched = events.select([*_EVENT, "is_jump"]).append_column("road", road)
     return matched.filter(events["reported"])
 
 
-def _viterbi(
-    opens: np.ndarray,
-    sizes: np.ndarray,
-    state_cost: np.ndarray,
-    move_cost: Callable[[np.ndarray, np.ndarray], np.ndarray],
-) -> np.ndarray:
-    """Each event's state on its sequence's cheapest path. All sequences advance in step."""
-    first_state = np.cumsum(sizes) - sizes
-    starts = np.flatnonzero(opens)
-    lengths = np.diff(starts, append=len(opens))
-    cost, came_from = state_cost.copy(), np.zeros(len(state_cost), int)
-
-    def cheapest(costs: np.ndarray, offsets: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return first_true(costs == np.repeat(np.minimum.reduceat(costs, offsets), counts), offsets)
-
-    for step in range(1, lengths.max()):
-        now = starts[lengths > step] + step
-        new, _ = ragged_ranges(first_state[now], sizes[now])
-        earlier = np.repeat(now - 1, sizes[now])
-        old, offsets = ragged_ranges(first_state[earlier], sizes[earlier])
-        arriving = cost[old] + move_cost(old, np.repeat(new, sizes[earlier]))
-        best = cheapest(arriving, offsets, sizes[earlier])
-        cost[new] += arriving[best]
-        came_from[new] = old[best]
-
-    path = np.zeros(len(opens), int)
-    ends = starts + lengths - 1
-    final, offsets = ragged_ranges(first_state[ends], sizes[ends])
-    path[ends] = final[cheapest(cost[final], offsets, sizes[ends])]
-    for step in range(lengths.max() - 1, 0, -1):
-        now = starts[lengths > step] + step
-        path[now - 1] = came_from[path[now]]
-    return path
+class _States:
+    """The states of some events, numbered through: each event's roads, and then its detour."""
+
+    def __init__(self, events: pa.Table):
+        self._events = events
+        self._roads = pc.list_flatten(events["roads"]).combine_chunks()
+        self._sizes = pc.list_value_length(events["roads"]).fill_null(0).to_numpy() + 1
+        self._event = np.repeat(np.arange(len(events)), self._sizes)
+        self._on_road = np.ones(len(self._event), bool)
+        self._on_road[np.cumsum(self._sizes) - 1] = False
+
+    def roads_of(self, states: np.ndarray) -> pa.Array:
+        return self._roads.take(pa.array(states - self._event[states], mask=~self._on_road[states]))
+
+    def trellis(self) -> Trellis:
+        on_road = self._on_road
+        offset, line, along = map(self._of_road, ("offset_m", "line", "along_m"))
+        moved, follows = self._of_event("moved_m"), self._of_event("follows")
+        loop = np.maximum(self._of_road("loop_m"), 1)
+        other_station = self._of_road("station_no") != self._of_event("next_station")
+        state_cost = OTHER_STATION_COST * other_station + np.minimum(
+            (offset / POSITION_SIGMA_M) ** 2 / 2, DRIFT_COST + offset / DRIFT_SCALE_M
+        )
+        state_cost = np.where(on_road, state_cost, DETOUR_COST) * self._of_event("reported")
+
+        def move_cost(old: np.ndarray, new: np.ndarray) -> np.ndarray:
+            advance = (along[new] - along[old] + loop[new] / 2) % loop[new] - loop[new] / 2
+            driving = np.abs(advance - moved[new]) / PROGRESS_SCALE_M
+            driving = np.where(line[old] == line[new], driving, np.inf).clip(max=CHANGE_ROAD_COST)
+            leaving = LEAVE_OR_REJOIN_COST * (on_road[old] != on_road[new])
+            return _whole(np.where(on_road[old] & on_road[new], driving, leaving) * follows[new])
+
+        return Trellis(self._events["opens"].to_numpy(), self._sizes, _whole(state_cost), move_cost)
+
+    def _of_road(self, name: str) -> np.ndarray:
+        values = np.zeros(len(self._event))
+        values[self._on_road] = self._roads.field(name).to_numpy()
+        return values
+
+    def _of_event(self, name: str) -> np.ndarray:
+        return self._events[name].to_numpy()[self._event]
+
+
+def _whole(costs: np.ndarray) -> np.ndarray:
+    return np.rint(costs * _COST_UNITS).astype(np.int64)
