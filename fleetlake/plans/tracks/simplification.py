@@ -1,17 +1,24 @@
 """Thinning tracks with the Douglas-Peucker rule.
 
 The rule splits a stretch at its farthest event and treats the two halves independently. A track
-too long for one task is therefore split by Spark aggregates until its pieces fit, and only then
-finished in NumPy. The result is the same wherever that hand-over happens.
+too long for one task is therefore split until its pieces fit, and only then finished in NumPy. The
+result is the same wherever that hand-over happens.
+
+The farthest event lies on the convex hull of any block of events that holds it. So the blocks of a
+long track are reduced to their outlines in parallel, and one round resolves as many levels of
+splits as those outlines decide, however many laps the bus has driven.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import period_no
-from fleetlake.functions.geo import METRES_PER_DEGREE, along_segment
+from fleetlake.functions.geo import METRES_PER_DEGREE
 from fleetlake.operators.chains import links, with_chain_start
 from fleetlake.operators.proximity import TIE_M
 from fleetlake.operators.rows import distinct_events
@@ -24,6 +31,21 @@ TOLERANCE_M = 15
 TRACK_GAP_SECONDS = 300
 EVENTS_PER_PIECE = 1_000_000
 
+# An outline has the events that are not this far inside the extremes of so many directions.
+_OUTLINE_MARGIN_M = 1000 * TIE_M
+_OUTLINE_DIRECTIONS = 64
+# A round follows a piece's returns to the same positions for about so many events.
+_REPEATS_PER_ROUND = 1_000_000
+
+_POINT_TYPES = "event_ts timestamp, event_id string, lat double, lon double"
+_OUTLINE = f"""
+    piece string, {_POINT_TYPES}, x double, y double,
+    offset bigint, is_repeat boolean, encloses boolean
+"""
+_STRETCH = f"""
+    piece string, first struct<{_POINT_TYPES}>, last struct<{_POINT_TYPES}>,
+    row_count bigint, is_straight boolean
+"""
 _POINT = ("event_ts", "event_id", "lat", "lon")
 _RESULT = ["event_id", "bus_id", "track_start_ts", "event_ts", "lat", "lon"]
 
@@ -31,8 +53,7 @@ _RESULT = ["event_id", "bus_id", "track_start_ts", "event_ts", "lat", "lon"]
 def simplify_tracks(events: DataFrame, piece_limit: int = EVENTS_PER_PIECE) -> DataFrame:
     """The events needed to draw each track within the tolerance. A long pause ends a track.
 
-    No task holds a piece of more than ``piece_limit`` events. Only the events of longer tracks
-    are read again for each level of splits.
+    Tracks of more than ``piece_limit`` events are split first, and only they are read again.
     """
     points = in_bus_order(events, "lat", "lon").rows
     pieces = materialize(_tracks(points))
@@ -41,8 +62,8 @@ def simplify_tracks(events: DataFrame, piece_limit: int = EVENTS_PER_PIECE) -> D
         on_long_tracks = _members(pieces.where(oversize), points)
         on_long_tracks = materialize(distinct_events(on_long_tracks, *points.columns[1:]))
         while not pieces.where(oversize).isEmpty():
-            halves = _split(pieces.where(oversize), on_long_tracks, piece_limit)
-            pieces = materialize(pieces.where(~oversize).unionByName(halves))
+            parts = _split(pieces.where(oversize), on_long_tracks, piece_limit)
+            pieces = materialize(pieces.where(~oversize).unionByName(parts))
 
     opens = F.col("event_id") == F.col("first.event_id")
     closes = F.col("event_id") == F.col("last.event_id")
@@ -114,59 +135,141 @@ def _planar(lat: Column, lon: Column) -> tuple[Column, Column]:
 
 
 def _split(pieces: DataFrame, points: DataFrame, piece_limit: int) -> DataFrame:
-    """Count each piece, and halve it at its farthest event unless it is small or straight."""
+    """One round: split each piece, at least once, unless it turns out to be small or straight."""
     x, y = _planar(F.col("lat"), F.col("lon"))
-    end_x, end_y = _planar(F.col("last.lat"), F.col("last.lon"))
-    share = along_segment(x, y, end_x, end_y)
-    measured = _members(pieces, points).select(
-        "piece", *_POINT, F.hypot(x - share * end_x, y - share * end_y).alias("distance")
+    order = "piece", "event_ts", "event_id"
+    block_count = math.ceil(pieces.agg(F.sum("row_count")).first()[0] / piece_limit)
+    outlines = materialize(
+        _members(pieces, points)
+        .select("piece", *_POINT, x.alias("x"), y.alias("y"))
+        .repartitionByRange(block_count, *order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(_outlines, _OUTLINE)
+        .withColumn("block", F.spark_partition_id())
     )
-    extents = materialize(
-        measured.groupBy("piece").agg(F.max("distance").alias("reach"), F.count("*").alias("size"))
+    repeats = F.col("repeats")
+    earlier = F.sum(repeats).over(Window.partitionBy("piece").orderBy("block")) - repeats
+    blocks = (
+        outlines.groupBy("piece", "block")
+        .agg(F.count_if("is_repeat").alias("repeats"))
+        .withColumn("has_repeats", (earlier < _REPEATS_PER_ROUND) | (repeats == 0))
     )
-    is_straight = F.col("reach") <= TOLERANCE_M
-    pivots = (
-        measured.join(extents.where(~is_straight & (F.col("size") > piece_limit)), "piece")
-        .where(F.col("distance") >= F.col("reach") - TIE_M)
+    stretches = (
+        outlines.join(blocks, ["piece", "block"])
+        .where(F.col("has_repeats") | ~F.col("is_repeat"))
         .groupBy("piece")
-        .agg(F.min(F.struct(*_POINT)).alias("pivot"))
+        .applyInArrow(lambda outline: _resolve(outline, piece_limit), _STRETCH)
     )
-    pivot, is_second = F.col("pivot"), F.col("is_second")
+    of_track = ["bus_id", "track_start_ts", "lon_scale", "opens_track"]
     return (
-        pieces.withColumn("piece", F.col("first.event_id"))
-        .join(extents, "piece")
-        .join(pivots, "piece", "left")
-        .withColumn("is_second", F.explode(F.lit([False, True])))
-        .where(~is_second | pivot.isNotNull())
-        .withColumns(
-            {
-                "first": F.when(is_second, pivot).otherwise(F.col("first")),
-                "last": F.coalesce(F.when(~is_second, pivot), F.col("last")),
-                "row_count": F.when(is_straight, 2).otherwise(F.col("size")),
-                "opens_track": F.col("opens_track") & ~is_second,
-                "is_straight": is_straight,
-            }
-        )
+        stretches.join(pieces.select(F.col("first.event_id").alias("piece"), *of_track), "piece")
+        .withColumn("opens_track", F.expr("opens_track AND first.event_id = piece"))
         .select(*pieces.columns)
     )
 
 
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The outline of each piece's events in one partition."""
+    if batches := list(batches):
+        rows, start = pa.Table.from_batches(batches), 0
+        for size in rows["piece"].value_counts().field("counts").to_pylist():
+            yield from _outline(rows.slice(start, size)).to_batches()
+            start += size
+
+
+def _outline(block: pa.Table) -> pa.Table:
+    """A block's two ends, and the events near its hull at which the bus has just moved."""
+    at = _positions(block)
+    turns = np.exp(-2j * np.pi * np.arange(_OUTLINE_DIRECTIONS) / _OUTLINE_DIRECTIONS)
+    extremes = [np.argmax((at * turn).real) for turn in turns]
+    edges = [(a, b - a) for a, b in zip(at[extremes], np.roll(at[extremes], -1)) if a != b]
+    inside = np.full(len(at), bool(edges))
+    for corner, edge in edges:
+        inside &= ((at - corner) * edge.conjugate()).imag > _OUTLINE_MARGIN_M * abs(edge)
+
+    is_kept = ~inside & (at != np.roll(at, 1))
+    is_repeat = np.ones(len(at), bool)
+    is_repeat[np.unique(at, return_index=True)[1]] = False
+    encloses = np.isin(at, at[extremes]) & ~is_repeat & inside.any()
+    is_kept[[0, -1]], is_repeat[-1] = True, False
+    marks = {"offset": np.arange(len(at)), "is_repeat": is_repeat, "encloses": encloses}
+    return pa.table({**dict(zip(block.column_names, block.columns)), **marks}).filter(is_kept)
+
+
+def _resolve(outline: pa.Table, piece_limit: int) -> pa.Table:
+    """Split one piece for as long as its outline decides where.
+
+    A stretch holds only a part of the blocks at its two ends. An event that is hidden there is
+    nearer than some event that ``encloses`` it, so it cannot matter unless that one is farther
+    than all that the stretch is known to hold. In that case, the stretch waits for the next round.
+    """
+    outline = outline.sort_by([("block", "ascending"), ("offset", "ascending")])
+    at, offset = _positions(outline), outline["offset"].to_numpy()
+    has_repeats, encloses = outline["has_repeats"].to_numpy(), outline["encloses"].to_numpy()
+    block = np.cumsum(offset == 0) - 1
+    event_no = np.cumsum(np.where(offset == 0, 1, np.diff(offset, prepend=0)))
+    hulls = np.split(at[encloses], np.searchsorted(block[encloses], np.arange(block[-1]) + 1))
+    places, place_no = np.unique(at, return_inverse=True)
+    by_place = np.sort(np.append(place_no * len(at) + np.arange(len(at)), len(places) * len(at)))
+    place_starts = np.arange(len(places)) * len(at)
+
+    def candidates(first: int, last: int) -> np.ndarray:
+        """The rows in between, or on a long stretch only the first at each position."""
+        if last - first <= len(places):
+            return np.arange(first + 1, last)
+        rows = by_place[np.searchsorted(by_place, place_starts + first, "right")] - place_starts
+        return rows[rows < last]
+
+    pending, stretches = [(0, len(at) - 1)], []
+    while pending:
+        first, last = pending.pop()
+        size, is_straight = event_no[last] - event_no[first] + 1, False
+        if size > piece_limit:
+            rows = candidates(first, last)
+            distance = _distance(at[rows], at[first], at[last])
+            around = np.append(hulls[block[first]], hulls[block[last]])
+            reach = distance.max(initial=0)
+            hidden = _distance(around, at[first], at[last]).max(initial=0) - TIE_M
+            is_straight = max(reach, hidden) <= TOLERANCE_M
+            if hidden <= reach and not is_straight:
+                pivot = rows[distance >= reach - TIE_M].min()
+                pending += [(first, pivot), (pivot, last)]
+                continue
+        stretches.append((first, last, 2 if is_straight else size, is_straight))
+
+    firsts, lasts, sizes, straight = map(np.array, zip(*stretches))
+    in_utc = outline["event_ts"].cast(pa.timestamp("us", "UTC"))
+    points = outline.select(list(_POINT)).set_column(0, "event_ts", in_utc).to_struct_array()
+    return pa.table(
+        [outline["piece"].take(firsts), points.take(firsts), points.take(lasts), sizes, straight],
+        ["piece", "first", "last", "row_count", "is_straight"],
+    )
+
+
+def _positions(rows: pa.Table) -> np.ndarray:
+    return rows["x"].to_numpy() + 1j * rows["y"].to_numpy()
+
+
+def _distance(at: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """From positions to the segments between others, all as complex numbers."""
+    offset, chord = at - start, end - start
+    length_squared = np.maximum(chord.real**2 + chord.imag**2, np.finfo(float).tiny)
+    share = np.clip((offset * chord.conjugate()).real, 0, length_squared) / length_squared
+    return np.abs(offset - share * chord)
+
+
 def _thin(pieces: pa.Table) -> pa.Table:
     """Douglas-Peucker on all pieces at once, one level of splits in each step."""
-    x, y = pieces["x"].to_numpy(), pieces["y"].to_numpy()
+    at = _positions(pieces)
     first = np.flatnonzero(pieces["opens"].to_numpy())
-    last = np.append(first[1:], len(x)) - 1
-    kept = np.zeros(len(x), bool)
+    last = np.append(first[1:], len(at)) - 1
+    kept = np.zeros(len(at), bool)
     kept[first] = kept[last] = True
     while (has_inside := last - first > 1).any():
         first, last = first[has_inside], last[has_inside]
         sizes = last - first - 1
         inside, offsets = ragged_ranges(first + 1, sizes)
-        at_x, at_y = (axis[inside] - np.repeat(axis[first], sizes) for axis in (x, y))
-        end_x, end_y = (np.repeat(axis[last] - axis[first], sizes) for axis in (x, y))
-        length_squared = np.maximum(end_x**2 + end_y**2, np.finfo(float).tiny)
-        share = np.clip(at_x * end_x + at_y * end_y, 0, length_squared) / length_squared
-        distance = np.sqrt((at_x - share * end_x) ** 2 + (at_y - share * end_y) ** 2)
+        distance = _distance(at[inside], np.repeat(at[first], sizes), np.repeat(at[last], sizes))
         reach = np.maximum.reduceat(distance, offsets)
         pivot = inside[first_true(distance >= np.repeat(reach - TIE_M, sizes), offsets)]
         bent = reach > TOLERANCE_M

@@ -5,12 +5,17 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlake.operators import steps
+from fleetlake.operators.ordered import Ordering
 from fleetlake.operators.stations import label_events
+from fleetlake.operators.trellis import Trellis, boundary_costs
 from fleetlake.plans.safety.near_misses import find_near_misses
 from fleetlake.plans.service.travel import hub_travel_times
+from fleetlake.plans.tracks import simplification
 from fleetlake.plans.tracks.detours import detour_areas
 from fleetlake.plans.tracks.matching import map_matching, match_tracks
 from fleetlake.plans.tracks.shapes import propose_stations
@@ -83,6 +88,33 @@ def test_splitting_long_tracks_on_the_cluster_changes_nothing(spark):
     assert_same_rows(simplify_tracks(events, piece_limit=100), douglas_peucker(rows))
 
 
+def test_the_rounds_of_splitting_do_not_grow_with_the_laps(spark, monkeypatch):
+    split, rounds = simplification._split, Counter()
+
+    def counting(*arguments):
+        rounds[laps] += 1
+        return split(*arguments)
+
+    monkeypatch.setattr(simplification, "_split", counting)
+    radii = [(n * math.tau / 40, 500 + 150 * math.sin(n * math.tau / 8)) for n in range(40)]
+    lap = [place(radius * math.sin(angle), radius * math.cos(angle)) for angle, radius in radii]
+    for laps in (4, 64):
+        rows = [event(5 * n, **point) for n, point in enumerate(lap * laps)]
+        found = simplify_tracks(events_frame(spark, rows), piece_limit=100)
+        assert_same_rows(found, douglas_peucker(rows))
+    assert rounds == {4: 1, 64: 1}
+
+
+def test_outlines_that_decide_little_only_take_more_rounds(spark, monkeypatch):
+    monkeypatch.setattr(simplification, "_REPEATS_PER_ROUND", 20)
+    rng = random.Random(7)
+    moves = [complex(rng.randint(-1, 1), rng.randint(-1, 1)) * 20 for _ in range(500)]
+    rows = [event(n, **place(at.real, at.imag)) for n, at in enumerate(itertools.accumulate(moves))]
+    rows += [event(n, bus_id=2, **place(at.real, at.imag)) for n, at in enumerate(moves[:160])]
+    found = simplify_tracks(events_frame(spark, rows), piece_limit=60)
+    assert_same_rows(found, douglas_peucker(rows))
+
+
 def test_detour_areas_equal_a_flood_fill(spark, data_dir):
     events = {row["event_id"]: row for row in rows_of(defined_result("unique_events", data_dir))}
     cells = defaultdict(list)
@@ -178,6 +210,38 @@ def test_matching_tells_drift_and_jumps_from_a_detour(spark):
     assert {int(r["event_id"]): (r["match_type"], r["matched_station"]) for r in found} == truth
 
 
+def test_a_long_track_is_matched_alike_however_it_is_cut(spark, monkeypatch):
+    rng, (_, stations) = random.Random(8), two_way_street()
+    # The reports are true at the south end of the street, and stray ever more to the north.
+    norths = [n * 7 % 1200 for n in range(5000)]
+    easts = [5000 if rng.random() < 0.02 else rng.gauss(0, (north / 150) ** 2) for north in norths]
+    rows = [event(n, next_station=None, **place(*at)) for n, at in enumerate(zip(norths, easts))]
+
+    def matched(slice_seconds):
+        ordering = Ordering.by_time(["bus_id"], ["event_ts", "event_id"], slice_seconds)
+        monkeypatch.setattr(steps, "bus_ordering", lambda: ordering)
+        return match_tracks(events_frame(spark, rows), stations_frame(spark, stations)).toArrow()
+
+    whole = matched(86400)
+    assert len(whole) == 5000 and len(whole["match_type"].unique()) == 4
+    for slice_seconds in (1, 37):
+        assert_same_rows(matched(slice_seconds), whole)
+
+
+def test_the_chosen_states_lie_on_the_cheapest_of_all_paths():
+    rng = np.random.default_rng(3)
+    for _ in range(50):
+        sizes = rng.integers(1, 4, 6)
+        count = sizes.sum()
+        staying, moving = rng.integers(0, 10**9, count), rng.integers(0, 10**9, (count, count))
+        paths = map(np.array, itertools.product(*np.split(np.arange(count), np.cumsum(sizes)[:-1])))
+        cost, best = min((staying[p].sum() + moving[p[:-1], p[1:]].sum(), list(p)) for p in paths)
+        trellis = Trellis(np.arange(6) == 0, sizes, staying, lambda old, new: moving[old, new])
+        (entering,), (leaving,) = boundary_costs(trellis.transfers())
+        assert trellis.transfers()[0].min() == cost
+        assert list(trellis.best_states(entering, leaving)) == best
+
+
 def test_matching_follows_a_route_through_a_station_that_names_none(spark):
     points, stations = two_way_street()
     stations[1]["route_id"] = None
