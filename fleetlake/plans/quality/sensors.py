@@ -44,8 +44,8 @@ def find_silences(events: DataFrame) -> DataFrame:
     """Pauses between a bus's events that are too long to be normal and too short to be a rest."""
     gap = F.col("elapsed_s")
     return (
-        bus_steps(events, "lat", "lon", "next_station")
-        .where((gap > SILENCE_FROM_SECONDS) & (gap <= OUT_OF_SERVICE_SECONDS))
+        bus_steps(events, "lat", "lon", "next_station", within_seconds=OUT_OF_SERVICE_SECONDS)
+        .where(gap > SILENCE_FROM_SECONDS)
         .select(
             "bus_id",
             F.col("previous.event_ts").alias("start_ts"),

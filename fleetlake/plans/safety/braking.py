@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.numeric import if_finite, is_finite
 from fleetlake.functions.rules import HARSH_BRAKE, is_labelled
-from fleetlake.operators.ordered import in_overlapping_slices
-from fleetlake.operators.spans import surroundings
+from fleetlake.operators.ordered import in_overlapping_slices, is_crowded
+from fleetlake.operators.rows import distinct_events
+from fleetlake.operators.spans import AFTER, BEFORE, surroundings
 from fleetlake.operators.stations import label_events
-from fleetlake.operators.steps import bus_steps, in_bus_order
+from fleetlake.operators.steps import bus_ordering, bus_steps
+from fleetlake.scratch import materialize
 from fleetlake.sources.dataset import Dataset, Location
 
 CONTEXT_SECONDS = 10
@@ -39,21 +41,14 @@ def speeds_around_brakes(events: DataFrame, stations: DataFrame) -> DataFrame:
     """Each harsh brake with the bus's top speed just before it and its lowest just after.
 
     Events are shuffled once, into slices of each bus that hold all the context of their brakes.
+    Only if a slice is crowded are they reduced to one row for each bus and instant first.
     """
     labelled = label_events(events, stations, keep_unknown=True)
-    readings = in_bus_order(labelled, "speed_kmh", is_labelled(HARSH_BRAKE).alias("is_brake")).rows
-    sliced = in_overlapping_slices(readings, "event_ts", CONTEXT_SECONDS, CONTEXT_SECONDS)
-    keys = ["bus_id", "_slice"]
-    brakes = surroundings(
-        sliced.repartition(*keys).dropDuplicates([*keys, "event_id"]),
-        keys=keys,
-        time="event_ts",
-        seconds=CONTEXT_SECONDS,
-        is_anchor=F.col("is_brake") & F.col("_at_home"),
-        carry=["event_id"],
-        is_sample=is_finite("speed_kmh"),
-        measures={"top": (F.max, "speed_kmh"), "low": (F.min, "speed_kmh")},
-    )
+    columns = "bus_id", "event_ts", "speed_kmh", is_labelled(HARSH_BRAKE).alias("is_brake")
+    if is_crowded(events, bus_ordering()):
+        brakes = _by_instant(distinct_events(labelled, *columns))
+    else:
+        brakes = _by_slice(labelled.select("event_id", *columns))
     return brakes.select(
         "event_id",
         "bus_id",
@@ -74,3 +69,39 @@ def harsh_brake_context(spark: SparkSession, location: Location) -> DataFrame:
     """The speeds just before and after every harsh brake."""
     data = Dataset(spark, location)
     return speeds_around_brakes(data.events, data.stations)
+
+
+def _by_slice(readings: DataFrame) -> DataFrame:
+    sliced = in_overlapping_slices(readings, "event_ts", CONTEXT_SECONDS, CONTEXT_SECONDS)
+    keys = ["bus_id", "_slice"]
+    return surroundings(
+        sliced.repartition(*keys).dropDuplicates([*keys, "event_id"]),
+        keys=keys,
+        time="event_ts",
+        seconds=CONTEXT_SECONDS,
+        is_anchor=F.col("is_brake") & F.col("_at_home"),
+        carry=["event_id"],
+        is_sample=is_finite("speed_kmh"),
+        measures={"top": (F.max, "speed_kmh"), "low": (F.min, "speed_kmh")},
+    )
+
+
+def _by_instant(readings: DataFrame) -> DataFrame:
+    """All brakes of one instant share their context, so a stuck clock needs it only once."""
+    readings, speed = materialize(readings), if_finite("speed_kmh")
+    instants = readings.groupBy("bus_id", "event_ts").agg(
+        F.count(speed).alias("speeds"),
+        F.max(speed).alias("highest"),
+        F.min(speed).alias("lowest"),
+        F.bool_or("is_brake").alias("has_brake"),
+    )
+    contexts = surroundings(
+        instants,
+        keys=["bus_id"],
+        time="event_ts",
+        seconds=CONTEXT_SECONDS,
+        is_anchor=F.col("has_brake"),
+        is_sample=F.col("speeds") > 0,
+        measures={"top": (F.max, "highest"), "low": (F.min, "lowest"), "events": (F.sum, "speeds")},
+    ).withColumns({f"{side}_count": F.zeroifnull(f"{side}_events") for side in (BEFORE, AFTER)})
+    return readings.where("is_brake").join(materialize(contexts), ["bus_id", "event_ts"])

@@ -42,7 +42,7 @@ def find_near_misses(events: DataFrame, crowd: int = CANDIDATES_PER_CELL) -> Dat
     if _crowding(candidates).usual <= crowd:
         return _search(brakes, candidates, NEAR_M)
 
-    candidates = materialize(_as_candidates(_contenders(distinct_events(events, *columns))))
+    candidates = materialize(_as_candidates(_contenders(events.select("event_id", *columns))))
     found = []
     for radius_m in _narrower_radii(candidates, crowd):
         brakes = materialize(brakes)
@@ -65,10 +65,12 @@ def _contenders(events: DataFrame) -> DataFrame:
 
     These are equally far from any brake, so the least id of another bus wins. Within the head or
     the tail of a block, that is the least id of all or the least of the runner-up bus. With random
-    ids, the events that ever hold one of those two places are logarithmically few.
+    ids, the events that ever hold one of those two places are logarithmically few. A frozen unit
+    with a stuck clock is reduced to its least id before anything is sorted.
     """
     spot = Window.partitionBy("lat", "lon", "block")
-    marked = events.withColumns(
+    readings = events.groupBy("bus_id", "event_ts", "lat", "lon")
+    marked = readings.agg(F.min("event_id").alias("event_id")).withColumns(
         {"block": period_no("event_ts", _BLOCK_SECONDS), "contends": F.lit(False)}
     )
     event_id, leader = F.col("event_id"), F.col("leader")

@@ -1,11 +1,18 @@
 """The plans that reports switch to for crowded data return the same rows as the usual ones."""
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlake.operators import ordered
 from fleetlake.reports import REPORTS
+from fleetlake.schemas import SILVER_EVENT
 from tests.awkward import write_awkward_dataset
-from tests.compare import assert_matches_definition, defined_result
+from tests.builders import add_to_dataset, event, station
+from tests.compare import assert_matches_definition, assert_same_rows, defined_result
+from tests.work import measured
+
+STUCK_EVENTS = 300_000
 
 
 @pytest.fixture
@@ -31,7 +38,40 @@ def test_a_crowd_changes_no_result(spark, crowded_dir, name):
     assert_matches_definition(REPORTS[name](spark, crowded_dir), name, crowded_dir)
 
 
-def test_matching_in_a_crowd_still_reports_every_event_once(spark, crowded_dir):
-    matched = REPORTS["map_matching"](spark, crowded_dir).toArrow()
+def test_a_crowd_changes_no_match(spark, crowded_dir, monkeypatch):
+    in_a_crowd = REPORTS["map_matching"](spark, crowded_dir).toArrow()
     events = defined_result("unique_events", crowded_dir)
-    assert sorted(matched["event_id"].to_pylist()) == sorted(events["event_id"].to_pylist())
+    assert sorted(in_a_crowd["event_id"].to_pylist()) == sorted(events["event_id"].to_pylist())
+    monkeypatch.undo()
+    assert_same_rows(in_a_crowd, REPORTS["map_matching"](spark, crowded_dir))
+
+
+@pytest.fixture(scope="module")
+def stuck_clock_dir(spark, tmp_path_factory):
+    """A frozen unit that has sent all its events from one spot at one instant."""
+    folder = add_to_dataset(tmp_path_factory.mktemp("stuck"), stations=[station(0)])
+    same = {name: F.lit(value) for name, value in event().items()}
+    braking = F.when(F.col("id") % 100 == 0, -4.0).otherwise(0.0)
+    own = {"event_id": F.md5(F.col("id").cast("string")), "acceleration_ms2": braking}
+    rows = spark.range(STUCK_EVENTS).withColumns(same | own).to(StructType.fromDDL(SILVER_EVENT))
+    rows.write.parquet(f"{folder}/bus_events.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("silver_compaction", STUCK_EVENTS),
+        ("harsh_brake_context", STUCK_EVENTS // 100),
+        ("near_miss_candidates", 0),
+    ],
+)
+def test_a_stuck_clock_gives_no_task_more_than_twice_its_share(
+    spark, stuck_clock_dir, tmp_path, name, rows
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with measured(spark, tmp_path / "log") as work:
+        assert REPORTS[name](session, stuck_clock_dir).toArrow().num_rows == rows
+    share = STUCK_EVENTS / int(session.conf.get("spark.sql.shuffle.partitions"))
+    assert work.fullest_task() <= 2 * share
