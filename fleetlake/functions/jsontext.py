@@ -96,16 +96,24 @@ def number_value(variant: Column) -> Column:
     return F.when(is_number, variant.try_cast("double"))
 
 
-def scalar_tokens(text: ColumnOrName, names: Sequence[str]) -> Column:
-    """The tokens of these members, in this order; null unless the text is one whole object.
+def with_tokens(text: ColumnOrName) -> Column:
+    """The same JSON with each string and number as a token, a string that tells which it was.
 
     Read as text, ``"7"`` and ``7`` would look alike, and variants refuse some valid JSON. So every
-    string first gets an apostrophe at its start, and every number becomes a string with one at its
-    end. ``token_string`` and ``token_number`` take them apart again.
+    string, names included, gets an apostrophe at its start, and every number one at its end.
+    ``token_string`` and ``token_number`` take them apart again.
     """
+    return F.regexp_replace(text, _SCALAR_TOKEN, "\"$2'$1\"")
+
+
+def scalar_tokens(text: ColumnOrName, names: Sequence[str]) -> Column:
+    """The tokens of these members, in this order; null unless the text is one whole object."""
     schema = ", ".join(f"`'{name}`: string" for name in names)
-    members = parse_whole(F.regexp_replace(text, _SCALAR_TOKEN, "\"$2'$1\""), f"struct<{schema}>")
-    return let(members, lambda m: F.when(m.isNotNull(), F.array(*(m[f"'{n}"] for n in names))))
+
+    def in_order(members: Column) -> Column:
+        return F.when(members.isNotNull(), F.array(*(members[f"'{name}"] for name in names)))
+
+    return let(parse_whole(with_tokens(text), f"struct<{schema}>"), in_order)
 
 
 def token_string(token: Column) -> Column:

@@ -3,13 +3,16 @@
 import inspect
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from fleetlake import names, schemas
-from fleetlake.plans.lake import bronze, gold, refresh, replay, silver
-from fleetlake.plans.network import station_list
+from fleetlake.plans.lake import audit, bronze, gold, recovery, refresh, replay, silver
+from fleetlake.plans.network import renumbering, station_list
+from fleetlake.plans.quality import clocks
 from fleetlake.plans.service import activity_sketches
-from fleetlake.plans.serving import status
+from fleetlake.plans.serving import retention, status
 from fleetlake.streaming import (
+    arrival_board,
     brake_pattern,
     classify,
     event_time,
@@ -54,6 +57,8 @@ _SNAPSHOT = {"snapshot": Input(None, schemas.STATUS)}
 _TRACED_SILVER = {"silver": Input(names.SILVER, schemas.SILVER_WITH_ORIGIN)}
 _DAILY_GOLD = {"gold": names.DAILY_GOLD, "arrivals": names.GOLD_ARRIVALS}
 _UPSERTS = {"action": "store_true", "help": "confirm that a write replaces the row of its key"}
+_DRAFTS = {"documents": Input(names.ROUTE_DOCUMENTS, schemas.ROUTE_DOCUMENT)}
+_CUTOFF = {"type": datetime.fromisoformat, "required": True, "help": "ISO-8601 date and time"}
 _SERVED = {"status": names.STATUS, "metrics": names.WINDOW_METRICS}
 
 JOBS = {
@@ -67,6 +72,22 @@ JOBS = {
     "silver-merge": Job(silver.start_silver_merge, {"silver": names.SILVER}),
     "silver-compact": Job(silver.compact_silver, {"target": names.SILVER_BY_DAY}, _SILVER),
     "silver-feed": Job(silver_feed.start_silver_feed, {"target": names.SILVER_FEED}),
+    "silver-publish": Job(
+        audit.publish_audited,
+        {"target": names.SILVER_PUBLISHED, "held": names.SILVER_HELD, "report": names.SILVER_AUDIT},
+        _BRONZE,
+    ),
+    "recover": Job(
+        recovery.recover_quarantined,
+        {"silver": names.SILVER, "quarantine": names.QUARANTINE},
+        _BRONZE,
+    ),
+    "repair-clocks": Job(clocks.store_repaired, {"target": names.SILVER_REPAIRED}, _SILVER),
+    "renumber": Job(
+        renumbering.renumber_history,
+        {"numbers": names.STATION_NUMBERS, "target": names.SILVER_RENUMBERED},
+        _SILVER | _DRAFTS,
+    ),
     "daily-gold": Job(gold.build_daily_gold, _DAILY_GOLD, _TRACED_SILVER),
     "daily-gold-refresh": Job(gold.start_daily_gold_refresh, _DAILY_GOLD, _TRACED_SILVER),
     "sketches": Job(activity_sketches.store_sketches, {"target": names.ACTIVITY_SKETCHES}, _SILVER),
@@ -79,6 +100,11 @@ JOBS = {
     "window-metrics": Job(monitor.start_window_metrics, {"target": names.WINDOW_METRICS}),
     "status-seed": Job(status.seed_status, {"target": names.STATUS}, _SNAPSHOT),
     "status-backfill": Job(status.backfill_status, {"target": names.STATUS}, _SILVER),
+    "status-retention": Job(
+        retention.archive_expired,
+        {"status": names.STATUS, "archive": names.STATUS_ARCHIVE},
+        options={"cutoff": _CUTOFF},
+    ),
     "classify": Job(classify.start_classification, {"target": names.CLASSIFIED_EVENTS}),
     "dead-letters": Job(classify.start_dead_letters, {"target": names.DEAD_LETTERS}),
     "event-time-metrics": Job(
@@ -86,6 +112,11 @@ JOBS = {
         {"metrics": names.EVENT_TIME_METRICS, "set_aside": names.UNTIMELY_EVENTS},
     ),
     "fleet-board": Job(fleet_board.start_fleet_board, {"target": names.FLEET_BOARD}),
+    "arrival-board": Job(
+        arrival_board.start_arrival_board,
+        {"target": names.ARRIVAL_BOARD, "visits": names.STATION_VISITS},
+        _SILVER,
+    ),
     "sessions": Job(sessions.start_bus_sessions, {"target": names.BUS_SESSIONS}),
     "route-activity": Job(
         route_activity.start_route_activity,

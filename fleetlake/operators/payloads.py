@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions import jsontext, let
 from fleetlake.functions.clock import format_instant, parse_instant, with_seconds
+from fleetlake.functions.numeric import if_finite
 from fleetlake.functions.rules import LAKE_CHECKED, lake_reject_reason
+from fleetlake.operators.rows import computed_once
 from fleetlake.schemas import EVENT_COLUMNS, MEASUREMENTS, PAYLOAD_FIELDS
 
 # The timestamp columns, and the payload fields that carry them as text.
@@ -52,6 +54,30 @@ def with_coercions(decoded: DataFrame) -> DataFrame:
     return decoded.withColumns({**coerced, "event_ts": event_ts})
 
 
+def decode_leniently(records: DataFrame) -> DataFrame:
+    """One row for each message in ``msg_value``, with its ``element_no`` and event columns.
+
+    Beyond what ``decode`` reads, a payload may be an array of messages, names may be in any ASCII
+    case, numbers may be quoted, ids may be fractional, and times may lack seconds.
+    """
+    tokens = jsontext.with_tokens(jsontext.utf8_text("msg_value"))
+    elements = let(
+        tokens, lambda text: F.coalesce(jsontext.parse_whole(text, "array<string>"), F.array(text))
+    )
+    members = F.map_entries(jsontext.parse_whole("element", "map<string,string>"))
+
+    def value_of(name: str) -> Column:
+        field = _TIME_FIELDS.get(name, name)
+        named = F.filter("members", lambda member: member["key"].rlike(rf"(?i)^'{field}\z"))
+        token = F.try_element_at(named, F.lit(-1))["value"]
+        return let(token, lambda token: _lenient_value(name, token))
+
+    messages = records.select("*", F.posexplode(elements).alias("element_no", "element"))
+    objects = computed_once(messages, members=members).where(F.col("members").isNotNull())
+    events = computed_once(objects, **{name: value_of(name) for name in EVENT_COLUMNS})
+    return events.drop("element", "members")
+
+
 def valid_events(records: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """The records that pass the lake's validation, repeats included, with at least ``columns``."""
     needed = [name for name in EVENT_COLUMNS if name in (*columns, *LAKE_CHECKED)]
@@ -123,3 +149,13 @@ def _column_value(name: str, payload: Column) -> Column:
     if name in _TIME_FIELDS:
         return parse_instant(payload[_TIME_FIELDS[name]])
     return payload[name].cast("bigint") if PAYLOAD_FIELDS[name] == "int" else payload[name]
+
+
+def _lenient_value(name: str, token: Column) -> Column:
+    strict = _readings(jsontext.token_string(token), jsontext.token_number(token))
+    if name == "event_id":
+        return strict["id"]
+    if name in _TIME_FIELDS:
+        return parse_instant(with_seconds(strict["string"]))
+    number = F.coalesce(strict["double"], if_finite(strict["coerced_double"]))
+    return number if name in MEASUREMENTS else number.try_cast("int").cast("bigint")

@@ -38,13 +38,13 @@ def first_arrivals(events: DataFrame) -> DataFrame:
     return first_per_key(events, ["event_id"], ARRIVAL_ORDER)
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
+def rejected_records(records: DataFrame, *more_columns: str) -> DataFrame:
     """The records that fail validation, each with the first rule it breaks."""
     return (
         decode(records, LAKE_CHECKED)
         .withColumns({"reason": lake_reject_reason(), "msg_value": utf8_text("msg_value")})
         .where(F.col("reason").isNotNull())
-        .select(*RECORD_ID, "reason", "msg_value")
+        .select(*RECORD_ID, "reason", "msg_value", *more_columns)
     )
 
 

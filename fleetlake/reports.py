@@ -4,15 +4,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.plans.lake import bronze, gold, refresh, replay, silver
+from fleetlake.plans.lake import audit, bronze, gold, recovery, refresh, replay, silver
 from fleetlake.plans.models import anomalies, brake_risk, driver_styles, speed_forecast, travel_time
-from fleetlake.plans.network import documents, positions, station_list
-from fleetlake.plans.quality import sensors, topic
+from fleetlake.plans.network import documents, positions, renumbering, station_list
+from fleetlake.plans.quality import clocks, sensors, topic
 from fleetlake.plans.safety import braking, drivers, incidents, near_misses
 from fleetlake.plans.service import activity_sketches, fleet, stops, traffic, travel
-from fleetlake.plans.serving import status, windows
+from fleetlake.plans.serving import retention, status, windows
 from fleetlake.plans.tracks import detours, matching, shapes, simplification
 from fleetlake.streaming import (
+    arrival_board,
     brake_pattern,
     classify,
     event_time,
@@ -40,10 +41,13 @@ REPORTS: dict[str, Report] = {
         silver.silver_rejects,
         silver.silver_incremental_merge,
         silver.silver_compaction,
+        audit.silver_audited_publish,
+        recovery.quarantine_recovery,
         status.latest_status,
         status.recent_status,
         status.status_backfill,
         status.status_drift,
+        retention.status_retention,
         windows.bus_window_metrics,
         windows.arrival_window_metrics,
         brake_pattern.stream_brake_after_overspeed,
@@ -51,6 +55,7 @@ REPORTS: dict[str, Report] = {
         classify.realtime_dead_letters,
         event_time.stream_event_time_metrics,
         fleet_board.stream_fleet_board,
+        arrival_board.stream_arrival_board,
         monitor.realtime_status,
         monitor.realtime_window_metrics,
         monitor.realtime_monitor,
@@ -67,10 +72,12 @@ REPORTS: dict[str, Report] = {
         positions.off_route_events,
         positions.nearest_station_match,
         station_list.station_list_audit,
+        renumbering.station_renumbering,
         sensors.ingest_latency,
         sensors.signal_gaps,
         sensors.position_jumps,
         sensors.frozen_readings,
+        clocks.clock_repair,
         topic.topic_offset_audit,
         topic.payload_field_profile,
         topic.branch_reconciliation,

@@ -59,9 +59,13 @@ class Dataset:
         return self._source(names.STATIONS, schemas.STATION).read()
 
     @property
-    def route_documents(self) -> DataFrame:
+    def drafts(self) -> Source:
         """``route_documents``: saved drafts of the station list."""
-        return self._source(names.ROUTE_DOCUMENTS, schemas.ROUTE_DOCUMENT).read()
+        return self._source(names.ROUTE_DOCUMENTS, schemas.ROUTE_DOCUMENT)
+
+    @property
+    def route_documents(self) -> DataFrame:
+        return self.drafts.read()
 
     def _source(self, table: str, schema: str) -> Source:
         if isinstance(self.location, Warehouse):

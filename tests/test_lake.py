@@ -9,7 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fleetlake import names
-from fleetlake.plans.lake import gold, refresh, replay, silver
+from fleetlake.plans.lake import gold, recovery, refresh, replay, silver
+from fleetlake.plans.serving.retention import archive_expired
 from fleetlake.plans.serving.status import backfill_status, seed_status
 from fleetlake.schemas import RECORD_ID, STATUS_COLUMNS
 from fleetlake.sinks.tables import Table, Warehouse
@@ -154,6 +155,35 @@ def test_a_backfill_killed_before_its_commit_adds_nothing_twice(data, tmp_path):
     assert_same_rows(*(warehouse.table(f"serving.{name}").read() for name in ("rerun", "whole")))
 
 
+def test_retention_ends_alike_after_an_earlier_cutoff_and_a_lost_partition(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def lose_partition(table, _, partition, values):
+        table.empty_partition(partition, values[0])
+        raise OSError("made-up failure between dropping a partition and replacing it")
+
+    rows = [event(seconds) for seconds in (0, 10, 20, 30)] + [event(5, bus_id=2)]
+    status, archive = warehouse.table(names.STATUS), warehouse.table(names.STATUS_ARCHIVE)
+    data = Dataset(spark, add_to_dataset(tmp_path, bus_realtime_status=rows))
+    seed_status(data.status_snapshot, status)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "overwrite_partitions", lose_partition)
+        archive_expired(status, archive, at(10))
+    for _ in range(2):
+        archive_expired(status, archive, at(20))
+    assert_same_rows(archive.read().select("event_ts"), [(at(0),), (at(10),)])
+    assert_same_rows(status.read().select("event_ts"), [(at(5),), (at(20),), (at(30),)])
+
+
+def test_a_recovery_adds_an_event_once_and_leaves_the_rest_in_quarantine(spark, warehouse, tmp_path):
+    records = [record(f"[{message(event(event_id='bundled'))}]"), record("made-up noise")]
+    topic = Dataset(spark, add_to_dataset(tmp_path, bus_raw_events=records)).topic
+    events, quarantine = warehouse.table(names.SILVER), warehouse.table(names.QUARANTINE)
+    assert [recovery.recover_quarantined(topic, events, quarantine).count() for _ in "12"] == [1, 0]
+    assert_same_rows(events.read().select("event_id"), [("bundled",)])
+    assert_same_rows(quarantine.read().select("msg_value"), [("made-up noise",)])
+
+
 def test_an_export_never_replaces_an_existing_folder(data):
     with pytest.raises(AnalysisException, match="already exists"):
         replay.export_messages(data.silver, data.location)

@@ -72,6 +72,8 @@ class Harness:
         arguments = {role: self.warehouse.table(name) for role, name in job.writes.items()}
         if job.takes("stations"):
             arguments["stations"] = self.data.stations
+        if job.reads:
+            arguments["silver"] = self.data.silver
         started = job.function(topic=self.topic, run=self.run, **arguments)
         wait_for(*(started if isinstance(started, list) else [started]))
 
@@ -262,6 +264,22 @@ def test_a_late_record_splits_a_long_alert_in_the_middle(spark, tmp_path):
     )
 
 
+def test_the_arrival_board_follows_a_bus_and_goes_back_when_two_visits_join(spark, tmp_path):
+    harness = Harness(spark, tmp_path, "arrival-board", [station(n, lat=10.0 + n) for n in range(3)])
+    stops = [{"next_station": n, "lat": 10.0 + n} for n in range(3)]
+    add_to_dataset(tmp_path, bus_events=[event(100 * n, **stops[n % 3]) for n in range(4)])
+
+    def board_after(*records):
+        harness.drain(records)
+        return harness.read(names.ARRIVAL_BOARD).select("station_no", "arrival_ts", "expected_s")
+
+    assert_same_rows(
+        board_after(sent(0), sent(50, **stops[1]), sent(240)),
+        [(1, at(240), 100.0), (2, at(240), 200.0)],
+    )
+    assert_same_rows(board_after(sent(120)), [(2, at(50), 100.0), (0, at(50), 200.0)])
+
+
 def test_a_bridging_record_leaves_no_stale_session_on_the_day_before(spark, tmp_path):
     harness, midnight = Harness(spark, tmp_path, "sessions"), 12 * 3600
     harness.drain([sent(midnight - 120), sent(midnight + 120)])
