@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from fleetlake.llm.corpus import Corpus
 from fleetlake.llm.decontamination import drop_contaminated
 from fleetlake.llm.near_duplicates import drop_near_duplicates
-from fleetlake.llm.queries import packing_manifest, toxicity_model
+from fleetlake.llm.packing import cut_pieces, place_pieces
+from fleetlake.llm.queries import toxicity_model
 from fleetlake.llm.secret_scan import MASK, redact_secrets
 from fleetlake.llm.toxicity import drop_toxic
 from fleetlake.scratch import materialize
@@ -44,8 +45,9 @@ def with_secrets_redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024 tokens."""
-    return packing_manifest(docs)
+    """Each piece of each document with its token ids, and its place in a sequence of 1,024."""
+    placed = place_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
+    return placed.select(*placed.drop("ids").columns, "ids")
 
 
 STAGES = [
