@@ -35,7 +35,7 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
         return F.transform(starts, lambda start: F.slice(values, start, _SCAN_BLOCK))
 
     def scan_from(carried: Column, blocks: Column) -> Column:
-        return F.transform(blocks, lambda block, i: F.slice(scan(block, carried[i]), 2, _SCAN_BLOCK))
+        return F.transform(blocks, lambda one, i: F.slice(scan(one, carried[i]), 2, _SCAN_BLOCK))
 
     def scan_blocks(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine))

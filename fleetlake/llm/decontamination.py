@@ -80,7 +80,7 @@ def _with_matches(documents: DataFrame, benchmark: DataFrame, search: LeakSearch
     matches = F.col("found.matches")
     if others:
         passes = [
-            materialize(documents.select(digest, found["matches"].alias("more"))) for found in others
+            materialize(documents.select(digest, one["matches"].alias("more"))) for one in others
         ]
         more = materialize(
             reduce(DataFrame.unionByName, passes)
@@ -113,8 +113,9 @@ def _matcher(block: DataFrame, search: LeakSearch) -> Column:
     patterns, item_starts = _with_stops(numbers + 1, words)
     needed = np.minimum(words.counts(), search.window)[words.owners()]
     least_lengths, _ = _with_stops(needed * (words.remaining() >= needed), words)
+    item_ids = items["item_id"].combine_chunks()
     shared = block.sparkSession.sparkContext.broadcast(
-        (pd.Index(vocabulary), patterns, least_lengths, item_starts, items["item_id"].combine_chunks())
+        (pd.Index(vocabulary), patterns, least_lengths, item_starts, item_ids)
     )
 
     def search_shard(texts: list[bytes]) -> pa.Array:

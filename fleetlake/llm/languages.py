@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.batches import bounds_of, lists_of, map_texts, owners_of, struct_of, text_slices
+from fleetlake.llm.batches import bounds_of, map_texts, owners_of, struct_of, text_slices
 from fleetlake.llm.columns import whole_text
 from fleetlake.llm.words import ODD, mix
 from fleetlake.scratch import materialize
@@ -111,7 +111,7 @@ def fit_prototypes(documents: DataFrame, profiler: Profiler = Profiler()) -> Pro
                     sums[lang] = sums.get(lang, 0) + bundle.astype(np.int64)
                 done += len(texts)
         for lang, vector in sums.items():
-            yield pa.record_batch({"lang": [lang], "sums": lists_of(vector, bounds_of([len(vector)]))})
+            yield pa.record_batch({"lang": [lang], "sums": [vector]})
 
     totals = materialize(
         documents.where(F.col("lang").isNotNull())

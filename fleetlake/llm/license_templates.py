@@ -1,4 +1,4 @@
-"""The wordings by which licences are recognised: one-line notices, standard headers, short texts."""
+"""The wordings by which licences are recognised: notices, standard headers and short texts."""
 
 from typing import NamedTuple
 

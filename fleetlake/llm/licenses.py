@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.batches import bounds_of, changes, lists_of, map_texts, per_task, struct_of
@@ -44,13 +44,12 @@ def scan_licenses(
         raise ValueError("a scan needs templates, and a coefficient above 0 and at most 1")
     scanner = per_task(lambda: Scanner(templates, least_dice))
     matches = map_texts(F.col("text"), lambda texts: scanner().scan(texts), _MATCHES)
-    ranked = F.transform(
-        "matches",
-        lambda match: F.struct(
-            F.array_position(F.lit(list(TERMS)), match["terms"]), match["dice"], match.alias("match")
-        ),
-    )
-    strictest = F.array_max(ranked)["match"]
+
+    def ranked(match: Column) -> Column:
+        strictness = F.array_position(F.lit(list(TERMS)), match["terms"])
+        return F.struct(strictness, match["dice"], match.alias("match"))
+
+    strictest = F.array_max(F.transform("matches", ranked))["match"]
     return documents.select("doc_id", matches.alias("matches")).select(
         "doc_id", *(strictest[name].alias(name) for name in ("license", "terms", "dice")), "matches"
     )
@@ -141,12 +140,13 @@ class Scanner:
             yield _Match(evidence, templates[column], first, last, dice[row, column])
 
     def _listed(self, matches: list[_Match], words: Words, original: np.ndarray) -> pa.Array:
-        first, last = np.array([(one.first, one.last) for one in matches], np.int64).reshape(-1, 2).T
+        first = np.array([match.first for match in matches], np.int64)
+        last = np.array([match.last for match in matches], np.int64)
         origins = words.text_starts[np.searchsorted(words.bounds, first, "right") - 1]
         continuations = np.flatnonzero(original >> 6 == 2)
 
         def in_code_points(offsets: np.ndarray) -> np.ndarray:
-            extra = np.searchsorted(continuations, offsets) - np.searchsorted(continuations, origins)
+            extra = continuations.searchsorted(offsets) - continuations.searchsorted(origins)
             return offsets - origins - extra
 
         templates = [self._templates[match.template] for match in matches]

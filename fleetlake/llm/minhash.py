@@ -33,7 +33,7 @@ class MinHash:
         return map_texts(text, as_lists, "array<bigint>")
 
     def sketch(self, text: Column) -> Column:
-        """The ``size`` of the text's set, its 128-bit ``fingerprint`` and a bucket for each band."""
+        """The ``size`` of the text's set, its 128-bit ``fingerprint`` and each band's bucket."""
 
         def as_structs(texts: list[bytes]) -> pa.Array:
             shingles, bounds = self.shingle_sets(texts)

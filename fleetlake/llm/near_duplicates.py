@@ -84,9 +84,10 @@ def drop_near_duplicates(
     anyone's copy, so one of them stays for each text.
     """
     verdicts = find_near_duplicates(documents, minhash, similarity)
+    stays = F.col("kept") | F.col("doc_id").isNull()
     special = materialize(
         verdicts.groupBy("doc_id")
-        .agg(F.bool_or(F.col("kept") | F.isnull("doc_id")).alias("kept"), F.count("*").alias("rows"))
+        .agg(F.bool_or(stays).alias("kept"), F.count("*").alias("rows"))
         .where(~F.col("kept") | (F.col("rows") > 1))
     )
     rows = documents.select(F.struct("*").alias("row"))
@@ -180,7 +181,7 @@ def _edges_between_spokes(
 
 
 def _foreign_shingles(members: DataFrame) -> DataFrame:
-    """For each set, how many of its shingles are ``shared`` with other components, and their parity.
+    """How many of each set's shingles are ``shared`` with other components, and their parity.
 
     No other shingle can count towards a new link, which rules out the many documents that only
     have boilerplate in common. Each shared shingle flips one of 512 parity bits, so two sets

@@ -39,10 +39,8 @@ class Policy:
 
 
 MINIMAL = Policy(1, ("too_short", "repeated_passages"))
-STANDARD = Policy(
-    2,
-    (*MINIMAL.rules, "repeated_lines", "many_symbols", "odd_word_length", "few_letters", "shouting"),
-)
+_NO_PROSE = ("repeated_lines", "many_symbols", "odd_word_length", "few_letters", "shouting")
+STANDARD = Policy(2, (*MINIMAL.rules, *_NO_PROSE))
 STRICT = Policy(3, (*STANDARD.rules, "bullet_list", "cut_off_lines", "too_long"))
 
 
@@ -80,7 +78,7 @@ def build_ledger(documents: DataFrame, rules: Mapping[str, str] = RULES) -> Data
         documents.select("doc_id", whole_text().alias("text"))
         .withColumn("words", F.regexp_extract_all(text, F.lit(_WORD), 0))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)))
-        .select("doc_id", *(value.cast("bigint").alias(name) for name, value in measurements.items()))
+        .select("doc_id", *(one.cast("bigint").alias(name) for name, one in measurements.items()))
         .withColumn("failed_rules", sum(bits, F.lit(0).cast("bigint")))
     )
 

@@ -29,14 +29,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's strictest licence, and all its statements as ``license:start:end``."""
-    statements = F.transform("matches", lambda one: F.concat_ws(":", one.license, one.start, one.end))
+    listed = F.transform("matches", lambda one: F.concat_ws(":", one.license, one.start, one.end))
     return scan_licenses(Corpus(spark, folder).documents).select(
         "doc_id",
         "license",
         "terms",
         "dice",
         F.size("matches").cast("bigint").alias("n_statements"),
-        F.array_join(statements, ",").alias("statements"),
+        F.array_join(listed, ",").alias("statements"),
     )
 
 
@@ -120,12 +120,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
-    return packing_manifest(Corpus(spark, folder).documents)
-
-
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """The placed pieces of these documents, with a checksum standing in for their token ids."""
-    return place_pieces(cut_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = cut_pieces(Corpus(spark, folder).documents)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

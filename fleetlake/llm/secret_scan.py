@@ -22,7 +22,7 @@ _SPANS = "array<struct<start:int,rule:int,end:int,kind:string>>"
 
 @dataclass(frozen=True)
 class Rule:
-    """The leftmost matches of ``pattern`` that do not overlap, less those with a short ``group``."""
+    """The leftmost matches of ``pattern`` that do not overlap, unless ``group`` is too short."""
 
     kind: str
     pattern: str

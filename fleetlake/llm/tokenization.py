@@ -94,5 +94,5 @@ class Encoder:
             and settings.get("type") == "ByteLevel"
             and settings["use_regex"]
             and not settings["add_prefix_space"]
-            and not any(token.rstrip or cut_at & set(token.content.encode()) for token in self._added)
+            and not any(one.rstrip or cut_at & set(one.content.encode()) for one in self._added)
         )

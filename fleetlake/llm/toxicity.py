@@ -151,7 +151,8 @@ def _vectorise(texts: list[bytes], wanted: np.ndarray | None = None) -> _SparseR
     As in BM25, a feature's value saturates with its count, and more slowly in a long text. A few
     insults thus stand out in any text, while one chance look-alike in a book does not.
     """
-    words = Words.of([text.decode(errors="replace").lower().encode() for text in texts], ALPHANUMERIC)
+    lowered = [text.decode(errors="replace").lower().encode() for text in texts]
+    words = Words.of(lowered, ALPHANUMERIC)
     hashes, owners, remaining = words.hashes(), words.owners(), words.remaining()
     found = [(0, np.arange(len(hashes)), hashes), *((1, *words.stems(n)) for n in _STEM_BYTES)]
     for family, distance in ((2, 1), (3, 2)):

@@ -1,6 +1,5 @@
 """An inverted index of trigrams, and the Boolean query that a regular expression implies for it."""
 
-import operator
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -33,8 +32,7 @@ class Query:
             postings[term] if isinstance(term, str) else term.evaluate(postings)
             for term in self.terms
         ]
-        merge = "bitwiseAND" if self.needs_all else "bitwiseOR"
-        return reduce(lambda left, right: operator.methodcaller(merge, right)(left), bitmaps)
+        return reduce(lambda a, b: a.bitwiseAND(b) if self.needs_all else a.bitwiseOR(b), bitmaps)
 
 
 def trigram_query(pattern: str) -> Query | None:
@@ -66,11 +64,12 @@ def build_index(documents: DataFrame) -> DataFrame:
     """
     folded = F.lower(F.regexp_replace(whole_text(), r"[^\x00-\x7F]", "?")).cast("binary")
     positions = F.sequence(F.lit(1), F.greatest(F.length("folded") - 2, F.lit(1)))
+    trigram = F.substring("folded", F.col("position"), 3).cast("string")
     return (
         documents.where(F.col("doc_id").isNotNull())
         .select(posting_block().alias("block"), posting_bit().alias("bit"), folded.alias("folded"))
         .withColumn("position", F.explode(positions))
-        .groupBy(F.substring("folded", F.col("position"), 3).cast("string").alias("trigram"), "block")
+        .groupBy(trigram.alias("trigram"), "block")
         .agg(F.bit_or("bit").alias("bitmap"))
     )
 

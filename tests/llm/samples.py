@@ -31,8 +31,8 @@ _DOCUMENT = {
 
 
 def words(seed: object, count: int, lang: str = "en") -> list[str]:
-    chooser = random.Random(str(seed))
-    return ["".join(chooser.choices(SYLLABLES[lang], k=chooser.randint(1, 3))) for _ in range(count)]
+    chooser, syllables = random.Random(str(seed)), SYLLABLES[lang]
+    return ["".join(chooser.choices(syllables, k=chooser.randint(1, 3))) for _ in range(count)]
 
 
 def prose(seed: object, count: int, lang: str = "en") -> str:
@@ -58,7 +58,8 @@ def fold(doc_id: int | None, folds: int) -> int | None:
 def document(doc_id: int | None, text: str | None, lang: str | None = "en") -> dict:
     """A row of ``documents`` that also has every clashing column."""
     source, n_chars = (None, None) if text is None else ("web", len(text))
-    return dict(zip(_DOCUMENT, (doc_id, text, lang, source, n_chars))) | dict.fromkeys(CLASHING, "x")
+    usual = dict(zip(_DOCUMENT, (doc_id, text, lang, source, n_chars)))
+    return usual | dict.fromkeys(CLASHING, "x")
 
 
 def numbered(texts: list[str | None]) -> list[dict]:
@@ -117,5 +118,6 @@ def rows_of(result: DataFrame) -> list[dict]:
 
 
 def unordered(rows: list[dict] | list[tuple], *columns: str) -> list:
-    """The rows, or just these columns of them, in an order that does not depend on the given one."""
-    return sorted([tuple(row[name] for name in columns) for row in rows] if columns else rows, key=repr)
+    """The rows, or just these columns of them, in a fixed order."""
+    chosen = [tuple(row[name] for name in columns) for row in rows] if columns else rows
+    return sorted(chosen, key=repr)

@@ -15,7 +15,8 @@ from tests.llm import samples
 from tests.llm.samples import document, prose, rows_of, unordered
 
 COLUMNS = "doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"
-NUMBERS = st.lists(st.sampled_from([0, 1, 1, 1, 1, 1, 2, 2**30]), max_size=70).map(lambda n: n + [0])
+NUMBER = st.sampled_from([0, 1, 1, 1, 1, 1, 2, 2**30])
+NUMBERS = st.lists(NUMBER, max_size=70).map(lambda numbers: [*numbers, 0])
 
 ITEM = samples.words("item", 30)
 BENCHMARK = [
@@ -55,7 +56,8 @@ def brute_force(rows, benchmark):
 
 def leaky_rows():
     chooser = random.Random(8)
-    parts = [" ".join(ITEM[a:b]) for a, b in ((0, 9), (9, 15), (5, 20), (20, 30))] + ["x x x", "quo"]
+    parts = [" ".join(ITEM[a:b]) for a, b in ((0, 9), (9, 15), (5, 20), (20, 30))]
+    parts += ["x x x", "quo"]
     texts = [
         f"{prose(1, 3)} {'--'.join(ITEM[2:25]).upper()}",
         " ".join(ITEM[:9]),

@@ -54,8 +54,10 @@ def test_word_order_and_a_skipped_word_are_learnt_across_tasks(spark):
 
     training = frame(spark, numbered([sentence(pairs) for _ in range(600)])).repartition(3)
     model = fit_language_model(training, epochs=2)
-    texts = ["either 0.5 or both 0.5 and", "either 0.5 and both 0.5 or", "0.5 0.5 or and both either"]
-    right, crossed, jumbled = score_documents(frame(spark, numbered(texts)), model).sort("doc_id").collect()
+    texts = ["either 0.5 or both 0.5 and", "either 0.5 and both 0.5 or"]
+    texts.append("0.5 0.5 or and both either")
+    scores = score_documents(frame(spark, numbered(texts)), model)
+    right, crossed, jumbled = scores.sort("doc_id").collect()
     assert right.base_score == pytest.approx(jumbled.base_score)
     assert right.score > crossed.score + 1 > jumbled.score + 2
 

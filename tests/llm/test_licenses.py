@@ -55,7 +55,8 @@ def test_each_template_is_told_from_its_relatives_in_the_midst_of_prose():
 
 
 def test_an_unknown_licence_and_a_statement_across_two_texts_are_no_match():
-    assert scan("This work is licensed under the Foo License.", "All rights", "reserved") == [[]] * 3
+    texts = "This work is licensed under the Foo License.", "All rights", "reserved"
+    assert scan(*texts) == [[]] * 3
 
 
 def test_pruning_loses_nothing_that_comparing_all_passages_finds():

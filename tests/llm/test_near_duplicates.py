@@ -44,8 +44,9 @@ def edited(words, chooser, count, choices=10**9):
 
 
 def tangled_texts():
-    """A family whose original is missing, a drifting chain, and texts that are mostly boilerplate."""
-    chooser, original, drifting = random.Random(1), samples.words("family", 120), samples.words(2, 90)
+    """A family without its original, a drifting chain, and texts that are mostly boilerplate."""
+    chooser = random.Random(1)
+    original, drifting = samples.words("family", 120), samples.words(2, 90)
     family = [edited(original, chooser, chooser.randint(1, 4), 2) for _ in range(120)]
     chain = [drifting := edited(drifting, chooser, 2) for _ in range(40)]
     pages = [samples.words("footer", 60) + samples.words(n, 4 + n % 12) for n in range(60)]

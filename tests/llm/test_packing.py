@@ -22,8 +22,9 @@ from fleetlake.llm.tokenization import Encoder, read_tokenizer
 from tests.llm import samples
 from tests.llm.samples import rows_of, unordered
 
-PARTS = [" ", "\n", "\t", "\r", "a", "The", "é", "中", "7", ".", "!", "'s", "'", "<", "<|endoftext|>"]
-PARTS += ["\x85", "\x1c", "\N{NO-BREAK SPACE}", "\N{EM SPACE}"]
+PARTS = [" ", "\n", "\t", "\r", "a", "The", "é", "中", "7", ".", "!", "'s", "'", "<"]
+PARTS += ["<|endoftext|>", "\x85", "\x1c", "\N{NO-BREAK SPACE}", "\N{EM SPACE}"]
+LENGTHS = st.lists(st.integers(1, 16), min_size=1)
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join), min_size=1)
 
 
@@ -57,7 +58,7 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(encoders, texts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 16), min_size=1), st.sampled_from([2, 8]), st.sampled_from([64, 256]))
+@given(LENGTHS, st.sampled_from([2, 8]), st.sampled_from([64, 256]))
 def test_runs_of_one_length_are_placed_as_single_pieces_would_be(lengths, documents, attention):
     capacity, rooms, wanted = Capacity(16, documents, attention, (1.0, 0.5, 0.25)), [], []
     lengths.sort(reverse=True)
@@ -91,7 +92,7 @@ def test_sample_and_odd_rows_are_cut_exactly_and_packed_tightly(spark, sample_di
 
 
 def test_all_three_capacities_hold_across_pools(spark):
-    pieces = spark.range(3000).select((F.col("id") % 40 + 1).alias("length"), F.lit("x").alias("offset"))
+    pieces = spark.range(3000).selectExpr("id % 40 + 1 AS length", "'x' AS offset")
     placed = place_pieces(pieces, Capacity(100, documents=5, attention=2500), pool_pieces=500)
     sequences = sequences_of(rows_of(placed))
     assert sum(map(len, sequences)) == 3000

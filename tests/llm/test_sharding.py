@@ -47,7 +47,8 @@ def test_shards_are_even_and_gapless_beside_a_group_with_a_third_of_the_rows(
     found = rows_of(shard_manifest(spark, samples.write_corpus(tmp_path, rows)))
     encoded = [(row["doc_id"], (row["text"] or "").encode()) for row in rows]
     wanted = [(doc_id, len(text) + 16, zlib.crc32(text), "bytes", None) for doc_id, text in encoded]
-    assert unordered(found, "doc_id", "size", "text_crc32", "law", "grown_shard") == unordered(wanted)
+    columns = "doc_id", "size", "text_crc32", "law", "grown_shard"
+    assert unordered(found, *columns) == unordered(wanted)
 
     shards = [[row for row in found if row["shard"] == shard] for shard in range(40)]
     assert sum(map(len, shards)) == len(rows)

@@ -43,12 +43,11 @@ def test_odd_rows_are_scored_whole_and_held_out_labels_change_nothing(spark, tmp
         for name, some in (("true", labels), ("flipped", flipped))
     )
     assert unordered(found) == unordered(again)
-    wanted = [
-        (row["doc_id"], fold(row["doc_id"], 3) == 1, int(row["doc_id"] in (8000, *range(0, 400, 4))))
-        for row in rows
-    ]
+    ids, toxic = [row["doc_id"] for row in rows], {8000, *range(0, 400, 4)}
+    wanted = [(doc_id, fold(doc_id, 3) == 1, int(doc_id in toxic)) for doc_id in ids]
     assert unordered(found, "doc_id", "held_out", "predicted") == unordered(wanted)
-    assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7) for row in found)
+    assert all(0 <= row["score"] <= 1 for row in found)
+    assert all(row["predicted"] == (row["score"] >= 0.7) for row in found)
 
 
 def test_skip_grams_tell_apart_what_single_words_cannot(spark):
