@@ -7,7 +7,6 @@ so the order in which they are added makes no difference.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import accumulate
 
 import numpy as np
 
@@ -78,8 +77,9 @@ class Trellis:
             if not goes_on.any():
                 return
             lanes, steps = lanes[goes_on], steps[goes_on] + direction
-            choices = np.repeat(self._sizes[steps - direction], self._sizes[steps])
-            options, groups = ragged_ranges(np.repeat(offsets[goes_on], self._sizes[steps]), choices)
+            sizes = self._sizes[steps]
+            choices = np.repeat(self._sizes[steps - direction], sizes)
+            options, groups = ragged_ranges(np.repeat(offsets[goes_on], sizes), choices)
             reached, offsets = self._states_at(steps)
             move = (states[options], np.repeat(reached, choices))[::direction]
             costs = np.minimum.reduceat(costs[options] + self._move_cost(*move), groups)
@@ -96,7 +96,9 @@ def boundary_costs(transfers: list[np.ndarray]) -> tuple[list[np.ndarray], list[
     """
 
     def along(matrices: list[np.ndarray]) -> list[np.ndarray]:
-        free = np.zeros(len(matrices[0]), np.int64)
-        return list(accumulate(matrices[:-1], lambda c, m: (c[:, None] + m).min(axis=0), initial=free))
+        costs = [np.zeros(len(matrices[0]), np.int64)]
+        for matrix in matrices[:-1]:
+            costs.append((costs[-1][:, None] + matrix).min(axis=0))
+        return costs
 
     return along(transfers), along([matrix.T for matrix in reversed(transfers)])[::-1]

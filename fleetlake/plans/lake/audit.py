@@ -21,7 +21,7 @@ _COUNTS = ("stored_rows", "candidate_rows", "lost_events", "new_events")
 def audit_days(stored: DataFrame, candidate: DataFrame) -> DataFrame:
     """What replacing each ``event_date`` would lose and gain, and so its ``outcome``."""
     sides = [
-        rows.select("event_date", "event_id", F.lit(rows is stored).alias("is_stored"))
+        rows.select("event_date", "event_id", F.lit(rows is stored).alias("is_old"))
         for rows in (stored, candidate)
     ]
     before, after = F.col("before"), F.col("after")
@@ -34,7 +34,7 @@ def audit_days(stored: DataFrame, candidate: DataFrame) -> DataFrame:
     return (
         DataFrame.unionByName(*sides)
         .groupBy("event_date", "event_id")
-        .agg(F.count_if("is_stored").alias("before"), F.count_if(~F.col("is_stored")).alias("after"))
+        .agg(F.count_if("is_old").alias("before"), F.count_if(~F.col("is_old")).alias("after"))
         .groupBy("event_date")
         .agg(*(count.alias(name) for count, name in zip(counts, _COUNTS)))
         .withColumn("outcome", outcome)
@@ -45,7 +45,7 @@ def publish_audited(bronze: Source, target: Table, held: Table, report: Table) -
     """Rebuild silver from ``bronze``, and replace those days of ``target`` that lose no event.
 
     The whole rebuild is written and audited before any day changes. The rows of the other days go
-    to ``held``, and the audit to ``report``. A day's new files are complete before they are swapped in.
+    to ``held``, and the audit to ``report``. A day's files are swapped in only when complete.
     """
     target.create(PUBLISHED_SCHEMA, "event_date")
     candidate = materialize(_dated(stamped(valid_events(bronze.read()).select(*EVENT_COLUMNS))))

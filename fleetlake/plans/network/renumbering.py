@@ -57,7 +57,7 @@ def renumber_history(
 ) -> None:
     """Copy the history into ``target`` with the station numbers of the newest readable draft.
 
-    Each event keeps its ``original_station``, and has no ``next_station`` where that has no partner.
+    Each event keeps its ``original_station``, and has no ``next_station`` if that has no partner.
     ``numbers`` gets the old and the new number of each station, and how many events named it.
     """
     drafts = materialize(readable_documents(documents.read()))

@@ -32,9 +32,8 @@ def repair_clocks(events: DataFrame) -> DataFrame:
     )
     sound = distinct_events(events.where(state == "sound"), "bus_id", latency.alias("latency"))
     lower_middle = F.max(F.when(2 * F.col("below") < F.col("total"), F.col("value")))
-    usual = materialize(
-        ranked_values(sound, ["bus_id"], "latency").groupBy("bus_id").agg(lower_middle.alias("usual"))
-    )
+    ranked = ranked_values(sound, ["bus_id"], "latency")
+    usual = materialize(ranked.groupBy("bus_id").agg(lower_middle.alias("usual")))
     dated_back = F.timestamp_micros(F.unix_micros("ingestion_ts") - F.zeroifnull("usual"))
     repaired = F.when(state.isin("ahead", "reset"), dated_back).otherwise(F.col("event_ts"))
     return (

@@ -70,8 +70,8 @@ class AccumulatingTable(KeyedTable):
 
     def _appends_to(self, value: str) -> int:
         pattern = f"{self.table.location}/{self._partition}={value}/part-*"
-        names = [file.rpartition("/")[2] for file in StoragePath(self.table.spark, pattern).matches()]
-        return len({name.split("-", 2)[2][:_UUID_LENGTH] for name in names})
+        files = StoragePath(self.table.spark, pattern).matches()
+        return len({file.rpartition("/")[2].split("-", 2)[2][:_UUID_LENGTH] for file in files})
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         if "attempt_id" not in rows.columns:

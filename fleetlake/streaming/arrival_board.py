@@ -87,7 +87,8 @@ def start_arrival_board(
         board.exchange(shown, stage.once("expected", latest.join(ahead, "from_station")), stage)
 
     timely = live_events(topic.stream(), stations).where(is_timely())
-    return run.for_each_batch(timely.select("bus_id", "next_station", "lat", "lon", "event_ts"), write)
+    needed = timely.select("bus_id", "next_station", "lat", "lon", "event_ts")
+    return run.for_each_batch(needed, write)
 
 
 def stream_arrival_board(spark: SparkSession, location: Location) -> DataFrame:

@@ -67,7 +67,7 @@ def stream_silver_dedup(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def _winners(batch: DataFrame) -> DataFrame:
-    """The events whose first record so far is in this batch; it ``overtakes`` any earlier batch's."""
+    """The events whose first record is in this batch, and whether it ``overtakes`` a stored one."""
     return (
         batch.groupBy("event_id")
         .agg(

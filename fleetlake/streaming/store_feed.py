@@ -39,7 +39,7 @@ def start_store_feed(
     if not upserts_on_write:
         raise SetupError("confirm that the store upserts on write, or use the monitor job")
     prefix = f"feed_{zlib.crc32(run.checkpoint.encode()):08x}_"
-    own = Warehouse(stations.sparkSession, run.checkpoint, prefix=prefix).table("state.windows")
+    own = Warehouse(stations.sparkSession, run.checkpoint, prefix=prefix).table("totals.windows")
     totals = open_metrics(own)
 
     def write(events: DataFrame, stage: Stage) -> None:

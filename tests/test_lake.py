@@ -175,7 +175,7 @@ def test_retention_ends_alike_after_an_earlier_cutoff_and_a_lost_partition(
     assert_same_rows(status.read().select("event_ts"), [(at(5),), (at(20),), (at(30),)])
 
 
-def test_a_recovery_adds_an_event_once_and_leaves_the_rest_in_quarantine(spark, warehouse, tmp_path):
+def test_a_recovery_adds_an_event_once_and_quarantines_the_rest(spark, warehouse, tmp_path):
     records = [record(f"[{message(event(event_id='bundled'))}]"), record("made-up noise")]
     topic = Dataset(spark, add_to_dataset(tmp_path, bus_raw_events=records)).topic
     events, quarantine = warehouse.table(names.SILVER), warehouse.table(names.QUARANTINE)

@@ -183,7 +183,7 @@ def test_totals_refuse_a_replay_from_a_new_checkpoint_and_status_takes_it(spark,
         harness.drain()
     status = harness.warehouse.table(names.STATUS)
     wait_for(start_status(harness.topic, harness.data.stations, status, harness.run))
-    assert_same_rows(status.read().select("event_ts", "speed_kmh"), [(at(0), 2.0)])
+    assert_same_rows(read_status(status).select("event_ts", "speed_kmh"), [(at(0), 2.0)])
 
 
 class KeyValueTable:
@@ -265,7 +265,8 @@ def test_a_late_record_splits_a_long_alert_in_the_middle(spark, tmp_path):
 
 
 def test_the_arrival_board_follows_a_bus_and_goes_back_when_two_visits_join(spark, tmp_path):
-    harness = Harness(spark, tmp_path, "arrival-board", [station(n, lat=10.0 + n) for n in range(3)])
+    loop = [station(n, lat=10.0 + n) for n in range(3)]
+    harness = Harness(spark, tmp_path, "arrival-board", loop)
     stops = [{"next_station": n, "lat": 10.0 + n} for n in range(3)]
     add_to_dataset(tmp_path, bus_events=[event(100 * n, **stops[n % 3]) for n in range(4)])
 
