@@ -49,10 +49,14 @@ class TopicArchive:
         return self._spread(reader.parquet(f"{folder}{separator}{{{name}}}"))
 
     def _spread(self, records: DataFrame) -> DataFrame:
-        """Share out a lone file that is too small for Spark to split over all cores."""
-        cores = self.spark.sparkContext.defaultParallelism
-        size = StoragePath(self.spark, self.path).file_size()
-        tasks = min(cores, size // _PARSE_TASK_BYTES)
-        if tasks > 2 * max(1, size // _LEAST_SPLIT_BYTES):
-            return records.repartition(tasks, "msg_offset")
-        return records
+        return spread(records, self.path, "msg_offset")
+
+
+def spread(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Share out a lone file that is too small for Spark to split over all cores."""
+    spark = rows.sparkSession
+    size = StoragePath(spark, path).file_size()
+    tasks = min(spark.sparkContext.defaultParallelism, size // _PARSE_TASK_BYTES)
+    if tasks > 2 * max(1, size // _LEAST_SPLIT_BYTES):
+        return rows.repartition(tasks, key)
+    return rows
