@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.sources.parquet import spread
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -16,7 +18,7 @@ class Corpus:
     @property
     def documents(self) -> DataFrame:
         """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-        return self._table("documents")
+        return spread(self._table("documents"), self._path("documents"), "doc_id")
 
     @property
     def labels(self) -> DataFrame:
@@ -29,7 +31,10 @@ class Corpus:
         return self._table("benchmark")
 
     def _table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
 
 
 def in_fold(fold: int, folds: int) -> Column:

@@ -1,12 +1,11 @@
 """The stages on a made-up corpus with one planted case for each, and everything on no rows."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import corpus_pipeline
-from fleetlake.llm import queries
+from fleetlake.llm import __main__ as command_line
 from fleetlake.llm.corpus import Corpus
 from fleetlake.scratch import materialize
 from tests.llm import samples
@@ -67,10 +66,13 @@ def test_every_remaining_document_is_packed(stages):
 
 def test_the_pipeline_and_every_query_give_no_rows_for_an_empty_corpus(spark, tmp_path):
     folder = samples.write_corpus(tmp_path, [])
-    jobs = [corpus_pipeline.run] + [
-        function
-        for _, function in inspect.getmembers(queries, inspect.isfunction)
-        if list(inspect.signature(function).parameters) == ["spark", "folder"]
-    ]
+    jobs = [corpus_pipeline.run, *command_line.QUERIES.values()]
     with ThreadPoolExecutor(max_workers=4) as pool:
         assert list(pool.map(lambda job: rows_of(job(spark, folder)), jobs)) == [[]] * 11
+
+
+def test_the_command_line_writes_a_query_s_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda _: spark)
+    folder = samples.write_corpus(tmp_path, [document(7, "All rights reserved.")])
+    command_line.main(["license_scan", "--corpus", folder, "--output", f"{folder}/found.parquet"])
+    assert unordered(samples.read_rows(folder, "found"), "doc_id", "terms") == [(7, "reserved")]
