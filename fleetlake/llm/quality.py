@@ -19,7 +19,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 RULES = {
     "too_short": "n_words < 20",
     "repeated_passages": "100 * n_repeat_words > 30 * n_words",
-    "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
+    "repeated_lines": "n_dup_lines > 1 AND 100 * n_dup_lines > 30 * n_lines",
     "many_symbols": "100 * n_symbols > 10 * n_words",
     "odd_word_length": "word_chars < 2 * n_words OR word_chars > 12 * n_words",
     "few_letters": "100 * n_letters < 60 * word_chars",

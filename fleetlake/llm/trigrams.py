@@ -38,7 +38,8 @@ class Query:
 def trigram_query(pattern: str) -> Query | None:
     """What the lower-cased text of every match satisfies, or None if no trigram is mandatory.
 
-    A pattern that only Java can read has no query either.
+    A pattern that only Java can read has no query either. One that both Java and Python can read
+    must mean the same in both, which rules out nested character classes.
     """
     try:
         return _query_of(syntax.parse(pattern))
