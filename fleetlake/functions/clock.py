@@ -11,6 +11,9 @@ MINUTE = 60
 HOUR = 3600
 DAY = 86400
 
+# The hours of about 2020 to 2050, outside which a vehicle's clock is taken to be wrong.
+_FIRST_HOUR, _LAST_HOUR = 50 * 365 * 24, 80 * 365 * 24
+
 _DATE_AND_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _WITH_ZONE = _DATE_AND_TIME + r"(Z|[+-]\d\d(:?\d\d)?)\z"
 _WITHOUT_ZONE = _DATE_AND_TIME + r"\z"
@@ -33,6 +36,11 @@ def period_no(instant: ColumnOrName, seconds: int) -> Column:
     return floor_div(F.unix_micros(instant), seconds * MICROS_PER_SECOND)
 
 
+def hour_partition(instant: ColumnOrName) -> Column:
+    """The number of the instant's hour, except that all wrong clocks share two partitions."""
+    return F.least(F.greatest(period_no(instant, HOUR), F.lit(_FIRST_HOUR)), F.lit(_LAST_HOUR))
+
+
 def period_start(instant: ColumnOrName, seconds: int) -> Column:
     return F.timestamp_seconds(period_no(instant, seconds) * seconds)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake import names
-from fleetlake.functions.clock import HOUR, period_no
+from fleetlake.functions.clock import hour_partition
 from fleetlake.operators.live import last_written
 from fleetlake.operators.rows import not_yet_stored
 from fleetlake.plans.serving.status import open_status, read_status, seed_status
@@ -27,7 +27,7 @@ def archive_expired(status: Table, archive: Table, cutoff: datetime) -> None:
     """
     serving, archived = open_status(status), open_status(archive)
     limit = F.lit(cutoff if cutoff.tzinfo else cutoff.replace(tzinfo=UTC))
-    is_old = (F.col("event_hour") <= period_no(limit, HOUR)) & (F.col("event_ts") < limit)
+    is_old = (F.col("event_hour") <= hour_partition(limit)) & (F.col("event_ts") < limit)
     runs = f"{archive.location}-runs" if archive.location else scratch_folder(status.spark)
     run = f"{runs}/{len(StoragePath(status.spark, f'{runs}/*.finished').matches())}"
     stage = Stage(status.spark, run)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake import names
-from fleetlake.functions.clock import HOUR, period_no, seconds_between, to_millisecond
+from fleetlake.functions.clock import hour_partition, seconds_between, to_millisecond
 from fleetlake.functions.geo import rounded_position
 from fleetlake.operators.live import last_written
 from fleetlake.operators.rows import first_per_key, top_per_key
@@ -24,7 +24,7 @@ STATUS_TABLE_SCHEMA = f"""
 
 
 def open_status(table: Table) -> AccumulatingTable:
-    hour, newest_first = period_no("event_ts", HOUR), ["bus_id", F.desc("event_ts")]
+    hour, newest_first = hour_partition("event_ts"), ["bus_id", F.desc("event_ts")]
     return AccumulatingTable(
         table, STATUS_TABLE_SCHEMA, STATUS_KEY, "event_hour", hour, last_written, newest_first
     )

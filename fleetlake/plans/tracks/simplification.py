@@ -5,7 +5,7 @@ too long for one task is therefore split until its pieces fit, and only then fin
 result is the same wherever that hand-over happens.
 
 The farthest event lies on the convex hull of any block of events that holds it. So the blocks of a
-long track are reduced to their outlines in parallel, and one round resolves as many levels of
+long track are reduced to their outlines in parallel, and one pass resolves as many levels of
 splits as those outlines decide, however many laps the bus has driven.
 """
 
@@ -34,8 +34,8 @@ EVENTS_PER_PIECE = 1_000_000
 # An outline has the events that are not this far inside the extremes of so many directions.
 _OUTLINE_MARGIN_M = 1000 * TIE_M
 _OUTLINE_DIRECTIONS = 64
-# A round follows a piece's returns to the same positions for about so many events.
-_REPEATS_PER_ROUND = 1_000_000
+# A pass follows a piece's returns to the same positions for about so many events.
+_REPEATS_PER_PASS = 1_000_000
 
 _POINT_TYPES = "event_ts timestamp, event_id string, lat double, lon double"
 _OUTLINE = f"""
@@ -135,7 +135,7 @@ def _planar(lat: Column, lon: Column) -> tuple[Column, Column]:
 
 
 def _split(pieces: DataFrame, points: DataFrame, piece_limit: int) -> DataFrame:
-    """One round: split each piece, at least once, unless it turns out to be small or straight."""
+    """One pass: split each piece, at least once, unless it turns out to be small or straight."""
     x, y = _planar(F.col("lat"), F.col("lon"))
     order = "piece", "event_ts", "event_id"
     block_count = math.ceil(pieces.agg(F.sum("row_count")).first()[0] / piece_limit)
@@ -152,7 +152,7 @@ def _split(pieces: DataFrame, points: DataFrame, piece_limit: int) -> DataFrame:
     blocks = (
         outlines.groupBy("piece", "block")
         .agg(F.count_if("is_repeat").alias("repeats"))
-        .withColumn("has_repeats", (earlier < _REPEATS_PER_ROUND) | (repeats == 0))
+        .withColumn("has_repeats", (earlier < _REPEATS_PER_PASS) | (repeats == 0))
     )
     stretches = (
         outlines.join(blocks, ["piece", "block"])
@@ -201,7 +201,7 @@ def _resolve(outline: pa.Table, piece_limit: int) -> pa.Table:
 
     A stretch holds only a part of the blocks at its two ends. An event that is hidden there is
     nearer than some event that ``encloses`` it, so it cannot matter unless that one is farther
-    than all that the stretch is known to hold. In that case, the stretch waits for the next round.
+    than all that the stretch is known to hold. In that case, the stretch waits for the next pass.
     """
     outline = outline.sort_by([("block", "ascending"), ("offset", "ascending")])
     at, offset = _positions(outline), outline["offset"].to_numpy()

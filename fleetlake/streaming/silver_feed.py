@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import names
-from fleetlake.functions.clock import HOUR, period_no, period_start
+from fleetlake.functions.clock import HOUR, hour_partition, period_start
 from fleetlake.operators.payloads import valid_events
 from fleetlake.operators.rows import having_keys
 from fleetlake.plans.lake.silver import stamped
@@ -29,7 +29,7 @@ def start_silver_feed(topic: Topic, target: Table, run: StreamRun) -> StreamingQ
     however late it comes, by one lookup. The table is only appended to and not read. The exception
     is an earlier record that is delivered after a later one: it replaces that row in its hour.
     """
-    keys, hour = ["event_id", "event_ts"], period_no("event_ts", HOUR)
+    keys, hour = ["event_id", "event_ts"], hour_partition("event_ts")
     silver = KeyedTable(target, FEED_SCHEMA, keys, "event_hour", hour, ["bus_id", "event_ts"])
     run.check_owns(target)
     arrival = F.struct(*ARRIVAL_ORDER)

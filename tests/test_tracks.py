@@ -88,11 +88,11 @@ def test_splitting_long_tracks_on_the_cluster_changes_nothing(spark):
     assert_same_rows(simplify_tracks(events, piece_limit=100), douglas_peucker(rows))
 
 
-def test_the_rounds_of_splitting_do_not_grow_with_the_laps(spark, monkeypatch):
-    split, rounds = simplification._split, Counter()
+def test_the_passes_of_splitting_do_not_grow_with_the_laps(spark, monkeypatch):
+    split, passes = simplification._split, Counter()
 
     def counting(*arguments):
-        rounds[laps] += 1
+        passes[laps] += 1
         return split(*arguments)
 
     monkeypatch.setattr(simplification, "_split", counting)
@@ -102,11 +102,11 @@ def test_the_rounds_of_splitting_do_not_grow_with_the_laps(spark, monkeypatch):
         rows = [event(5 * n, **point) for n, point in enumerate(lap * laps)]
         found = simplify_tracks(events_frame(spark, rows), piece_limit=100)
         assert_same_rows(found, douglas_peucker(rows))
-    assert rounds == {4: 1, 64: 1}
+    assert passes == {4: 1, 64: 1}
 
 
-def test_outlines_that_decide_little_only_take_more_rounds(spark, monkeypatch):
-    monkeypatch.setattr(simplification, "_REPEATS_PER_ROUND", 20)
+def test_outlines_that_decide_little_only_take_more_passes(spark, monkeypatch):
+    monkeypatch.setattr(simplification, "_REPEATS_PER_PASS", 20)
     rng = random.Random(7)
     moves = [complex(rng.randint(-1, 1), rng.randint(-1, 1)) * 20 for _ in range(500)]
     rows = [event(n, **place(at.real, at.imag)) for n, at in enumerate(itertools.accumulate(moves))]
