@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.batches import lists_of, map_texts, struct_of
-from fleetlake.llm.columns import whole_text
+from fleetlake.llm.columns import bind, whole_text
 from fleetlake.llm.suffix_array import build_suffix_array, find_matches
 from fleetlake.llm.words import ALPHANUMERIC, Words
 from fleetlake.scratch import materialize
@@ -47,8 +47,11 @@ def find_leaks(
 
     A match is a longest run of words that the document shares with an item: its ``start`` and
     ``length`` in words, the ``item_id`` as a string, and the ``item_start``. Words are runs of
-    ASCII letters, digits and whatever is not ASCII, with A-Z lower-cased. Null and wordless texts
-    match nothing, on either side. Repeated items count once; an item without an id still matches.
+    ASCII letters, digits and whatever is not ASCII, with A-Z lower-cased.
+
+    Null and wordless texts match nothing, on either side, and long ones are searched whole.
+    Repeated items count once; an item without an id still matches. Repeated rows and rows without
+    an id each get their answer, other columns are ignored, and an empty table gives no rows.
     """
 
     def cover(so_far: Column, match: Column) -> Column:
@@ -90,9 +93,13 @@ def _with_matches(documents: DataFrame, benchmark: DataFrame, search: LeakSearch
         )
         rows = rows.join(more, "digest", "left")
         matches = F.coalesce(F.concat(matches, F.col("more")), matches)
-    return rows.select(
-        "row", "found.n_words", F.sort_array(F.array_distinct(matches)).alias("matches")
-    )
+    in_order = bind(F.sort_array(matches), _without_repeats)
+    return rows.select("row", "found.n_words", in_order.alias("matches"))
+
+
+def _without_repeats(ordered: Column) -> Column:
+    """``array_distinct`` would compare all pairs of structs."""
+    return F.filter(ordered, lambda match, i: ~match.eqNullSafe(F.get(ordered, i - 1)))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:

@@ -94,6 +94,9 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Tokens are the words between ASCII white space with A-Z lower-cased, and then one end, which is
     all that a null or empty text has. Both scores are log10 probabilities of the whole text:
     ``score`` is the model's, and ``base_score`` that of word counts with one added to each.
+
+    Long texts are scored whole. Repeated rows and rows without an id each get their answer, other
+    columns are ignored, and an empty table gives no rows.
     """
     vocabulary, maxent = model.vocabulary, model.maxent
     edges, shares = vocabulary.edges, vocabulary.shares

@@ -132,7 +132,9 @@ def identify_languages(documents: DataFrame, prototypes: Prototypes) -> DataFram
     """``doc_id``, ``lang_pred`` and its cosine, but at least 0, as ``score`` for every row.
 
     A tie goes to the first language of the alphabet. A text that is null or has no letter is
-    ``und`` with a score of 0, and so is every text if no language has been learnt.
+    ``und`` with a score of 0, and so is every text if no language has been learnt. Long texts are
+    profiled whole. Repeated rows and rows without an id each get their answer, other columns are
+    ignored, and an empty table gives no rows.
     """
     profiler, names = prototypes.profiler, [*prototypes.languages, UNDETERMINED]
     vectors = documents.sparkSession.sparkContext.broadcast(prototypes.vectors)

@@ -37,8 +37,11 @@ def scan_licenses(
 
     A match has those three and a ``start`` and an exclusive ``end`` in code points. Of matches
     that overlap, the one wins that has most bigrams in common less bigrams that differ, and then
-    the one with stricter terms. Case and punctuation do not count. A row without a match, such as
-    a null or empty text, has a null licence.
+    the one with stricter terms. Case and punctuation do not count.
+
+    A row without a match, such as a null or empty text, has a null licence. Long texts are scanned
+    whole. Repeated rows and rows without an id each get their answer, other columns are ignored,
+    and an empty table gives no rows.
     """
     if not templates or not 0 < least_dice <= 1:
         raise ValueError("a scan needs templates, and a coefficient above 0 and at most 1")

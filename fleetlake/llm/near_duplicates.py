@@ -34,6 +34,7 @@ def find_near_duplicates(
 
     Repeated rows get the same answer, and texts that share an id link as one document. A row
     without an id follows a document with the very same set; else it is kept, in no component.
+    Long texts are shingled whole, other columns are ignored, and an empty table gives no rows.
     """
     least = Fraction(similarity).limit_denominator(10_000)
     sketches = materialize(
@@ -123,11 +124,15 @@ def _stars(seats: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _confirm(edges: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """The edges whose full sets are similar enough."""
+    """The edges whose full sets are similar enough.
+
+    A centre's set is attached last. By then its edges carry their other sets, so Spark sees how
+    much work a hot centre really is, and splits it accordingly.
+    """
     pairs = (
         edges.distinct()
-        .join(sets.toDF("source", "ours"), "source")
         .join(sets.toDF("target", "theirs"), "target")
+        .join(sets.toDF("source", "ours"), "source")
     )
     common = F.size(F.array_intersect("ours", "theirs"))
     linked = _enough(common, F.size("ours") + F.size("theirs"), least)

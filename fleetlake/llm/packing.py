@@ -52,7 +52,8 @@ def cut_pieces(
 
     A document is its token ids and then ``end_id``, so a null or empty text is that id alone. Only
     one of more than ``tokens`` ids is cut: into full pieces, after a first that takes what is
-    over. Repeated rows and rows without an id get their own pieces.
+    over. Repeated rows and rows without an id get their own pieces, other columns are ignored, and
+    an empty table gives no rows.
     """
     definition = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 

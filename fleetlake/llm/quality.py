@@ -49,7 +49,11 @@ def build_ledger(documents: DataFrame, rules: Mapping[str, str] = RULES) -> Data
 
     Words end at ASCII white space, characters are code points, and only lines with a word count.
     ``n_dup_lines`` are equal to an earlier line. ``n_repeat_words`` lie in a window of eight words
-    that occurs at least twice. A null or empty text measures 0 throughout, and is too short.
+    that occurs at least twice. A text exactly at a rule's limit passes it.
+
+    A null or empty text measures 0 throughout, and is too short; a long one is measured whole.
+    Repeated rows and rows without an id each get their answer, other columns are ignored, and an
+    empty table gives no rows.
     """
     if len(rules) > 63:
         raise ValueError("a ledger has room for 63 rules")

@@ -17,6 +17,7 @@ from fleetlake.scratch import materialize
 
 MASK = "[REDACTED]"
 
+_CHUNK = 1024
 _SPANS = "array<struct<start:int,rule:int,end:int,kind:string>>"
 
 
@@ -66,8 +67,11 @@ def find_secrets(
     """``doc_id`` and ``spans`` for every row, ordered by start and then as the rules are.
 
     A span has the ``kind`` and number of its ``rule``, and a ``start`` and an exclusive ``end`` in
-    code points. Null and empty texts have no spans. Rows without an id are in no index, so every
-    rule runs on them. ``index`` is a stored ``trigrams.build_index`` of these documents.
+    code points. ``index`` is a stored ``trigrams.build_index`` of these documents.
+
+    Null and empty texts have no spans, and long ones are scanned whole. Rows without an id are in
+    no index, so every rule runs on them. Repeated rows each get their answer, other columns are
+    ignored, and an empty table gives no rows.
     """
     return _with_spans(documents, rules, index).select("doc_id", "spans")
 
@@ -85,9 +89,10 @@ def redact_secrets(
 
     def masked(spans: Column) -> Column:
         covered = running(spans["end"], lambda left, right: F.greatest(left, right))
+        chunks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_CHUNK}}}+"), 0)
         rebuilt = bind(
-            F.struct(F.split("text", "").alias("letters"), covered.alias("covered")),
-            lambda text: _between_spans(text["letters"], spans["start"], text["covered"]),
+            F.struct(chunks.alias("chunks"), covered.alias("covered")),
+            lambda text: _between_spans(text["chunks"], spans["start"], text["covered"]),
         )
         return F.when(F.size(spans) > 0, F.array_join(rebuilt, mask)).otherwise(F.col("row.text"))
 
@@ -140,12 +145,15 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
     return bind(matches, locate).cast(_SPANS)
 
 
-def _between_spans(letters: Column, starts: Column, covered: Column) -> Column:
-    """The text before each span and after the last; null before a span that overlaps another."""
-    return F.zip_with(
-        covered,
-        F.array_append(starts, F.size(letters)),
-        lambda begin, end: F.when(
-            begin <= end, F.array_join(F.slice(letters, begin + 1, end - begin), "")
-        ),
-    )
+def _between_spans(chunks: Column, starts: Column, covered: Column) -> Column:
+    """The text before each span and after the last; null before a span that overlaps another.
+
+    Finding a code point means counting from the start, so the text comes in short ``chunks``.
+    """
+
+    def between(begin: Column, end: Column) -> Column:
+        first, last = ((place / _CHUNK).cast("int") for place in (begin, end))
+        around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+        return F.when(begin <= end, F.substr(around, begin % _CHUNK + 1, end - begin))
+
+    return F.zip_with(covered, F.array_append(starts, F.size(chunks) * _CHUNK), between)

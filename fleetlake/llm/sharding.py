@@ -14,9 +14,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.functions.numeric import floor_div
 from fleetlake.scratch import materialize
 
 _SIZE_BITS = 10
+_RANK_BLOCK = 1024
 
 
 class Placement(NamedTuple):
@@ -40,7 +42,8 @@ def assign_shards(
 
     Rows of one ``group`` stay together, in consecutive slots; null is a group like any other. A
     null or negative ``size`` counts as 0, and a repeated row takes a slot of its own. Columns
-    named ``shard`` or ``slot`` are replaced.
+    named ``shard`` or ``slot`` are replaced, and all others pass through. Groups of equal size are
+    placed in the order of their keys, and an empty table gives no rows.
 
     Give either a ``capacity``, to fill as few shards of that size as the method can, or a number
     of ``shards``, to use the least capacity that they suffice for, which makes them nearly equal.
@@ -64,8 +67,11 @@ def assign_shards(
         pd.DataFrame(placements, columns=Placement._fields),
         "size bigint, first bigint, end bigint, shard int",
     )
+    # Groups meet only the placements near their rank, even if one size fills a million shards.
+    reach = F.sequence(floor_div("first", _RANK_BLOCK), floor_div(F.col("end") - 1, _RANK_BLOCK))
     homes = materialize(
-        groups.join(materialize(plan), "size")
+        groups.withColumn("block", floor_div("rank", _RANK_BLOCK))
+        .join(materialize(plan.withColumn("block", F.explode(reach))), ["size", "block"])
         .where((F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end")))
         .select("group", "shard")
     )

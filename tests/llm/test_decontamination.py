@@ -23,6 +23,7 @@ BENCHMARK = [
     (9, " ".join(ITEM)),
     (10, " ".join(ITEM[5:20])),
     (10, " ".join(ITEM[5:20])),
+    (10, " ".join(ITEM[5:20]).upper()),
     (11, "Quo vadis, Émile?"),
     (12, "x " * 12),
     (13, None),
@@ -68,7 +69,7 @@ def leaky_rows():
         f"{prose(2, 50_000)} {' '.join(ITEM[20:])}",
         *(" ".join(chooser.choices(parts, k=6)) for _ in range(100)),
     ]
-    return samples.numbered(texts) + samples.odd_documents() + [document(None, "x " * 40)]
+    return samples.numbered(texts) + samples.odd_documents() + [document(None, "x " * 20_000)]
 
 
 def up_to_stop(numbers, start):

@@ -71,9 +71,12 @@ def test_sample_odd_and_random_rows_equal_a_full_scan(spark, sample_dir, tmp_pat
 
 
 def test_redaction_masks_overlapping_spans_once_and_keeps_all_else(spark):
-    rows = numbered([TEXTS[4], "😀 token=abcdefgh"]) + samples.odd_documents()
+    rows = numbered([TEXTS[4], "😀" * 1020 + " token=abcdefgh " + "\n" * 1012, TEXTS[-1]])
+    rows += samples.odd_documents()
     wanted = [dict(row) for row in rows]
-    wanted[0]["text"], wanted[1]["text"] = '#" ends\n#!', "😀 #"
+    masked = '#" ends\n#!', "😀" * 1020 + " # " + "\n" * 1012, " é ".join("#" * 1500)
+    for row, text in zip(wanted, masked):
+        row["text"] = text
     redacted = redact_secrets(frame(spark, rows), BASE_RULES, mask="#")
     assert unordered(rows_of(redacted)) == unordered(wanted)
 
