@@ -48,7 +48,7 @@ def start_overspeed_alerts(
     Totals only grow, so an alert is updated but never withdrawn.
     """
     layout = f"{_COLUMNS}, window_hour bigint", _KEY, "window_hour", period_no("window_ts", HOUR)
-    windows = AccumulatingTable(tallies, *layout, _combine)
+    windows = AccumulatingTable(tallies, *layout, _combine, file_order=["window_ts"])
     alerts = AccumulatingTable(target, *layout, _latest)
     run.check_owns(tallies)
 
