@@ -7,6 +7,7 @@ hundreds keep a weight, and only those are broadcast.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -77,18 +78,16 @@ def fit_toxicity(
     labels says so. Without examples, every text scores 0.5.
     """
     sample = _sample(documents, labels, training)
-    examples = [
-        example
-        for texts in text_slices(sample["text"])
-        for example in _vectorise(texts).one_by_one()
-    ]
-    toxic = sample["toxic"].to_numpy()
-    features, scales = _scales(examples, toxic)
-    places = np.full(_FEATURES, -1, np.int32)
-    places[features] = np.arange(len(features))
-    for number, (own, values) in enumerate(examples):
-        own = places[own]
-        examples[number] = own[own >= 0], values[own >= 0] * scales[own[own >= 0]]
+    slices, toxic = list(text_slices(sample["text"])), sample["toxic"].to_numpy()
+    # Most features occur once. Vectorising twice saves ever holding those.
+    features, scales = _scales((row for texts in slices for row in _vectorise(texts).each()), toxic)
+    places = np.zeros(_FEATURES, np.int32)
+    places[features] = np.arange(len(features)) + 1
+    examples = []
+    for texts in slices:
+        rows = _vectorise(texts, wanted=places)
+        own = places[rows.features] - 1
+        examples += _SparseRows(own, rows.values * scales[own], rows.bounds).each()
     weights, bias = ftrl_proximal(examples, toxic, len(features), training)
     return ToxicityModel(features[weights != 0], (weights * scales)[weights != 0], bias)
 
@@ -96,7 +95,12 @@ def fit_toxicity(
 def score_toxicity(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """``doc_id``, ``score`` and ``predicted``, which is 1 from ``threshold`` on, for every row."""
+    """``doc_id``, ``score`` and ``predicted``, which is 1 from ``threshold`` on, for every row.
+
+    A null or empty text gets the model's score for no features, and a long one is scored whole.
+    Repeated rows and rows without an id each get their answer, other columns are ignored, and an
+    empty table gives no rows.
+    """
     score = model.score(documents.sparkSession, F.col("text"))
     scored = documents.select("doc_id", score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -140,7 +144,7 @@ class _SparseRows(NamedTuple):
     values: np.ndarray
     bounds: np.ndarray
 
-    def one_by_one(self) -> list[tuple[np.ndarray, np.ndarray]]:
+    def each(self) -> list[tuple[np.ndarray, np.ndarray]]:
         cuts = self.bounds[1:-1]
         return list(zip(np.split(self.features, cuts), np.split(self.values, cuts)))
 
@@ -175,7 +179,7 @@ def _vectorise(texts: list[bytes], wanted: np.ndarray | None = None) -> _SparseR
     return _SparseRows(features.astype(np.int32), values.astype(np.float32), bounds)
 
 
-def _scales(examples: list[tuple], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _scales(examples: Iterable[tuple], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features of two or more examples, each scaled by how unevenly the classes use it.
 
     This is the log-count ratio of Wang and Manning (2012). It keeps common words, whose gradients
