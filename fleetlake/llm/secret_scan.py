@@ -101,6 +101,8 @@ def redact_secrets(
 
 
 def _with_spans(documents: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
+    if not rules:
+        raise ValueError("a scan needs at least one rule")
     rows = documents.select("doc_id", whole_text().alias("text"), F.struct("*").alias("row"))
     queries = {rule: query for rule in rules if (query := trigrams.trigram_query(rule.pattern))}
     worth_a_look = dict.fromkeys(rules, F.lit(True))
@@ -112,37 +114,44 @@ def _with_spans(documents: DataFrame, rules: Sequence[Rule], index: DataFrame |
             listed = F.col("candidates")[place].bitwiseAND(trigrams.posting_bit()) != 0
             worth_a_look[rule] = F.col("doc_id").isNull() | listed
 
-    text, nothing = F.col("text"), F.array().cast(_SPANS)
-    found = [
-        F.when(worth_a_look[rule] & text.rlike(rule.pattern), _spans(text, rule, number)).otherwise(
-            nothing
-        )
+    text = F.col("text")
+    verified = [
+        F.when(worth_a_look[rule] & text.rlike(rule.pattern), _matches(text, rule, number))
         for number, rule in enumerate(rules)
     ]
-    return rows.withColumn("spans", F.sort_array(F.concat(nothing, *found)))
+    spans = F.flatten(F.transform(F.array_compact(F.array(*verified)), _spans))
+    return rows.withColumn("spans", F.sort_array(spans))
+
+
+def _matches(text: Column, rule: Rule, number: int) -> Column:
+    """The rule, and as ``parts`` the gaps between its matches, the matches and their groups."""
+    extracted = (F.regexp_extract_all(text, F.lit(rule.pattern), n) for n in (0, rule.group))
+    return F.struct(
+        F.lit(number).alias("rule"),
+        F.lit(rule.kind).alias("kind"),
+        F.lit(rule.least_length).alias("least_length"),
+        F.array(F.split(text, rule.pattern), *extracted).alias("parts"),
+    )
 
 
-def _spans(text: Column, rule: Rule, number: int) -> Column:
+def _spans(found: Column) -> Column:
     """A match ends where the lengths of all matches and gaps up to it add up to."""
 
-    def lengths(strings: Column) -> Column:
-        return F.transform(strings, lambda string: F.length(string))
+    def locate(lengths: Column) -> Column:
+        gaps, wholes, groups = lengths[0], lengths[1], lengths[2]
+        steps = F.transform(wholes, lambda whole, i: gaps[i] + whole)
+        ends = F.slice(running(steps, lambda left, right: left + right), 2, F.size(wholes))
 
-    def locate(matches: Column) -> Column:
-        steps = F.transform(matches, lambda match: match["gap"] + F.nvl(match["whole"], F.lit(0)))
-        ends = F.slice(running(steps, lambda left, right: left + right), 2, F.size(matches))
-        return F.array_compact(F.zip_with(matches, ends, span))
+        def span(end: Column, i: Column) -> Column:
+            fields = F.struct(end - wholes[i], found["rule"], end, found["kind"])
+            return F.when(groups[i] >= found["least_length"], fields)
 
-    def span(match: Column, end: Column) -> Column:
-        fields = F.struct(end - match["whole"], F.lit(number), end, F.lit(rule.kind))
-        return F.when(match["group"] >= rule.least_length, fields)
+        return F.array_compact(F.transform(ends, span))
 
-    matches = F.arrays_zip(
-        lengths(F.split(text, rule.pattern)).alias("gap"),
-        lengths(F.regexp_extract_all(text, F.lit(rule.pattern), 0)).alias("whole"),
-        lengths(F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)).alias("group"),
-    )
-    return bind(matches, locate).cast(_SPANS)
+    def lengths_of(strings: Column) -> Column:
+        return F.transform(strings, lambda string: F.length(string))
+
+    return bind(F.transform(found["parts"], lengths_of), locate).cast(_SPANS)
 
 
 def _between_spans(chunks: Column, starts: Column, covered: Column) -> Column:
