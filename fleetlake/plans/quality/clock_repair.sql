@@ -1,5 +1,5 @@
 -- uses: unique_events
-WITH judged AS (
+WITH timed AS (
     SELECT
         *,
         date_diff('microsecond', event_ts, ingestion_ts) AS latency,
@@ -12,7 +12,7 @@ WITH judged AS (
     FROM unique_events
 ), buses AS (
     SELECT bus_id, list_sort(list(latency))[(count(*) + 1) // 2] AS usual
-    FROM judged
+    FROM timed
     WHERE clock_state = 'sound'
     GROUP BY bus_id
 )
@@ -26,5 +26,5 @@ SELECT
             THEN make_timestamp(epoch_us(ingestion_ts) - coalesce(usual, 0))
         ELSE event_ts
     END AS repaired_ts
-FROM judged
+FROM timed
 LEFT JOIN buses USING (bus_id)
