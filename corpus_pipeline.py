@@ -3,7 +3,7 @@
 A stage takes the session, the documents that the stage before it kept, and the corpus folder, where
 it finds the labels and the benchmark. All but the last return rows with the columns they were
 given, whatever those are. Null and empty texts pass every filter unless the classifier rejects
-even a text without words, and an empty table stays empty. Rows without an id are judged by their
+even a text without words, and an empty table stays empty. Rows without an id are sifted by their
 text like any other, except that they are never near copies; of repeated rows, one stays.
 """
 
