@@ -60,8 +60,8 @@ def test_the_standard_policy_keeps_the_good_documents_of_the_sample(spark, sampl
     wanted = [brute_force(row) for row in samples.read_rows(sample_dir)]
     assert unordered(found, *BASE) == unordered(wanted)
     good = {row["doc_id"]: row["quality"] for row in samples.read_rows(sample_dir, "labels")}
-    judged = [row for row in found if row["doc_id"] in good and not row["base_failed"]]
-    assert sum(row["kept"] != good[row["doc_id"]] for row in judged) <= 0.02 * len(judged)
+    known = [row for row in found if row["doc_id"] in good and not row["base_failed"]]
+    assert sum(row["kept"] != good[row["doc_id"]] for row in known) <= 0.02 * len(known)
 
 
 def test_policies_and_ablations_are_read_off_one_stored_ledger(spark):
