@@ -88,6 +88,8 @@ class MaxEnt:
         """Take a gradient step on each batch, changing ``weights`` and their ``uses`` in place."""
         # Adding pairs of weights as complex numbers halves the scattered writes.
         pairs = weights.view(np.complex64).ravel()
+        # ``add.at`` is many times slower with the copy of a dtype that an unpickled array has.
+        uses = uses.view(np.int64)
         for _, rows, softmaxes, outcomes in self._batches(events):
             gradient = self._predict(weights, rows, priors.take(softmaxes, axis=0))
             gradient[np.arange(len(outcomes)), outcomes] -= 1
