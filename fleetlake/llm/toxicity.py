@@ -28,6 +28,7 @@ _STEM_BYTES = (4, 5, 6, 7, 8, 12)
 _FAMILY_SCALES = np.array([1.0, 1.0, 0.3, 0.3])
 _FAMILY_BITS = 20
 _FEATURES = len(_FAMILY_SCALES) << _FAMILY_BITS
+_BIAS = -1
 _RATIO_SMOOTHING = 10.0
 
 
@@ -36,7 +37,8 @@ class Training:
     """The parameters of FTRL-proximal, and the bounds of the sample that it learns from.
 
     The sample is drawn by a hash of the id. It has at most ``sample_rows`` labelled documents,
-    each one whole, and at most ``sample_bytes`` of text.
+    each one whole, and at most ``sample_bytes`` of text. Each task fits a share of about
+    ``task_bytes``, and their weights are averaged.
     """
 
     alpha: float = 1.0
@@ -46,6 +48,7 @@ class Training:
     epochs: int = 4
     sample_rows: int = 20_000
     sample_bytes: int = 2**25
+    task_bytes: int = 2**23
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,12 @@ class ToxicityModel:
     def score(self, spark: SparkSession, text: Column) -> Column:
         """The probability that the whole text is toxic. Null and empty texts get the bias alone."""
         sparse, bias = spark.sparkContext.broadcast((self.features, self.weights)), self.bias
-        dense = per_task(lambda: np.bincount(*sparse.value, minlength=_FEATURES).astype(np.float32))
+
+        @per_task
+        def dense() -> np.ndarray:
+            weights = np.zeros(_FEATURES, np.float32)
+            weights.put(*sparse.value)
+            return weights
 
         def probabilities(texts: list[bytes]) -> pa.Array:
             rows = _vectorise(texts, wanted=dense())
@@ -77,19 +85,17 @@ def fit_toxicity(
     Null labels and null ids teach nothing. A repeated id counts once, and as toxic if any of its
     labels says so. Without examples, every text scores 0.5.
     """
-    sample = _sample(documents, labels, training)
-    slices, toxic = list(text_slices(sample["text"])), sample["toxic"].to_numpy()
-    # Most features occur once. Vectorising twice saves ever holding those.
-    features, scales = _scales((row for texts in slices for row in _vectorise(texts).each()), toxic)
-    places = np.zeros(_FEATURES, np.int32)
-    places[features] = np.arange(len(features)) + 1
-    examples = []
-    for texts in slices:
-        rows = _vectorise(texts, wanted=places)
-        own = places[rows.features] - 1
-        examples += _SparseRows(own, rows.values * scales[own], rows.bounds).each()
-    weights, bias = ftrl_proximal(examples, toxic, len(features), training)
-    return ToxicityModel(features[weights != 0], (weights * scales)[weights != 0], bias)
+    sample, shares = _sample(documents, labels, training)
+    mean = (
+        sample.groupBy("share")
+        .applyInArrow(lambda share: _fit_share(share, training), "feature bigint, weight double")
+        .groupBy("feature")
+        .agg(F.round(F.sum("weight") / shares, 9).alias("weight"))
+        .toArrow()
+    )
+    features, weights = mean["feature"].to_numpy(), mean["weight"].to_numpy()
+    is_bias = features == _BIAS
+    return ToxicityModel(features[~is_bias], weights[~is_bias], float(weights[is_bias].sum()))
 
 
 def score_toxicity(
@@ -179,6 +185,24 @@ def _vectorise(texts: list[bytes], wanted: np.ndarray | None = None) -> _SparseR
     return _SparseRows(features.astype(np.int32), values.astype(np.float32), bounds)
 
 
+def _fit_share(share: pa.Table, training: Training) -> pa.Table:
+    """The bias and the weights that are not 0, from one task's examples."""
+    share = share.sort_by("doc_id")
+    slices, toxic = list(text_slices(share["text"])), share["toxic"].to_numpy()
+    # Most features occur once. Vectorising twice saves ever holding those.
+    features, scales = _scales((row for texts in slices for row in _vectorise(texts).each()), toxic)
+    places = np.zeros(_FEATURES, np.int32)
+    places[features] = np.arange(len(features)) + 1
+    examples = []
+    for texts in slices:
+        rows = _vectorise(texts, wanted=places)
+        own = places[rows.features] - 1
+        examples += _SparseRows(own, rows.values * scales[own], rows.bounds).each()
+    weights, bias = ftrl_proximal(examples, toxic, len(features), training)
+    features, weights = np.append(features, _BIAS), np.append(weights * scales, bias)
+    return pa.table({"feature": features, "weight": weights}).filter(weights != 0)
+
+
 def _scales(examples: Iterable[tuple], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features of two or more examples, each scaled by how unevenly the classes use it.
 
@@ -197,7 +221,8 @@ def _scales(examples: Iterable[tuple], toxic: np.ndarray) -> tuple[np.ndarray, n
     return features, scales.astype(np.float32)
 
 
-def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
+def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> tuple[DataFrame, int]:
+    """The examples, each dealt to a ``share``, and the number of shares."""
     texts = documents.select("doc_id", whole_text().alias("text"))
     verdicts = (
         labels.select("doc_id", F.col("toxic").cast("int"))
@@ -214,10 +239,13 @@ def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> pa.T
         .limit(training.sample_rows)
         .toArrow()
     )
-    fitting = np.searchsorted(np.cumsum(drawn["size"].to_numpy()), training.sample_bytes, "right")
-    chosen = documents.sparkSession.createDataFrame(drawn.slice(0, fitting))
-    examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic")
-    return examples.agg(F.max("text").alias("text")).toArrow().sort_by("doc_id")
+    sizes = drawn["size"].to_numpy()
+    fitting = np.searchsorted(np.cumsum(sizes), training.sample_bytes, "right")
+    shares = max(1, min(int(fitting), math.ceil(sizes[:fitting].sum() / training.task_bytes)))
+    dealt = drawn.slice(0, fitting).append_column("share", pa.array(np.arange(fitting) % shares))
+    chosen = F.broadcast(documents.sparkSession.createDataFrame(dealt))
+    examples = texts.join(chosen, "doc_id").groupBy("share", "doc_id", "toxic")
+    return examples.agg(F.max("text").alias("text")), shares
 
 
 def _sigmoid(margin: np.ndarray | float) -> np.ndarray | float:

@@ -64,13 +64,21 @@ def test_the_sample_keeps_both_bounds_and_whole_texts(spark, tmp_path):
     rows, labels = labelled_rows()
     corpus = Corpus(spark, samples.write_corpus(tmp_path, rows, labels))
     by_rows, by_bytes = (
-        toxicity._sample(corpus.documents, corpus.labels, bound)["text"].to_pylist()
+        [row.text for row in toxicity._sample(corpus.documents, corpus.labels, bound)[0].collect()]
         for bound in (Training(sample_rows=25), Training(sample_bytes=3000))
     )
     assert len(by_rows) == 25 and 2500 < sum(map(len, by_bytes)) <= 3000
     assert set(by_bytes) < set(by_rows) < {row["text"] for row in rows}
 
 
+def test_the_mean_of_several_tasks_weights_classifies_unseen_texts(spark, tmp_path):
+    rows, labels = labelled_rows()
+    corpus = Corpus(spark, samples.write_corpus(tmp_path, rows, labels[:300]))
+    model = fit_toxicity(corpus.documents, corpus.labels, Training(task_bytes=25_000))
+    found = rows_of(score_toxicity(corpus.documents.where("doc_id >= 300"), model))
+    assert unordered(found, "doc_id", "predicted") == labels[300:]
+
+
 def test_without_labels_every_text_scores_a_half(spark, tmp_path):
     folder = samples.write_corpus(tmp_path, samples.odd_documents())
     assert {row["score"] for row in rows_of(toxicity_scores(spark, folder))} == {0.5}
