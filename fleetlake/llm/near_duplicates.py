@@ -5,7 +5,9 @@
    nodes thus gives ``n - 1`` candidates, and each is confirmed on the full sets.
 3. A star misses a link between two of its spokes that are not both linked with the centre. So
    wherever spokes ended in different components, an exact bound on what each could share with
-   another component finds the few that need a star of their own.
+   another component finds those that need a star of their own.
+4. A bucket gets these further stars a few at a time. Components merge in between, so that the
+   spokes which the first stars reach never become centres themselves.
 
 Every table by bucket or shingle is aggregated and written before it is joined back, which lets
 Spark split the hot keys of that join.
@@ -20,6 +22,12 @@ from fleetlake.llm.minhash import MinHash
 from fleetlake.operators.graphs import connected_components
 from fleetlake.scratch import materialize
 
+# A bucket gets about so many further stars at first, and so many times as many in each later wave.
+_FIRST_STARS = 16
+_STAR_GROWTH = 4
+# A bucket is cut into tiles in which the centres meet about so many members in all.
+_TILE_EDGES = 2**22
+
 _PARITIES = [f"parity_{word}" for word in range(8)]
 
 
@@ -57,16 +65,10 @@ def find_near_duplicates(
 
     edges = spokes.select(F.col("centre").alias("source"), F.col("node").alias("target"))
     components = materialize(connected_components(_confirm(edges, sets, least)))
-    missed = materialize(_edges_between_spokes(spokes, components, sets, least))
-    if not missed.isEmpty():
-        known = components.select(F.col("component").alias("source"), F.col("node").alias("target"))
-        components = connected_components(known.unionByName(_confirm(missed, sets, least)))
-
-    groups = materialize(
-        nodes.join(components, "node", "left").select(
-            "fingerprint", F.coalesce("component", "node").alias("component")
-        )
-    )
+    hopeful = _hopeful_spokes(spokes, components, sets, least)
+    components = _merged_by_further_stars(hopeful, components, sets, least)
+
+    groups = materialize(_in_components(nodes, components).select("fingerprint", "component"))
     component = F.coalesce("component", "doc_id")
     return sketches.join(groups, "fingerprint", "left").select(
         "doc_id",
@@ -145,17 +147,17 @@ def _enough(common: Column, both_sizes: Column, least: Fraction) -> Column:
     return common * least.denominator >= (both_sizes - common) * least.numerator
 
 
-def _edges_between_spokes(
+def _in_components(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the ``component`` of each ``node``. A node without links is its own."""
+    placed = rows.join(components, "node", "left")
+    return placed.withColumn("component", F.coalesce("component", "node"))
+
+
+def _hopeful_spokes(
     spokes: DataFrame, components: DataFrame, sets: DataFrame, least: Fraction
 ) -> DataFrame:
-    """Edges within a bucket that might still join two components. Only exact bounds prune them."""
-    placed = materialize(
-        spokes.join(components, "node", "left")
-        .join(components.toDF("centre", "main"), "centre", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-        .withColumn("outside", F.col("component") != F.coalesce("main", "centre"))
-        .drop("centre", "main")
-    )
+    """The spokes that might be linked with another component. Only exact bounds prune them."""
+    placed = materialize(_in_components(spokes.drop("centre"), components))
     mixed = materialize(
         placed.groupBy("bucket")
         .agg(_several_components().alias("mixed"), F.min("size").alias("smallest"))
@@ -164,22 +166,86 @@ def _edges_between_spokes(
     doubtful = materialize(placed.join(mixed, "bucket").drop("mixed"))
     profiles = _foreign_shingles(doubtful.select("node", "component").distinct().join(sets, "node"))
     shared, size = F.col("shared"), F.col("size")
-    hopeful = materialize(
-        doubtful.join(profiles, ["node", "size"]).where(
-            _enough(shared, size + F.greatest("smallest", shared), least)
+    return doubtful.join(profiles, ["node", "size"]).where(
+        _enough(shared, size + F.greatest("smallest", shared), least)
+    )
+
+
+def _merged_by_further_stars(
+    seats: DataFrame, components: DataFrame, sets: DataFrame, least: Fraction
+) -> DataFrame:
+    """The components once no two ``seats`` of a bucket can link different ones any more.
+
+    A centre has met its whole bucket and leaves it. The last wave is that in which no seat waits.
+    """
+    stars = _FIRST_STARS
+    while True:
+        seats = _with_centres(materialize(seats), stars)
+        centres, waiting = seats.agg(F.count_if("is_centre"), F.count_if("waits")).first()
+        if not centres:
+            return components
+        links = materialize(_confirm(_edges_from_centres(seats, least), sets, least))
+        if not links.isEmpty():
+            known = components.selectExpr("component AS source", "node AS target")
+            components = materialize(connected_components(known.unionByName(links)))
+        if not waiting:
+            return components
+        others = seats.where(~F.col("is_centre")).drop("component", "is_centre", "waits", "tiles")
+        seats, stars = _in_components(others, components), stars * _STAR_GROWTH
+
+
+def _with_centres(seats: DataFrame, stars: int) -> DataFrame:
+    """The seats of buckets with several components, of which about ``stars`` each are centres.
+
+    Every missing link has an end outside its bucket's largest component, so centres are drawn from
+    there, and a seat there that is not drawn ``waits``. A few seats too many are all drawn at once.
+    """
+    outsiders, size = F.col("outsiders"), F.col("seats")
+    buckets = materialize(
+        seats.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("count", "component"))["component"].alias("largest"),
+            F.sum("count").alias("seats"),
+            (F.sum("count") - F.max("count")).alias("outsiders"),
+        )
+        .where(outsiders > 0)
+    )
+    wanted = F.when(outsiders <= stars * _STAR_GROWTH, outsiders).otherwise(stars)
+    # A node has the same lot in all its buckets, which therefore mostly propose the same edges.
+    lot = F.pmod(F.xxhash64("node", F.lit(stars)), F.lit(2**40)) / 2**40
+    outside, drawn = F.col("component") != F.col("largest"), lot < wanted / outsiders
+    return materialize(
+        seats.join(buckets, "bucket").select(
+            *seats.columns,
+            (outside & drawn).alias("is_centre"),
+            (outside & ~drawn).alias("waits"),
+            F.ceil(size / _TILE_EDGES * wanted).alias("tiles"),
         )
     )
 
+
+def _edges_from_centres(seats: DataFrame, least: Fraction) -> DataFrame:
+    """From each centre to the seats of other components that the parity bits do not rule out."""
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
+    own_tile = F.pmod(F.xxhash64("node"), F.col("tiles")).alias("tile")
+    seat = F.struct("node", "component", "is_centre", "size", "shared", *_PARITIES)
+    centres = seats.where("is_centre").select("bucket", every_tile, seat.alias("ours"))
+    members = seats.select("bucket", own_tile, seat.alias("theirs"))
+    # Tiles are much work in few bytes, so Spark must not be left to merge them by their size.
+    tasks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     ours, theirs = F.col("ours"), F.col("theirs")
-    centres = hopeful.where("outside").select("bucket", F.struct("*").alias("ours"))
-    members = hopeful.select("bucket", F.struct("*").alias("theirs"))
     unequal = sum(F.bit_count(ours[word].bitwiseXOR(theirs[word])) for word in _PARITIES)
     at_most = F.least(
         ours["shared"], theirs["shared"], F.floor((ours["shared"] + theirs["shared"] - unequal) / 2)
     )
     return (
-        centres.join(members, "bucket")
-        .where(~theirs["outside"] | (ours["component"] < theirs["component"]))
+        members.repartition(tasks, "bucket", "tile")
+        .join(centres.repartition(tasks, "bucket", "tile"), ["bucket", "tile"])
+        .where(ours["component"] != theirs["component"])
+        .where(~theirs["is_centre"] | (ours["node"] < theirs["node"]))
         .where(_enough(at_most, ours["size"] + theirs["size"], least))
         .select(ours["node"].alias("source"), theirs["node"].alias("target"))
     )

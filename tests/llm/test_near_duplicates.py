@@ -1,9 +1,12 @@
 import itertools
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlake.llm import near_duplicates as operator
 from fleetlake.llm.minhash import MinHash
@@ -69,22 +72,54 @@ def test_odd_rows_ties_and_tangled_families_equal_brute_force(spark, tmp_path):
     assert {(1, 0), (3, 3), (5, 4), (10, 10)} <= set(unordered(found, "doc_id", "component_id"))
 
 
-def test_candidates_grow_with_a_group_and_not_with_its_square(spark, monkeypatch):
-    chooser, original = random.Random(3), samples.words("popular", 150)
-    family = [" ".join(edited(original, chooser, 2)) for _ in range(500)] + [" ".join(original)]
-    pages = [f"{prose('footer', 70)} {prose(number, 30)}" for number in range(500)]
-    confirm, compared = operator._confirm, []
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs each step compares by their full sets."""
+    confirm, counts = operator._confirm, []
 
     def counting(edges, *others):
-        compared.append(edges.distinct().count())
+        counts.append(edges.distinct().count())
         return confirm(edges, *others)
 
     monkeypatch.setattr(operator, "_confirm", counting)
+    return counts
+
+
+def test_candidates_grow_with_a_group_and_not_with_its_square(spark, compared):
+    chooser, original = random.Random(3), samples.words("popular", 150)
+    family = [" ".join(edited(original, chooser, 2)) for _ in range(500)] + [" ".join(original)]
+    pages = [f"{prose('footer', 70)} {prose(number, 30)}" for number in range(500)]
     found = rows_of(operator.find_near_duplicates(frame(spark, numbered(family + pages))))
     assert sorted(row["doc_id"] for row in found if row["kept"]) == [0, *range(501, 1001)]
     assert sum(compared) < 5 * len(found)
 
 
+def crowded_bucket(spark, sets):
+    """Seats, components and sets of one bucket whose spokes no bound tells apart."""
+    sets = spark.createDataFrame(pa.table({"node": range(len(sets)), "shingles": sets}))
+    sizes = dict.fromkeys(["size", "shared"], F.size("shingles"))
+    zeros = dict.fromkeys(["bucket", *operator._PARITIES], F.lit(0))
+    seats = sets.withColumns({"component": F.col("node"), **sizes, **zeros}).drop("shingles")
+    return seats, seats.select("node", "component"), sets
+
+
+def test_spokes_that_the_first_wave_joins_are_never_compared_with_each_other(spark, compared):
+    bucket = crowded_bucket(spark, [[*range(20), 100 + node] for node in range(2000)])
+    found = rows_of(operator._merged_by_further_stars(*bucket, Fraction(4, 5)))
+    assert Counter(row["component"] for row in found) == {0: 2000}
+    assert len(compared) == 1 and compared[0] < 32 * len(found)
+
+
+def test_a_rare_link_is_found_whichever_wave_and_tile_its_ends_fall_into(
+    spark, compared, monkeypatch
+):
+    monkeypatch.setattr(operator, "_TILE_EDGES", 500)
+    bucket = crowded_bucket(spark, [[node // 2] for node in range(400)])
+    found = rows_of(operator._merged_by_further_stars(*bucket, Fraction(4, 5)))
+    assert {row["node"]: row["component"] for row in found} == {n: n - n % 2 for n in range(400)}
+    assert len(compared) == 3
+
+
 @pytest.mark.parametrize("size", [10, 100, 2000])
 def test_signatures_agree_as_often_as_sets_overlap_however_many_bins_are_empty(size):
     minhash, agreement = MinHash(shingle_words=1), []
