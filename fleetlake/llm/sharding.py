@@ -6,6 +6,7 @@ out those places. Sizes are rounded up to 10 significant bits, by less than 0.2%
 has fewer than 30,000 entries however many groups there are.
 """
 
+import bisect
 import random
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -46,7 +47,7 @@ def assign_shards(
     placed in the order of their keys, and an empty table gives no rows.
 
     Give either a ``capacity``, to fill as few shards of that size as the method can, or a number
-    of ``shards``, to use the least capacity that they suffice for, which makes them nearly equal.
+    of ``shards``, to fill them to the least capacity that suffices and then level them out.
     A group beyond the capacity gets a shard to itself.
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
@@ -62,6 +63,8 @@ def assign_shards(
     groups = _ranked(sized, "size", "group")
     histogram = dict(groups.groupBy("size").count().collect())
     placements = best_fit_decreasing(histogram, capacity or least_capacity(histogram, shards))
+    if shards:
+        placements = levelled(placements, shards)
 
     plan = rows.sparkSession.createDataFrame(
         pd.DataFrame(placements, columns=Placement._fields),
@@ -119,6 +122,32 @@ def least_capacity(histogram: dict[int, int], shards: int) -> int:
     return enough
 
 
+def levelled(placements: list[Placement], shards: int) -> list[Placement]:
+    """Move groups until no shard exceeds the lightest by more than its own smallest group.
+
+    Best fit leaves all spare room in the last shards: 41 equal groups fill just 21 of 40.
+    """
+    runs = [[] for _ in range(shards)]
+    for place in placements:
+        runs[place.shard].append(place)
+    totals = (sum(run.size * (run.end - run.first) for run in own) for own in runs)
+    loads = sorted(zip(totals, range(shards)))
+    while len(loads) > 1:
+        (least, taker), (most, giver) = loads[0], loads.pop()
+        run = min(runs[giver], default=None)
+        if run is None or most - least <= run.size:
+            continue
+        moved = min(run.end - run.first, max(1, (most - least) // (2 * run.size)))
+        runs[giver].remove(run)
+        runs[taker].append(run._replace(end=run.first + moved, shard=taker))
+        if run.first + moved < run.end:
+            runs[giver].append(run._replace(first=run.first + moved))
+        del loads[0]
+        bisect.insort(loads, (least + moved * run.size, taker))
+        bisect.insort(loads, (most - moved * run.size, giver))
+    return [run for own in runs for run in own]
+
+
 def _rounded_up(size: Column) -> Column:
     size = F.greatest(size, F.lit(1))
     step = F.pow(2, F.greatest(F.length(F.bin(size)) - _SIZE_BITS, F.lit(0))).cast("bigint")

@@ -9,7 +9,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetlake.llm.queries import shard_manifest
-from fleetlake.llm.sharding import assign_shards, best_fit_decreasing, least_capacity, write_shards
+from fleetlake.llm.sharding import (
+    assign_shards,
+    best_fit_decreasing,
+    least_capacity,
+    levelled,
+    write_shards,
+)
 from tests.llm import samples
 from tests.llm.samples import document, rows_of, unordered
 
@@ -39,6 +45,26 @@ def test_the_least_capacity_suffices(sizes, shards):
     assert len(one_at_a_time(sizes, least_capacity(Counter(sizes), shards))) <= shards
 
 
+@settings(deadline=None)
+@given(st.dictionaries(st.integers(1, 1000), st.integers(1, 10**9), max_size=9), st.integers(1, 40))
+def test_levelling_places_every_group_once_and_leaves_no_move_that_would_help(histogram, shards):
+    placed = levelled(best_fit_decreasing(histogram, least_capacity(histogram, shards)), shards)
+    loads, done = [0] * shards, Counter()
+    for size, first, end, shard in sorted(placed):
+        assert done[size] == first < end
+        done[size] = end
+        loads[shard] += size * (end - first)
+    assert done == histogram
+    assert all(loads[place.shard] - min(loads) <= place.size for place in placed)
+
+
+def test_documents_of_one_size_leave_no_shard_empty(spark, tmp_path):
+    rows = samples.numbered([f"{number:03}" for number in range(41)])
+    found = rows_of(shard_manifest(spark, samples.write_corpus(tmp_path, rows)))
+    assert sorted(row["shard"] for row in found if row["slot"] == 0) == list(range(40))
+    assert sorted(row["doc_id"] for row in found) == list(range(41))
+
+
 def test_shards_are_even_and_gapless_beside_a_group_with_a_third_of_the_rows(
     spark, sample_dir, tmp_path
 ):
