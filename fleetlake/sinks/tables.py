@@ -149,15 +149,23 @@ class Table:
         """Write ``rows`` beside the table, let the caller empty the table, and move them in.
 
         Spark's own overwrite of plain files empties the folder before it computes the first row.
+        Once emptying has begun, the rows written aside may be the only ones, so they outlast a
+        failure, and the error says where they are.
         """
         parent, _, name = self._qualified_location().rpartition("/")
         aside = StoragePath(self.spark, f"{parent}/{name}-new-{uuid.uuid4().hex}").create_folder()
         try:
             rows.write.save(str(aside), self.format, "append", partition)
+        except BaseException:
+            aside.discard()
+            raise
+        try:
             yield
             aside.move_contents_to(StoragePath(self.spark, self._qualified_location()))
-        finally:
-            aside.discard()
+        except Exception as error:
+            error.add_note(f"the new rows that {self.name} still lacks are in {aside}")
+            raise
+        aside.discard()
         if partition:
             self.spark.catalog.recoverPartitions(self.name)
 

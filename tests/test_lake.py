@@ -13,6 +13,7 @@ from fleetlake.plans.lake import gold, recovery, refresh, replay, silver
 from fleetlake.plans.serving.retention import archive_expired
 from fleetlake.plans.serving.status import backfill_status, seed_status
 from fleetlake.schemas import RECORD_ID, STATUS_COLUMNS
+from fleetlake.scratch import StoragePath
 from fleetlake.sinks.tables import Table, Warehouse
 from fleetlake.sources.dataset import Dataset
 from fleetlake.streaming.run import StreamRun, wait_for
@@ -105,6 +106,20 @@ def test_a_failed_rebuild_keeps_the_old_table(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.glob("*/*")) == ["by_day", "declared", "flat"]
 
 
+def test_a_failed_swap_keeps_the_new_rows_and_says_where(spark, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise OSError("made-up failure")
+
+    table = Warehouse(spark, str(tmp_path), prefix="swapping_").table("silver.flat")
+    table.replace(spark.range(4))
+    monkeypatch.setattr(StoragePath, "move_contents_to", refuse)
+    with pytest.raises(OSError, match="made-up failure") as failure:
+        table.replace(spark.range(2))
+    (aside,) = tmp_path.glob("silver/flat-new-*")
+    assert failure.value.__notes__[0].endswith(aside.name)
+    assert_same_rows(spark.read.parquet(str(aside)), [(0,), (1,)])
+
+
 def test_tables_get_their_properties_when_created_or_replaced(spark, tmp_path):
     properties = {"write.merge.mode": "merge-on-read"}
     warehouse = Warehouse(spark, str(tmp_path), prefix="described_", properties=properties)
