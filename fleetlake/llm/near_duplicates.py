@@ -25,8 +25,8 @@ from fleetlake.scratch import materialize
 # A bucket gets about so many further stars at first, and so many times as many in each later wave.
 _FIRST_STARS = 16
 _STAR_GROWTH = 4
-# A bucket is cut into tiles in which the centres meet about so many members in all.
-_TILE_EDGES = 2**22
+# A bucket is cut into tiles of about so many seats, and its centres are sent to each tile.
+_TILE_SEATS = 128
 
 _PARITIES = [f"parity_{word}" for word in range(8)]
 
@@ -198,9 +198,10 @@ def _with_centres(seats: DataFrame, stars: int) -> DataFrame:
     """The seats of buckets with several components, of which about ``stars`` each are centres.
 
     Every missing link has an end outside its bucket's largest component, so centres are drawn from
-    there, and a seat there that is not drawn ``waits``. A few seats too many are all drawn at once.
+    those outsiders, and one that is not drawn ``waits``. If the next wave would take them all
+    anyway, this one does.
     """
-    outsiders, size = F.col("outsiders"), F.col("seats")
+    outsiders = F.col("outsiders")
     buckets = materialize(
         seats.groupBy("bucket", "component")
         .count()
@@ -221,7 +222,7 @@ def _with_centres(seats: DataFrame, stars: int) -> DataFrame:
             *seats.columns,
             (outside & drawn).alias("is_centre"),
             (outside & ~drawn).alias("waits"),
-            F.ceil(size / _TILE_EDGES * wanted).alias("tiles"),
+            F.ceil(F.col("seats") / _TILE_SEATS).alias("tiles"),
         )
     )
 

@@ -110,14 +110,11 @@ def test_spokes_that_the_first_wave_joins_are_never_compared_with_each_other(spa
     assert len(compared) == 1 and compared[0] < 32 * len(found)
 
 
-def test_a_rare_link_is_found_whichever_wave_and_tile_its_ends_fall_into(
-    spark, compared, monkeypatch
-):
-    monkeypatch.setattr(operator, "_TILE_EDGES", 500)
+def test_a_rare_link_is_found_whichever_wave_and_tile_its_ends_fall_into(spark, compared):
     bucket = crowded_bucket(spark, [[node // 2] for node in range(400)])
     found = rows_of(operator._merged_by_further_stars(*bucket, Fraction(4, 5)))
     assert {row["node"]: row["component"] for row in found} == {n: n - n % 2 for n in range(400)}
-    assert len(compared) == 3
+    assert len(compared) == 3 and len(found) > 3 * operator._TILE_SEATS
 
 
 @pytest.mark.parametrize("size", [10, 100, 2000])
