@@ -202,6 +202,9 @@ def _resolve(outline: pa.Table, piece_limit: int) -> pa.Table:
     A stretch holds only a part of the blocks at its two ends. An event that is hidden there is
     nearer than some event that ``encloses`` it, so it cannot matter unless that one is farther
     than all that the stretch is known to hold. In that case, the stretch waits for the next pass.
+
+    So does a stretch that starts in a block without its repeats, where it may begin after the only
+    row of a position. Every later block it enters at the start, and so meets each first visit.
     """
     outline = outline.sort_by([("block", "ascending"), ("offset", "ascending")])
     at, offset = _positions(outline), outline["offset"].to_numpy()
@@ -224,7 +227,7 @@ def _resolve(outline: pa.Table, piece_limit: int) -> pa.Table:
     while pending:
         first, last = pending.pop()
         size, is_straight = event_no[last] - event_no[first] + 1, False
-        if size > piece_limit:
+        if size > piece_limit and has_repeats[first]:
             rows = candidates(first, last)
             distance = _distance(at[rows], at[first], at[last])
             around = np.append(hulls[block[first]], hulls[block[last]])

@@ -115,6 +115,14 @@ def test_outlines_that_decide_little_only_take_more_passes(spark, monkeypatch):
     assert_same_rows(found, douglas_peucker(rows))
 
 
+def test_laps_before_a_long_stop_outlast_the_repeats_of_a_pass(spark, monkeypatch):
+    monkeypatch.setattr(simplification, "_REPEATS_PER_PASS", 20)
+    lap = [place(0, 0), place(400, 0), place(400, 300), place(0, 300)]
+    rows = [event(n, **point) for n, point in enumerate(lap * 40 + lap[:1] * 140)]
+    found = simplify_tracks(events_frame(spark, rows), piece_limit=100)
+    assert_same_rows(found, douglas_peucker(rows))
+
+
 def test_detour_areas_equal_a_flood_fill(spark, data_dir):
     events = {row["event_id"]: row for row in rows_of(defined_result("unique_events", data_dir))}
     cells = defaultdict(list)
