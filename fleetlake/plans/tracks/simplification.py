@@ -6,7 +6,8 @@ result is the same wherever that hand-over happens.
 
 The farthest event lies on the convex hull of any block of events that holds it. So the blocks of a
 long track are reduced to their outlines in parallel, and one pass resolves as many levels of
-splits as those outlines decide, however many laps the bus has driven.
+splits as those outlines decide, however many laps the bus has driven. Outlines that are too large
+for one task stay spread out, and an aggregation over them finds their piece's next split.
 """
 
 import math
@@ -36,6 +37,8 @@ _OUTLINE_MARGIN_M = 1000 * TIE_M
 _OUTLINE_DIRECTIONS = 64
 # A pass follows a piece's returns to the same positions for about so many events.
 _REPEATS_PER_PASS = 1_000_000
+# The most outline rows that one task gets. It leaves room for those repeats and a block of more.
+_OUTLINE_ROWS = 2_500_000
 
 _POINT_TYPES = "event_ts timestamp, event_id string, lat double, lon double"
 _OUTLINE = f"""
@@ -148,18 +151,33 @@ def _split(pieces: DataFrame, points: DataFrame, piece_limit: int) -> DataFrame:
         .withColumn("block", F.spark_partition_id())
     )
     repeats = F.col("repeats")
-    earlier = F.sum(repeats).over(Window.partitionBy("piece").orderBy("block")) - repeats
-    blocks = (
+    of_piece = Window.partitionBy("piece")
+
+    def earlier(count: str) -> Column:
+        return F.sum(count).over(of_piece.orderBy("block")) - F.col(count)
+
+    passed_on = F.col("rows") - F.when(F.col("has_repeats"), 0).otherwise(repeats)
+    blocks = materialize(
         outlines.groupBy("piece", "block")
-        .agg(F.count_if("is_repeat").alias("repeats"))
-        .withColumn("has_repeats", (earlier < _REPEATS_PER_PASS) | (repeats == 0))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if("is_repeat").alias("repeats"),
+            (F.max("offset") + 1).alias("events"),
+        )
+        .withColumn("has_repeats", (earlier("repeats") < _REPEATS_PER_PASS) | (repeats == 0))
+        .withColumn("events_before", earlier("events"))
+        .withColumn("fits", F.sum(passed_on).over(of_piece) <= _OUTLINE_ROWS)
+        .drop("rows", "repeats", "events")
     )
+    rows = outlines.join(blocks, ["piece", "block"]).where("has_repeats OR NOT is_repeat")
     stretches = (
-        outlines.join(blocks, ["piece", "block"])
-        .where(F.col("has_repeats") | ~F.col("is_repeat"))
+        rows.where("fits")
+        .select(*outlines.columns, "has_repeats")
         .groupBy("piece")
         .applyInArrow(lambda outline: _resolve(outline, piece_limit), _STRETCH)
     )
+    if not blocks.where("NOT fits").isEmpty():
+        stretches = stretches.unionByName(_split_once(pieces, rows.where("NOT fits")))
     of_track = ["bus_id", "track_start_ts", "lon_scale", "opens_track"]
     return (
         stretches.join(pieces.select(F.col("first.event_id").alias("piece"), *of_track), "piece")
@@ -168,6 +186,48 @@ def _split(pieces: DataFrame, points: DataFrame, piece_limit: int) -> DataFrame:
     )
 
 
+def _split_once(pieces: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The halves of each piece that has rows in ``outlines``, or the piece if it is straight."""
+
+    def from_chord(*axes: pa.Array) -> pa.Array:
+        x, y, end_x, end_y = (axis.to_numpy() for axis in axes)
+        return pa.array(_distance(x + 1j * y, 0j, end_x + 1j * end_y))
+
+    def stretch(first: str, last: str, row_count: Column, is_straight: bool = False) -> Column:
+        return F.struct(
+            F.col(first).alias("first"),
+            F.col(last).alias("last"),
+            row_count.alias("row_count"),
+            F.lit(is_straight).alias("is_straight"),
+        )
+
+    chords = pieces.select(F.col("first.event_id").alias("piece"), "first", "last", "lon_scale")
+    end = _planar(F.col("last.lat"), F.col("last.lon"))
+    # Over-long pieces are few, and a join that shuffled by piece would gather each in one task.
+    measured = outlines.join(F.broadcast(chords), "piece").select(
+        "piece",
+        F.struct(*_POINT).alias("point"),
+        (F.col("events_before") + F.col("offset") + 1).alias("event_no"),
+        F.arrow_udf(from_chord, "double")("x", "y", *end).alias("distance"),
+    )
+    reaches = measured.groupBy("piece").agg(
+        F.max("distance").alias("reach"), F.max("event_no").alias("size")
+    )
+    halves = F.array(
+        stretch("first", "pivot", F.col("pivot_no")),
+        stretch("pivot", "last", F.col("size") - F.col("pivot_no") + 1),
+    )
+    whole = F.array(stretch("first", "last", F.lit(2), is_straight=True))
+    return (
+        measured.join(F.broadcast(reaches), "piece")
+        .where(F.col("distance") >= F.col("reach") - TIE_M)
+        .groupBy("piece", "reach", "size")
+        .agg(F.min_by("point", "event_no").alias("pivot"), F.min("event_no").alias("pivot_no"))
+        .join(chords, "piece")
+        .select("piece", F.inline(F.when(F.col("reach") > TOLERANCE_M, halves).otherwise(whole)))
+    )
+
+
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The outline of each piece's events in one partition."""
     if batches := list(batches):

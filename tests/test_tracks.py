@@ -123,6 +123,30 @@ def test_laps_before_a_long_stop_outlast_the_repeats_of_a_pass(spark, monkeypatc
     assert_same_rows(found, douglas_peucker(rows))
 
 
+def test_no_task_gets_the_whole_outline_of_a_curve_or_a_line(spark, monkeypatch):
+    resolve = simplification._resolve
+
+    def bounded(outline, piece_limit):
+        if len(outline) > 150:
+            raise ValueError(f"{len(outline)} outline rows in one task")
+        return resolve(outline, piece_limit)
+
+    monkeypatch.setattr(simplification, "_OUTLINE_ROWS", 150, raising=False)
+    monkeypatch.setattr(simplification, "_resolve", bounded)
+    tracks = [
+        [place(900 * math.sin(n / 80), 900 * math.cos(n / 80)) for n in range(240)],
+        [place(5 * n, 0) for n in range(240)],
+        [place(5 * n, 40 * (20 < n < 220)) for n in range(240)],
+    ]
+    rows = [
+        event(n, bus_id=bus_id, **point)
+        for bus_id, track in enumerate(tracks)
+        for n, point in enumerate(track)
+    ]
+    found = simplify_tracks(events_frame(spark, rows), piece_limit=100)
+    assert_same_rows(found, douglas_peucker(rows))
+
+
 def test_detour_areas_equal_a_flood_fill(spark, data_dir):
     events = {row["event_id"]: row for row in rows_of(defined_result("unique_events", data_dir))}
     cells = defaultdict(list)
