@@ -6,10 +6,13 @@ fills a cell alone; rarer ones share theirs with words of the same script and st
 the share of its exact count plus one, and one more share is left for all unseen words.
 
 Training mixes parameters, as in McDonald et al. (2010): every task descends the gradient over its
-own texts, and Spark averages each row's change by how often the tasks used it. The counts of the
-common words are broadcast. All others are joined, so no word is ever cut from the vocabulary.
+own texts, and Spark combines the changes of the rows they used. Where each task has seen enough to
+settle a row, that is their mean. Where each has seen little, it is nearly their sum, so a history
+that is spread over many tasks learns from them all. The counts of the common words are broadcast.
+All others are joined, so no word is ever cut from the vocabulary.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -40,8 +43,8 @@ COMMON_WORDS = 2**21
 # This byte is no part of UTF-8, so as a word it can stand for the end of a text.
 _END = b" \xff"
 _COUNT_BYTES = 2**22
-_BLOCK_ROWS = 256
-_BLOCK = "block int, uses binary, change binary"
+_BLOCK_ROWS = 4096
+_BLOCK = "block bigint, rows binary, uses binary, change binary"
 _SUMS = "n_tokens bigint, log_counts double, log_cells double, rare array<bigint>"
 
 
@@ -71,16 +74,18 @@ class LanguageModel:
 
 def fit_language_model(
     documents: DataFrame,
-    maxent: MaxEnt = MaxEnt(),
+    maxent: MaxEnt | None = None,
     epochs: int = 1,
     common_words: int = COMMON_WORDS,
 ) -> LanguageModel:
     """Learn from every token of every row; a repeated row counts each time.
 
-    The counts are exact. The weights depend a little on how the rows are partitioned.
+    The counts are exact. The weights depend on how the rows are partitioned. Unless ``maxent`` is
+    given, its tables grow with the number of tokens.
     """
     texts = documents.select(whole_text().alias("text"))
-    vocabulary = _count_words(texts, maxent.cells, common_words)
+    vocabulary = _count_words(texts, (maxent or MaxEnt()).cells, common_words)
+    maxent = maxent or MaxEnt.sized_for(vocabulary.tokens)
     weights = np.zeros((maxent.rows, maxent.width), np.float32)
     uses = np.zeros(maxent.rows, np.int64)
     for _ in range(epochs):
@@ -207,51 +212,64 @@ def _train_once(
     texts: DataFrame, vocabulary: Vocabulary, maxent: MaxEnt, weights: np.ndarray, uses: np.ndarray
 ) -> None:
     """One pass over the texts, which changes ``weights`` and their ``uses`` in place."""
-    start = texts.sparkSession.sparkContext.broadcast((weights, uses))
+    known = np.flatnonzero(uses)
+    context = texts.sparkSession.sparkContext
+    start, start_uses = context.broadcast(weights[known]), context.broadcast((known, uses[known]))
     edges, priors = vocabulary.edges, maxent.priors(vocabulary.shares)
 
+    def uses_so_far() -> np.ndarray:
+        so_far = np.zeros(maxent.rows, np.int64)
+        so_far.put(*start_uses.value)
+        return so_far
+
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_weights, own_uses = (values.copy() for values in start.value)
+        rows, earlier = start_uses.value
+        own_weights, own_uses = np.zeros((maxent.rows, maxent.width), np.float32), uses_so_far()
+        own_weights[rows] = start.value
         for batch in batches:
             for some in text_slices(batch["text"]):
                 maxent.descend(_events(some, edges, maxent)[2], own_weights, own_uses, priors)
-        own_weights -= start.value[0]
-        own_uses -= start.value[1]
-        used = [block for block in range(0, maxent.rows, _BLOCK_ROWS) if own_uses[_at(block)].any()]
-        yield _packed({block: (own_uses[_at(block)], own_weights[_at(block)]) for block in used})
-
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        means = {}
-        for batch in batches:
-            for block, more, change in _unpacked(batch):
-                so_far, mean = means.get(block, (0, 0))
-                share = more / np.maximum(so_far + more, 1)
-                means[block] = so_far + more, mean + (change - mean) * share[:, None]
-        yield _packed(means)
-
-    changes = texts.mapInArrow(descend, _BLOCK).repartition("block").mapInArrow(average, _BLOCK)
-    for block, more, change in _unpacked(changes.toArrow()):
-        weights[_at(block)] += change
-        uses[_at(block)] += more
+        own_weights[rows] -= start.value
+        own_uses[rows] -= earlier
+        for block in range(0, maxent.rows, _BLOCK_ROWS):
+            if len(used := block + np.flatnonzero(own_uses[block : block + _BLOCK_ROWS])):
+                yield _packed(block, used, own_uses[used], own_weights[used])
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = uses_so_far()
+        parts = (part for batch in batches for part in _unpacked(batch))
+        for block, of_block in itertools.groupby(parts, key=lambda part: part[0]):
+            counts, sums = np.zeros(_BLOCK_ROWS, np.int64), np.zeros((_BLOCK_ROWS, maxent.width))
+            for _, rows, more, change in of_block:
+                counts[rows - block] += more
+                sums[rows - block] += change * (more + maxent.inertia(so_far[rows]))[:, None]
+            used = np.flatnonzero(counts)
+            total = counts[used] + maxent.inertia(so_far[block + used])
+            yield _packed(block, block + used, counts[used], sums[used] / total[:, None])
+
+    changes = (
+        texts.mapInArrow(descend, _BLOCK)
+        .repartition("block")
+        .sortWithinPartitions("block")
+        .mapInArrow(combine, _BLOCK)
+    )
+    for _, rows, more, change in _unpacked(changes.toArrow()):
+        weights[rows] += change
+        uses[rows] += more
     start.destroy()
+    start_uses.destroy()
 
 
-def _at(block: int) -> slice:
-    return slice(block, block + _BLOCK_ROWS)
-
-
-def _packed(blocks: dict[int, tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """Changes travel in half precision, which halves the shuffle."""
-    rows = [
-        {"block": block, "uses": uses.tobytes(), "change": change.astype(np.float16).tobytes()}
-        for block, (uses, change) in blocks.items()
-    ]
-    schema = pa.schema({"block": pa.int32(), "uses": pa.binary(), "change": pa.binary()})
-    return pa.RecordBatch.from_pylist(rows, schema)
+def _packed(block: int, rows: np.ndarray, uses: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
+    """Some rows of the block that starts at row ``block``. Changes travel in half precision."""
+    parts = (rows - block).astype(np.uint16), uses, change.astype(np.float16)
+    columns = [[block], *([part.tobytes()] for part in parts)]
+    return pa.record_batch(columns, ["block", "rows", "uses", "change"])
 
 
-def _unpacked(blocks: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for block, uses, change in zip(*blocks.columns):
+def _unpacked(blocks: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
+    for block, rows, uses, change in zip(*blocks.columns):
+        rows = np.frombuffer(rows.as_py(), np.uint16).astype(np.int64) + block.as_py()
         uses = np.frombuffer(uses.as_py(), np.int64)
         change = np.frombuffer(change.as_py(), np.float16).astype(np.float32)
-        yield block.as_py(), uses, change.reshape(len(uses), -1)
+        yield block.as_py(), rows, uses, change.reshape(len(rows), -1)

@@ -42,6 +42,11 @@ class MaxEnt:
     rate: float = 16.0
     damping: float = 200.0
 
+    @classmethod
+    def sized_for(cls, tokens: int) -> "MaxEnt":
+        """A model whose tables double when the training tokens quadruple, as a vocabulary does."""
+        return cls(table_bits=max(cls.table_bits, tokens.bit_length() // 2 + 6))
+
     @property
     def cells(self) -> int:
         return self.width**2
@@ -101,6 +106,10 @@ class MaxEnt:
                 for lane, steps in enumerate(lanes * rates):
                     np.add.at(pairs[lane:], firsts, steps)
 
+    def inertia(self, uses: np.ndarray) -> np.ndarray:
+        """About how many more uses take a row halfway, given that all features move with it."""
+        return (uses + self.damping) / len(FEATURES)
+
     def _batches(self, events: Events) -> Iterator[tuple]:
         """Batches take every so many tokens, so that no single text fills one."""
         count = -(-len(events.cells) // _BATCH_TOKENS)

@@ -62,6 +62,24 @@ def test_word_order_and_a_skipped_word_are_learnt_across_tasks(spark):
     assert right.score > crossed.score + 1 > jumbled.score + 2
 
 
+def test_the_tables_grow_with_the_training_tokens(spark):
+    texts = spark.range(2200).selectExpr("id AS doc_id", "repeat('a b ', 500) AS text")
+    model = fit_language_model(texts)
+    assert MaxEnt().rows < len(model.weights) < MaxEnt.sized_for(10**8).rows
+
+
+def test_histories_spread_thinly_over_tasks_are_learnt_from_them_all(spark):
+    chooser, pairs = random.Random(3), [f"a{n} b{n * 37 % 500}" for n in range(500)]
+    texts = numbered([" ".join(chooser.sample(pairs, 500)) for _ in range(17)])
+
+    def gain(tasks):
+        model = fit_language_model(frame(spark, texts[1:]).repartition(tasks))
+        row = score_documents(frame(spark, texts[:1]), model).first()
+        return row.score - row.base_score
+
+    assert gain(8) > 0.7 * gain(1) > 0
+
+
 def test_without_training_text_nothing_is_known(spark):
     rows = samples.odd_documents()
     model = fit_language_model(frame(spark, []))
