@@ -7,11 +7,15 @@ TERMS = ("public_domain", "permissive", "copyleft", "no_derivatives", "noncommer
 
 
 class Template(NamedTuple):
-    """One wording of the licence with this SPDX identifier, whose ``terms`` are among ``TERMS``."""
+    """One wording of the licence with this SPDX identifier, whose ``terms`` are among ``TERMS``.
+
+    A wording that ``ends_in_name`` says nothing without its last words, which name the licence.
+    """
 
     license: str
     terms: str
     text: str
+    ends_in_name: bool = False
 
 
 # Each licence's identifier and terms, and then the names that it goes by.
@@ -111,7 +115,7 @@ def _wordings(license: str, names: list[str]) -> list[str]:
 
 
 TEMPLATES = tuple(
-    Template(license, terms, text)
+    Template(license, terms, text, ends_in_name=text != _GRANTS.get(license))
     for license, terms, *names in _LICENSES
     for text in _wordings(license, names)
 )

@@ -1,9 +1,12 @@
 """Finding licence statements by the Dice coefficient of their word bigrams with known wordings.
 
-A statement is usually a small part of its document, so what is compared is a passage: any run of
-whole lines or sentences. A passage can only reach the coefficient ``t`` with a template of ``n``
-bigrams if it has between ``n * t / (2 - t)`` and ``n * (2 - t) / t`` of them. These bounds leave a
-few templates for a few starts of passages, and only those are compared. Nothing is shuffled.
+A statement is usually a small part of its document, so what is compared is a passage. It starts and
+ends with a line or sentence, or at any bigram that the template has. Only it may not break off
+before the name in a notice, or "licensed under the" would match whatever licence followed.
+
+A passage can only reach the coefficient ``t`` with a template of ``n`` bigrams if it has between
+``n * t / (2 - t)`` and ``n * (2 - t) / t`` of them. These bounds leave a few templates for a few
+starts of passages, and only those are compared. Nothing is shuffled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.batches import bounds_of, changes, lists_of, map_texts, per_task, struct_of
+from fleetlake.llm.batches import bounds_of, lists_of, map_texts, per_task, struct_of
 from fleetlake.llm.license_templates import TEMPLATES, TERMS, Template
 from fleetlake.llm.words import ALPHANUMERIC, ODD, Words
 
@@ -82,6 +85,11 @@ class Scanner:
         self._has = np.zeros((len(vocabulary) + 1, len(templates)), bool)
         self._has[numbers, words.owners()[inner]] = True
         self._sizes = self._has.sum(axis=0)
+        # A passage may end inside a sentence once it holds one of these bigrams.
+        self._completes = self._has.copy()
+        is_last = words.remaining()[inner] == 2
+        self._completes[:, [template.ends_in_name for template in self._templates]] = False
+        self._completes[numbers[is_last], words.owners()[inner][is_last]] = True
         ratio = least_dice / (2 - least_dice)
         self._least_common = np.ceil(self._sizes * ratio - _SLACK)
         self._longest = ((words.counts() - 1) / ratio + _SLACK).astype(np.int64).clip(0)
@@ -108,13 +116,11 @@ class Scanner:
         """The first word of each hopeful passage, how far it may reach, and its templates."""
         known, sentences = np.flatnonzero(numbers >= 0), np.flatnonzero(opens)
         known_before, remaining = bounds_of(numbers >= 0), words.remaining()
-        for done in range(0, len(known), _STARTS_AT_ONCE):
-            some = known[done : done + _STARTS_AT_ONCE]
-            firsts = sentences[np.searchsorted(sentences, some, "right") - 1]
-            cuts = np.flatnonzero(changes(firsts))
-            firsts = firsts[cuts, None]
+        starts = np.union1d(known, sentences[np.searchsorted(sentences, known, "right") - 1])
+        for done in range(0, len(starts), _STARTS_AT_ONCE):
+            firsts = starts[done : done + _STARTS_AT_ONCE, None]
             ends = firsts + np.minimum(self._longest, remaining[firsts] - 1)
-            hopeful = np.logical_or.reduceat(self._has[numbers[some]], cuts)
+            hopeful = self._has[numbers[firsts[:, 0]]] | opens[firsts]
             hopeful &= known_before[ends] - known_before[firsts] >= self._least_common
             for row in np.flatnonzero(hopeful.any(axis=1)):
                 yield firsts[row, 0], ends[row, hopeful[row]].max(), np.flatnonzero(hopeful[row])
@@ -131,16 +137,17 @@ class Scanner:
         """The coefficients of all passages from one start, by running counts of new bigrams."""
         is_new = np.zeros(end - first, bool)
         is_new[np.unique(bigrams[first:end], return_index=True)[1]] = True
-        closing = np.flatnonzero(opens[first + 2 : end + 2])
-        shared = self._has[numbers[first:end]][:, templates] & is_new[:, None]
-        common = shared.cumsum(axis=0)[closing]
-        both_sizes = is_new.cumsum()[closing, None] + self._sizes[templates]
+        cells = np.ix_(numbers[first:end], templates)
+        shared = self._has[cells]
+        common = (shared & is_new[:, None]).cumsum(axis=0)
+        both_sizes = is_new.cumsum()[:, None] + self._sizes[templates]
         dice = 2 * common / both_sizes
-        good = (dice >= self._least_dice - _SLACK) & (closing[:, None] < self._longest[templates])
-        for row, column in zip(*np.nonzero(good)):
+        is_complete = np.logical_or.accumulate(self._completes[cells])
+        closes = opens[first + 2 : end + 2, None] | (shared & is_complete)
+        fits = np.arange(end - first)[:, None] < self._longest[templates]
+        for row, column in zip(*np.nonzero(closes & fits & (dice >= self._least_dice - _SLACK))):
             evidence = 3 * common[row, column] - both_sizes[row, column]
-            last = first + closing[row] + 1
-            yield _Match(evidence, templates[column], first, last, dice[row, column])
+            yield _Match(evidence, templates[column], first, first + row + 1, dice[row, column])
 
     def _listed(self, matches: list[_Match], words: Words, original: np.ndarray) -> pa.Array:
         first = np.array([match.first for match in matches], np.int64)

@@ -1,3 +1,4 @@
+import itertools
 import random
 import re
 
@@ -31,6 +32,26 @@ def dice(ours, theirs):
     return 2 * len(ours & theirs) / (len(ours) + len(theirs))
 
 
+def has_matching_passage(text):
+    """Whether any run of words with a permitted start and end reaches 0.8 with any template."""
+    lines = [re.findall("[a-z0-9]+", line.lower()) for line in text.split("\n")]
+    breaks = {0, *itertools.accumulate(map(len, lines))}
+    pairs = list(itertools.pairwise(itertools.chain(*lines)))
+    for template in TEMPLATES:
+        theirs = bigrams(template.text)
+        ending = tuple(re.findall("[a-z0-9]+", template.text.lower())[-2:])
+        if dice(theirs & set(pairs), theirs) < 0.8:
+            continue
+        for first, last in itertools.combinations_with_replacement(range(len(pairs)), 2):
+            ours = set(pairs[first : last + 1])
+            is_complete = ending in ours or not template.ends_in_name
+            opens = first in breaks or pairs[first] in theirs
+            closes = last + 2 in breaks or (pairs[last] in theirs and is_complete)
+            if opens and closes and dice(ours, theirs) >= 0.8:
+                return True
+    return False
+
+
 def test_every_statement_of_the_sample_is_found_and_little_else(spark, sample_dir):
     found = {row["doc_id"]: row for row in rows_of(license_scan(spark, sample_dir))}
     for row in samples.read_rows(sample_dir):
@@ -59,6 +80,28 @@ def test_an_unknown_licence_and_a_statement_across_two_texts_are_no_match():
     assert scan(*texts) == [[]] * 3
 
 
+def test_statements_are_found_inside_longer_sentences():
+    texts = [
+        "This software is released under the MIT License.",
+        "Copyright 2020 Acme, all rights reserved.",
+    ]
+    found = [text[one["start"] : one["end"]] for text, (one,) in zip(texts, scan(*texts))]
+    assert found == ["released under the MIT License", "all rights reserved"]
+    wordings = [" ".join(re.findall(r"\w+", template.text)) for template in TEMPLATES]
+    texts = [f"{prose(1, 50)} {wording} {prose(2, 50)}" for wording in wordings]
+    found = [[(match["license"], match["dice"]) for match in matches] for matches in scan(*texts)]
+    assert found == [[(template.license, 1.0)] for template in TEMPLATES]
+
+
+def test_a_notice_inside_a_sentence_is_not_cut_off_before_a_foreign_name():
+    texts = [
+        "Note that this work is licensed under the Foo License and no other.",
+        "It was licensed under the Apache License, Version 1.1 at that time.",
+        "SPDX-License-Identifier: Zlib",
+    ]
+    assert scan(*texts) == [[]] * 3
+
+
 def test_pruning_loses_nothing_that_comparing_all_passages_finds():
     chooser, wordings, outcomes = random.Random(4), [bigrams(one.text) for one in TEMPLATES], set()
     for trial in range(300):
@@ -71,7 +114,7 @@ def test_pruning_loses_nothing_that_comparing_all_passages_finds():
         best = max(dice(ours, theirs) for ours in map(bigrams, passages) for theirs in wordings)
         (matches,) = scan(text)
         outcomes.add(bool(matches))
-        assert bool(matches) == (best >= 0.8)
+        assert bool(matches) == (best >= 0.8 or has_matching_passage(text))
         for match in matches:
             passage = bigrams(text[match["start"] : match["end"]])
             assert match["dice"] in [dice(passage, wording) for wording in wordings]
