@@ -4,6 +4,9 @@ The features are words, their stems, word bigrams, and skip-grams that leave one
 optimiser is that of McMahan et al. (2013): every coordinate has its own learning rate, and its
 weight stays exactly 0 until its gradients outgrow the L1 penalty. Of four million features some
 hundreds keep a weight, and only those are broadcast.
+
+A text is scored whole and in overlapping windows, and the highest score counts. A toxic passage thus
+keeps its weight however much clean text surrounds it.
 """
 
 import math
@@ -16,7 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.batches import changes, map_texts, per_task, run_sums, text_slices
+from fleetlake.llm.batches import (
+    bounds_of,
+    changes,
+    map_texts,
+    per_task,
+    ranges,
+    run_sums,
+    text_slices,
+)
 from fleetlake.llm.columns import whole_text
 from fleetlake.llm.words import ALPHANUMERIC, ODD, Words, mix
 
@@ -30,6 +41,8 @@ _FAMILY_BITS = 20
 _FEATURES = len(_FAMILY_SCALES) << _FAMILY_BITS
 _BIAS = -1
 _RATIO_SMOOTHING = 10.0
+# A window of twice so many words starts after every so many, so one holds any such passage whole.
+_PASSAGE_WORDS = 64
 
 
 @dataclass(frozen=True)
@@ -60,7 +73,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, spark: SparkSession, text: Column) -> Column:
-        """The probability that the whole text is toxic. Null and empty texts get the bias alone."""
+        """How likely the text or its worst window is toxic. Null and empty texts get the bias."""
         sparse, bias = spark.sparkContext.broadcast((self.features, self.weights)), self.bias
 
         @per_task
@@ -70,9 +83,7 @@ class ToxicityModel:
             return weights
 
         def probabilities(texts: list[bytes]) -> pa.Array:
-            rows = _vectorise(texts, wanted=dense())
-            margins = run_sums(dense()[rows.features].astype(float) * rows.values, rows.bounds)
-            return pa.array(_sigmoid(margins + bias))
+            return pa.array(_sigmoid(_worst_margins(texts, dense()) + bias))
 
         return map_texts(text, probabilities, "double")
 
@@ -155,33 +166,67 @@ class _SparseRows(NamedTuple):
         return list(zip(np.split(self.features, cuts), np.split(self.values, cuts)))
 
 
+def _worst_margins(texts: list[bytes], weights: np.ndarray) -> np.ndarray:
+    """The greatest weighted sum of features among each whole text and its windows."""
+
+    def margins(rows: _SparseRows) -> np.ndarray:
+        return run_sums(weights[rows.features].astype(float) * rows.values, rows.bounds)
+
+    words, places, features = _occurrences(texts, weights)
+    lengths = words.counts()
+    whole = margins(_counted(words.owners()[places], features, lengths))
+
+    # The last window ends with its text, and so is as long as the others.
+    counts = np.maximum(-(-lengths // _PASSAGE_WORDS) - 1, 1)
+    sizes = np.repeat(np.minimum(lengths, 2 * _PASSAGE_WORDS), counts)
+    starts = np.repeat(words.bounds[:-1], counts) + ranges(0 * counts, counts) * _PASSAGE_WORDS
+    starts = np.minimum(starts, np.repeat(words.bounds[1:], counts) - sizes)
+    in_order = np.argsort(places)
+    first, end = np.searchsorted(places[in_order], [starts, starts + sizes])
+    windows = np.repeat(np.arange(len(starts)), end - first)
+    by_window = margins(_counted(windows, features[in_order[ranges(first, end - first)]], sizes))
+    return np.maximum(whole, np.maximum.reduceat(by_window, bounds_of(counts)[:-1]))
+
+
 def _vectorise(texts: list[bytes], wanted: np.ndarray | None = None) -> _SparseRows:
-    """Each text's features, or just those that are not 0 in ``wanted``.
+    """Each text's features, or just those that are not 0 in ``wanted``."""
+    words, places, features = _occurrences(texts, wanted)
+    return _counted(words.owners()[places], features, words.counts())
 
-    As in BM25, a feature's value saturates with its count, and more slowly in a long text. A few
-    insults thus stand out in any text, while one chance look-alike in a book does not.
-    """
+
+def _occurrences(
+    texts: list[bytes], wanted: np.ndarray | None
+) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words, and for each occurrence of a wanted feature its first word and the feature."""
     lowered = [text.decode(errors="replace").lower().encode() for text in texts]
     words = Words.of(lowered, ALPHANUMERIC)
-    hashes, owners, remaining = words.hashes(), words.owners(), words.remaining()
+    hashes, remaining = words.hashes(), words.remaining()
     found = [(0, np.arange(len(hashes)), hashes), *((1, *words.stems(n)) for n in _STEM_BYTES)]
     for family, distance in ((2, 1), (3, 2)):
         first = np.flatnonzero(remaining > distance)
         found.append((family, first, mix(hashes[first] * ODD + hashes[first + distance])))
 
-    cells = []
+    kept = []
     for family, places, keys in found:
         features = (keys >> (64 - _FAMILY_BITS)).view(np.int64) + (family << _FAMILY_BITS)
         if wanted is not None:
             weighted = np.flatnonzero(wanted[features])
             places, features = places[weighted], features[weighted]
-        cells.append(owners[places] * _FEATURES + features)
-    cells = np.sort(np.concatenate(cells))
+        kept.append((places, features))
+    return words, *map(np.concatenate, zip(*kept))
+
+
+def _counted(owners: np.ndarray, features: np.ndarray, lengths: np.ndarray) -> _SparseRows:
+    """The rows of texts or windows of these ``lengths``, from the features that occur in them.
+
+    As in BM25, a feature's value saturates with its count, and more slowly among many words.
+    """
+    cells = np.sort(owners * _FEATURES + features)
     firsts = np.flatnonzero(changes(cells))
     counts = np.diff(firsts, append=len(cells))
     rows, features = np.divmod(cells[firsts], _FEATURES)
-    values = 3 * counts / (counts + 2 + words.counts()[rows] / 150)
-    bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+    values = 3 * counts / (counts + 2 + lengths[rows] / 150)
+    bounds = np.searchsorted(rows, np.arange(len(lengths) + 1))
     return _SparseRows(features.astype(np.int32), values.astype(np.float32), bounds)
 
 

@@ -50,6 +50,17 @@ def test_odd_rows_are_scored_whole_and_held_out_labels_change_nothing(spark, tmp
     assert all(row["predicted"] == (row["score"] >= 0.7) for row in found)
 
 
+def test_a_short_toxic_passage_is_found_anywhere_in_a_long_clean_text(spark, tmp_path):
+    corpus = Corpus(spark, samples.write_corpus(tmp_path, *labelled_rows()))
+    model = fit_toxicity(corpus.documents, corpus.labels)
+    # The insults are made up for the test.
+    clean, passage = samples.words("calm", 20_000), samples.INSULTS[:3]
+    texts = [" ".join(clean[:at] + passage + clean[at:]) for at in (0, 127, 10_000, 20_000)]
+    documents = samples.frame(spark, samples.numbered([*texts, " ".join(clean)]))
+    found = rows_of(score_toxicity(documents, model))
+    assert unordered(found, "doc_id", "predicted") == list(enumerate([1, 1, 1, 1, 0]))
+
+
 def test_skip_grams_tell_apart_what_single_words_cannot(spark):
     labels = [(number, number % 2) for number in range(400)]
     phrases = ["fool {} you", "you {} fool"]
