@@ -2,7 +2,8 @@
 
 Routes and roadworks are long chains, and moving one edge per shuffle would take as many passes as
 the longest chain has links. Here each task solves its block of edges completely, and a pass only
-exchanges results between blocks. No task ever holds more than about ``block_edges`` edges.
+exchanges results between blocks. No task ever holds more than about ``block_edges`` edges, and
+all but small graphs are shared among the session's cores.
 """
 
 import heapq
@@ -17,6 +18,9 @@ from fleetlake.scratch import materialize
 
 BLOCK_EDGES = 500_000
 
+# A task solves so many edges in less time than a further pass takes to start.
+_SMALL_GRAPH_EDGES = 20_000
+
 
 def shortest_paths(
     edges: DataFrame, origins: DataFrame, block_edges: int = BLOCK_EDGES
@@ -32,8 +36,9 @@ def shortest_paths(
         offers = (
             best.where("improved")
             .join(entrances.distinct(), "node")
+            .repartitionById(block_count, "entered")
             .groupBy("entered")
-            .cogroup(edges.groupBy("block"))
+            .cogroup(edges.repartitionById(block_count, "block").groupBy("block"))
             .applyInPandas(_explore_block, "node bigint, offer double")
         )
         known, offered = F.min("cost"), F.min("offer")
@@ -56,7 +61,11 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     that those roots are connected, which leaves the same problem on a much smaller graph.
     """
     edges, block_count = _in_blocks(edges, block_edges)
-    local = edges.groupBy("block").applyInPandas(_contract_block, "node bigint, component bigint")
+    local = (
+        edges.repartitionById(block_count, "block")
+        .groupBy("block")
+        .applyInPandas(_contract_block, "node bigint, component bigint")
+    )
     if block_count == 1:
         return local
     local = materialize(local)
@@ -78,7 +87,9 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
 def _in_blocks(edges: DataFrame, block_edges: int) -> tuple[DataFrame, int]:
     """Add ``block``: ranges of equal size by node, so that chains mostly stay together."""
     edges = materialize(edges)
-    block_count = math.ceil(edges.count() / block_edges)
+    size, cores = edges.count(), edges.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, math.ceil(size / _SMALL_GRAPH_EDGES))
+    block_count = max(math.ceil(size / block_edges), busy_cores)
     if block_count <= 1:
         return edges.withColumn("block", F.lit(0)), 1
     ranged = edges.repartitionByRange(block_count, "source", "target")

@@ -7,10 +7,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from fleetlake.functions.numeric import floor_div
-from fleetlake.operators import ordered, steps
+from fleetlake.operators import graphs, ordered, steps
 from fleetlake.operators.chains import chains
 from fleetlake.operators.distribution import count_where, mean, percentile, ranked_values
 from fleetlake.operators.graphs import connected_components, shortest_paths
@@ -205,3 +206,23 @@ def test_components_are_named_after_their_least_node(spark, block_edges):
     graph = spark.createDataFrame(edges, "source bigint, target bigint")
     expected = {(node, min(path)) for path in paths for node in path}
     assert_same_rows(connected_components(graph, block_edges), expected)
+
+
+def test_a_graph_that_would_fit_one_block_is_shared_among_the_cores(spark, monkeypatch, tmp_path):
+    def noted(edges):
+        with (tmp_path / str(TaskContext.get().taskAttemptId())).open("a") as log:
+            print(len(edges), file=log)
+        return edges
+
+    contract, explore = graphs._contract_block, graphs._explore_block
+    monkeypatch.setattr(graphs, "_contract_block", lambda edges: contract(noted(edges)))
+    monkeypatch.setattr(graphs, "_explore_block", lambda nodes, edges: explore(nodes, noted(edges)))
+    hub = F.col("id") - F.col("id") % 100
+    graph = spark.range(60_000).select(
+        hub.alias("source"), F.col("id").alias("target"), F.lit(1.0).alias("cost")
+    )
+    components = connected_components(graph)
+    paths = shortest_paths(graph, spark.range(0, 60_000, 100).toDF("node"))
+    assert_same_rows(components, [(node, node - node % 100) for node in range(60_000)])
+    assert_same_rows(paths, [(node, float(node % 100 > 0)) for node in range(60_000)])
+    assert max(sum(map(int, log.read_text().split())) for log in tmp_path.iterdir()) < 40_000
