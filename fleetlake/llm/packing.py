@@ -24,8 +24,10 @@ from fleetlake.scratch import materialize
 POOL_PIECES = 30_000
 
 _ID_BYTES = 4
-_ENCODE_BYTES = 2**24
+# Encoding a slice takes about ten times its size, and a reused worker keeps its peak memory.
+_ENCODE_BYTES = 2**20
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+_PLACE = "serial bigint, sequence_id bigint, offset bigint"
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,8 @@ def place_pieces(
     Full pieces need no packing and are not shuffled. The others are dealt at random into pools of
     about ``pool_pieces``, which all get the same mix of lengths and are packed independently.
     Equal lengths go in the order of the input. Columns with the two new names are replaced.
+
+    A pool holds lengths alone, so its memory does not depend on what else the rows carry.
     """
     length, serial = F.col("row.length"), F.col("serial")
     rows = materialize(
@@ -92,19 +96,21 @@ def place_pieces(
         pool = pool.sort_by([("length", "descending"), ("serial", "ascending")])
         sequences, offsets = vector_best_fit(pool["length"].to_numpy(), capacity)
         # Sequences open in order, and each is named after the piece that opened it.
-        names = pool["serial"].to_numpy()[offsets == 0]
-        return pa.table({"row": pool["row"], "sequence_id": names[sequences], "offset": offsets})
+        serials = pool["serial"].to_numpy()
+        names = serials[offsets == 0]
+        return pa.table({"serial": serials, "sequence_id": names[sequences], "offset": offsets})
 
     full = rows.where(length == capacity.tokens).select(
         "row", serial.alias("sequence_id"), F.lit(0).cast("bigint").alias("offset")
     )
     pool = F.pmod(F.xxhash64(serial), F.lit(max(1, math.ceil(short / pool_pieces))))
-    packed = (
-        rows.where(length < capacity.tokens)
-        .select("row", serial, length.cast("bigint").alias("length"), pool.alias("pool"))
+    partial = rows.where(length < capacity.tokens)
+    places = (
+        partial.select(serial, length.cast("bigint").alias("length"), pool.alias("pool"))
         .groupBy("pool")
-        .applyInArrow(pack_pool, full.schema)
+        .applyInArrow(pack_pool, _PLACE)
     )
+    packed = partial.join(places, "serial").drop("serial")
     row = F.col("row").withField("sequence_id", F.col("sequence_id"))
     placed = full.unionByName(packed).select(row.withField("offset", F.col("offset")).alias("row"))
     return placed.select("row.*")

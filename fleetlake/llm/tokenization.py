@@ -9,11 +9,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from fleetlake.llm.batches import bounds_of, lists_of
 
 DEFAULT_FILE = "byte_bpe_50k.json"
+MEMO_BYTES = 2**24
 
 # The first bytes that white space can have in UTF-8.
 _MAYBE_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -36,17 +38,22 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, only faster.
 
     A plain byte-level tokenizer merges nothing across the space or line break before a word, nor
-    between a word and its punctuation. Texts are cut there, and each distinct part of a slice is
-    encoded once. Any other tokenizer gets the texts whole.
+    between a word and its punctuation. Texts are cut there, and each distinct part is encoded
+    once. Any other tokenizer gets the texts whole.
+
+    Parts and their ids are remembered from call to call until they fill ``memo_bytes``, so small
+    slices of texts cost no more time than large ones.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memo_bytes: int = MEMO_BYTES):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
         self._added = list(self._tokenizer.get_added_tokens_decoder().values())
         self._by_word = self._keeps_words_apart()
+        self._memo_bytes = memo_bytes
+        self._forget()
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         """A list of unsigned 32-bit ids for each text."""
@@ -55,13 +62,32 @@ class Encoder:
         cuts = self._cuts(joined, text_bounds)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
         parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        known, ends = array("I"), array("q", [0])
-        for part in parts.dictionary.to_numpy(zero_copy_only=False):
-            known.extend(self._encode_part(part))
-            ends.append(len(known))
-        ids = lists_of(np.asarray(known, "<u4"), np.asarray(ends)).take(parts.indices)
+        ids = self._ids_of(parts.dictionary).take(parts.indices)
         return lists_of(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)])
 
+    def _ids_of(self, parts: pa.Array) -> pa.ListArray:
+        """The ids of distinct parts. Those that the memo lacks are encoded and added to it."""
+        if self._parts.nbytes + self._ids.nbytes > self._memo_bytes:
+            self._forget()
+        # Looking the memo up among the parts needs a far smaller hash table than the reverse.
+        found = pc.index_in(self._parts, parts).fill_null(-1).to_numpy()
+        places = np.full(len(parts), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = parts.filter(places < 0)
+        places[places < 0] = len(self._parts) + np.arange(len(new))
+        ids, ends = array("I"), array("q", [0])
+        for part in new.to_numpy(zero_copy_only=False):
+            ids.extend(self._encode_part(part))
+            ends.append(len(ids))
+        new_ids = lists_of(np.asarray(ids, "<u4"), np.asarray(ends))
+        self._parts = pa.concat_arrays([self._parts, new])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(places)
+
+    def _forget(self) -> None:
+        self._parts = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.list_(pa.uint32()))
+
     def _cuts(self, joined: bytes, text_bounds: np.ndarray) -> np.ndarray:
         def among(members: bytes) -> np.ndarray:
             return np.frombuffer(joined.translate(bytes(b in members for b in range(256))), bool)

@@ -1,9 +1,11 @@
 import math
 import os
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -57,6 +59,50 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(encoders, texts):
     assert encoder.encode([text.encode() for text in texts]).to_pylist() == wanted
 
 
+@pytest.mark.parametrize("memo_bytes", [0, 4000, 2**20])
+def test_remembered_and_forgotten_parts_get_the_same_ids(memo_bytes):
+    encoder = Encoder(read_tokenizer(), memo_bytes)
+    rows = samples.numbered(["", *(samples.prose(number % 7, 60) for number in range(20)), ""])
+    found = [encoder.encode([row["text"].encode()])[0].as_py() + [2] for row in rows]
+    assert found == ids_of(rows)
+
+
+def test_cutting_a_large_batch_takes_less_memory_than_the_batch(spark, monkeypatch):
+    documents = samples.frame(spark, [])
+    monkeypatch.setattr(type(documents), "mapInArrow", lambda frame, task, schema: task)
+    task, text = cut_pieces(documents), samples.prose(1, 500)
+    batch = pa.record_batch({"doc_id": np.arange(8000), "text": [text] * 8000})
+    tracemalloc.start()
+    try:
+        tokens = sum(pieces["length"].to_numpy().sum() for pieces in task(iter([batch])))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert tokens == 8000 * len(ids_of([{"text": text}])[0])
+    assert peak < batch.nbytes
+
+
+def test_pools_are_packed_without_the_ids_of_their_pieces(spark, monkeypatch):
+    pieces = spark.range(2000).selectExpr(
+        "id", "id % 1000 + 25 AS length", "CAST(repeat(string(id), 500) AS binary) AS ids"
+    )
+    grouped, received = type(pieces.groupBy()), spark.sparkContext.accumulator(0)
+    apply_in_arrow = grouped.applyInArrow
+
+    def weighing(groups, function, schema):
+        def weighed(pool):
+            received.add(pool.nbytes)
+            return function(pool)
+
+        return apply_in_arrow(groups, weighed, schema)
+
+    monkeypatch.setattr(grouped, "applyInArrow", weighing)
+    placed, columns = rows_of(place_pieces(pieces)), pieces.columns
+    assert unordered(placed, *columns) == unordered(rows_of(pieces), *columns)
+    assert max(map(sum, sequences_of(placed))) <= 1024
+    assert 0 < received.value < 32 * 2000
+
+
 @settings(deadline=None)
 @given(LENGTHS, st.sampled_from([2, 8]), st.sampled_from([64, 256]))
 def test_runs_of_one_length_are_placed_as_single_pieces_would_be(lengths, documents, attention):
