@@ -43,6 +43,8 @@ COMMON_WORDS = 2**21
 # This byte is no part of UTF-8, so as a word it can stand for the end of a text.
 _END = b" \xff"
 _COUNT_BYTES = 2**22
+# The change of a row takes 42 bytes, so the changes come to about the size of the text.
+_TASK_TOKENS_PER_ROW = 5
 _BLOCK_ROWS = 4096
 _BLOCK = "block bigint, rows binary, uses binary, change binary"
 _SUMS = "n_tokens bigint, log_counts double, log_cells double, rare array<bigint>"
@@ -81,13 +83,16 @@ def fit_language_model(
     """Learn from every token of every row; a repeated row counts each time.
 
     The counts are exact. The weights depend on how the rows are partitioned. Unless ``maxent`` is
-    given, its tables grow with the number of tokens.
+    given, its tables grow with the number of tokens. Partitions that are small beside the tables
+    are trained on together.
     """
     texts = documents.select(whole_text().alias("text"))
     vocabulary = _count_words(texts, (maxent or MaxEnt()).cells, common_words)
     maxent = maxent or MaxEnt.sized_for(vocabulary.tokens)
     weights = np.zeros((maxent.rows, maxent.width), np.float32)
     uses = np.zeros(maxent.rows, np.int64)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    texts = texts.coalesce(_training_tasks(vocabulary.tokens, maxent, cores))
     for _ in range(epochs):
         _train_once(texts, vocabulary, maxent, weights, uses)
     return LanguageModel(vocabulary, maxent, weights)
@@ -208,6 +213,14 @@ def _cell_edges(counts: pd.Series, cells: int) -> np.ndarray:
     return counts.index.to_numpy()[1:][cell[1:] != cell[:-1]]
 
 
+def _training_tasks(tokens: int, maxent: MaxEnt, cores: int) -> int:
+    """Whole waves of tasks, few enough for the shuffle to stay in proportion to the tokens.
+
+    Hashing scatters even a little text over most rows, so every task sends about a whole model.
+    """
+    return cores * max(1, tokens // (_TASK_TOKENS_PER_ROW * maxent.rows * cores))
+
+
 def _train_once(
     texts: DataFrame, vocabulary: Vocabulary, maxent: MaxEnt, weights: np.ndarray, uses: np.ndarray
 ) -> None:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from fleetlake.llm.batches import bounds_of
 from fleetlake.llm.words import ODD, mix
 
 # Each feature names how far back it looks at words and at their cells: a bigram, a trigram and a
@@ -31,7 +32,9 @@ class Events:
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """Each feature has ``2 ** table_bits`` rows of ``width`` weights; the width must be even.
+    """Each feature hashes to ``2 ** table_bits`` rows of ``width`` weights, which must be even.
+
+    A feature without words looks at one cell. It can reach few rows, and only those are stored.
 
     A row that has been used ``n`` times learns at ``rate / (n + damping)``. That comes close to
     the running mean, with a prior that holds the rows of rare histories near 0.
@@ -53,11 +56,18 @@ class MaxEnt:
 
     @property
     def rows(self) -> int:
-        return len(FEATURES) * self._table_rows
+        return int(self._table_bounds[-1])
+
+    @property
+    def _table_bounds(self) -> np.ndarray:
+        of_words, of_cell = 2**self.table_bits, self._cell_rows.max() + 1
+        return bounds_of([(of_words if words else of_cell) + self.width for words, _ in FEATURES])
 
     @property
-    def _table_rows(self) -> int:
-        return 2**self.table_bits + self.width
+    def _cell_rows(self) -> np.ndarray:
+        """The stored row of each history of one cell."""
+        hashed = self._hashed(np.arange(self.cells + 1, dtype=np.uint64))
+        return np.searchsorted(np.unique(hashed[:, None] + np.arange(self.width + 1)), hashed)
 
     def priors(self, cell_counts: np.ndarray) -> np.ndarray:
         """The logits under which a model without weights follows these counts, for each softmax."""
@@ -74,7 +84,8 @@ class MaxEnt:
                 for back in distances:
                     history *= ODD
                     history[back:] += values[:-back] * (places[back:] >= back)
-            rows[number] = (mix(history) >> (64 - self.table_bits)) + number * self._table_rows
+            rows[number] = self._hashed(history) if lookbacks[0] else self._cell_rows[history]
+        rows += self._table_bounds[:-1, None]
         return Events(cells, rows)
 
     def log10_probabilities(
@@ -110,6 +121,9 @@ class MaxEnt:
         """About how many more uses take a row halfway, given that all features move with it."""
         return (uses + self.damping) / len(FEATURES)
 
+    def _hashed(self, histories: np.ndarray) -> np.ndarray:
+        return (mix(histories) >> (64 - self.table_bits)).view(np.int64)
+
     def _batches(self, events: Events) -> Iterator[tuple]:
         """Batches take every so many tokens, so that no single text fills one."""
         count = -(-len(events.cells) // _BATCH_TOKENS)

@@ -10,6 +10,7 @@ from fleetlake.llm.maxent import MaxEnt
 from fleetlake.llm.queries import language_model_scores
 from tests.llm import samples
 from tests.llm.samples import fold, frame, numbered, rows_of, unordered
+from tests.work import measured
 
 
 def tokens_of(row):
@@ -80,6 +81,28 @@ def test_histories_spread_thinly_over_tasks_are_learnt_from_them_all(spark):
     assert gain(8) > 0.7 * gain(1) > 0
 
 
+def test_finer_partitions_give_the_same_model_for_no_larger_shuffle(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    text = "array_join(transform(sequence(1, 200), n -> pmod(hash(id, n), 100)), ' ') AS text"
+
+    def fitted(partitions):
+        with measured(spark, tmp_path / str(partitions)) as work:
+            model = fit_language_model(spark.range(0, 400 * cores, 1, partitions).selectExpr(text))
+        return model.weights, work.shuffle_bytes
+
+    (coarse, coarse_bytes), (fine, fine_bytes) = fitted(cores), fitted(4 * cores)
+    assert fine_bytes < 1.1 * coarse_bytes
+    assert coarse.any() and np.allclose(fine, coarse, atol=1e-3)
+
+
+def test_features_of_one_cell_store_only_the_rows_that_they_can_reach():
+    maxent = MaxEnt(table_bits=19)
+    cells = np.tile(np.arange(maxent.cells), 2)
+    rows = maxent.events(cells.astype(np.uint64), cells, np.arange(len(cells))).rows
+    reached = np.unique(rows[3:, :, None] + np.arange(maxent.width + 1))
+    assert np.array_equal(reached, np.arange(3 * (2**19 + maxent.width), maxent.rows))
+
+
 def test_without_training_text_nothing_is_known(spark):
     rows = samples.odd_documents()
     model = fit_language_model(frame(spark, []))

@@ -16,6 +16,7 @@ class Work:
 
     rows_read: int = 0
     rows_written: int = 0
+    shuffle_bytes: int = 0
     shuffled: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
 
     def fullest_task(self) -> int:
@@ -50,5 +51,6 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
         if metrics := entry.get("Task Metrics"):
             work.rows_read += metrics["Input Metrics"]["Records Read"]
             work.rows_written += metrics["Output Metrics"]["Records Written"]
+            work.shuffle_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             received = metrics["Shuffle Read Metrics"]["Total Records Read"]
             work.shuffled[entry["Stage ID"]].append(received)
